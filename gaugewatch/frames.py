@@ -26,19 +26,14 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def first_values(columns: Sequence[str], arrival: Sequence[str | Column]) -> dict[str, Column]:
-    """Aggregates that take every column, null or not, from the first row by ``arrival``.
+def keep_first(rows: DataFrame, keys: Sequence[str], *arrival: str | Column) -> DataFrame:
+    """One whole row per key, the first by ``arrival``. Copies are merged before the shuffle.
 
     A single arrival column must not be null. Among several, null comes first.
     """
     order = arrival[0] if len(arrival) == 1 else F.struct(*arrival)
-    return {name: F.min_by(name, order) for name in columns}
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], *arrival: str | Column) -> DataFrame:
-    """One row per key, the first by ``arrival``. Copies are merged before the shuffle."""
-    payload = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*aliased(first_values(payload, arrival)))
+    firsts = {name: F.min_by(name, order) for name in rows.columns if name not in keys}
+    return rows.groupBy(*keys).agg(*aliased(firsts))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], count: int, *ranking: str | Column) -> DataFrame:

@@ -27,7 +27,7 @@ from gaugewatch.functions.numbers import flag, seeded_hash
 from gaugewatch.operators import isolation_trees
 from gaugewatch.operators.isolation_trees import Forest
 from gaugewatch.operators.rules import RULE_FLAGS, vote, with_rule_votes
-from gaugewatch.runtime import checkpoint, spread
+from gaugewatch.runtime import checkpoint
 from gaugewatch.series import Quantiles, Series
 from gaugewatch.settings import ForestSettings, RuleSettings
 
@@ -59,7 +59,7 @@ def with_forest_scores(
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         schema = _with_doubles(rows.schema, "iso_score", *levels)
-        return spread(rows, *series.keys).groupBy(*series.keys).applyInArrow(fit_and_score, schema)
+        return rows.groupBy(*series.keys).applyInArrow(fit_and_score, schema)
 
     scored = _with_draws(series.short, settings).map(in_one_task).drop(_DRAW)
     if series.long:
@@ -136,7 +136,7 @@ def _fit_and_score_long(
     series: Series, value: str, settings: ForestSettings
 ) -> tuple[DataFrame, Series]:
     """The models of long series, fitted on their pools, and all their rows with ``iso_score``."""
-    series = series.checkpointed()
+    series = series.reusable()
     share = (2 * settings.trees * settings.sample_size + _POOL_RESERVE) / F.col("_length")
     pools = (
         _with_draws(series, settings)
@@ -168,8 +168,7 @@ def _fit_each(
         )
 
     schema = StructType([*rows.select(*keys).schema, *MODEL_FIELDS])
-    features = spread(rows.select(*keys, _DRAW, value, "rate"), *keys)
-    return features.groupBy(*keys).applyInArrow(fit, schema)
+    return rows.select(*keys, _DRAW, value, "rate").groupBy(*keys).applyInArrow(fit, schema)
 
 
 def _append(readings: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:

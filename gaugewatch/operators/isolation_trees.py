@@ -1,6 +1,7 @@
 """Grow and walk isolation trees inside one task (Liu, Ting and Zhou, "Isolation Forest", 2008).
 
-All trees of a forest advance together, one level per step, so the work is done by numpy.
+All trees of a forest advance together, one level per step, so the work is done by numpy. Points
+are arrays with one row per feature.
 """
 
 from typing import NamedTuple
@@ -9,8 +10,8 @@ import numpy as np
 
 LEAF = -1
 
-# Points are walked in groups small enough for their paths to stay in the processor's cache.
-_POINTS_PER_WALK = 256
+# Points are scored in groups small enough for their paths to stay in the processor's cache.
+_POINTS_PER_WALK = 128
 
 
 class Forest(NamedTuple):
@@ -26,6 +27,26 @@ class Forest(NamedTuple):
     value: np.ndarray
 
 
+class _Walker:
+    """Moves points one level down. A leaf leads to itself, so all paths can keep step."""
+
+    def __init__(self, forest: Forest, n_features: int) -> None:
+        splits = np.flatnonzero(forest.feature != LEAF)
+        self._first_child = np.arange(len(forest.feature))
+        self._first_child[splits] = forest.trees + 2 * np.arange(len(splits))
+        self._cuts = np.full((n_features, len(forest.feature)), np.inf)
+        self._cuts[forest.feature[splits], splits] = forest.value[splits]
+
+    def descend(self, node: np.ndarray, points: np.ndarray) -> np.ndarray:
+        # Node numbers are always in range; "wrap" only spares numpy a slower check.
+        above = np.zeros(node.shape, bool)
+        for coordinates, cuts in zip(points, self._cuts):
+            above |= coordinates > cuts.take(node, mode="wrap")
+        child = self._first_child.take(node, mode="wrap")
+        child += above
+        return child
+
+
 def expected_path_lengths(largest: int) -> np.ndarray:
     """For 0 to ``largest`` points, the mean number of splits that isolates one of them."""
     sizes = np.arange(3, largest + 1)
@@ -34,7 +55,7 @@ def expected_path_lengths(largest: int) -> np.ndarray:
 
 
 def grow(points: np.ndarray, trees: int, sample_size: int, rng: np.random.Generator) -> Forest:
-    """Grow each tree on its own sample of ``points``, which has one row per feature."""
+    """Grow each tree on its own sample of the points, to the depth of a balanced tree."""
     available = points.shape[1]
     size = min(sample_size, available)
     if size < 2:
@@ -45,64 +66,58 @@ def grow(points: np.ndarray, trees: int, sample_size: int, rng: np.random.Genera
         picks = [rng.choice(available, size, replace=False, shuffle=False) for _ in range(trees)]
         sample = points.take(np.concatenate(picks), axis=1)
 
-    unfinished = expected_path_lengths(size)
-    max_depth = (size - 1).bit_length()
-    node, width = np.repeat(np.arange(trees), size), trees
-    features, values = [], []
-    for depth in range(max_depth + 1):
-        path = (depth + unfinished[np.bincount(node, minlength=width)]) / unfinished[size]
-        if depth == max_depth or not width:
-            features.append(np.full(width, LEAF))
-            values.append(path)
-            break
-        feature, cut = _choose_splits(sample, node, width, rng)
-        splits = feature != LEAF
-        features.append(feature)
-        values.append(np.where(splits, cut, path))
-
-        moving = np.flatnonzero(splits.take(node))
-        node = node.take(moving)
-        above = sample.take(feature.take(node) * sample.shape[1] + moving) > cut.take(node)
-        sample = sample.take(moving, axis=1)
-        node, width = (2 * np.cumsum(splits) - 2).take(node) + above, 2 * int(splits.sum())
-    return Forest(trees, np.concatenate(features).astype(np.int8), np.concatenate(values))
+    node = np.repeat(np.arange(trees), size)
+    feature, cut, depth = np.full(trees, LEAF, np.int8), np.zeros(trees), np.zeros(trees)
+    level = slice(0, trees)
+    for next_depth in range(1, (size - 1).bit_length() + 1):
+        feature[level], cut[level] = _choose_splits(sample, node, level, rng)
+        node = _Walker(Forest(trees, feature, cut), len(sample)).descend(node, sample)
+        children = 2 * np.count_nonzero(feature[level] != LEAF)
+        feature = np.append(feature, np.full(children, LEAF, np.int8))
+        cut = np.append(cut, np.zeros(children))
+        depth = np.append(depth, np.full(children, next_depth))
+        level = slice(level.stop, len(feature))
+
+    still_needed = expected_path_lengths(size)
+    path = depth + still_needed[np.bincount(node, minlength=len(depth))]
+    return Forest(trees, feature, np.where(feature == LEAF, path / still_needed[size], cut))
 
 
 def _choose_splits(
-    sample: np.ndarray, node: np.ndarray, width: int, rng: np.random.Generator
+    sample: np.ndarray, node: np.ndarray, level: slice, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, a random feature that varies there (or ``LEAF``) and a uniform cut in it."""
-    lows = np.full((len(sample), width), np.inf)
-    highs = -lows
-    for low, high, coordinates in zip(lows, highs, sample):
+    """For each node of a level, a random feature that varies there, or ``LEAF``, and a cut in it."""
+    width = level.stop - level.start
+    feature, cut, best_lot = np.full(width, LEAF), np.zeros(width), np.zeros(width)
+    share = rng.random(width)
+    for number, coordinates in enumerate(sample):
+        low, high = np.full(level.stop, np.inf), np.full(level.stop, -np.inf)
         np.minimum.at(low, node, coordinates)
         np.maximum.at(high, node, coordinates)
-    varies = lows < highs
-    feature = np.argmax(varies + rng.random(varies.shape), axis=0)
-    low, high = lows[feature, np.arange(width)], highs[feature, np.arange(width)]
-    cut = low + rng.random(width) * (high - low)
-    # Rounding can carry a cut up to the maximum, which would leave one child empty.
-    return np.where(varies.any(axis=0), feature, LEAF), np.where(cut < high, cut, low)
+        low, high = low[level], high[level]
+        lot = (1 - rng.random(width)) * (low < high)
+        won = np.flatnonzero(lot > best_lot)
+        uniform = low + share * (high - low)
+        # Rounding can carry a cut up to the maximum, which would leave one child empty.
+        cut[won] = np.where(uniform < high, uniform, low)[won]
+        feature[won], best_lot[won] = number, lot[won]
+    return feature, cut
 
 
 def score(forest: Forest, points: np.ndarray) -> np.ndarray:
     """Each point's anomaly score in (0, 1]: the shorter its paths, the higher the score."""
-    splits = forest.feature != LEAF
-    # A leaf leads to itself, so that every path can take the same number of steps.
-    child = np.where(splits, forest.trees + 2 * np.cumsum(splits) - 2, np.arange(len(splits)))
-    feature = np.where(splits, forest.feature, 0).astype(np.intp)
-    cut = np.where(splits, forest.value, np.inf)
-
-    depth, reached = 0, forest.trees
-    while reached < len(splits):
-        depth, reached = depth + 1, forest.trees + 2 * np.count_nonzero(splits[:reached])
+    walker = _Walker(forest, len(points))
+    height, reached = 0, forest.trees
+    while reached < len(forest.feature):
+        height += 1
+        reached = forest.trees + 2 * np.count_nonzero(forest.feature[:reached] != LEAF)
 
     paths = np.empty(points.shape[1])
     for start in range(0, len(paths), _POINTS_PER_WALK):
-        group = np.ascontiguousarray(points[:, start : start + _POINTS_PER_WALK].T)
-        first_cell = np.arange(0, group.size, len(points))[:, None]
-        node = np.tile(np.arange(forest.trees), (len(group), 1))
-        for _ in range(depth):
-            node = child.take(node) + (group.take(first_cell + feature.take(node)) > cut.take(node))
-        paths[start : start + len(group)] = forest.value.take(node).mean(axis=1)
+        group = slice(start, start + _POINTS_PER_WALK)
+        in_each_tree = np.repeat(points[:, group], forest.trees, axis=1)
+        node = np.tile(np.arange(forest.trees), len(paths[group]))
+        for _ in range(height):
+            node = walker.descend(node, in_each_tree)
+        paths[group] = forest.value[node].reshape(-1, forest.trees).mean(axis=1)
     return np.exp2(-paths)

@@ -29,8 +29,10 @@ def rolling_columns(recent: Lookback, value: str, window: int | Column) -> dict[
     """``roll_mean`` and ``roll_std`` of the last ``window`` readings, null during warm-up."""
     frame = recent.last(window)
     warm = recent.rows_seen() >= warm_up(window)
-    mean = F.when(warm, F.avg(value).over(frame))
-    deviation = F.when(warm, F.stddev_samp(value).over(frame))
+    # A series has no null values. Telling Spark so takes the checks out of its inner loop.
+    never_null = F.coalesce(value, F.lit(float("nan")))
+    mean = F.when(warm, F.avg(never_null).over(frame))
+    deviation = F.when(warm, F.stddev_samp(never_null).over(frame))
     return {"roll_mean": mean, "roll_std": deviation}
 
 

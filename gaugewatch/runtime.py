@@ -6,7 +6,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FEWEST_ROWS_PER_TASK = 50_000
 
 
 def session_builder(app_name: str = "gaugewatch") -> SparkSession.Builder:
@@ -40,21 +42,27 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
+    They are written as Parquet, so each later pass reads only the columns that it needs. The
+    table is new and is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_run_folder(spark, "checkpoint")
+    rows.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
 
-def spread(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Hash rows over all cores, ahead of work that is heavy for the bytes it reads.
 
-    Adaptive execution sizes partitions by bytes, and would give such work too few tasks.
+def task_count(spark: SparkSession, n_rows: float = 0) -> int:
+    """Tasks for work that is heavy per row: one per core, and up to the session's for many rows.
+
+    Adaptive execution sizes partitions by their bytes, and would give such work too few.
     """
-    spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    needed = min(configured, int(n_rows) // _FEWEST_ROWS_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, needed)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -6,10 +6,11 @@ is processed, and any choice gives the same results.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -24,46 +25,70 @@ MAX_LONG_SERIES = 100_000
 MAX_BLOCKS = 250_000
 
 _SAMPLES_TO_COUNT_AS_LONG = 200
-_SAMPLES_PER_BLOCK = 32
-
-
-def _long_series_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
+_SAMPLES_PER_BLOCK = 16
+_FEWEST_BLOCKS_PER_SERIES = 10
+_MAX_KEYS_IN_FILTER = 100
 
 
 class LongSeries:
-    """The keys of at most ``MAX_LONG_SERIES`` series, and the block size that suits them."""
+    """The keys of at most ``MAX_LONG_SERIES`` series, their rows in all, and rows per block."""
 
-    def __init__(self, listed: DataFrame, block_rows: float) -> None:
+    def __init__(self, listed: pa.Table, total_rows: float, limit: int) -> None:
         self._listed = listed
-        self.block_rows = block_rows
+        self.total_rows = total_rows
+        self.block_rows = max(limit / _FEWEST_BLOCKS_PER_SERIES, total_rows / MAX_BLOCKS)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to these series."""
-        return rows.join(F.broadcast(self._listed), self._listed.columns, "left_semi")
+        return self._select(rows, members=True)
 
     def excluded_from(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to other series."""
-        return rows.join(F.broadcast(self._listed), self._listed.columns, "left_anti")
+        return self._select(rows, members=False)
+
+    def _select(self, rows: DataFrame, members: bool) -> DataFrame:
+        """A few plain keys become a filter, which reaches the scan; others need a join."""
+        keys = self._listed.column_names
+        if len(keys) == 1 and len(self._listed) <= _MAX_KEYS_IN_FILTER:
+            is_member = F.col(keys[0]).isin(self._listed[0].to_pylist())
+            return rows.where(is_member if members else ~is_member)
+        listed = rows.sparkSession.createDataFrame(self._listed, rows.select(*keys).schema)
+        return rows.join(F.broadcast(listed), keys, "left_semi" if members else "left_anti")
+
 
+class Sizes(NamedTuple):
+    """About how many rows there are (0 if few), and the long series among them, if any."""
 
-def find_long_series(rows: DataFrame, keys: Sequence[str]) -> LongSeries | None:
-    """The series that are longer than the session's limit, or None if there is none."""
-    spark = rows.sparkSession
-    limit = _long_series_rows(spark)
+    total_rows: float
+    long_series: LongSeries | None
+
+
+def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
+    """Find the series that are longer than the session's limit, in one pass over the keys."""
+    limit = int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
     rate = min(1.0, _SAMPLES_TO_COUNT_AS_LONG / limit)
     sample = rows.select(*keys).sample(rate, seed=0)
-    lengths = sample.groupBy(*keys).agg((F.count("*") / rate).alias("_length"))
-    too_long = lengths.where(F.col("_length") > limit)
-    longest = too_long.orderBy(F.desc("_length")).limit(MAX_LONG_SERIES).toArrow()
-    if not longest.num_rows:
-        return None
-    block_rows = max(limit / 2, pc.sum(longest["_length"]).as_py() / MAX_BLOCKS)
-    return LongSeries(spark.createDataFrame(longest.select(list(keys)), sample.schema), block_rows)
+    lengths = sample.groupingSets([keys, []], *keys).agg(
+        (F.count("*") / rate).alias("_length"), F.grouping_id().alias("_is_total")
+    )
+    largest = (
+        lengths.where(F.col("_length") > limit)
+        .orderBy(F.desc("_is_total"), F.desc("_length"))
+        .limit(1 + MAX_LONG_SERIES)
+        .toArrow()
+    )
+    total, *long_lengths = largest["_length"].to_pylist() or [0]
+    if not long_lengths:
+        return Sizes(total, None)
+    return Sizes(total, LongSeries(largest.slice(1).select(list(keys)), sum(long_lengths), limit))
 
 
 class Cuts:
-    """For each long series, the sorted order values at which a new block begins."""
+    """For each long series, the sorted order values at which a new block begins.
+
+    ``has_crowded_value`` says that the copies of one order value fill more than a block, which
+    no cut can divide.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str, block_rows: float) -> None:
         self._keys = list(keys)
@@ -77,21 +102,19 @@ class Cuts:
             .where(F.col("_place") % max(1, round(block_rows * rate)) == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+            .withColumn("_repeats", F.size("_cuts") - F.size(F.array_distinct("_cuts")))
         )
         # Collecting fixes the sample, so a retried task sees the same cuts as the others.
-        self._collected = cuts.toArrow()
-        self._table = rows.sparkSession.createDataFrame(self._collected, cuts.schema)
-
-    @cached_property
-    def _search_steps(self) -> list[int]:
-        most = pc.max(pc.list_value_length(self._collected["_cuts"])).as_py() or 0
-        return [1 << bit for bit in reversed(range(most.bit_length()))]
+        collected = cuts.toArrow()
+        self._table = rows.sparkSession.createDataFrame(collected, cuts.schema).drop("_repeats")
+        self._most_cuts = pc.max(pc.list_value_length(collected["_cuts"])).as_py() or 0
+        self.has_crowded_value = bool(pc.max(collected["_repeats"]).as_py())
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's block number, found by binary search in its series' cuts."""
         rows = rows.join(F.broadcast(self._table), self._keys, "left").withColumn(BLOCK, F.lit(0))
         block = F.col(BLOCK)
-        for step in self._search_steps:
-            passed = F.get("_cuts", block + (step - 1)) <= F.col(self._order)
-            rows = rows.withColumn(BLOCK, F.when(passed, block + step).otherwise(block))
+        for bit in reversed(range(max(1, self._most_cuts.bit_length()))):
+            passed = F.get("_cuts", block + (2**bit - 1)) <= F.col(self._order)
+            rows = rows.withColumn(BLOCK, F.when(passed, block + 2**bit).otherwise(block))
         return rows.drop("_cuts")

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewatch.frames import aliased, stack
-from gaugewatch.runtime import checkpoint, spread
+from gaugewatch.frames import aliased, keep_first, stack
+from gaugewatch.runtime import checkpoint, task_count
 from gaugewatch.series import quantiles as counts
-from gaugewatch.series.blocks import BLOCK, Cuts, LongSeries, find_long_series
+from gaugewatch.series.blocks import BLOCK, Cuts, LongSeries, measure
 from gaugewatch.series.windows import Lookback, Running, TrailingColumns, rows_so_far, running_sum
 from gaugewatch.series.quantiles import Quantiles
 
@@ -43,10 +43,20 @@ class WholePart:
     def checkpointed(self) -> WholePart:
         return self.map(checkpoint)
 
+    def reusable(self) -> WholePart:
+        return self
+
     def collapse(self, aggregates: Mapping[str, Column]) -> WholePart:
-        grouped = self.rows.repartition(*self.keys).groupBy(*self.keys, self.order)
+        grouped = self.rows.groupBy(*self.keys, self.order)
         return replace(self, rows=grouped.agg(*aliased(aggregates)))
 
+    def first_copies(self, arrival: Sequence[str]) -> WholePart:
+        """Compare neighbours in a sort that the windows after it reuse."""
+        copies_together = Window.partitionBy(*self.keys).orderBy(self.order, *arrival)
+        is_copy = F.lag(self.order).over(copies_together).eqNullSafe(F.col(self.order))
+        rows = self.rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        return replace(self, rows=rows)
+
     def with_trailing(self, size: int | Column, columns: TrailingColumns) -> WholePart:
         lookback = Lookback(self.keys, F.asc(self.order))
         return replace(self, rows=self.rows.withColumns(dict(columns(lookback))))
@@ -81,101 +91,115 @@ class WholePart:
         return replace(self, rows=self.rows.join(per_series, list(self.keys), how))
 
     def cogroup(self, per_series: DataFrame, function: Callable, added: StructType) -> WholePart:
-        return replace(self, rows=_cogroup(self.rows, per_series, self.keys, function, added))
+        # Renaming the columns to themselves lets Spark tell two sides of common descent apart.
+        other = per_series.toDF(*per_series.columns)
+        pairs = self.rows.groupBy(*self.keys).cogroup(other.groupBy(*self.keys))
+        schema = StructType([*self.rows.schema, *added])
+        return replace(self, rows=pairs.applyInArrow(function, schema))
 
 
 @dataclass(frozen=True)
 class SplitPart:
-    """Long series, processed in consecutive blocks that pass little between them.
+    """Long series, cut into consecutive blocks.
 
-    Most operations read their input twice, so it is checkpointed first unless ``is_cheap``
-    says that only row-by-row steps lie between it and the last checkpoint.
+    Each block is processed like a short series, and a small correction then accounts for the
+    blocks before it. The rows gain a ``BLOCK`` column when an operation first needs it. Rows that
+    must be read twice are checkpointed first, unless ``is_cheap`` says that they come straight
+    from storage.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
     members: LongSeries
-    cuts: Cuts | None = None
-    is_cheap: bool = False
+    is_cheap: bool = True
 
     @cached_property
     def _rereadable(self) -> SplitPart:
         return self if self.is_cheap else self.checkpointed()
 
     @cached_property
-    def _cut(self) -> SplitPart:
-        part = self._rereadable
-        if part.cuts:
-            return part
-        return replace(part, cuts=Cuts(part.rows, self.keys, self.order, self.members.block_rows))
+    def _cuts(self) -> Cuts:
+        return Cuts(self._rereadable.rows, self.keys, self.order, self.members.block_rows)
 
-    @property
-    def _blocked_rows(self) -> DataFrame:
-        return self._cut.cuts.assign(self._cut.rows)
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        return self.rows if BLOCK in self.rows.columns else self._cuts.assign(self._rereadable.rows)
 
     @property
-    def _block_keys(self) -> list[str]:
-        return [*self.keys, BLOCK]
-
-    def _from_blocks(self, rows: DataFrame) -> SplitPart:
-        return replace(self._cut, rows=rows.drop(BLOCK), is_cheap=False)
+    def _blocks(self) -> WholePart:
+        keys = (BLOCK, *self.keys)
+        tasks = task_count(self.rows.sparkSession, self.members.total_rows)
+        return WholePart(self._numbered.repartition(tasks, *keys), keys, self.order)
 
     def map(self, step: Step) -> SplitPart:
         return replace(self, rows=step(self.rows))
 
     def ordered_by(self, order: str) -> SplitPart:
-        return replace(self, order=order, cuts=None)
+        return replace(self, rows=self.rows.drop(BLOCK), order=order)
 
     def regroup(self, step: Step, keys: tuple[str, ...], order: str) -> tuple[Part, ...]:
-        return divide(checkpoint(step(self.rows)), keys, order, is_cheap=True)
+        return divide(checkpoint(step(self.rows.drop(BLOCK))), keys, order)
 
     def checkpointed(self) -> SplitPart:
         return replace(self, rows=checkpoint(self.rows), is_cheap=True)
 
+    def reusable(self) -> SplitPart:
+        return self._rereadable
+
     def collapse(self, aggregates: Mapping[str, Column]) -> SplitPart:
-        grouped = self.rows.groupBy(*self.keys, self.order)
-        return replace(self, rows=grouped.agg(*aliased(aggregates)), is_cheap=False)
+        """Shuffle once, into blocks, unless so many rows tie that they must be merged first."""
+        if self._cuts.has_crowded_value:
+            rows = self._rereadable.rows.groupBy(*self.keys, self.order).agg(*aliased(aggregates))
+        else:
+            rows = self._blocks.collapse(aggregates).rows
+        return replace(self, rows=rows, is_cheap=False)
+
+    def first_copies(self, arrival: Sequence[str]) -> SplitPart:
+        if self._cuts.has_crowded_value:
+            rows = keep_first(self._rereadable.rows, (*self.keys, self.order), *arrival)
+        else:
+            rows = self._blocks.first_copies(arrival).rows
+        return replace(self, rows=rows, is_cheap=False)
 
     def with_trailing(self, size: int | Column, columns: TrailingColumns) -> SplitPart:
-        """Lend every block the rows just before it, run the window, and drop the loans."""
-        rows = self._blocked_rows
-        from_end = Window.partitionBy(*self._block_keys).orderBy(F.desc(self.order))
-        tails = rows.withColumn("_from_end", F.row_number().over(from_end))
-        # Blocks may be shorter than the window, so one row can be needed by several.
-        readers = Lookback(self.keys, F.desc(self.order)).last(size)
-        loans = (
-            tails.where(F.col("_from_end") < size)
-            .withColumn("_lent_until", F.max(BLOCK).over(readers))
-            .where(F.col("_lent_until") > F.col(BLOCK))
-            .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_lent_until")))
-            .drop("_from_end")
-        )
-        return self._from_blocks(
-            rows.unionByName(loans, allowMissingColumns=True)
-            .withColumns(dict(columns(Lookback(self._block_keys, F.asc(self.order)))))
-            .where(F.col("_lent_until").isNull())
-            .drop("_lent_until")
-        )
+        """Run the window in each block, then again for the first rows, which lacked context.
+
+        Those heads find all their predecessors among the heads and tails of the blocks, even
+        where a block is shorter than the window.
+        """
+        blocks = self._blocks
+
+        def with_edges(recent: Lookback) -> dict[str, Column]:
+            edges = {"_is_head": recent.rows_seen() < size, "_is_tail": recent.rows_left() < size}
+            return {**columns(recent), **edges}
+
+        within_blocks = checkpoint(blocks.with_trailing(size, with_edges).rows)
+        edges = within_blocks.where("_is_head OR _is_tail").select(*blocks.rows.columns, "_is_head")
+        across_blocks = WholePart(edges, self.keys, self.order).with_trailing(size, columns).rows
+        heads = checkpoint(across_blocks.where("_is_head"))
+        rows = stack([within_blocks.where("NOT _is_head"), heads]).drop("_is_head", "_is_tail")
+        return replace(self, rows=rows, is_cheap=True)
 
     def with_running(self, totals: Mapping[str, Running], reverse: bool) -> SplitPart:
         """Combine the total within each block with that of all blocks before it."""
-        rows = self._blocked_rows
-        aggregates = {name: total.aggregate(total.column) for name, total in totals.items()}
+        blocks = self._blocks
+        within = {f"_within_{name}": total for name, total in totals.items()}
+        rows = checkpoint(blocks.with_running(within, reverse).rows)
         earlier = rows_so_far(self.keys, BLOCK, reverse, until=-1)
-        carried = {f"_before_{name}": t.aggregate(name).over(earlier) for name, t in totals.items()}
+        before = {f"_before_{name}": t.aggregate(name).over(earlier) for name, t in totals.items()}
         carries = (
-            rows.groupBy(*self._block_keys)
-            .agg(*aliased(aggregates))
-            .select(*self._block_keys, *aliased(carried))
+            rows.groupBy(*blocks.keys)
+            .agg(*[total.aggregate(total.column).alias(name) for name, total in totals.items()])
+            .select(*blocks.keys, *aliased(before))
         )
-        so_far = rows_so_far(self._block_keys, self.order, reverse)
-        columns = {
-            name: total.combine(F.col(f"_before_{name}"), aggregates[name].over(so_far))
+        combined = {
+            name: total.combine(F.col(f"_before_{name}"), F.col(f"_within_{name}"))
             for name, total in totals.items()
         }
-        joined = rows.join(carries, self._block_keys)
-        return self._from_blocks(joined.withColumns(columns).drop(*carried))
+        # There is one carry per block, and the number of blocks is bounded.
+        rows = rows.join(F.broadcast(checkpoint(carries)), list(blocks.keys)).withColumns(combined)
+        return replace(self, rows=rows.drop(*within, *before), is_cheap=True)
 
     def summary(self, wanted: Sequence[Quantiles], aggregates: Mapping[str, Column]) -> DataFrame:
         if wanted:
@@ -195,25 +219,24 @@ class SplitPart:
 
     def cogroup(self, per_series: DataFrame, function: Callable, added: StructType) -> SplitPart:
         """Give every block a copy of its series' row, which may be too large to broadcast."""
-        rows = self._blocked_rows
-        blocks = rows.select(*self._block_keys).distinct()
-        copies = self.members.among(per_series).join(blocks, list(self.keys))
-        return self._from_blocks(_cogroup(rows, copies, self._block_keys, function, added))
+        blocks = self._rereadable._blocks
+        numbers = self._rereadable._numbered.select(*blocks.keys).distinct()
+        copies = self.members.among(per_series).join(numbers, list(self.keys))
+        return replace(self, rows=blocks.cogroup(copies, function, added).rows, is_cheap=False)
 
 
 Part = WholePart | SplitPart
 
 
-def divide(
-    rows: DataFrame, keys: tuple[str, ...], order: str, is_cheap: bool = False
-) -> tuple[Part, ...]:
+def divide(rows: DataFrame, keys: tuple[str, ...], order: str) -> tuple[Part, ...]:
     """Measure the series in ``rows`` and set the long ones apart, if there are any."""
-    long_series = find_long_series(rows, keys)
+    total_rows, long_series = measure(rows, keys)
+    tasks = task_count(rows.sparkSession, total_rows)
     if long_series is None:
-        return (WholePart(rows, keys, order),)
+        return (WholePart(rows.repartition(tasks, *keys), keys, order),)
     return (
-        WholePart(long_series.excluded_from(rows), keys, order),
-        SplitPart(long_series.among(rows), keys, order, long_series, is_cheap=is_cheap),
+        WholePart(long_series.excluded_from(rows).repartition(tasks, *keys), keys, order),
+        SplitPart(long_series.among(rows), keys, order, long_series),
     )
 
 
@@ -236,10 +259,3 @@ def _summary_by_counting(
     if not aggregates:
         aggregates = {"_rows": F.count("*")}
     return part.summary((), aggregates).join(found, list(part.keys), "left").drop("_rows")
-
-
-def _cogroup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], function: Callable, added: StructType
-) -> DataFrame:
-    left, right = (spread(side, *keys).groupBy(*keys) for side in (rows, other))
-    return left.cogroup(right).applyInArrow(function, StructType([*rows.schema, *added]))

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewatch.frames import first_values, stack, top_rows
-from gaugewatch.series.windows import Running, TrailingColumns, running_sum
+from gaugewatch.frames import stack, top_rows
+from gaugewatch.series.blocks import BLOCK
 from gaugewatch.series.parts import Part, SplitPart, Step, WholePart, divide
 from gaugewatch.series.quantiles import Quantiles
+from gaugewatch.series.windows import Running, TrailingColumns, running_sum
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,12 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """All rows of all series."""
-        return stack(part.rows for part in self.parts)
+        return stack(part.rows.drop(BLOCK) for part in self.parts)
 
     @property
     def columns(self) -> list[str]:
         """The names of the rows' columns."""
-        return self.parts[0].rows.columns
+        return [name for name in self.parts[0].rows.columns if name != BLOCK]
 
     @property
     def short(self) -> Series:
@@ -81,7 +82,12 @@ class Series:
 
     def keep(self, *columns: str | Column) -> Series:
         """Keep the keys, the order and these columns."""
-        return self.map(lambda rows: rows.select(*self.keys, self.order, *columns))
+
+        def project(rows: DataFrame) -> DataFrame:
+            block = [BLOCK] if BLOCK in rows.columns else []
+            return rows.select(*self.keys, self.order, *columns, *block)
+
+        return self.map(project)
 
     def drop(self, *columns: str) -> Series:
         """Remove these columns."""
@@ -91,6 +97,10 @@ class Series:
         """The same series, computed once for several uses."""
         return self._each(lambda part: part.checkpointed())
 
+    def reusable(self) -> Series:
+        """The same series, fit to be read twice. Unlike a checkpoint, short series cost nothing."""
+        return self._each(lambda part: part.reusable())
+
     def ordered_by(self, order: str) -> Series:
         """The same series in the order of another column."""
         return Series(self.keys, order, tuple(part.ordered_by(order) for part in self.parts))
@@ -110,11 +120,10 @@ class Series:
 
     def first_copies(self, *arrival: str) -> Series:
         """Of the rows that share their keys and order, keep the first by ``arrival``."""
-        payload = [name for name in self.columns if name not in (*self.keys, self.order)]
-        return self.collapse(**first_values(payload, arrival))
+        return self._each(lambda part: part.first_copies(arrival))
 
     def with_trailing(self, size: int | Column, columns: TrailingColumns) -> Series:
-        """Add window columns that see at most the last ``size`` rows, the current included."""
+        """Add new window columns that see at most the last ``size`` rows, the current included."""
         return self._each(lambda part: part.with_trailing(size, columns))
 
     def with_running(self, *, reverse: bool = False, **totals: Running) -> Series:

@@ -24,6 +24,11 @@ class Lookback:
         """The rows so far, the current one included; exact only up to the trailing size."""
         return F.row_number().over(self._ordered)
 
+    def rows_left(self) -> Column:
+        """The rows from the current one to the end of those that this task holds of the series."""
+        everything = self._ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.count("*").over(everything) - self.rows_seen() + 1
+
     def last(self, size: int | Column) -> WindowSpec:
         """The last ``size`` rows, the current one included.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gaugewatch.runtime import checkpoint, spread
+from gaugewatch.runtime import checkpoint, task_count
 from gaugewatch.sources.responses import latest_per_station
 
 DEFAULT_FETCH_LIMIT = 500
@@ -97,7 +97,8 @@ class WeatherApi:
                     yield pa.RecordBatch.from_pylist(rows, _ANSWER)
 
         limit = F.coalesce("fetch_limit", F.lit(DEFAULT_FETCH_LIMIT))
-        calls = spread(stations.withColumn("fetch_limit", limit), "station_id")
+        tasks = task_count(stations.sparkSession)
+        calls = stations.withColumn("fetch_limit", limit).repartition(tasks, "station_id")
         return checkpoint(calls.mapInArrow(call_each, from_arrow_schema(_ANSWER)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.functions.text import STRICT_JSON, is_json
 from gaugewatch.operators.cleaning import usable, with_parsed_time
-from gaugewatch.runtime import spread
+from gaugewatch.runtime import task_count
 from gaugewatch.schemas import ALL_MEASURES, MEASURES
 
 CALL_COLUMNS = ("fetch_id", "station_id", "http_status", "body")
@@ -31,8 +31,11 @@ def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES)
     Adds ``outcome`` (``ok``, ``no_answer``, ``http_error``, ``malformed`` or ``empty``),
     ``n_records``, ``record_no``, ``ts_text`` and the measures, null unless they are JSON numbers.
     """
-    if len(responses.inputFiles()) < responses.sparkSession.sparkContext.defaultParallelism:
-        responses = spread(responses, F.xxhash64("station_id", "body"))
+    call = [name for name in responses.columns if name != "body"]
+    # Bodies compress well, so a few small files can hold work for every core.
+    tasks = task_count(responses.sparkSession)
+    if len(responses.inputFiles()) < tasks:
+        responses = responses.repartition(tasks, *call)
     status, body = F.col("http_status"), F.col("body")
     failure = (
         F.when(status.isNull(), "no_answer")
@@ -42,7 +45,6 @@ def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES)
     members = ["timestamp string", *[f"{name} double" for name in measures]]
     record = f"struct<{', '.join(members)}>"
     records = F.when(F.col("failure").isNull(), _record_list(body, record))
-    call = [name for name in responses.columns if name != "body"]
     n_records = F.zeroifnull(F.array_size("records"))
     outcome = F.coalesce("failure", F.when(n_records > 0, "ok").otherwise("empty"))
     return (
