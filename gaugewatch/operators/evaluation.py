@@ -14,7 +14,6 @@ from gaugewatch.operators.forest import with_forest_scores
 from gaugewatch.operators.reporting import verdicts
 from gaugewatch.operators.resampling import hourly_series, per_hour, with_hourly_zscore
 from gaugewatch.operators.rolling import rolling_columns, with_rolling_zscore, with_steps
-from gaugewatch.operators.rules import RULE_FLAGS, with_rule_votes
 from gaugewatch.operators.spikes import draw_spikes, with_drawn_spikes
 from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import ForestSettings, RuleSettings, SpikeSettings
@@ -130,10 +129,10 @@ def window_sweep(
     return score_trials(labelled.with_trailing(max(windows), scores).rows, trials)
 
 
-def rule_comparison(labelled: Series, rules: RuleSettings = RuleSettings()) -> DataFrame:
-    """The results of each rule, and of each level of consensus, over all series."""
-    trials = [({"method": name}, raised) for name, raised in verdicts(RULE_FLAGS).items()]
-    return score_trials(with_rule_votes(labelled, "spiked", rules).rows, trials)
+def method_comparison(voted: Series, flags: Sequence[str]) -> DataFrame:
+    """The results over all series of each detector that voted, and of each level of consensus."""
+    trials = [({"method": name}, raised) for name, raised in verdicts(flags).items()]
+    return score_trials(voted.rows, trials)
 
 
 def hourly_sweep(labelled: Series, thresholds: Sequence[float] = HOURLY_THRESHOLDS) -> DataFrame:

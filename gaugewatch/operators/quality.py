@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import aliased
 from gaugewatch.functions.numbers import flag
 from gaugewatch.functions.times import HOUR, micros, micros_between
-from gaugewatch.series import Series, running_max
+from gaugewatch.series import Series, running_max, running_sum
 
 # Physically plausible bounds, both included, in °C, %, hPa and m/s.
 PLAUSIBLE_RANGES = {
@@ -22,6 +22,7 @@ PLAUSIBLE_RANGES = {
 OTHER_CHECKED_MEASURES = tuple(name for name in PLAUSIBLE_RANGES if name != "temperature")
 
 CADENCE = timedelta(minutes=10)
+MIN_STUCK_READINGS = 6
 
 
 def range_checks() -> dict[str, Column]:
@@ -69,6 +70,29 @@ def gaps(series: Series, cadence: timedelta = CADENCE) -> DataFrame:
     )
 
 
+def stuck_runs(
+    series: Series, value: str = "temperature", min_rows: int = MIN_STUCK_READINGS
+) -> DataFrame:
+    """Runs of consecutive readings with exactly the same value, if at least ``min_rows`` long.
+
+    The detectors overlook a frozen sensor: it has no steps, and its flat windows have no z-score.
+    """
+    moved = ~F.col(value).eqNullSafe(F.col("before"))
+    return (
+        series.with_trailing(2, lambda recent: {"before": recent.previous(value)})
+        .with_running(changes_so_far=running_sum(moved.cast("long")))
+        .rows.groupBy(*series.keys, "changes_so_far")
+        .agg(
+            F.min(series.order).alias("start_ts"),
+            F.max(series.order).alias("end_ts"),
+            F.count("*").alias("n_rows"),
+            F.min(value).alias(value),
+        )
+        .where(F.col("n_rows") >= min_rows)
+        .drop("changes_so_far")
+    )
+
+
 def with_lateness(arrivals: Series) -> Series:
     """Add ``late_us`` to series in arrival order: how far ``ts`` trails the newest so far."""
     return (

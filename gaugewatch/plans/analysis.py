@@ -1,5 +1,6 @@
 """The analysis: apply five detectors to every station, vote, and write what people read."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -56,9 +57,9 @@ class Analysis:
     forest: ForestSettings = ForestSettings()
     charts: bool = False
 
-    def of_feed(self, feed: DataFrame) -> Results:
-        """Analyse the raw feed of deliveries."""
-        return self._run(clean_feed(with_validity(feed), "is_valid"))
+    def of_feed(self, feed: DataFrame, arrival: Sequence[str] = ("reading_id",)) -> Results:
+        """Analyse raw deliveries, of which the first complete one by ``arrival`` counts."""
+        return self._run(clean_feed(with_validity(feed), "is_valid", arrival=arrival))
 
     def of_history(self, history: History) -> Results:
         """Analyse a collected history as it is stored."""

@@ -1,4 +1,4 @@
-"""The collector: judge the API's responses, store their new readings, and mirror the result."""
+"""The collector: check the API's responses, store their new readings, and mirror the result."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -51,7 +51,7 @@ def store_responses(
     readings = fetched_readings(parsed)
     if overwrite:
         latest = latest_per_station(accepted(parsed))
-        readings = readings.join(latest, "fetch_id", "left_semi")
+        readings = readings.join(latest, ["station_id", "fetch_id"], "left_semi")
         store = partial(history.replace_stations, latest, readings, FETCH_ARRIVAL)
     else:
         store = partial(history.insert_new, readings, FETCH_ARRIVAL)

@@ -1,4 +1,4 @@
-"""Fetch, judge and store the API's responses."""
+"""Fetch, check and store the API's responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -54,6 +54,11 @@ def cadence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gaps(temperatures(spark, data_dir).keep())
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a station sent the very same temperature six or more times in a row."""
+    return quality.stuck_runs(temperatures(spark, data_dir))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each station's readings arrive, to choose how long a stream waits."""
     return quality.lateness_profile(temperatures(spark, data_dir, "reading_id"))

@@ -65,6 +65,14 @@ SELECT station_id, gap_start, ts AS gap_end, epoch_us(ts) - epoch_us(gap_start)
 FROM (SELECT *, lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS gap_start FROM {KEPT})
 WHERE gap_us > 600e6"""
 
+STUCK_SENSOR_RUNS = f"""
+SELECT station_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_rows, temperature
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts)
+        - row_number() OVER (PARTITION BY station_id, temperature ORDER BY ts) AS run
+    FROM {KEPT})
+GROUP BY station_id, temperature, run HAVING n_rows >= 6"""
+
 LATE_ARRIVAL_PROFILE = f"""
 SELECT station_id, count(*) AS n_rows, count(*) FILTER (late_us > 0) AS n_late,
     count(*) FILTER (late_us > 3600e6) AS n_over_hour, max(late_us) AS max_late_us

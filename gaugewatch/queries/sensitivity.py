@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.operators import evaluation
+from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes
+from gaugewatch.operators.rules import RULE_FLAGS, with_rule_votes
 from gaugewatch.operators.spikes import draw_spikes, with_drawn_spikes
 from gaugewatch.queries.inputs import planned_spikes, temperatures
 
@@ -41,7 +43,14 @@ def window_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and false alarms of each rule and of the vote, to tell whether voting helps."""
-    return evaluation.rule_comparison(planned_spikes(spark, data_dir)).drop("n_spikes", "n_clean")
+    voted = with_rule_votes(planned_spikes(spark, data_dir), "spiked")
+    return evaluation.method_comparison(voted, RULE_FLAGS).drop("n_spikes", "n_clean")
+
+
+def five_detector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison with the forest as fifth voter, as the anomaly report has it."""
+    voted = with_all_votes(planned_spikes(spark, data_dir), "spiked")
+    return evaluation.method_comparison(voted, ALL_FLAGS).drop("n_spikes", "n_clean")
 
 
 def hourly_spike_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

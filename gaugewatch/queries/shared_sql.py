@@ -25,7 +25,8 @@ def instant(text: str) -> str:
 
 def floored(minutes: int | str) -> str:
     """The start of the UTC bucket of that many minutes in which ``ts`` lies."""
-    return f"make_timestamptz(epoch_us(ts) - epoch_us(ts) % ({minutes} * 60000000::BIGINT))"
+    width = f"({minutes} * 60000000::BIGINT)"
+    return f"make_timestamptz(epoch_us(ts) - (epoch_us(ts) % {width} + {width}) % {width})"
 
 
 def hundredths(value: str) -> str:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugewatch.queries.forests import train_forest_models
 from gaugewatch.queries.inputs import stored_readings
 from gaugewatch.runtime import new_run_folder
-from gaugewatch.schemas import MEASURES
 from gaugewatch.sources.tables import read_table
 from gaugewatch.streaming.accumulating import (
     BaselineAlertStream,
@@ -25,7 +24,7 @@ def _run(spark: SparkSession, data_dir: str, job: type[StreamJob], *inputs: Data
 
 def stream_collect_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated history that arriving responses build up; no reading is too late."""
-    return _run(spark, data_dir, CollectorStream).select("station_id", "ts", "fetch_id", *MEASURES)
+    return _run(spark, data_dir, CollectorStream)
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:

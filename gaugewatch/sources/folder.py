@@ -7,12 +7,12 @@ class Folder:
     """A folder in which to find, read and write small text files."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._uri = uri
+        self.uri = uri
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
-        return self._new_path(f"{self._uri}/{name}")
+        return self._new_path(f"{self.uri}/{name}")
 
     def find(self, pattern: str) -> list[str]:
         """The URIs of the non-empty files that match a glob pattern."""

@@ -1,4 +1,4 @@
-"""Judge the weather API's answers and flatten the records of the good ones."""
+"""Check the weather API's answers and flatten the records of the good ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,4 +89,4 @@ def fetched_readings(parsed: DataFrame) -> DataFrame:
 def latest_per_station(responses: DataFrame) -> DataFrame:
     """Each station's response with the highest ``fetch_id``. Bodies are never grouped."""
     latest = responses.groupBy("station_id").agg(F.max("fetch_id").alias("fetch_id"))
-    return responses.join(latest.select("fetch_id"), "fetch_id", "left_semi")
+    return responses.join(latest, ["station_id", "fetch_id"], "left_semi")

@@ -43,7 +43,7 @@ class CollectorStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.history.read()
+        return self.history.read().drop("record_no")
 
 
 class HourlyMeansStream(ReadingsJob):

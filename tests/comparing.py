@@ -12,6 +12,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the input tables in the folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        # Parquet's column bounds ignore NaN, from which DuckDB would conclude that there is none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
@@ -20,7 +22,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows sorted by all columns, exact ones first, so that noise cannot change the order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    fields = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 
