@@ -1,6 +1,5 @@
 """Run the jobs from the command line. All locations are Hadoop URIs."""
 
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -118,7 +117,7 @@ def _responses(
     wanted = _settings(spark, options).select("station_id", "fetch_limit")
     if stations:
         wanted = wanted.where(F.col("station_id").isin(stations))
-    return _api(spark, options).fetch(wanted).withColumn("fetch_id", F.lit(int(time.time() * 1000)))
+    return _api(spark, options).fetch(wanted)
 
 
 def _history(spark: SparkSession, options: Namespace) -> History:

@@ -26,6 +26,12 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep filters on these costly columns from being pushed down, which computes them twice."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], *arrival: str | Column) -> DataFrame:
     """One whole row per key, the first by ``arrival``. Copies are merged before the shuffle.
 

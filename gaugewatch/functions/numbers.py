@@ -27,8 +27,8 @@ def nan_to_null(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite decimal number in ``text``, else null. A bare cast would accept ``5F``."""
-    return finite_or_null(F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double"))
+    """The decimal number in ``text``, else null. A bare cast would accept ``5F`` and ``NaN``."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))
 
 
 def flag(condition: Column) -> Column:

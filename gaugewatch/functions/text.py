@@ -6,22 +6,15 @@ from pyspark.sql import functions as F
 # Spark's JSON parser accepts single quotes and NaN unless it is told not to.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_CELL_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_CELL_AND_COMMA = r'("?)((?<=")(?:[^"]++|"")*+|[^,]*+)\1,'
 
 
 def csv_cells(line: Column) -> Column:
-    """The cells of one CSV line, however many. Quoted cells keep their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    """The cells of one CSV line, however many. Outer quotes go; inner ones stay doubled."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 2)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """The content of a CSV cell: outer quotes removed and inner ones no longer doubled."""
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    is_quoted = cell.startswith('"') & cell.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
 def is_json(text: Column) -> Column:
     """Whether the whole text is exactly one valid JSON value; never null.
 

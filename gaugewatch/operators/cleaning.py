@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import stack
+from gaugewatch.frames import computed_once, stack
 from gaugewatch.functions.numbers import flag, is_finite, nan_to_null
 from gaugewatch.functions.times import parse_instant
 from gaugewatch.schemas import ALL_MEASURES
@@ -37,7 +37,8 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def with_parsed_time(records: DataFrame) -> DataFrame:
     """Replace the time text ``ts_text`` by the instant ``ts``, null where it is unreadable."""
-    return records.withColumn("ts", parse_instant(F.col("ts_text"))).drop("ts_text")
+    parsed = records.withColumn("ts", parse_instant(F.col("ts_text"))).drop("ts_text")
+    return computed_once(parsed, "ts")
 
 
 def station_series(readings: DataFrame) -> Series:

@@ -26,9 +26,9 @@ from pyspark.sql.types import (
 from gaugewatch.functions.numbers import flag, seeded_hash
 from gaugewatch.operators import isolation_trees
 from gaugewatch.operators.isolation_trees import Forest
-from gaugewatch.operators.rules import RULE_FLAGS, vote, with_rule_votes
+from gaugewatch.operators.rules import RULE_FLAGS, fences, vote, with_rule_votes
 from gaugewatch.runtime import checkpoint
-from gaugewatch.series import Quantiles, Series
+from gaugewatch.series import NewColumns, Quantiles, Series
 from gaugewatch.settings import ForestSettings, RuleSettings
 
 ALL_FLAGS = (*RULE_FLAGS, "iso_anom")
@@ -52,16 +52,13 @@ def with_forest_scores(
     """Add ``iso_score`` and, for each named contamination, the score that cuts that share off."""
     levels = {name: 1 - contamination for name, contamination in cutoffs.items()}
 
-    def fit_and_score(readings: pa.Table) -> pa.Table:
+    def fit_and_score(readings: pa.Table) -> NewColumns:
         scores = isolation_trees.score(_fit(readings, value, settings), _points(readings, value))
         cuts = {name: np.full_like(scores, np.quantile(scores, p)) for name, p in levels.items()}
-        return _append(readings, iso_score=scores, **cuts)
+        return {"iso_score": scores, **cuts}
 
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        schema = _with_doubles(rows.schema, "iso_score", *levels)
-        return rows.groupBy(*series.keys).applyInArrow(fit_and_score, schema)
-
-    scored = _with_draws(series.short, settings).map(in_one_task).drop(_DRAW)
+    short = _with_draws(series.short, settings)
+    scored = short.with_computed(fit_and_score, ["iso_score", *levels]).drop(_DRAW)
     if series.long:
         _, in_blocks = _fit_and_score_long(series.long, value, settings)
         scored = scored.union(in_blocks.with_summary(Quantiles(F.col("iso_score"), **levels)))
@@ -83,7 +80,9 @@ def with_all_votes(
     forest: ForestSettings = ForestSettings(),
 ) -> Series:
     """Run the four rules, which add ``rate``, then the forest, and count all five flags."""
-    ruled = with_rule_votes(series, value, rules).drop(*vote(RULE_FLAGS))
+    # Every column passes through Python, so the rules' working values stay behind.
+    working = ["mean", "std", "large_step", *fences(rules), *vote(RULE_FLAGS)]
+    ruled = with_rule_votes(series, value, rules).drop(*working)
     return with_forest_flags(ruled, value, forest).with_columns(**vote(ALL_FLAGS))
 
 
@@ -107,25 +106,20 @@ def score_with_models(series: Series, models: DataFrame, value: str = "temperatu
     A series without a model gets nulls and no flag.
     """
 
-    def score_run(readings: pa.Table, model: pa.Table) -> pa.Table:
+    def score_run(readings: pa.Table, model: pa.Table) -> NewColumns:
         scores = cutoffs = pa.nulls(len(readings), pa.float64())
         if len(readings) and len(model):
             scores = isolation_trees.score(_load(model), _points(readings, value))
             cutoffs = pa.repeat(model["iso_cutoff"][0], len(readings))
-        return _append(readings, iso_score=scores, iso_cutoff=cutoffs)
+        return {"iso_score": scores, "iso_cutoff": cutoffs}
 
-    added = _with_doubles(StructType(), "iso_score", "iso_cutoff")
-    return _with_verdict(series.cogroup(models, score_run, added))
+    return _with_verdict(series.cogroup(models, score_run, ["iso_score", "iso_cutoff"]))
 
 
 def _with_verdict(scored: Series) -> Series:
     return scored.with_columns(iso_anom=flag(F.col("iso_score") > F.col("iso_cutoff")))
 
 
-def _with_doubles(schema: StructType, *names: str) -> StructType:
-    return StructType([*schema, *[StructField(name, DoubleType()) for name in names]])
-
-
 def _with_draws(series: Series, settings: ForestSettings) -> Series:
     """Give the readings a random order that depends on the seed alone, not on their layout."""
     draw = seeded_hash(settings.seed, "forest", *series.keys, series.order)
@@ -171,17 +165,6 @@ def _fit_each(
     return rows.select(*keys, _DRAW, value, "rate").groupBy(*keys).applyInArrow(fit, schema)
 
 
-def _append(readings: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """Add columns. Spark labels instants with the session's zone but wants them back as UTC."""
-    for place, field in enumerate(readings.schema):
-        if pa.types.is_timestamp(field.type) and field.type.tz not in (None, "UTC"):
-            relabelled = readings[place].cast(pa.timestamp("us", "UTC"))
-            readings = readings.set_column(place, field.name, relabelled)
-    for name, column in columns.items():
-        readings = readings.append_column(name, [column])
-    return readings
-
-
 def _points(readings: pa.Table, value: str) -> np.ndarray:
     """The two unscaled features. A first reading has no step and counts as not having moved."""
     columns = (readings[value], readings["rate"].fill_null(0))

@@ -11,7 +11,7 @@ from gaugewatch.frames import aliased, keep_first, stack
 from gaugewatch.functions.numbers import finite_or_null
 from gaugewatch.operators.cleaning import READING_KEY, usable
 from gaugewatch.operators.quality import period
-from gaugewatch.runtime import checkpoint, concurrently
+from gaugewatch.runtime import concurrently
 from gaugewatch.schemas import ALL_MEASURES
 from gaugewatch.sources.csv_input import read_csv_texts
 from gaugewatch.sources.csv_output import read_station_csv, write_mirror, write_station_csv
@@ -21,9 +21,9 @@ from gaugewatch.sources.responses import (
     CALL_COLUMNS,
     FETCH_ARRIVAL,
     accepted,
+    digest,
     fetched_readings,
     latest_per_station,
-    parse_responses,
     rejected,
 )
 from gaugewatch.sources.tables import write_result
@@ -47,7 +47,7 @@ def store_responses(
     latest non-empty response becomes its whole history. Responses that store nothing are listed
     in ``<output>/rejected_responses``.
     """
-    parsed = checkpoint(parse_responses(responses.select(*CALL_COLUMNS)))
+    parsed = digest(responses.select(*CALL_COLUMNS))
     readings = fetched_readings(parsed)
     if overwrite:
         latest = latest_per_station(accepted(parsed))
@@ -99,7 +99,7 @@ def collect_as_csv(responses: DataFrame, folder: str, files: DataFrame | None =
     ``files``, a table of existing CSV texts.
     """
     spark = responses.sparkSession
-    parsed = checkpoint(parse_responses(responses.select(*CALL_COLUMNS), ALL_MEASURES))
+    parsed = digest(responses.select(*CALL_COLUMNS), ALL_MEASURES)
     # Stored rows have no fetch_id and so come first.
     copies = [fetched_readings(parsed)]
     last = latest_csv_version(spark, folder)

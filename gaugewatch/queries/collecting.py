@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugewatch.operators.collection import run_log
 from gaugewatch.plans.collector import Mirror, collect, collect_as_csv, store_responses
 from gaugewatch.queries.inputs import stored_readings, working_history
-from gaugewatch.runtime import checkpoint, new_run_folder
+from gaugewatch.runtime import new_run_folder
 from gaugewatch.schemas import ALL_MEASURES, MEASURES
 from gaugewatch.sources import responses
 from gaugewatch.sources.api import RecordedApi
@@ -66,6 +66,6 @@ def collect_into_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collector_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each good call: instants fetched and added, rows stored, and the span they cover."""
-    parsed = checkpoint(responses.parse_responses(_responses(spark, data_dir), ("temperature",)))
+    parsed = responses.digest(_responses(spark, data_dir), ("temperature",))
     calls, fetched = responses.accepted(parsed), responses.fetched_readings(parsed)
     return run_log(stored_readings(spark, data_dir), calls, fetched)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,19 @@ def session_builder(app_name: str = "gaugewatch") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Use a value for a setting within the block, unless the session has chosen its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -63,7 +77,7 @@ def task_count(spark: SparkSession, n_rows: float = 0) -> int:
     Adaptive execution sizes partitions by their bytes, and would give such work too few.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    needed = min(configured, int(n_rows) // _FEWEST_ROWS_PER_TASK)
+    needed = int(min(configured, n_rows / _FEWEST_ROWS_PER_TASK))
     return max(spark.sparkContext.defaultParallelism, needed)
 
 

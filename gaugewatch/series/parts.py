@@ -9,16 +9,17 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugewatch.frames import aliased, keep_first, stack
 from gaugewatch.runtime import checkpoint, task_count
 from gaugewatch.series import quantiles as counts
 from gaugewatch.series.blocks import BLOCK, Cuts, LongSeries, measure
-from gaugewatch.series.windows import Lookback, Running, TrailingColumns, rows_so_far, running_sum
+from gaugewatch.series.in_task import append, with_doubles
 from gaugewatch.series.quantiles import Quantiles
+from gaugewatch.series.windows import Lookback, Running, TrailingColumns, rows_so_far, running_sum
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -90,12 +91,14 @@ class WholePart:
     def join(self, per_series: DataFrame, how: str) -> WholePart:
         return replace(self, rows=self.rows.join(per_series, list(self.keys), how))
 
-    def cogroup(self, per_series: DataFrame, function: Callable, added: StructType) -> WholePart:
+    def cogroup(self, per_series: DataFrame, function: Callable, added: Sequence[str]) -> WholePart:
+        def extend(run: pa.Table, own: pa.Table) -> pa.Table:
+            return append(run, function(run, own))
+
         # Renaming the columns to themselves lets Spark tell two sides of common descent apart.
         other = per_series.toDF(*per_series.columns)
         pairs = self.rows.groupBy(*self.keys).cogroup(other.groupBy(*self.keys))
-        schema = StructType([*self.rows.schema, *added])
-        return replace(self, rows=pairs.applyInArrow(function, schema))
+        return replace(self, rows=pairs.applyInArrow(extend, with_doubles(self.rows.schema, added)))
 
 
 @dataclass(frozen=True)
@@ -217,7 +220,7 @@ class SplitPart:
         theirs = F.broadcast(self.members.among(per_series))
         return replace(self, rows=self.rows.join(theirs, list(self.keys), how))
 
-    def cogroup(self, per_series: DataFrame, function: Callable, added: StructType) -> SplitPart:
+    def cogroup(self, per_series: DataFrame, function: Callable, added: Sequence[str]) -> SplitPart:
         """Give every block a copy of its series' row, which may be too large to broadcast."""
         blocks = self._rereadable._blocks
         numbers = self._rereadable._numbered.select(*blocks.keys).distinct()

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugewatch.frames import stack, top_rows
 from gaugewatch.series.blocks import BLOCK
+from gaugewatch.series.in_task import NewColumns, compute_per_series
 from gaugewatch.series.parts import Part, SplitPart, Step, WholePart, divide
 from gaugewatch.series.quantiles import Quantiles
 from gaugewatch.series.windows import Running, TrailingColumns, running_sum
@@ -150,10 +151,23 @@ class Series:
         """Add the columns of a table that has at most one row per series."""
         return self._each(lambda part: part.join(per_series, how))
 
-    def cogroup(self, per_series: DataFrame, function: Callable, added: StructType) -> Series:
-        """Call ``function(run, its row of per_series)`` on bounded runs of each series.
-
-        Both arguments are Arrow tables, and either may be empty. The function returns the run
-        with the columns ``added`` appended.
+    def with_computed(
+        self, function: Callable[[pa.Table], NewColumns], added: Sequence[str]
+    ) -> Series:
+        """Add the columns ``added``, which a Python function computes from each whole series."""
+        if self.long:
+            raise ValueError("Long series cannot be handed to a function whole.")
+        keys, order = self.keys, self.order
+        return self.map(lambda rows: compute_per_series(rows, keys, order, function, added))
+
+    def cogroup(
+        self,
+        per_series: DataFrame,
+        function: Callable[[pa.Table, pa.Table], NewColumns],
+        added: Sequence[str],
+    ) -> Series:
+        """Add the columns ``added``, which a Python function computes for bounded runs of rows.
+
+        It gets the run and its series' row of ``per_series``; either may be empty.
         """
         return self._each(lambda part: part.cogroup(per_series, function, added))

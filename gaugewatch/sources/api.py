@@ -83,9 +83,10 @@ class WeatherApi:
         return Call(url, {"Authorization": f"Bearer {self.token}"}, self.timeout, station)
 
     def fetch(self, stations: DataFrame) -> DataFrame:
-        """One response per station row: ``station_id``, ``fetch_limit``, ``http_status``, ``body``.
+        """One response per row of ``station_id`` and ``fetch_limit``.
 
-        The responses are checkpointed, so later steps and lost executors cause no more calls.
+        The time of the run serves as ``fetch_id``. The responses are checkpointed, so nothing that
+        happens afterwards causes another call.
         """
 
         def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,8 @@ class WeatherApi:
         limit = F.coalesce("fetch_limit", F.lit(DEFAULT_FETCH_LIMIT))
         tasks = task_count(stations.sparkSession)
         calls = stations.withColumn("fetch_limit", limit).repartition(tasks, "station_id")
-        return checkpoint(calls.mapInArrow(call_each, from_arrow_schema(_ANSWER)))
+        answers = calls.mapInArrow(call_each, from_arrow_schema(_ANSWER))
+        return checkpoint(answers.withColumn("fetch_id", F.unix_micros(F.current_timestamp())))
 
 
 @dataclass(frozen=True)

@@ -4,17 +4,20 @@ A history has one folder per station, ``station=weather_<id>``, with the id URL-
 station is spread over several files, each in time order.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.operators.cleaning import station_series, without_nan
+from gaugewatch.runtime import session_setting, task_count
 from gaugewatch.schemas import MEASURES, doubles
 
 DEFAULT_MIRROR_PREFIX = "bronze/weather"
 
 _NAME_PREFIX = "weather_"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CSV_FORMAT = {
     "header": "true",
     "timeZone": "UTC",
@@ -45,8 +48,10 @@ def _write_stations(
     rows = without_nan(readings).select(
         *above, station.alias("station"), F.col("ts").alias("timestamp"), *measures
     )
+    order = [*above, "station", "timestamp"]
     (
-        rows.orderBy(*above, "station", "timestamp")
+        rows.repartitionByRange(task_count(rows.sparkSession, math.inf), *order)
+        .sortWithinPartitions(*order)
         .write.partitionBy(*above, "station")
         .options(partitionOverwriteMode=replaces, **_CSV_FORMAT)
         .csv(path, mode="overwrite")
@@ -57,11 +62,12 @@ def _read_stations(
     spark: SparkSession, path: str, measures: tuple[str, ...], above: Sequence[str]
 ) -> DataFrame:
     folders = ", ".join(f"{name} string" for name in (*above, "station"))
-    rows = spark.read.options(**_CSV_FORMAT).csv(
-        path, schema=f"timestamp timestamp, {doubles(measures)}, {folders}"
-    )
-    station = F.url_decode(F.substr("station", F.lit(len(_NAME_PREFIX) + 1)))
-    return rows.select(*above, station.alias("station_id"), F.col("timestamp").alias("ts"), *measures)
+    schema = f"timestamp timestamp, {doubles(measures)}, {folders}"
+    # Left alone, Spark starts one task for each station's folder just to list it.
+    with session_setting(spark, _LISTING_TASKS, task_count(spark)):
+        rows = spark.read.options(**_CSV_FORMAT).csv(path, schema=schema)
+    station = F.url_decode(F.substr("station", F.lit(len(_NAME_PREFIX) + 1))).alias("station_id")
+    return rows.select(*above, station, F.col("timestamp").alias("ts"), *measures)
 
 
 def write_station_csv(readings: DataFrame, folder: str, measures: Sequence[str] = MEASURES) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.functions.text import STRICT_JSON, is_json
 from gaugewatch.operators.cleaning import usable, with_parsed_time
-from gaugewatch.runtime import task_count
+from gaugewatch.runtime import checkpoint, task_count
 from gaugewatch.schemas import ALL_MEASURES, MEASURES
 
 CALL_COLUMNS = ("fetch_id", "station_id", "http_status", "body")
@@ -45,22 +45,28 @@ def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES)
     members = ["timestamp string", *[f"{name} double" for name in measures]]
     record = f"struct<{', '.join(members)}>"
     records = F.when(F.col("failure").isNull(), _record_list(body, record))
-    n_records = F.zeroifnull(F.array_size("records"))
+    n_records = F.zeroifnull(F.array_size("records")).cast("long")
     outcome = F.coalesce("failure", F.when(n_records > 0, "ok").otherwise("empty"))
+    verdict = [*call, "outcome", "n_records"]
     return (
         responses.withColumn("failure", failure)
         .withColumn("records", records)
-        .select(*call, outcome.alias("outcome"), n_records.cast("long").alias("n_records"), "records")
-        .select(*call, "outcome", "n_records", F.posexplode_outer("records").alias("record_no", "r"))
-        .select(*call, "outcome", "n_records", "record_no", "r.*")
+        .withColumns({"outcome": outcome, "n_records": n_records})
+        .select(*verdict, F.posexplode_outer("records").alias("record_no", "record"))
+        .select(*verdict, "record_no", "record.*")
         .withColumnRenamed("timestamp", "ts_text")
     )
 
 
+def digest(responses: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """The parsed responses with ``ts`` in place of ``ts_text``, checkpointed for several uses."""
+    return checkpoint(with_parsed_time(parse_responses(responses, measures)))
+
+
 def outcomes(parsed: DataFrame) -> DataFrame:
     """One row per parsed response: the call's own columns, ``outcome`` and ``n_records``."""
     first_rows = parsed.where(F.zeroifnull("record_no") == 0)
-    return first_rows.drop("record_no", "ts_text", *ALL_MEASURES)
+    return first_rows.drop("record_no", "ts_text", "ts", *ALL_MEASURES)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -79,11 +85,10 @@ def raw_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no").isNotNull()).drop("outcome", "n_records")
 
 
-def fetched_readings(parsed: DataFrame) -> DataFrame:
-    """The usable records, with parsed times and their place of arrival. Copies are among them."""
-    wanted = ("station_id", "ts_text", *FETCH_ARRIVAL, *ALL_MEASURES)
-    records = raw_records(parsed).select(*[name for name in wanted if name in parsed.columns])
-    return usable(with_parsed_time(records))
+def fetched_readings(digested: DataFrame) -> DataFrame:
+    """The usable records with their place of arrival. Copies are still among them."""
+    measures = [name for name in ALL_MEASURES if name in digested.columns]
+    return usable(digested.select("station_id", "ts", *FETCH_ARRIVAL, *measures))
 
 
 def latest_per_station(responses: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugewatch.runtime import checkpoint, concurrently
 from gaugewatch.schemas import MEASURES
 from gaugewatch.sources.api import Api
 from gaugewatch.sources.csv_input import read_csv_texts
-from gaugewatch.sources.responses import fetched_readings, parse_responses, rejected
+from gaugewatch.sources.responses import digest, fetched_readings, rejected
 
 LOAD_ARRIVAL = ("line_no",)
 
@@ -57,7 +57,7 @@ def load_stations(settings: DataFrame, files: DataFrame, api: Api) -> Loaded:
 
     def pull() -> DataFrame:
         without_file = choices.where(F.col("source") == "api").select("station_id", "fetch_limit")
-        return checkpoint(parse_responses(api.fetch(without_file)))
+        return digest(api.fetch(without_file))
 
     from_files, answers = concurrently(settings.sparkSession, read_files, pull)
     pulled = fetched_readings(answers).withColumns(

@@ -9,15 +9,15 @@ from gaugewatch.frames import stack
 from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
 from gaugewatch.operators.resampling import HOUR_KEY, combine_hours, per_hour
 from gaugewatch.operators.rules import fence_verdict, global_verdict, moments, quartiles
-from gaugewatch.runtime import checkpoint, concurrently
+from gaugewatch.runtime import concurrently
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
 from gaugewatch.sources.history import History
 from gaugewatch.sources.responses import (
     CALL_COLUMNS,
     FETCH_ARRIVAL,
+    digest,
     fetched_readings,
-    parse_responses,
     rejected,
 )
 from gaugewatch.streaming.job import ReadingsJob, StreamJob
@@ -35,7 +35,7 @@ class CollectorStream(StreamJob):
         self.rejected = GrowingTable(spark, f"{folder}/rejected_responses", ["fetch_id"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        parsed = checkpoint(parse_responses(batch.select(*CALL_COLUMNS)))
+        parsed = digest(batch.select(*CALL_COLUMNS))
         concurrently(
             self.spark,
             partial(self.history.insert_new, fetched_readings(parsed), FETCH_ARRIVAL, number),

@@ -64,8 +64,11 @@ class ReadingsJob(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         columns = [*READING_KEY, self.arrival, "temperature", "is_valid"]
-        readings = with_validity(usable(batch)).select(*columns)
-        self.absorb(self.kept.insert_new(readings, [self.arrival], number), number)
+        self.absorb(self.admit(with_validity(usable(batch)).select(*columns), number), number)
+
+    def admit(self, readings: DataFrame, number: int) -> DataFrame:
+        """Store and return the readings that are not copies of earlier ones."""
+        return self.kept.insert_new(readings, [self.arrival], number)
 
     @abstractmethod
     def absorb(self, new: DataFrame, number: int) -> None:

@@ -27,7 +27,7 @@ from gaugewatch.operators.resampling import (
     with_hourly_zscore,
 )
 from gaugewatch.operators.rolling import with_rolling_zscore, with_steps
-from gaugewatch.runtime import checkpoint, concurrently
+from gaugewatch.runtime import concurrently
 from gaugewatch.series import Series
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
@@ -70,11 +70,24 @@ class OrderedJob(ReadingsJob):
     def score(self, points: Series, due: Column) -> DataFrame:
         """The output rows of the points that are ``due``; the others are only context."""
 
+    def admit(self, readings: DataFrame, number: int) -> DataFrame:
+        """Drop copies and add ``late_us`` in one shuffle.
+
+        The instants kept so far and each station's clock join the readings as rows that arrived
+        before all others, and are removed again afterwards.
+        """
+        if number:
+            clocks = self._carried(number - 1).groupBy(*STATION).agg(F.max("latest").alias("ts"))
+            known = stack([self.kept.read(number, during=readings).select(*READING_KEY), clocks])
+            readings = stack([readings, known.withColumn(self.arrival, F.lit(_BEFORE_ANY_READING))])
+        firsts = station_series(readings).first_copies(self.arrival)
+        arrivals = with_lateness(firsts.ordered_by(self.arrival)).rows
+        return self.kept.append(arrivals.where(F.col("temperature").isNotNull()), number)
+
     def absorb(self, new: DataFrame, number: int) -> None:
         carried = [self._carried(number - 1)] if number else []
-        arrivals = checkpoint(self._with_lateness(new, carried))
         is_late = F.col("late_us") > micros(self.wait)
-        on_time = self.as_points(arrivals.where(~is_late)).withColumn("done", F.lit(False))
+        on_time = self.as_points(new.where(~is_late)).withColumn("done", F.lit(False))
 
         points = self.as_series(stack([on_time, *carried])).with_summary(clock=F.max("latest"))
         settled = micros_between(self.point_end(), "clock") >= micros(self.wait)
@@ -83,7 +96,7 @@ class OrderedJob(ReadingsJob):
         concurrently(
             self.spark,
             partial(self.scores.append, self.score(points, settled & ~F.col("done")), number),
-            partial(self.late.append, arrivals.where(is_late), number),
+            partial(self.late.append, new.where(is_late), number),
             partial(write_result, carry.select(*on_time.columns), self.folder, self._slot(number)),
         )
 
@@ -102,13 +115,6 @@ class OrderedJob(ReadingsJob):
             return scores.unionByName(self.released.read())
         return scores
 
-    def _with_lateness(self, new: DataFrame, carried: list[DataFrame]) -> DataFrame:
-        """Each station's clock enters as one more row that arrived before all others."""
-        start = F.lit(_BEFORE_ANY_READING).alias(self.arrival)
-        clocks = [c.groupBy(*STATION).agg(F.max("latest").alias("ts"), start) for c in carried]
-        arrivals = with_lateness(Series.of(stack([new, *clocks]), STATION, self.arrival))
-        return arrivals.rows.where(F.col("temperature").isNotNull())
-
     @staticmethod
     def _slot(number: int) -> str:
         """Two tables take turns, so a repeated micro-batch still finds its predecessor's."""

@@ -10,8 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gaugewatch.functions.numbers import parse_number, round_to_hundredths, seeded_uniform
-from gaugewatch.functions.text import csv_cells, is_json, unquote
+from gaugewatch.functions.numbers import (
+    finite_or_null,
+    parse_number,
+    round_to_hundredths,
+    seeded_uniform,
+)
+from gaugewatch.functions.text import csv_cells, is_json
 from gaugewatch.functions.times import (
     HOUR,
     floor_time,
@@ -68,7 +73,7 @@ def test_calendar_parts_are_in_utc_and_are_floored(spark, function, expected):
 def test_only_finite_decimal_numbers_are_parsed(spark):
     numbers = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "3.": 3.0, "1E-2": 0.01}
     others = [None, "", "NaN", "inf", "1e999", "5F", "12d", "0x10", "1,5", "-"]
-    parsed = apply(spark, parse_number, "string", [*numbers, *others])
+    parsed = apply(spark, lambda t: finite_or_null(parse_number(t)), "string", [*numbers, *others])
     assert parsed == [*numbers.values(), *[None] * len(others)]
 
 
@@ -105,6 +110,6 @@ def test_cells_are_those_that_a_csv_writer_was_given(spark, rows):
     csv.writer(text).writerows(rows)
 
     def contents(line):
-        return F.transform(csv_cells(line), unquote)
+        return F.transform(csv_cells(line), lambda cell: F.regexp_replace(cell, '""', '"'))
 
     assert apply(spark, contents, "string", text.getvalue().splitlines()) == rows

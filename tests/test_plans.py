@@ -39,7 +39,7 @@ def test_ordinary_stations_need_one_shuffle_and_no_python(spark, small_dir, plan
 
 def test_the_forest_shares_the_shuffle_of_the_rules(spark, small_dir, plan_of):
     plan = plan_of(forests.five_detector_scores(spark, small_dir))
-    assert (plan.count("Exchange"), plan.count("FlatMapGroupsInArrow")) == (1, 1)
+    assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
 
 
 def test_the_scan_is_pruned_and_filtered(spark, small_dir, plan_of):
