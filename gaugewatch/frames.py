@@ -32,6 +32,15 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The first and last instant as constants, with which a filter can skip files.
+
+    Both are null if there are no rows.
+    """
+    span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return tuple(F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], *arrival: str | Column) -> DataFrame:
     """One whole row per key, the first by ``arrival``. Copies are merged before the shuffle.
 

@@ -72,11 +72,14 @@ def dropped_rows(feed: DataFrame) -> DataFrame:
     )
     # Repeated rows share their id. Any tag tells them apart, since they are alike otherwise.
     arrival = F.struct("reading_id", F.monotonically_increasing_id())
-    same_temperature = F.col("temperature") == F.col("kept_temperature")
+    same_temperature = F.col("temperature") == F.col("kept")
+    groups = Series.of(feed.where(is_usable()), READING_KEY, "reading_id")
+    groups = groups.with_columns(arrival=arrival)
+    if groups.long:
+        # Large groups are read twice, and a second reading could be tagged differently.
+        groups = groups.short.union(groups.long.checkpointed())
     copies = (
-        Series.of(feed.where(is_usable()), READING_KEY, "reading_id")
-        .with_columns(arrival=arrival)
-        .with_summary(first=F.min("arrival"), kept_temperature=F.min_by("temperature", "arrival"))
+        groups.with_summary(first=F.min("arrival"), kept=F.min_by("temperature", "arrival"))
         .rows.where(F.col("arrival") != F.col("first"))
         .withColumn("reason", F.when(same_temperature, "same_copy").otherwise("other_copy"))
     )

@@ -3,18 +3,18 @@
 Each study scores the series once and counts all its settings in a single aggregation.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import aliased, as_rows
-from gaugewatch.functions.numbers import NOISE, exceeds, zscore
+from gaugewatch.frames import aliased
+from gaugewatch.functions.numbers import NOISE, zscore
 from gaugewatch.operators.forest import with_forest_scores
 from gaugewatch.operators.reporting import verdicts
 from gaugewatch.operators.resampling import hourly_series, per_hour, with_hourly_zscore
 from gaugewatch.operators.rolling import rolling_columns, with_rolling_zscore, with_steps
-from gaugewatch.operators.spikes import draw_spikes, with_drawn_spikes
+from gaugewatch.operators.spikes import SpikeDraws
 from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import ForestSettings, RuleSettings, SpikeSettings
 
@@ -24,42 +24,42 @@ WINDOWS = (6, 12, 18, 36, 72)
 CONTAMINATIONS = (0.01, 0.02, 0.05)
 MAX_FALSE_POSITIVE_RATE = 0.005
 
+# The constants that name a trial, and the condition under which it flags a row.
 Trial = tuple[Mapping[str, object], Column]
 
 
-def score_trials(
-    labelled: DataFrame, trials: Iterable[Trial], by: Sequence[str] = ()
-) -> DataFrame:
+def score_trials(labelled: DataFrame, trials: Sequence[Trial], by: Sequence[str] = ()) -> DataFrame:
     """Hits, false alarms and their rates, per group and trial.
 
-    A trial is the constants that name it and the condition under which it flags a row. Rows
-    that a detector cannot score yet count as not flagged.
+    Rows that a detector cannot score yet count as not flagged.
     """
-    truth = F.col("truth")
-    counts = {"n_spikes": F.count_if(truth), "n_clean": F.count_if(~truth)}
-    records = []
-    for number, (names, flagged) in enumerate(trials):
-        hits, false = f"hits_{number}", f"false_{number}"
-        counts |= {hits: F.count_if(truth & flagged), false: F.count_if(~truth & flagged)}
-        records.append(
-            {
-                **names,
-                "n_spikes": F.col("n_spikes"),
-                "n_clean": F.col("n_clean"),
-                "n_hits": F.col(hits),
-                "n_false": F.col(false),
-            }
-        )
-    rates = {
-        "recall": F.try_divide("n_hits", "n_spikes"),
-        "fp_rate": F.try_divide("n_false", "n_clean"),
-    }
-    counted = labelled.groupBy(*by).agg(*aliased(counts))
-    return counted.select(*by, as_rows(records)).withColumns(rates)
-
-
-def _at_thresholds(z: str, thresholds: Sequence[float]) -> list[Trial]:
-    return [({"k": float(k)}, exceeds(F.col(z), k)) for k in thresholds]
+    flags = {f"flagged_{number}": flagged for number, (_, flagged) in enumerate(trials)}
+
+    def count_each(among: str) -> Column:
+        return F.array(*[F.expr(f"count_if({among} AND {flagged})") for flagged in flags])
+
+    counts = {"n_spikes": F.count_if("truth"), "n_clean": F.count_if(~F.col("truth"))}
+    counted = (
+        labelled.withColumns(flags)
+        .groupBy(*by)
+        .agg(*aliased(counts | {"n_hits": count_each("truth"), "n_false": count_each("NOT truth")}))
+    )
+    names = {name: F.lit([labels[name] for labels, _ in trials]) for name in trials[0][0]}
+    per_trial = F.inline(F.arrays_zip(*aliased(names), "n_hits", "n_false"))
+    return counted.select(*by, *counts, per_trial).select(
+        *by,
+        *names,
+        *counts,
+        "n_hits",
+        "n_false",
+        F.try_divide("n_hits", "n_spikes").alias("recall"),
+        F.try_divide("n_false", "n_clean").alias("fp_rate"),
+    )
+
+
+def _at_thresholds(z: str, thresholds: Sequence[float], margin: float = 0.0) -> list[Trial]:
+    size = F.abs(z)
+    return [({"k": float(k)}, size > k + margin) for k in thresholds]
 
 
 def threshold_sweep(
@@ -82,9 +82,13 @@ def random_spike_sweep(
 
     A series that is too short for any spike gives no rows.
     """
-    draws = draw_spikes(series, spikes, rules.roll_window)
-    sweep = threshold_sweep(with_drawn_spikes(series, draws), thresholds, rules)
-    return sweep.where(F.col("n_spikes") > 0).join(draws, list(series.keys))
+    draws = SpikeDraws(series.keys, spikes, first_position=rules.roll_window)
+    return (
+        threshold_sweep(draws.applied_to(series), thresholds, rules)
+        .where(F.col("n_spikes") > 0)
+        .withColumn("spike_pos", draws.positions(F.col("n_spikes") + F.col("n_clean")))
+        .withColumn("spike_delta", F.transform("spike_pos", draws.delta))
+    )
 
 
 def most_sensitive_threshold(
@@ -122,9 +126,9 @@ def window_sweep(
 
     # In a small window z can land exactly on a threshold, where noise must not decide.
     trials = [
-        ({"roll_window": window, "k": float(k)}, exceeds(F.col(f"z_{window}"), k + NOISE))
+        ({"roll_window": window, **labels}, flagged)
         for window in windows
-        for k in thresholds
+        for labels, flagged in _at_thresholds(f"z_{window}", thresholds, margin=NOISE)
     ]
     return score_trials(labelled.with_trailing(max(windows), scores).rows, trials)
 

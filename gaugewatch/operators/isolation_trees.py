@@ -86,7 +86,7 @@ def grow(points: np.ndarray, trees: int, sample_size: int, rng: np.random.Genera
 def _choose_splits(
     sample: np.ndarray, node: np.ndarray, level: slice, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, a random feature that varies there, or ``LEAF``, and a cut in it."""
+    """Per node of a level: a random feature that varies there, or ``LEAF``, and a cut in it."""
     width = level.stop - level.start
     feature, cut, best_lot = np.full(width, LEAF), np.zeros(width), np.zeros(width)
     share = rng.random(width)

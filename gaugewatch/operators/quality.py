@@ -19,7 +19,6 @@ PLAUSIBLE_RANGES = {
     "pressure": (870.0, 1085.0),
     "wind_speed": (0.0, float("inf")),
 }
-OTHER_CHECKED_MEASURES = tuple(name for name in PLAUSIBLE_RANGES if name != "temperature")
 
 CADENCE = timedelta(minutes=10)
 MIN_STUCK_READINGS = 6

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.frames import aliased, as_rows
 from gaugewatch.functions.times import utc_day
-from gaugewatch.operators.rules import consensus, fences, quartiles
+from gaugewatch.operators.rules import consensus, fences
 from gaugewatch.runtime import checkpoint
 from gaugewatch.series import Series, running_sum
 from gaugewatch.settings import RuleSettings
@@ -76,45 +76,39 @@ def band(settings: RuleSettings = RuleSettings()) -> dict[str, Column]:
 
 
 def histogram(
-    series: Series,
+    fenced: Series,
     value: str = "temperature",
     settings: RuleSettings = RuleSettings(),
     bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
-    """Each series' counts in equal bins from its least to its greatest value, with its fences.
+    """Counts in equal bins from the lowest to the highest value, empty bins included.
 
-    Empty bins are listed too. A flat series is given a range of one unit. Series that already
-    carry ``q1`` and ``q3`` keep them.
+    The series have been through the fence rule, alone or with the others, and so carry their
+    quartiles and extremes. A flat series is given a range of one unit.
     """
-    padding = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
-    low, high = F.col("low") - padding, F.col("high") + padding
-
-    def edge(number: int | Column) -> Column:
-        return F.col("low") + number * F.col("width")
-
+    padding = F.when(F.col("lowest") == F.col("highest"), 0.5).otherwise(0.0)
+    low, high = F.col("lowest") - padding, F.col("highest") + padding
     # Dividing by the width would put values that lie on an edge into either neighbour.
-    number = sum((edge(inner) <= F.col(value)).cast("int") for inner in range(1, bins))
-    missing = [] if "q1" in series.columns else [quartiles(value)]
-    frame = [*series.keys, "low", "high", "width", "q1", "q3"]
+    edges_passed = " + ".join(f"int(low + {n} * width <= `{value}`)" for n in range(bins))
+    frame = [*fenced.keys, "low", "high", "width", "q1", "q3"]
     filled = (
-        series.with_summary(*missing, low=F.min(value), high=F.max(value))
-        .rows.withColumns({"low": low, "high": high, "width": (high - low) / bins})
-        .groupBy(*frame, number.alias("bin"))
+        fenced.rows.withColumns({"low": low, "high": high, "width": (high - low) / bins})
+        .groupBy(*frame, (F.expr(edges_passed) - 1).alias("bin"))
         .count()
     )
-    counts = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
-    this = F.col("bin")
+    number = F.col("bin")
+    start, end = (F.col("low") + edge * F.col("width") for edge in (number, number + 1))
     columns = {
-        "bin_low": edge(this),
-        "bin_high": F.when(this == bins - 1, F.col("high")).otherwise(edge(this + 1)),
-        "n": F.zeroifnull(F.try_element_at("counts", this)),
+        "bin_low": start,
+        "bin_high": F.when(number == bins - 1, F.col("high")).otherwise(end),
+        "n": F.zeroifnull(F.try_element_at("counts", number)),
         **fences(settings),
     }
     return (
         filled.groupBy(*frame)
-        .agg(counts.alias("counts"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(*series.keys, "bin", *aliased(columns))
+        .select(*fenced.keys, "bin", *aliased(columns))
     )
 
 

@@ -57,12 +57,16 @@ def with_hourly_zscore(hours: Series, settings: RuleSettings = HOURLY_RULES) ->
     )
 
 
-def noise_profile(series: Series, value: str = "temperature", **also: Column) -> DataFrame:
-    """Per series: ``n_points``, their ``std``, the ``median_step`` between them, and ``also``."""
+def noise_statistics(value: str) -> tuple[Quantiles, dict[str, Column]]:
+    """``median_step`` between values, and their ``n_points`` and ``std``, for series with steps."""
     spread = {"n_points": F.count("*"), "std": F.stddev_samp(value)}
-    typical_step = Quantiles(F.abs("rate"), median_step=0.5)
-    profile = with_steps(series, value).summary(typical_step, **spread, **also)
-    return profile.select(*series.keys, *spread, "median_step", *also)
+    return Quantiles(F.abs("rate"), median_step=0.5), spread
+
+
+def noise_profile(series: Series, value: str = "temperature", **also: Column) -> DataFrame:
+    """One row per series with its noise statistics and the aggregates ``also``."""
+    typical_step, spread = noise_statistics(value)
+    return with_steps(series, value).summary(typical_step, **spread, **also)
 
 
 def noise_per_width(series: Series, widths: Sequence[int] = WIDTHS_IN_MINUTES) -> DataFrame:

@@ -27,11 +27,11 @@ def step_column(recent: Lookback, value: str) -> dict[str, Column]:
 
 def rolling_columns(recent: Lookback, value: str, window: int | Column) -> dict[str, Column]:
     """``roll_mean`` and ``roll_std`` of the last ``window`` readings, null during warm-up."""
-    frame = recent.last(window)
-    warm = recent.rows_seen() >= warm_up(window)
+    frame, seen = recent.last(window), recent.rows_seen()
+    warm = seen >= warm_up(window)
     # A series has no null values. Telling Spark so takes the checks out of its inner loop.
     never_null = F.coalesce(value, F.lit(float("nan")))
-    mean = F.when(warm, F.avg(never_null).over(frame))
+    mean = F.when(warm, F.sum(never_null).over(frame) / F.least(seen, F.lit(window)))
     deviation = F.when(warm, F.stddev_samp(never_null).over(frame))
     return {"roll_mean": mean, "roll_std": deviation}
 

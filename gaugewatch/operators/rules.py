@@ -22,6 +22,11 @@ def moments(value: str) -> dict[str, Column]:
     return {"mean": F.avg(value), "std": F.stddev_samp(value)}
 
 
+def extremes(value: str) -> dict[str, Column]:
+    """Aggregates for a series' ``lowest`` and ``highest`` value."""
+    return {"lowest": F.min(value), "highest": F.max(value)}
+
+
 def quartiles(value: str) -> Quantiles:
     """A series' ``q1`` and ``q3``."""
     return Quantiles(F.col(value), q1=0.25, q3=0.75)
@@ -82,7 +87,8 @@ def with_fences(
     series: Series, value: str = "temperature", settings: RuleSettings = RuleSettings()
 ) -> Series:
     """Flag values outside their series' interquartile fences."""
-    return series.with_summary(quartiles(value)).with_columns(**fence_verdict(value, settings))
+    described = series.with_summary(quartiles(value), **extremes(value))
+    return described.with_columns(**fence_verdict(value, settings))
 
 
 def with_jumps(
@@ -103,7 +109,7 @@ def with_rule_votes(
 
     return (
         series.with_trailing(settings.roll_window, context)
-        .with_summary(quartiles(value), large_step(settings), **moments(value))
+        .with_summary(quartiles(value), large_step(settings), **moments(value), **extremes(value))
         .with_columns(
             **global_verdict(value, settings),
             **rolling_verdict(value, settings.roll_k),

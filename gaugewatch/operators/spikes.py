@@ -4,6 +4,8 @@ Both kinds of copy keep ``temperature``, and add the disturbed value ``spiked``,
 the disturbance ``delta`` and the label ``truth``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,50 +22,48 @@ def _labels() -> dict[str, Column]:
     return {"spiked": spiked, "truth": delta.isNotNull()}
 
 
-def draw_spikes(
-    series: Series,
-    settings: SpikeSettings = SpikeSettings(),
-    first_position: int = RuleSettings().roll_window,
-) -> DataFrame:
-    """Per series, distinct positions ``spike_pos``, ascending, and their sizes ``spike_delta``.
+@dataclass(frozen=True)
+class SpikeDraws:
+    """Seeded spikes that depend on nothing but the seed and a series' keys and length.
 
-    Positions are uniform from ``first_position`` on, where the rolling window is full; a series
-    with too few gets all of them. Floyd's sampling needs only the series' length, and the draws
-    depend on nothing but that, the keys and the seed.
+    They lie at ``first_position`` or later, where the rolling window is full.
     """
 
-    def add_one(chosen: Column, last: Column) -> Column:
-        draw = seeded_hash(settings.seed, "position", *series.keys, last)
-        candidate = first_position + F.pmod(draw, last - first_position + 1)
-        taken = F.array_contains(chosen, candidate)
-        return F.array_append(chosen, F.when(taken, last).otherwise(candidate))
-
-    def signed_size(position: Column) -> Column:
-        share = seeded_uniform(settings.seed, "size", *series.keys, position)
-        size = settings.min_size + share * (settings.max_size - settings.min_size)
-        downward = seeded_hash(settings.seed, "sign", *series.keys, position) < 0
-        return F.when(downward, -size).otherwise(size)
-
-    length = F.col("length")
-    ends = F.filter(F.sequence(length - settings.count, length - 1), lambda p: p >= first_position)
-    positions = F.aggregate(ends, F.array().cast("array<bigint>"), add_one)
-    return (
-        series.summary(length=F.count("*"))
-        .select(*series.keys, F.sort_array(positions).alias("spike_pos"))
-        .withColumn("spike_delta", F.transform("spike_pos", signed_size))
-    )
-
-
-def with_drawn_spikes(series: Series, draws: DataFrame) -> Series:
-    """Apply the result of :func:`draw_spikes`. Also adds ``pos``."""
-    place = F.array_position("spike_pos", F.col("pos")).cast("int")
-    return (
-        series.with_position()
-        .join(draws)
-        .with_columns(delta=F.get("spike_delta", place - 1))
-        .with_columns(**_labels())
-        .drop("spike_pos", "spike_delta")
-    )
+    keys: tuple[str, ...]
+    settings: SpikeSettings = SpikeSettings()
+    first_position: int = RuleSettings().roll_window
+
+    def positions(self, length: Column) -> Column:
+        """Distinct uniform positions, ascending, by Floyd's sampling; all if there are too few."""
+        first = self.first_position
+
+        def add_one(chosen: Column, last: Column) -> Column:
+            draw = seeded_hash(self.settings.seed, "position", *self.keys, last)
+            candidate = first + F.pmod(draw, last - first + 1)
+            taken = F.array_contains(chosen, candidate)
+            return F.array_append(chosen, F.when(taken, last).otherwise(candidate))
+
+        ends = F.filter(F.sequence(length - self.settings.count, length - 1), lambda p: p >= first)
+        return F.sort_array(F.aggregate(ends, F.array().cast("array<bigint>"), add_one))
+
+    def delta(self, position: Column) -> Column:
+        """The signed size of the spike at a position."""
+        seed, low, high = self.settings.seed, self.settings.min_size, self.settings.max_size
+        size = low + seeded_uniform(seed, "size", *self.keys, position) * (high - low)
+        return F.when(seeded_hash(seed, "sign", *self.keys, position) < 0, -size).otherwise(size)
+
+    def applied_to(self, series: Series) -> Series:
+        """The labelled copy, with ``pos``. A series' first row draws the positions for all."""
+        drawn_once = F.when(F.col("pos") == 0, self.positions(F.col("_length")))
+        is_spike = F.array_contains("_positions", F.col("pos"))
+        return (
+            series.with_position()
+            .with_summary(_length=F.count("*"))
+            .with_summary(_positions=F.first(drawn_once, ignorenulls=True))
+            .with_columns(delta=F.when(is_spike, self.delta(F.col("pos"))))
+            .with_columns(**_labels())
+            .drop("_length", "_positions")
+        )
 
 
 def clean_feed_with_plan(feed: DataFrame, plan: DataFrame) -> Series:

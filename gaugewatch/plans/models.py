@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gaugewatch.operators.cleaning import station_series, usable
+from gaugewatch.operators.cleaning import READING_KEY, station_series, usable
 from gaugewatch.operators.forest import MODEL_FIELDS, score_with_models, train_forests
-from gaugewatch.operators.merging import merged_series
+from gaugewatch.operators.merging import BATCH_ARRIVAL, merged_series
 from gaugewatch.operators.rolling import with_steps
+from gaugewatch.runtime import checkpoint
 from gaugewatch.settings import ForestSettings
 from gaugewatch.sources.tables import write_result
 
@@ -28,8 +29,14 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{_TABLE}")
 
 
+def models_for(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """The models of the stations in ``readings``. Models are large, so no others should move."""
+    return models.join(readings.select("station_id").distinct(), "station_id", "left_semi")
+
+
 def score_batches(stored: DataFrame, batches: DataFrame, models: DataFrame) -> DataFrame:
     """Score the readings that ``batches`` add, with their steps taken in the merged series."""
+    batches = checkpoint(batches.select(*READING_KEY, "temperature", *BATCH_ARRIVAL))
     added = with_steps(merged_series(stored, batches)).where(F.col("batch_id").isNotNull())
     features = added.keep("temperature", F.zeroifnull("rate").alias("rate"))
-    return score_with_models(features, models).rows
+    return score_with_models(features, models_for(batches, models)).rows

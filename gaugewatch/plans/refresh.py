@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import keep_first, stack
+from gaugewatch.frames import keep_first, stack, time_span, top_rows
 from gaugewatch.functions.times import HOUR, floor_time
-from gaugewatch.operators.cleaning import READING_KEY, station_series, usable
+from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
 from gaugewatch.operators.merging import BATCH_ARRIVAL
 from gaugewatch.operators.resampling import HOUR_KEY, per_hour
 from gaugewatch.operators.rolling import rolling_columns, rolling_verdict, with_rolling_zscore
 from gaugewatch.runtime import checkpoint
-from gaugewatch.series import Lookback
+from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
 
@@ -35,9 +35,11 @@ class HourlyMeans:
         must hold earlier ones, with their ``batch_id``.
         """
         hour = floor_time("ts", HOUR).alias("hour_start")
-        batches = batches.select(*_BATCH_COLUMNS)
+        batches = checkpoint(batches.select(*_BATCH_COLUMNS))
+        first, last = time_span(batches, "ts")
+        nearby = usable(history).where(F.col("ts").between(first - HOUR, last + HOUR))
         touched = batches.select("station_id", hour).distinct()
-        stored = usable(history).select("*", hour).join(touched, list(HOUR_KEY), "left_semi")
+        stored = Series.of(nearby.select("*", hour), HOUR_KEY, "ts").join(touched, "left_semi").rows
         copies = stack([stored, batches.withColumn("offered", F.lit(True))])
         winners = keep_first(copies, READING_KEY, "offered", *BATCH_ARRIVAL)
         hours = per_hour(winners, n_added=F.count("batch_id"))
@@ -62,8 +64,8 @@ class RollingScores:
     def refresh(self, batches: DataFrame) -> DataFrame:
         """Upsert and return the inserted readings and those that now have one in their window.
 
-        Stations without a batch are not scored again. The upsert is one commit, so repeating the
-        refresh finds nothing to insert.
+        Only the batches' stations and time span are scored again, with a window's margin on either
+        side. The upsert is one commit, so repeating the refresh finds nothing to insert.
         """
         window = self.rules.roll_window
 
@@ -73,8 +75,13 @@ class RollingScores:
 
         batches = checkpoint(batches.select(*_BATCH_COLUMNS))
         stored = self.table.read().select(*READING_KEY, "temperature")
+        first, last = time_span(batches, "ts")
+        before = top_rows(stored.where(F.col("ts") < first), STATION, window - 1, F.desc("ts"))
+        after = top_rows(stored.where(F.col("ts") > last), STATION, window - 1, "ts")
+        margins = checkpoint(stack([before, after]).drop("place"))
+        during = stored.where(F.col("ts").between(first, last))
         rescored = (
-            station_series(stack([stored, batches]))
+            station_series(stack([during, margins, batches]))
             .join(batches.select("station_id").distinct(), "left_semi")
             .first_copies(*BATCH_ARRIVAL)
             .with_columns(inserted=F.col("batch_id").isNotNull())

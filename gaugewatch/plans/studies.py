@@ -4,28 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.operators.resampling import (
-    HOUR_KEY,
     hourly_series,
     noise_profile,
+    noise_statistics,
     per_hour,
     with_hourly_zscore,
 )
+from gaugewatch.operators.rolling import with_steps
 from gaugewatch.series import Series
 from gaugewatch.sources.tables import write_result
 
 
 def compare_raw_with_hourly(series: Series, output: str) -> DataFrame:
-    """Write ``<output>/hourly_scores`` and return both grains' spread and typical step."""
-    scored = with_hourly_zscore(hourly_series(per_hour(series.rows))).rows
-    columns = [*HOUR_KEY, "n_readings", "mean_temperature", "z", "hourly_anom"]
-    hours = hourly_series(write_result(scored.select(*columns), output, "hourly_scores"))
-    hourly = noise_profile(
-        hours,
-        "mean_temperature",
-        max_abs_z=F.max(F.abs("z")),
-        n_hourly_anomalies=F.count_if("hourly_anom"),
-    ).withColumnsRenamed({"n_points": "n_hours", "std": "hourly_std", "median_step": "hourly_step"})
-    raw = noise_profile(series).withColumnsRenamed(
-        {"n_points": "n_raw", "std": "raw_std", "median_step": "raw_step"}
+    """Write ``<output>/hourly_scores`` and return both grains' spread and typical step.
+
+    The raw statistics ride along on the hourly rows, so the readings are processed only once.
+    """
+    typical_step, spread = noise_statistics("temperature")
+    described = with_steps(series).with_summary(typical_step, **spread).rows
+    raw = {"n_raw": "n_points", "raw_std": "std", "raw_step": "median_step"}
+    hours = per_hour(described, **{name: F.first(source) for name, source in raw.items()})
+    columns = [*hours.columns, "z", "hourly_anom"]
+    scored = with_hourly_zscore(hourly_series(hours)).rows.select(*columns)
+    stored = write_result(scored, output, "hourly_scores")
+
+    outliers = {"max_abs_z": F.max(F.abs("z")), "n_hourly_anomalies": F.count_if("hourly_anom")}
+    carried = {name: F.first(name) for name in raw}
+    return noise_profile(hourly_series(stored), "mean_temperature", **carried, **outliers).select(
+        *series.keys,
+        *raw,
+        F.col("n_points").alias("n_hours"),
+        F.col("std").alias("hourly_std"),
+        F.col("median_step").alias("hourly_step"),
+        *outliers,
     )
-    return raw.join(hourly, list(series.keys))

@@ -16,6 +16,11 @@ from gaugewatch.queries.shared_sql import (
 
 _READING = "station_id, ts, temperature"
 
+
+def _z_over(window: str) -> str:
+    return z("temperature", f"avg(temperature) OVER {window}", f"stddev(temperature) OVER {window}")
+
+
 GLOBAL_ZSCORE = f"SELECT {_READING}, {GLOBAL_Z} AS global_z, globalz_anom FROM {VOTED}"
 
 ROLLING_ZSCORE = f"SELECT {_READING}, roll_mean, roll_std, roll_z, rollz_anom FROM {VOTED}"
@@ -46,9 +51,8 @@ WITH tuned AS (
     FROM steps
 ), flagged AS (
     SELECT {_READING}, coalesce(abs(global_z) > overall_k, false) AS globalz_anom,
-        count(*) OVER recent >= greatest(3, size // 2) AND coalesce(
-            abs({z("temperature", "avg(temperature) OVER recent", "stddev(temperature) OVER recent")})
-            > recent_k + 1e-9, false) AS rollz_anom,
+        count(*) OVER recent >= greatest(3, size // 2)
+            AND coalesce(abs({_z_over("recent")}) > recent_k + 1e-9, false) AS rollz_anom,
         iqr_anom, coalesce(abs(rate) > jump_threshold, false) AS jump_anom
     FROM tuned LEFT JOIN limits USING (station_id)
     WINDOW recent AS (PARTITION BY station_id ORDER BY ts ROWS (size - 1) PRECEDING)
@@ -95,7 +99,7 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT *, bool_or(abs(z) > 3) OVER (PARTITION BY station_id) FROM (
         SELECT {_READING}, round_no + 1,
-            {z("temperature", "avg(temperature) OVER rest", "stddev(temperature) OVER rest")} AS z
+            {_z_over("rest")} AS z
         FROM passes WHERE removed_any AND coalesce(abs(passes.z) <= 3, true)
         WINDOW rest AS (PARTITION BY station_id))
 )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import aliased
-from gaugewatch.operators import reporting
+from gaugewatch.operators import reporting, rules
 from gaugewatch.operators.cleaning import READING_KEY
 from gaugewatch.operators.forest import ALL_FLAGS
 from gaugewatch.operators.rolling import with_steps
-from gaugewatch.operators.rules import RULE_FLAGS, votes_with_and_without, with_rule_votes
+from gaugewatch.operators.rules import RULE_FLAGS
 from gaugewatch.plans.analysis import Analysis
 from gaugewatch.queries.inputs import temperatures, validated_temperatures, working_history
 from gaugewatch.runtime import new_run_folder
@@ -19,7 +19,7 @@ from gaugewatch.sources.tables import read_table
 
 
 def _voted(spark: SparkSession, data_dir: str) -> Series:
-    return with_rule_votes(temperatures(spark, data_dir))
+    return rules.with_rule_votes(temperatures(spark, data_dir))
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def control_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's temperatures in 30 equal bins, with its interquartile fences."""
-    return reporting.histogram(temperatures(spark, data_dir))
+    return reporting.histogram(rules.with_fences(temperatures(spark, data_dir)))
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings whose votes would change if invalid ones were removed first."""
-    votes = votes_with_and_without(validated_temperatures(spark, data_dir), F.col("is_valid"))
+    votes = rules.votes_with_and_without(validated_temperatures(spark, data_dir), F.col("is_valid"))
     valid_only = F.col("votes_subset")
     return votes.where(valid_only != F.col("votes_all")).select(
         *READING_KEY, "temperature", "votes_all", valid_only.alias("votes_valid")

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugewatch.operators import evaluation
 from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes
 from gaugewatch.operators.rules import RULE_FLAGS, with_rule_votes
-from gaugewatch.operators.spikes import draw_spikes, with_drawn_spikes
+from gaugewatch.operators.spikes import SpikeDraws
 from gaugewatch.queries.inputs import planned_spikes, temperatures
 
 
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled copy of every series, with twelve seeded spikes of 4 to 8 degrees each."""
     series = temperatures(spark, data_dir)
-    labelled = with_drawn_spikes(series, draw_spikes(series))
+    labelled = SpikeDraws(series.keys).applied_to(series)
     return labelled.keep("pos", "temperature", "spiked", "truth").rows
 
 

@@ -116,8 +116,8 @@ STORED = f"""(
     SELECT station_id, ts, {each(WITHOUT_NAN)} FROM stored_history
     WHERE ts IS NOT NULL AND isfinite(temperature))"""
 WITH_LATENESS = f"""(
-    SELECT *,
-        max(epoch_us(ts)) OVER (PARTITION BY station_id ORDER BY reading_id) - epoch_us(ts) AS late_us
+    SELECT *, max(epoch_us(ts)) OVER (PARTITION BY station_id ORDER BY reading_id)
+        - epoch_us(ts) AS late_us
     FROM {KEPT})"""
 
 BATCH_RECORDS = f"(SELECT DISTINCT *, {instant('ts_text')} AS ts FROM batch_records)"
@@ -166,5 +166,6 @@ CSV_LINES = rf"""(
             FROM (
                 SELECT *, {_cells("lines[1]")} AS names,
                     list_filter(lines[2:], lambda line: line <> '') AS body
-                FROM (SELECT *, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM history_files)
-            ))))"""
+                FROM (
+                    SELECT *, regexp_split_to_array(csv_text, '\r?\n') AS lines
+                    FROM history_files)))))"""

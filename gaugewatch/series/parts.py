@@ -78,15 +78,16 @@ class WholePart:
     def with_summary(
         self, wanted: Sequence[Quantiles], aggregates: Mapping[str, Column]
     ) -> WholePart:
-        if not all(group.has_constant_levels for group in wanted):
-            return self.join(self.summary(wanted, aggregates), "inner")
         whole = Window.partitionBy(*self.keys)
-        arrays = {f"_percentiles_{place}": group for place, group in enumerate(wanted)}
-        statistics = {**aggregates, **{name: group.percentile() for name, group in arrays.items()}}
+        built_in = {f"_percentiles_{n}": q for n, q in enumerate(wanted) if q.has_constant_levels}
+        statistics = {**aggregates, **{name: q.percentile() for name, q in built_in.items()}}
         rows = self.rows.withColumns({name: s.over(whole) for name, s in statistics.items()})
-        for name, group in arrays.items():
-            rows = rows.withColumns(group.named(F.col(name))).drop(name)
-        return replace(self, rows=rows)
+        for name, group in built_in.items():
+            rows = rows.withColumns(group.named(F.col(name)))
+        for group in wanted:
+            if not group.has_constant_levels:
+                rows = counts.with_ranked_quantiles(rows, self.keys, group)
+        return replace(self, rows=rows.drop(*built_in))
 
     def join(self, per_series: DataFrame, how: str) -> WholePart:
         return replace(self, rows=self.rows.join(per_series, list(self.keys), how))

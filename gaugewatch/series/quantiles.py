@@ -6,7 +6,7 @@ counted first, and a running sum over the counts finds the two values around eac
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Columns of the table of value counts.
@@ -55,8 +55,27 @@ def pick_quantiles(wanted: Sequence[Quantiles]) -> Iterator[Column]:
     for place, group in enumerate(wanted):
         for name in group.levels:
             position = F.when(F.col(WHICH) == place, (F.col(TOTAL) - 1) * F.col(name))
-            below = F.min(F.when(F.col(COUNT_SO_FAR) > F.floor(position), F.col(VALUE)))
-            above = F.min(F.when(F.col(COUNT_SO_FAR) > F.ceil(position), F.col(VALUE)))
-            weight = F.max(position - F.floor(position))
-            between = (1 - weight) * below + weight * above
-            yield F.when(below == above, below).otherwise(between).alias(name)
+            yield _interpolate(*_neighbours(F.col(VALUE), position)).alias(name)
+
+
+def with_ranked_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Quantiles) -> DataFrame:
+    """Add the quantiles to each row of short series by ranking them; any level will do."""
+    whole = Window.partitionBy(*keys)
+    rank = F.row_number().over(whole.orderBy(wanted.column.asc_nulls_last()))
+    columns = {}
+    for name, level in wanted.levels.items():
+        position = F.when(F.col(TOTAL) > 0, (F.col(TOTAL) - 1) * level)
+        columns[name] = _interpolate(*[n.over(whole) for n in _neighbours(wanted.column, position)])
+    ranked = rows.withColumns({COUNT_SO_FAR: rank, TOTAL: F.count(wanted.column).over(whole)})
+    return ranked.withColumns(columns).drop(COUNT_SO_FAR, TOTAL)
+
+
+def _neighbours(value: Column, position: Column) -> tuple[Column, Column, Column]:
+    """Aggregates for the sorted values on either side of a position, and the upper's weight."""
+    below = F.min(F.when(F.col(COUNT_SO_FAR) > F.floor(position), value))
+    above = F.min(F.when(F.col(COUNT_SO_FAR) > F.ceil(position), value))
+    return below, above, F.max(position - F.floor(position))
+
+
+def _interpolate(below: Column, above: Column, weight: Column) -> Column:
+    return below + weight * (above - below)

@@ -113,7 +113,8 @@ class RecordedApi:
     def fetch(self, stations: DataFrame) -> DataFrame:
         """As :meth:`WeatherApi.fetch`. A join takes each recording to the task that needs it."""
         answers = latest_per_station(self.responses).select("station_id", "http_status", "body")
-        replaying = replace(WeatherApi.from_session(stations.sparkSession), transport=from_recording)
+        configured = WeatherApi.from_session(stations.sparkSession)
+        replaying = replace(configured, transport=from_recording)
         return replaying.fetch(stations.join(answers, "station_id", "left"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewatch.frames import keep_first
+from gaugewatch.frames import keep_first, time_span
 from gaugewatch.functions.times import utc_week
 from gaugewatch.sources.folder import Folder
 
@@ -94,10 +94,7 @@ class GrowingTable:
         return rows
 
     def _within_span_of(self, rows: DataFrame) -> Column:
-        """A filter of constants, so that it prunes week folders and row groups."""
-        instant = F.unix_micros(self.time)
-        span = rows.agg(F.min(instant), F.max(instant)).first()
-        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+        first, last = time_span(rows, self.time)
         in_weeks = F.col("week").between(utc_week(first), utc_week(last))
         return in_weeks & F.col(self.time).between(first, last)
 
@@ -127,7 +124,10 @@ class GrowingTable:
         widened = StructType([*known, *[f for f in rows.schema if f.name not in known.names]])
         writer = rows.write
         if self.time:
-            by_week = rows.withColumn("week", utc_week(self.time)).hint("rebalance", "week")
+            by_week = rows.withColumn("week", utc_week(self.time))
+            # A whole table spans many weeks, and every task would write a small file to each.
+            if not earlier or commit.change == SNAPSHOT:
+                by_week = by_week.hint("rebalance", "week")
             writer = by_week.write.partitionBy("week")
         # An unmarked folder can only hold what a stopped attempt at this same commit left.
         writer.mode("overwrite").parquet(f"{self.uri}/{commit.path}")

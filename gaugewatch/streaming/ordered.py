@@ -27,6 +27,7 @@ from gaugewatch.operators.resampling import (
     with_hourly_zscore,
 )
 from gaugewatch.operators.rolling import with_rolling_zscore, with_steps
+from gaugewatch.plans.models import models_for
 from gaugewatch.runtime import concurrently
 from gaugewatch.series import Series
 from gaugewatch.settings import RuleSettings
@@ -154,7 +155,8 @@ class ForestScoreStream(OrderedJob):
     def score(self, points: Series, due: Column) -> DataFrame:
         rate = F.zeroifnull("rate").alias("rate")
         features = with_steps(points).where(due).keep("temperature", rate)
-        return score_with_models(features, self.models).rows.where(F.col("iso_score").isNotNull())
+        scored = score_with_models(features, models_for(points.rows, self.models))
+        return scored.rows.where(F.col("iso_score").isNotNull())
 
 
 class HourlyScoreStream(OrderedJob):

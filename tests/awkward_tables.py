@@ -163,10 +163,11 @@ def _api_responses(truth: dict, rng: random.Random) -> list[dict]:
 
 def _batch_records(truth: dict, rng: random.Random) -> list[dict]:
     whole = [row | {"ts": row["ts"].isoformat()} for row in truth[FAST_STATION][250:420]]
+    batches = [*_fetched(truth, rng), (FAST_STATION, whole)]
     rows = [
         {"batch_id": batch_id, "record_no": place, "station_id": station, "ts_text": record["ts"]}
         | {name: record.get(name) for name in BATCH_MEASURES}
-        for batch_id, (station, records) in enumerate([*_fetched(truth, rng), (FAST_STATION, whole)])
+        for batch_id, (station, records) in enumerate(batches)
         for place, record in enumerate(records)
     ]
     return rows + rng.sample(rows, 200)
@@ -233,7 +234,11 @@ def _spike_plan(truth: dict, rng: random.Random) -> list[dict]:
 
 def _detector_profiles() -> list[dict]:
     names = ("profile_id", "profile_name", "roll_window", "roll_k", "global_k", "jump_quantile")
-    rows = [(1, "tiny", 3, 1.1, 1.0, 0.5), (2, "odd", 7, 2.0, 2.0, 1.0), (3, "long", 50, 2.5, 3.0, 0.9)]
+    rows = [
+        (1, "tiny", 3, 1.1, 1.0, 0.5),
+        (2, "odd", 7, 2.0, 2.0, 1.0),
+        (3, "long", 50, 2.5, 3.0, 0.9),
+    ]
     return [dict(zip(names, row)) for row in rows]
 
 

@@ -3,8 +3,6 @@
 import csv
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from gaugewatch.operators.cleaning import usable
 from gaugewatch.schemas import MEASURES
 from gaugewatch.sources import csv_output

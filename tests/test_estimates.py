@@ -71,8 +71,8 @@ def test_estimates_hold_for_a_series_far_larger_than_the_sketches(spark):
         (F.xxhash64("id") / 1e18 + F.col("id") / 1e4).alias("temperature"),
     )
     readings, fast = frame(rows), station_series(rows)
-    (overall,) = frame(estimates.estimated_thresholds(fast)).itertuples()
-    assert_within_ranks((overall.q1, overall.q3, overall.large_step), readings["temperature"], 0.001)
+    (whole,) = frame(estimates.estimated_thresholds(fast)).itertuples()
+    assert_within_ranks((whole.q1, whole.q3, whole.large_step), readings["temperature"], 0.001)
     for day in frame(estimates.running_estimates(estimates.daily_sketches(fast))).itertuples():
         so_far = readings["temperature"][: day.n_rows]
         assert_within_ranks((day.q1, day.q3, day.large_step), so_far, 0.005)

@@ -50,7 +50,8 @@ def recursive_paths(sample, points, depth_left, rng):
 def recursive_scores(points, trees, rng):
     size = min(256, len(points))
     depth = math.ceil(math.log2(size))
-    paths = [recursive_paths(rng.permutation(points)[:size], points, depth, rng) for _ in range(trees)]
+    samples = (rng.permutation(points)[:size] for _ in range(trees))
+    paths = [recursive_paths(sample, points, depth, rng) for sample in samples]
     return 2 ** (-np.mean(paths, axis=0) / unfinished_length(size))
 
 
@@ -114,7 +115,7 @@ def test_saved_models_repeat_the_training_scores(spark):
 def test_the_seed_decides_the_draws(spark):
     stepped = with_steps(series(spark, A=noisy_values(100)))
     first, second = (
-        frame(with_forest_flags(stepped, settings=ForestSettings(seed=seed)).rows) for seed in (1, 2)
+        frame(with_forest_flags(stepped, settings=ForestSettings(seed=n)).rows) for n in (1, 2)
     )
     assert 0 < (first["iso_score"] - second["iso_score"]).abs().max() < 0.1
 

@@ -98,12 +98,12 @@ def test_stations_that_cannot_be_loaded_are_listed_with_a_reason(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "its_input"),
+    ("query", "source"),
     [(reports.anomaly_report, LOAD_WITH_FALLBACK), (reports.collect_and_report, COLLECT_HISTORY)],
     ids=["from the sources", "after collecting"],
 )
-def test_the_report_lists_what_the_detectors_flag(spark, awkward_dir, split_above, query, its_input):
-    readings = spark.createDataFrame(run_sql(its_input, awkward_dir))
+def test_the_report_lists_what_the_detectors_flag(spark, awkward_dir, split_above, query, source):
+    readings = spark.createDataFrame(run_sql(source, awkward_dir))
     expected = anomalies(with_all_votes(station_series(readings)), ALL_FLAGS).toArrow()
     split_above(100)
     assert_same_rows(query(spark, awkward_dir), expected)

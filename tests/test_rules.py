@@ -86,7 +86,7 @@ def test_on_an_unbroken_series_three_hours_are_eighteen_readings(spark):
 
 
 def test_the_last_bin_includes_the_maximum_and_flat_data_get_a_range(spark):
-    bins = frame(reporting.histogram(series(spark, even=range(31), flat=[2, 2])))
+    bins = frame(reporting.histogram(rules.with_fences(series(spark, even=range(31), flat=[2, 2]))))
     even, flat = (group for _, group in bins.groupby("station_id"))
     assert even["n"].tolist() == [1] * 29 + [2]
     assert (flat["bin_low"].min(), flat["bin_high"].max(), flat["n"].iloc[15]) == (1.5, 2.5, 2)

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gaugewatch.runtime import session_setting
 from gaugewatch.series import Quantiles, Series, blocks, running_max, running_min, running_sum
 from gaugewatch.series.blocks import BLOCK, Cuts, measure
 from tests.comparing import assert_same_rows, frame
@@ -46,7 +47,8 @@ def test_trailing_windows_reach_across_any_number_of_blocks(series, points):
 
     values = points.groupby("key")["value"]
     total = values.transform(lambda group: group.rolling(25, min_periods=1).sum())
-    expect(series.with_trailing(25, columns).rows, points.assign(before=values.shift(), total=total))
+    expected = points.assign(before=values.shift(), total=total)
+    expect(series.with_trailing(25, columns).rows, expected)
 
 
 @each_layout
@@ -116,6 +118,20 @@ def test_each_series_may_have_its_own_quantile_level(series, points):
     expect(attached.rows, points.assign(cut=points["key"].map(cuts)))
 
 
+@pytest.mark.parametrize("limit", [500])
+@pytest.mark.parametrize("batch_rows", [1, 15, 10_000])
+def test_a_function_sees_whole_short_series_whatever_the_batches(spark, series, points, batch_rows):
+    def running_total(rows):
+        return {"total": np.cumsum(rows["value"].to_numpy())}
+
+    with pytest.raises(ValueError, match="Long series"):
+        series.with_computed(running_total, ["total"])
+    short = points[points["key"] != "hot"]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        computed = series.short.with_computed(running_total, ["total"]).rows
+        expect(computed, short.assign(total=short.groupby("key")["value"].cumsum()))
+
+
 def test_blocks_stay_small_when_a_series_comes_in_one_burst(spark):
     instant = F.when(F.col("id") < 10, F.col("id") * -(10**12)).otherwise(F.col("id"))
     rows = spark.range(200_000).select(F.lit("hot").alias("key"), instant.alias("at"))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gaugewatch.operators.spikes import draw_spikes
+from gaugewatch.operators.spikes import SpikeDraws
 from gaugewatch.queries.sensitivity import inject_spikes, sensitivity_sweep
 from gaugewatch.queries.shared_sql import KEPT
 from gaugewatch.settings import SpikeSettings
@@ -29,20 +29,23 @@ def test_draws_do_not_depend_on_how_series_are_split(spark, awkward_dir, split_a
     assert_same_rows(inject_spikes(spark, awkward_dir), whole)
 
 
+def spikes_in(stations, seed=42):
+    draws = SpikeDraws(stations.keys, SpikeSettings(seed=seed))
+    return draws.applied_to(stations).rows.where("truth")
+
+
 def test_draws_depend_on_the_seed_but_not_on_other_stations(spark):
-    alone = tuples(draw_spikes(series(spark, A=range(80))))
-    assert tuples(draw_spikes(series(spark, A=range(80), B=range(50))))[:1] == alone
-    assert tuples(draw_spikes(series(spark, A=range(80)), SpikeSettings(seed=1))) != alone
+    alone = tuples(spikes_in(series(spark, A=range(80))))
+    assert tuples(spikes_in(series(spark, A=range(80), B=range(50))))[:12] == alone
+    assert tuples(spikes_in(series(spark, A=range(80)), seed=1)) != alone
 
 
 def test_positions_signs_and_sizes_are_uniform(spark):
-    draws = frame(draw_spikes(series(spark, **{f"S{n}": range(48) for n in range(500)})))
-    positions, deltas = (np.concatenate(draws[name]) for name in ("spike_pos", "spike_delta"))
-    assert all((np.diff(chosen) > 0).all() for chosen in draws["spike_pos"])
-    assert np.bincount(positions)[18:] == pytest.approx([200] * 30, abs=45)
-    assert np.histogram(deltas, [-8, -6, -4, 4, 6, 8])[0] == pytest.approx(
-        [1500, 1500, 0, 1500, 1500], rel=0.1
-    )
+    spikes = frame(spikes_in(series(spark, **{f"S{n}": range(48) for n in range(500)})))
+    assert len(spikes) == 500 * 12
+    assert np.bincount(spikes["pos"])[18:] == pytest.approx([200] * 30, abs=45)
+    sizes, _ = np.histogram(spikes["delta"], [-8, -6, -4, 4, 6, 8])
+    assert sizes == pytest.approx([1500, 1500, 0, 1500, 1500], rel=0.1)
 
 
 @pytest.mark.parametrize("limit", [100_000, 100])
