@@ -28,8 +28,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a file. It is an error if it exists."""
-        stream = self._system.create(self._path(name), False)
+        """Write a file. If this is cut short, the file is missing or empty."""
+        stream = self._system.create(self._path(name))
         try:
             stream.write(bytearray(text.encode()))
         finally:

@@ -125,8 +125,8 @@ class GrowingTable:
         writer = rows.write
         if self.time:
             by_week = rows.withColumn("week", utc_week(self.time))
-            # A whole table spans many weeks, and every task would write a small file to each.
-            if not earlier or commit.change == SNAPSHOT:
+            # Only a snapshot pays for the shuffle that gives each week few, full files.
+            if commit.change == SNAPSHOT:
                 by_week = by_week.hint("rebalance", "week")
             writer = by_week.write.partitionBy("week")
         # An unmarked folder can only hold what a stopped attempt at this same commit left.
