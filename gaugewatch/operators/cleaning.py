@@ -42,8 +42,8 @@ def with_parsed_time(records: DataFrame) -> DataFrame:
 
 
 def station_series(readings: DataFrame) -> Series:
-    """Clean readings, one per station and instant, as one series per station."""
-    return Series.of(readings, STATION, "ts")
+    """The readings that name a station, as one series per station."""
+    return Series.of(readings.where(F.col("station_id").isNotNull()), STATION, "ts")
 
 
 def clean_feed(feed: DataFrame, *also: str, arrival: Sequence[str] = ("reading_id",)) -> Series:
@@ -52,8 +52,9 @@ def clean_feed(feed: DataFrame, *also: str, arrival: Sequence[str] = ("reading_i
     Incomplete rows go first, so an incomplete delivery loses to a complete later one.
     """
     kept = dict.fromkeys(["temperature", *also])
-    deliveries = usable(feed.select(*dict.fromkeys([*READING_KEY, *kept, *arrival])))
-    return station_series(deliveries).first_copies(*arrival).keep(*kept)
+    deliveries = feed.select(*dict.fromkeys([*READING_KEY, *kept, *arrival]))
+    # Series are measured before filtering, so that measuring reads the station column alone.
+    return station_series(deliveries).map(usable).first_copies(*arrival).keep(*kept)
 
 
 def clean_each_batch(records: DataFrame) -> DataFrame:

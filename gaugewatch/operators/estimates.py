@@ -47,16 +47,14 @@ def with_estimated_flags(
     )
 
 
-def daily_sketches(series: Series, value: str = "temperature") -> DataFrame:
-    """Per series and UTC day: the count, and sketches of the values and of the absolute steps."""
-    return (
-        with_steps(series, value)
-        .rows.groupBy(*series.keys, utc_day(series.order).alias("day"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("value_sketch"),
-            F.kll_sketch_agg_double(F.abs("rate"), SKETCH_SIZE).alias("step_sketch"),
-        )
+def daily_sketches(stepped: Series, value: str = "temperature") -> DataFrame:
+    """Per series and UTC day: the count, the last reading, and sketches of values and steps."""
+    return stepped.rows.groupBy(*stepped.keys, utc_day(stepped.order).alias("day")).agg(
+        F.count("*").alias("n_rows"),
+        F.max(stepped.order).alias("last_ts"),
+        F.max_by(value, stepped.order).alias("last_value"),
+        F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("value_sketch"),
+        F.kll_sketch_agg_double(F.abs("rate"), SKETCH_SIZE).alias("step_sketch"),
     )
 
 

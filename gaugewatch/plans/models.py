@@ -2,31 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from gaugewatch.operators.cleaning import READING_KEY, station_series, usable
-from gaugewatch.operators.forest import MODEL_FIELDS, score_with_models, train_forests
+from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
+from gaugewatch.operators.forest import score_with_models, train_forests
 from gaugewatch.operators.merging import BATCH_ARRIVAL, merged_series
 from gaugewatch.operators.rolling import with_steps
 from gaugewatch.runtime import checkpoint
 from gaugewatch.settings import ForestSettings
-from gaugewatch.sources.tables import write_result
+from gaugewatch.sources.growing_table import GrowingTable
 
-_TABLE = "forest_models"
+
+def _table(spark: SparkSession, folder: str) -> GrowingTable:
+    return GrowingTable(spark, f"{folder}/forest_models", STATION)
 
 
 def save_models(
     history: DataFrame, folder: str, settings: ForestSettings = ForestSettings()
 ) -> None:
-    """Fit each station's forest and cut-off on its history and write ``<folder>/forest_models``."""
-    series = station_series(usable(history)).keep("temperature")
-    write_result(train_forests(with_steps(series), settings=settings), folder, _TABLE)
+    """Fit each station's forest and cut-off on its history, and make them the folder's models.
+
+    Earlier models stay on disk, so a job that has loaded them can go on using them.
+    """
+    series = station_series(history).map(usable).keep("temperature")
+    models = train_forests(with_steps(series), settings=settings)
+    _table(history.sparkSession, folder).replace_all(models)
 
 
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The models that :func:`save_models` wrote to the folder."""
-    schema = StructType([StructField("station_id", StringType()), *MODEL_FIELDS])
-    return spark.read.schema(schema).parquet(f"{folder}/{_TABLE}")
+    """The models that :func:`save_models` last wrote to the folder."""
+    return _table(spark, folder).read()
 
 
 def models_for(readings: DataFrame, models: DataFrame) -> DataFrame:

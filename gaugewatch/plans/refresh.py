@@ -1,20 +1,27 @@
-"""Keep derived tables current after a merge, by recomputing only what the batches affect."""
+"""Keep derived tables current by recomputing only what new readings affect."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import keep_first, stack, time_span, top_rows
 from gaugewatch.functions.times import HOUR, floor_time
-from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
+from gaugewatch.operators.cleaning import READING_KEY, STATION, clean_feed, station_series, usable
+from gaugewatch.operators.estimates import daily_sketches, running_estimates
 from gaugewatch.operators.merging import BATCH_ARRIVAL
 from gaugewatch.operators.resampling import HOUR_KEY, per_hour
-from gaugewatch.operators.rolling import rolling_columns, rolling_verdict, with_rolling_zscore
+from gaugewatch.operators.rolling import (
+    rolling_columns,
+    rolling_verdict,
+    with_rolling_zscore,
+    with_steps,
+)
 from gaugewatch.runtime import checkpoint
 from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
 
 _BATCH_COLUMNS = (*READING_KEY, "temperature", *BATCH_ARRIVAL)
+_AFTER_ANY_READING = 2**63 - 1
 
 
 class HourlyMeans:
@@ -90,3 +97,30 @@ class RollingScores:
             .withColumns(rolling_verdict("temperature", self.rules.roll_k))
         )
         return self.table.upsert(rescored.select(*self._COLUMNS))
+
+
+class DailySketches:
+    """A stored summary per station and day, from which thresholds follow without any reading."""
+
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        self.table = GrowingTable(spark, uri, (*STATION, "day"))
+
+    def add_days(self, feed: DataFrame) -> None:
+        """Summarise the days in ``feed``, which holds all deliveries for each of them.
+
+        The step across midnight comes from the last reading that each summary keeps.
+        """
+        if self.table.commits():
+            day_ends = self.table.read().select(
+                *STATION,
+                F.col("last_ts").alias("ts"),
+                F.col("last_value").alias("temperature"),
+                F.lit(_AFTER_ANY_READING).alias("reading_id"),
+            )
+            feed = stack([feed, checkpoint(day_ends)])
+        stepped = with_steps(clean_feed(feed, "reading_id"))
+        self.table.upsert(daily_sketches(stepped.where(F.col("reading_id") != _AFTER_ANY_READING)))
+
+    def thresholds(self) -> DataFrame:
+        """Each station's estimates as they stood at the end of each of its days."""
+        return running_estimates(self.table.read())

@@ -13,10 +13,11 @@ from gaugewatch.operators.quality import PLAUSIBLE_RANGES
 from gaugewatch.operators.rolling import clock_window_scores, with_rolling_zscore
 from gaugewatch.operators.rules import RULE_FLAGS
 from gaugewatch.operators.variants import series_per_measure, with_daily_pattern
+from gaugewatch.plans.refresh import DailySketches
 from gaugewatch.queries.inputs import temperatures
 from gaugewatch.runtime import new_run_folder
 from gaugewatch.series import Series
-from gaugewatch.sources.tables import read_table, write_result
+from gaugewatch.sources.tables import read_table
 
 _READING = (*READING_KEY, "temperature")
 
@@ -123,6 +124,6 @@ def approx_quantile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_running_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's estimated thresholds at every day's end, from stored daily sketches alone."""
-    sketches = estimates.daily_sketches(temperatures(spark, data_dir))
-    stored = write_result(sketches, new_run_folder(spark, "sketches"), "daily_sketches")
-    return estimates.running_estimates(stored).withColumnRenamed("large_step", "step_p99")
+    sketches = DailySketches(spark, new_run_folder(spark, "sketches"))
+    sketches.add_days(read_table(spark, data_dir, "readings"))
+    return sketches.thresholds().withColumnRenamed("large_step", "step_p99")

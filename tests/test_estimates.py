@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from gaugewatch.operators import estimates
 from gaugewatch.operators.cleaning import station_series
+from gaugewatch.operators.rolling import with_steps
+from gaugewatch.plans.refresh import DailySketches
 from gaugewatch.queries import detection
 from gaugewatch.queries.shared_sql import KEPT
+from tests.building import feed, tuples
 from tests.comparing import frame, run_sql
 
 
@@ -64,6 +67,15 @@ def test_running_estimates_cover_everything_up_to_each_day(spark, awkward_dir, s
         assert_within_ranks((row.q1, row.q3, row.step_p99), so_far, 0.005)
 
 
+def test_a_day_is_added_without_the_readings_before_it(spark, folder):
+    sketches = DailySketches(spark, folder)
+    sketches.add_days(feed(spark, ("A", 0, 1.0), ("A", 1430, 2.0)))
+    for _ in range(2):
+        sketches.add_days(feed(spark, ("A", 1440, 9.0), ("A", 1450, 10.0), first_id=2))
+    estimated = tuples(sketches.thresholds(), "n_rows", "q1", "q3", "large_step")
+    assert estimated == [(2, 1.0, 2.0, 1.0), (4, 1.0, 9.0, 7.0)]
+
+
 def test_estimates_hold_for_a_series_far_larger_than_the_sketches(spark):
     rows = spark.range(300_000).select(
         F.lit("FAST").alias("station_id"),
@@ -73,6 +85,7 @@ def test_estimates_hold_for_a_series_far_larger_than_the_sketches(spark):
     readings, fast = frame(rows), station_series(rows)
     (whole,) = frame(estimates.estimated_thresholds(fast)).itertuples()
     assert_within_ranks((whole.q1, whole.q3, whole.large_step), readings["temperature"], 0.001)
-    for day in frame(estimates.running_estimates(estimates.daily_sketches(fast))).itertuples():
+    sketches = estimates.daily_sketches(with_steps(fast))
+    for day in frame(estimates.running_estimates(sketches)).itertuples():
         so_far = readings["temperature"][: day.n_rows]
         assert_within_ranks((day.q1, day.q3, day.large_step), so_far, 0.005)

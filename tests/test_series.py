@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugewatch.runtime import session_setting
 from gaugewatch.series import Quantiles, Series, blocks, running_max, running_min, running_sum
 from gaugewatch.series.blocks import BLOCK, Cuts, measure
+from tests.building import tuples
 from tests.comparing import assert_same_rows, frame
 
 each_layout = pytest.mark.parametrize("limit", [100_000, 150, 20], ids=["whole", "blocks", "tiny"])
@@ -163,6 +164,16 @@ def test_what_is_broadcast_stays_within_its_bounds(spark, split_above, monkeypat
     assert numbered.where(F.col("pos") == F.floor(F.col("at") / 150)).count() == 6000
 
 
+@pytest.mark.parametrize("limit", [150])
+@pytest.mark.parametrize("left", [0, 1])
+def test_a_long_series_may_be_filtered_down_to_nothing(series, points, left):
+    last = points.loc[points["key"] == "hot", "at"].iloc[left]
+    rest = series.where(f"key = 'hot' AND at < {last}").first_copies("value").with_position()
+    lagged = rest.with_trailing(2, lambda recent: {"before": recent.previous("value")})
+    summed = lagged.with_summary(Quantiles(F.col("before"), middle=0.5)).rows
+    assert tuples(summed, "pos", "before", "middle") == [(0, None, None)] * left
+
+
 def test_no_rows_give_no_series(spark):
     empty = Series.of(spark.range(0).withColumn("key", F.lit("none")), ["key"], "id")
     assert empty.with_position().summary(Quantiles(F.col("pos"), middle=0.5)).count() == 0
