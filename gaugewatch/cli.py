@@ -13,7 +13,7 @@ from gaugewatch.plans.collector import Mirror, collect
 from gaugewatch.plans.models import load_models, save_models
 from gaugewatch.runtime import session_builder
 from gaugewatch.settings import ForestSettings, RuleSettings, SpikeSettings
-from gaugewatch.sources.api import URL_SETTING, Api, RecordedApi, WeatherApi
+from gaugewatch.sources.api import URL_SETTING, Api, RecordedApi, WeatherApi, configured_endpoint
 from gaugewatch.sources.csv_input import read_csv_folder
 from gaugewatch.sources.history import History
 from gaugewatch.sources.tables import read_table, write_result
@@ -103,10 +103,10 @@ def _settings(spark: SparkSession, options: Namespace) -> DataFrame:
 def _api(spark: SparkSession, options: Namespace) -> Api:
     if not options.live:
         return RecordedApi(read_table(spark, options.data, "api_responses"))
-    api = WeatherApi.from_session(spark)
-    if not api.base_url:
+    endpoint = configured_endpoint(spark)
+    if not endpoint.base_url:
         raise SystemExit(f"--live needs the setting {URL_SETTING}")
-    return api
+    return WeatherApi(endpoint)
 
 
 def _responses(

@@ -4,7 +4,7 @@ A series of ordinary length is fitted and scored in the task that holds it, so i
 which is larger than its readings, never travels. A long series is fitted on a random pool that
 can fill every tree, and scored block by block. Both ways grow the same forest.
 
-Every function takes series that already have ``rate``.
+The step is the column ``rate``, which the series must have unless the rules run first.
 """
 
 from collections.abc import Mapping
@@ -13,15 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    ByteType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from gaugewatch.functions.numbers import flag, seeded_hash
 from gaugewatch.operators import isolation_trees
@@ -33,13 +25,8 @@ from gaugewatch.settings import ForestSettings, RuleSettings
 
 ALL_FLAGS = (*RULE_FLAGS, "iso_anom")
 
-MODEL_FIELDS = [
-    StructField("n_rows", LongType()),
-    StructField("iso_cutoff", DoubleType()),
-    StructField("n_trees", IntegerType()),
-    StructField("node_feature", ArrayType(ByteType())),
-    StructField("node_value", ArrayType(DoubleType())),
-]
+# The nodes of a ``Forest`` are stored packed: features as bytes, values as little-endian doubles.
+MODEL_COLUMNS = "n_rows bigint, iso_cutoff double, n_trees int, features binary, values binary"
 
 _DRAW = "_draw"
 # Spare rows in the pool of a long series, so that chance never leaves it too small.
@@ -89,7 +76,7 @@ def with_all_votes(
 def train_forests(
     series: Series, value: str = "temperature", settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """One model per series of two or more readings: its keys and ``MODEL_FIELDS``."""
+    """One model per series of two or more readings: its keys and ``MODEL_COLUMNS``."""
     models = _fit_each(_with_draws(series.short, settings).rows, series.keys, value, settings)
     if series.long:
         pooled, scored = _fit_and_score_long(series.long, value, settings)
@@ -109,13 +96,20 @@ def score_with_models(series: Series, models: DataFrame, value: str = "temperatu
     def score_run(readings: pa.Table, model: pa.Table) -> NewColumns:
         scores = cutoffs = pa.nulls(len(readings), pa.float64())
         if len(readings) and len(model):
-            scores = isolation_trees.score(_load(model), _points(readings, value))
-            cutoffs = pa.repeat(model["iso_cutoff"][0], len(readings))
+            (stored,) = model.to_pylist()
+            scores = isolation_trees.score(unpack_forest(stored), _points(readings, value))
+            cutoffs = np.full_like(scores, stored["iso_cutoff"])
         return {"iso_score": scores, "iso_cutoff": cutoffs}
 
     return _with_verdict(series.cogroup(models, score_run, ["iso_score", "iso_cutoff"]))
 
 
+def unpack_forest(model: Mapping[str, object]) -> Forest:
+    """The trees in one row of a table of models."""
+    features = np.frombuffer(model["features"], np.int8)
+    return Forest(model["n_trees"], features, np.frombuffer(model["values"], "<f8"))
+
+
 def _with_verdict(scored: Series) -> Series:
     return scored.with_columns(iso_anom=flag(F.col("iso_score") > F.col("iso_cutoff")))
 
@@ -149,19 +143,18 @@ def _fit_each(
     def fit(readings: pa.Table) -> pa.Table:
         forest = _fit(readings, value, settings)
         scores = isolation_trees.score(forest, _points(readings, value))
-        ends = [0, len(forest.value)]
         return pa.table(
             {
                 **{key: readings[key][:1] for key in keys},
                 "n_rows": [len(readings)],
                 "iso_cutoff": [np.quantile(scores, 1 - settings.contamination)],
                 "n_trees": pa.array([forest.trees], pa.int32()),
-                "node_feature": pa.ListArray.from_arrays(ends, forest.feature),
-                "node_value": pa.ListArray.from_arrays(ends, forest.value),
+                "features": [forest.feature.tobytes()],
+                "values": [forest.value.astype("<f8").tobytes()],
             }
         )
 
-    schema = StructType([*rows.select(*keys).schema, *MODEL_FIELDS])
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(MODEL_COLUMNS)])
     return rows.select(*keys, _DRAW, value, "rate").groupBy(*keys).applyInArrow(fit, schema)
 
 
@@ -177,8 +170,3 @@ def _fit(readings: pa.Table, value: str, settings: ForestSettings) -> Forest:
     rng = np.random.default_rng(int(draws[pool[0]]) % 2**64)
     points = _points(readings, value).take(pool, axis=1)
     return isolation_trees.grow(points, settings.trees, settings.sample_size, rng)
-
-
-def _load(model: pa.Table) -> Forest:
-    feature, value = (model[name][0].values.to_numpy() for name in ("node_feature", "node_value"))
-    return Forest(model["n_trees"][0].as_py(), feature, value)

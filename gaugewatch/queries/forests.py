@@ -1,12 +1,12 @@
 """The Isolation Forest, alone and as the fifth voter."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes, with_forest_flags
 from gaugewatch.operators.rolling import with_steps
-from gaugewatch.plans.models import load_models, save_models, score_batches
-from gaugewatch.queries.inputs import new_batches, stored_readings, temperatures
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.plans.models import score_batches
+from gaugewatch.queries.inputs import new_batches, stored_readings, temperatures, trained_models
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +23,13 @@ def five_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_forest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a forest with its cut-off on each station's history; return the models."""
-    folder = new_run_folder(spark, "models")
-    save_models(stored_readings(spark, data_dir), folder)
-    return load_models(spark, folder)
+    """Train and save a forest on each station's history, and list its size and its 2% cut-off."""
+    n_nodes = F.length("features").alias("n_nodes")
+    columns = ["station_id", "n_rows", "n_trees", n_nodes, "iso_cutoff"]
+    return trained_models(spark, data_dir).select(*columns)
 
 
 def forest_score_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the readings that the batches add with the saved forests."""
-    models = train_forest_models(spark, data_dir)
+    models = trained_models(spark, data_dir)
     return score_batches(stored_readings(spark, data_dir), new_batches(spark, data_dir), models)

@@ -6,6 +6,8 @@ from gaugewatch.operators.cleaning import clean_feed, usable
 from gaugewatch.operators.merging import batch_readings
 from gaugewatch.operators.quality import with_validity
 from gaugewatch.operators.spikes import clean_feed_with_plan
+from gaugewatch.plans.models import load_models, save_models
+from gaugewatch.runtime import new_run_folder
 from gaugewatch.series import Series
 from gaugewatch.sources.history import History
 from gaugewatch.sources.tables import read_table
@@ -37,6 +39,13 @@ def new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_readings(read_table(spark, data_dir, "batch_records"))
 
 
+def trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests trained on the stored history, saved, and loaded back."""
+    folder = new_run_folder(spark, "models")
+    save_models(read_table(spark, data_dir, "stored_history"), folder)
+    return load_models(spark, folder)
+
+
 def working_history(spark: SparkSession, data_dir: str, folder: str) -> History:
     """A history table under ``folder`` that starts from the stored history."""
     stored = read_table(spark, data_dir, "stored_history")

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.queries.forests import train_forest_models
-from gaugewatch.queries.inputs import stored_readings
+from gaugewatch.queries.inputs import stored_readings, trained_models
 from gaugewatch.runtime import new_run_folder
 from gaugewatch.sources.tables import read_table
 from gaugewatch.streaming.accumulating import (
@@ -54,4 +53,4 @@ def stream_hourly_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving readings scored by forests that were trained on the stored history."""
-    return _run(spark, data_dir, ForestScoreStream, train_forest_models(spark, data_dir))
+    return _run(spark, data_dir, ForestScoreStream, trained_models(spark, data_dir))

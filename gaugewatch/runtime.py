@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _FEWEST_ROWS_PER_TASK = 50_000
 
+_checkpoint_scope: ContextVar[ExitStack] = ContextVar("checkpoint_scope")
+
 
 def session_builder(app_name: str = "gaugewatch") -> SparkSession.Builder:
     """A session builder with the recommended settings. No result depends on them."""
@@ -60,15 +63,27 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
-    They are written as Parquet, so each later pass reads only the columns that it needs. The
-    table is new and is removed when the application ends.
+    They are written as Parquet, so each later pass reads only the columns that it needs. The new
+    table is removed when the application or the enclosing :func:`checkpoint_scope` ends.
     """
     spark = rows.sparkSession
-    path = new_run_folder(spark, "checkpoint")
-    rows.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    uri = new_run_folder(spark, "checkpoint")
+    rows.write.parquet(uri)
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if scope := _checkpoint_scope.get(None):
+        scope.callback(system.delete, path, True)
+    else:
+        system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(uri)
+
+
+@contextmanager
+def checkpoint_scope() -> Iterator[None]:
+    """Remove the checkpoints made within the block after it, so that long runs do not pile up."""
+    with ExitStack() as scope:
+        scope.callback(_checkpoint_scope.reset, _checkpoint_scope.set(scope))
+        yield
 
 
 def task_count(spark: SparkSession, n_rows: float = 0) -> int:
@@ -84,5 +99,6 @@ def task_count(spark: SparkSession, n_rows: float = 0) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

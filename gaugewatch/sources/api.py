@@ -1,7 +1,8 @@
 """Ask the weather API for each station's latest records, from the executors."""
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import partial
 from http.client import HTTPException
 from urllib import error, parse, request
 
@@ -63,18 +64,12 @@ def from_recording(call: Call) -> tuple[int | None, str | None]:
 
 
 @dataclass(frozen=True)
-class WeatherApi:
-    """The service's address and bearer token, and the transport that reaches it."""
+class Endpoint:
+    """The service's address, the bearer token for it, and how long to wait for an answer."""
 
     base_url: str
     token: str = field(repr=False)
     timeout: float = TIMEOUT_SECONDS
-    transport: Transport = over_http
-
-    @classmethod
-    def from_session(cls, spark: SparkSession) -> "WeatherApi":
-        """The service that the session's ``URL_SETTING`` and ``TOKEN_SETTING`` name."""
-        return cls(spark.conf.get(URL_SETTING, ""), spark.conf.get(TOKEN_SETTING, ""))
 
     def call_for(self, station: Mapping[str, object]) -> Call:
         """The request for one station's latest batch."""
@@ -82,28 +77,44 @@ class WeatherApi:
         url = f"{self.base_url.rstrip('/')}/weather/batch?{parse.urlencode(query)}"
         return Call(url, {"Authorization": f"Bearer {self.token}"}, self.timeout, station)
 
+
+def configured_endpoint(spark: SparkSession) -> Endpoint:
+    """The service that the session's ``URL_SETTING`` and ``TOKEN_SETTING`` name."""
+    return Endpoint(spark.conf.get(URL_SETTING, ""), spark.conf.get(TOKEN_SETTING, ""))
+
+
+@dataclass(frozen=True)
+class WeatherApi:
+    """A service and the transport that reaches it."""
+
+    endpoint: Endpoint
+    transport: Transport = over_http
+
     def fetch(self, stations: DataFrame) -> DataFrame:
         """One response per row of ``station_id`` and ``fetch_limit``.
 
         The time of the run serves as ``fetch_id``. The responses are checkpointed, so nothing that
         happens afterwards causes another call.
         """
-
-        def call_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                    rows = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
-                    for row in rows:
-                        row["http_status"], row["body"] = self.transport(self.call_for(row))
-                    yield pa.RecordBatch.from_pylist(rows, _ANSWER)
-
         limit = F.coalesce("fetch_limit", F.lit(DEFAULT_FETCH_LIMIT))
         tasks = task_count(stations.sparkSession)
         calls = stations.withColumn("fetch_limit", limit).repartition(tasks, "station_id")
+        call_each = partial(_call_each, self.endpoint, self.transport)
         answers = calls.mapInArrow(call_each, from_arrow_schema(_ANSWER))
         return checkpoint(answers.withColumn("fetch_id", F.unix_micros(F.current_timestamp())))
 
 
+def _call_each(
+    endpoint: Endpoint, transport: Transport, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+            rows = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
+            for row in rows:
+                row["http_status"], row["body"] = transport(endpoint.call_for(row))
+            yield pa.RecordBatch.from_pylist(rows, _ANSWER)
+
+
 @dataclass(frozen=True)
 class RecordedApi:
     """Stands in for the service: each station is answered by its latest recorded response."""
@@ -113,8 +124,7 @@ class RecordedApi:
     def fetch(self, stations: DataFrame) -> DataFrame:
         """As :meth:`WeatherApi.fetch`. A join takes each recording to the task that needs it."""
         answers = latest_per_station(self.responses).select("station_id", "http_status", "body")
-        configured = WeatherApi.from_session(stations.sparkSession)
-        replaying = replace(configured, transport=from_recording)
+        replaying = WeatherApi(configured_endpoint(stations.sparkSession), from_recording)
         return replaying.fetch(stations.join(answers, "station_id", "left"))
 
 

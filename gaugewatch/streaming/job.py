@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugewatch.operators.cleaning import READING_KEY, usable
 from gaugewatch.operators.quality import with_validity
+from gaugewatch.runtime import checkpoint_scope
 from gaugewatch.schemas import TABLES
 from gaugewatch.sources.history import History
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
 
     def _writer(self, inbox: str) -> DataStreamWriter:
         stream = self.spark.readStream.schema(TABLES[self.source]).parquet(inbox)
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(checkpoint_scope()(self.process))
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
 

@@ -6,11 +6,11 @@ from urllib import error, request
 
 import pytest
 
-from gaugewatch.sources.api import RecordedApi, WeatherApi, over_http
+from gaugewatch.sources.api import Endpoint, RecordedApi, WeatherApi, over_http
 from gaugewatch.sources.responses import outcomes, parse_responses, raw_records, rejected
 from tests.building import body, responses, table, tuples
 
-API = WeatherApi("https://weather.invalid/v1/", token="made-up-token")
+SERVICE = Endpoint("https://weather.invalid/v1/", token="made-up-token")
 
 
 def stations(spark, **limits):
@@ -25,7 +25,7 @@ def test_each_station_is_asked_once_with_token_and_timeout(spark):
         calls.add(1)
         return 200, json.dumps([call.url, dict(call.headers), call.timeout])
 
-    api = WeatherApi(API.base_url, API.token, transport=echo)
+    api = WeatherApi(SERVICE, transport=echo)
     answers = api.fetch(stations(spark, **{"A&B ": None, "C": 20}))
     seen = [json.loads(text) for (text,) in tuples(answers, "body")]
     address = "https://weather.invalid/v1/weather/batch"
@@ -38,8 +38,8 @@ def test_each_station_is_asked_once_with_token_and_timeout(spark):
 
 
 def test_the_token_is_never_printed():
-    call = API.call_for({"station_id": "A", "fetch_limit": 1})
-    assert API.token not in repr(API) + repr(call)
+    call = SERVICE.call_for({"station_id": "A", "fetch_limit": 1})
+    assert SERVICE.token not in repr(WeatherApi(SERVICE)) + repr(call)
 
 
 class Answer(io.BytesIO):
@@ -65,7 +65,7 @@ def test_http_failures_become_responses_without_a_retry(monkeypatch, happens, ex
         return happens
 
     monkeypatch.setattr(request, "urlopen", open_url)
-    assert over_http(API.call_for({"station_id": "A", "fetch_limit": 1})) == expected
+    assert over_http(SERVICE.call_for({"station_id": "A", "fetch_limit": 1})) == expected
     assert sent == [("GET", "Bearer made-up-token", 30)]
 
 

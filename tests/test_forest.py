@@ -11,12 +11,13 @@ from gaugewatch.operators.forest import (
     ALL_FLAGS,
     score_with_models,
     train_forests,
+    unpack_forest,
     with_forest_flags,
 )
 from gaugewatch.operators.rolling import with_steps
 from gaugewatch.operators.rules import RULE_FLAGS
 from gaugewatch.queries import forests, sensitivity, streams
-from gaugewatch.queries.inputs import planned_spikes
+from gaugewatch.queries.inputs import planned_spikes, trained_models
 from gaugewatch.queries.sensitivity_sql import DETECTOR_RECALL
 from gaugewatch.queries.shared_sql import GLOBAL_Z, MERGED, STORED, VOTED, rolled
 from gaugewatch.queries.streams_sql import ON_TIME_READINGS
@@ -146,7 +147,7 @@ def scored_in_memory(readings: pd.DataFrame, models: pd.DataFrame) -> pd.DataFra
     scored = readings.assign(iso_score=np.nan, iso_cutoff=np.nan)
     for model in models.itertuples():
         own = scored["station_id"] == model.station_id
-        forest = isolation_trees.Forest(model.n_trees, model.node_feature, model.node_value)
+        forest = unpack_forest(model._asdict())
         points = scored.loc[own, ["temperature", "rate"]].to_numpy().T
         scored.loc[own, "iso_score"] = isolation_trees.score(forest, points)
         scored.loc[own, "iso_cutoff"] = model.iso_cutoff
@@ -159,18 +160,19 @@ def features(source: str, data_dir: str, condition: str = "true") -> pd.DataFram
 
 
 def test_each_model_cuts_off_two_percent_of_its_history(spark, awkward_dir, split_above):
-    split_above(100)
-    models = frame(forests.train_forest_models(spark, awkward_dir))
+    models = frame(trained_models(spark, awkward_dir))
     history = scored_in_memory(features(STORED, awkward_dir), models).groupby("station_id")
     expected = pd.DataFrame(
         {"n_rows": history.size(), "iso_cutoff": history["iso_score"].quantile(0.98)}
     )
-    actual = models.set_index("station_id")[["n_rows", "iso_cutoff"]]
+    split_above(100)
+    listed = frame(forests.train_forest_models(spark, awkward_dir))
+    actual = listed.set_index("station_id")[["n_rows", "iso_cutoff"]]
     pd.testing.assert_frame_equal(actual, expected[expected["n_rows"] >= 2], atol=1e-12, rtol=0)
 
 
 def test_new_batches_are_scored_by_the_saved_models(spark, awkward_dir):
-    models = frame(forests.train_forest_models(spark, awkward_dir))
+    models = frame(trained_models(spark, awkward_dir))
     expected = scored_in_memory(features(MERGED, awkward_dir, "batch_id IS NOT NULL"), models)
     actual = frame(forests.forest_score_new_batches(spark, awkward_dir))
     pd.testing.assert_frame_equal(actual, expected, check_exact=True)
@@ -178,7 +180,7 @@ def test_new_batches_are_scored_by_the_saved_models(spark, awkward_dir):
 
 
 def test_the_stream_is_scored_by_the_saved_models(spark, awkward_dir, split_above):
-    models = frame(forests.train_forest_models(spark, awkward_dir))
+    models = frame(trained_models(spark, awkward_dir))
     expected = scored_in_memory(features(ON_TIME_READINGS, awkward_dir), models)
     split_above(100)
     actual = frame(streams.stream_forest_scores(spark, awkward_dir))

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from gaugewatch.queries import detection, forests, hourly, reports, sensitivity
-from gaugewatch.runtime import checkpoint, shared_folder
+from gaugewatch.runtime import checkpoint, checkpoint_scope, concurrently, shared_folder
+from gaugewatch.sources.folder import Folder
 
 
 @pytest.fixture
@@ -53,6 +54,19 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_checkpoints_and_no_others(spark):
+    def new_checkpoint():
+        (file,) = checkpoint(spark.range(3).coalesce(1)).inputFiles()
+        return Folder(spark, file.rpartition("/")[0])
+
+    outside = new_checkpoint()
+    with checkpoint_scope():
+        inside = [new_checkpoint(), *concurrently(spark, new_checkpoint)]
+        assert all(table.find("*.parquet") for table in inside)
+    assert outside.find("*.parquet") and new_checkpoint().find("*.parquet")
+    assert not any(table.find("*.parquet") for table in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
