@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugewatch.operators.cleaning import clean_feed
 from gaugewatch.operators.evaluation import THRESHOLDS, random_spike_sweep
 from gaugewatch.plans.analysis import Analysis
-from gaugewatch.plans.collector import Mirror, collect
+from gaugewatch.plans.collector import Mirror, collect, collect_as_csv
 from gaugewatch.plans.models import load_models, save_models
 from gaugewatch.runtime import session_builder
 from gaugewatch.settings import ForestSettings, RuleSettings, SpikeSettings
@@ -50,6 +51,14 @@ def _collect(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _collect_csv(spark: SparkSession, options: Namespace) -> None:
+    """Add the API's latest readings to a history kept as CSV per station."""
+    files = None
+    if options.start_from_files:
+        files = read_table(spark, options.data, "history_files").where(F.col("store") == "local")
+    collect_as_csv(_responses(spark, options), options.output, files)
+
+
 def _analyse(spark: SparkSession, options: Namespace) -> None:
     """Run the five detectors and write the anomaly list and its summaries."""
     analysis = _analysis(options)
@@ -96,6 +105,18 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     History(spark, options.history).compact()
 
 
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Write the result of a ready-made query as Parquet."""
+    module, _, name = options.name.partition(".")
+    try:
+        query = resolve_name(f"gaugewatch.queries.{module}:{name}")
+    except (ImportError, AttributeError, ValueError):
+        query = None
+    if not callable(query):
+        raise SystemExit(f"There is no query {options.name}")
+    write_result(query(spark, options.data), options.output, name)
+
+
 def _settings(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_table(spark, options.data, "station_settings")
 
@@ -192,6 +213,12 @@ def _parser() -> ArgumentParser:
         _switch("--overwrite", "replace each fetched station's history by its latest batch"),
         _option("--mirror", "folder under which to mirror by bucket and prefix"),
     )
+    command(
+        "collect-csv",
+        _collect_csv,
+        *(data, output, live),
+        _switch("--start-from-files", "begin a new history with the local history_files"),
+    )
     command(
         "analyse",
         _analyse,
@@ -219,4 +246,5 @@ def _parser() -> ArgumentParser:
         _switch("--input-ended", "also score the readings that are still waiting"),
     )
     command("compact", _compact, history)
+    command("query", _query, _option("name", "such as detection.rule_votes"), data, output)
     return parser

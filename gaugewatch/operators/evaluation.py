@@ -18,10 +18,12 @@ from gaugewatch.operators.spikes import SpikeDraws
 from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import ForestSettings, RuleSettings, SpikeSettings
 
+# The settings that the studies try by default: z thresholds, window lengths and flagged shares.
 THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0)
 HOURLY_THRESHOLDS = (1.6, 1.8, 2.0, 3.0)
 WINDOWS = (6, 12, 18, 36, 72)
 CONTAMINATIONS = (0.01, 0.02, 0.05)
+
 MAX_FALSE_POSITIVE_RATE = 0.005
 
 # The constants that name a trial, and the condition under which it flags a row.

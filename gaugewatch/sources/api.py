@@ -14,8 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gaugewatch.runtime import checkpoint, task_count
 from gaugewatch.sources.responses import latest_per_station
 
+# The service's path for a station's latest records, how many to ask for, and how long to wait.
+BATCH_PATH = "/weather/batch"
 DEFAULT_FETCH_LIMIT = 500
 TIMEOUT_SECONDS = 30
+
 URL_SETTING = "spark.gaugewatch.api.url"
 TOKEN_SETTING = "spark.gaugewatch.api.token"
 
@@ -74,7 +77,7 @@ class Endpoint:
     def call_for(self, station: Mapping[str, object]) -> Call:
         """The request for one station's latest batch."""
         query = {"station_id": station["station_id"], "limit": station["fetch_limit"]}
-        url = f"{self.base_url.rstrip('/')}/weather/batch?{parse.urlencode(query)}"
+        url = f"{self.base_url.rstrip('/')}{BATCH_PATH}?{parse.urlencode(query)}"
         return Call(url, {"Authorization": f"Bearer {self.token}"}, self.timeout, station)
 
 

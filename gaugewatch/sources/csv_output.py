@@ -4,7 +4,6 @@ A history has one folder per station, ``station=weather_<id>``, with the id URL-
 station is spread over several files, each in time order.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +13,12 @@ from gaugewatch.operators.cleaning import station_series, without_nan
 from gaugewatch.runtime import session_setting, task_count
 from gaugewatch.schemas import MEASURES, doubles
 
+# Where a station is mirrored within its bucket, unless its settings name another prefix.
 DEFAULT_MIRROR_PREFIX = "bronze/weather"
 
 _NAME_PREFIX = "weather_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _CSV_FORMAT = {
     "header": "true",
     "timeZone": "UTC",
@@ -48,14 +49,10 @@ def _write_stations(
     rows = without_nan(readings).select(
         *above, station.alias("station"), F.col("ts").alias("timestamp"), *measures
     )
-    order = [*above, "station", "timestamp"]
-    (
-        rows.repartitionByRange(task_count(rows.sparkSession, math.inf), *order)
-        .sortWithinPartitions(*order)
-        .write.partitionBy(*above, "station")
-        .options(partitionOverwriteMode=replaces, **_CSV_FORMAT)
-        .csv(path, mode="overwrite")
-    )
+    writer = rows.orderBy(*above, "station", "timestamp").write.partitionBy(*above, "station")
+    # Opening a file per station costs more than its bytes suggest, so keep every core busy.
+    with session_setting(rows.sparkSession, _SMALLEST_TASK, "16k"):
+        writer.options(partitionOverwriteMode=replaces, **_CSV_FORMAT).csv(path, mode="overwrite")
 
 
 def _read_stations(

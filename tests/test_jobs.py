@@ -13,12 +13,14 @@ from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes
 from gaugewatch.operators.reporting import anomalies, method_name
 from gaugewatch.plans.collector import Mirror, collect, collect_as_csv
 from gaugewatch.queries import forests, reports
-from gaugewatch.queries.collecting_sql import COLLECT_HISTORY
+from gaugewatch.queries.collecting_sql import COLLECT_HISTORY, COLLECT_INTO_CSV
 from gaugewatch.queries.histories_sql import LOAD_WITH_FALLBACK
 from gaugewatch.queries.quality_sql import STATION_COVERAGE
 from gaugewatch.queries.reports_sql import LARGEST_JUMPS, TEMPERATURE_HISTOGRAM
-from gaugewatch.sources.api import RecordedApi
-from gaugewatch.sources.csv_output import read_mirror
+from gaugewatch.runtime import session_setting
+from gaugewatch.schemas import ALL_MEASURES
+from gaugewatch.sources.api import URL_SETTING, RecordedApi
+from gaugewatch.sources.csv_output import read_mirror, read_station_csv
 from gaugewatch.sources.history import History
 from gaugewatch.sources.stations import load_stations
 from tests.building import body, feed, responses, table, tuples
@@ -164,6 +166,27 @@ def test_the_sweep_takes_thresholds_count_and_seed(spark, small_dir, folder):
     assert tuples(sweep.select("k", "n_spikes").distinct()) == [(1.0, 3), (2.25, 3)]
 
 
+def test_a_query_is_run_by_name(spark, small_dir, folder):
+    run(spark, "query quality.station_coverage", data=small_dir, output=folder)
+    written = spark.read.parquet(f"{folder}/station_coverage")
+    assert_same_rows(written, run_sql(STATION_COVERAGE, small_dir))
+    for unknown in ("quality", "quality.nothing", "nothing.station_coverage"):
+        with pytest.raises(SystemExit, match="no query"):
+            run(spark, f"query {unknown}", data=small_dir, output=folder)
+
+
+def test_an_unreachable_service_leaves_the_csv_history_as_it_was(spark, small_dir, folder):
+    run(spark, "collect-csv --start-from-files", data=small_dir, output=folder)
+    # The scheme is made up, so the calls fail without touching any network.
+    with session_setting(spark, URL_SETTING, "nowhere://service"):
+        run(spark, "collect-csv --live", data=small_dir, output=folder)
+    stored = read_station_csv(spark, f"{folder}/version=1", ALL_MEASURES)
+    assert_same_rows(stored, run_sql(COLLECT_INTO_CSV, small_dir))
+    rejected = spark.read.parquet(f"{folder}/rejected_responses").select("station_id", "reason")
+    everyone = run_sql("SELECT station_id, 'no_answer' AS reason FROM station_settings", small_dir)
+    assert_same_rows(rejected, everyone)
+
+
 def test_a_live_run_needs_the_address_of_the_service(spark, small_dir, folder):
     with pytest.raises(SystemExit, match="spark.gaugewatch.api.url"):
         run(spark, "collect --live", data=small_dir, history=folder, output=folder)
