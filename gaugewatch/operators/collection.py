@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import stack
+from gaugewatch.frames import keep_first, stack
 from gaugewatch.functions.times import micros_between
 from gaugewatch.operators.cleaning import READING_KEY, STATION
 from gaugewatch.runtime import checkpoint
@@ -20,9 +20,7 @@ def run_log(stored: DataFrame, calls: DataFrame, fetched: DataFrame) -> DataFram
     """
     start = stored.select(*READING_KEY, F.lit(_BEFORE_ANY_FETCH).alias("fetch_id"))
     offered = fetched.select(*READING_KEY, "fetch_id").distinct()
-    first_offers = stack([start, offered]).groupBy(*READING_KEY).agg(
-        F.min("fetch_id").alias("fetch_id")
-    )
+    first_offers = keep_first(stack([start, offered]), READING_KEY, "fetch_id")
     entries = stack(
         [
             calls.select(*STATION, "fetch_id"),

@@ -47,6 +47,7 @@ class HourlyMeans:
         nearby = usable(history).where(F.col("ts").between(first - HOUR, last + HOUR))
         touched = batches.select("station_id", hour).distinct()
         stored = Series.of(nearby.select("*", hour), HOUR_KEY, "ts").join(touched, "left_semi").rows
+        # Stored rows are null in ``offered``, so they win whatever batch they once came from.
         copies = stack([stored, batches.withColumn("offered", F.lit(True))])
         winners = keep_first(copies, READING_KEY, "offered", *BATCH_ARRIVAL)
         hours = per_hour(winners, n_added=F.count("batch_id"))

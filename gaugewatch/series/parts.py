@@ -170,7 +170,8 @@ class SplitPart:
         """Run the window in each block, then again for the first rows, which lacked context.
 
         Those heads find all their predecessors among the heads and tails of the blocks, even
-        where a block is shorter than the window.
+        where a block is shorter than the window. That is at most two windows per block, and the
+        number of blocks is bounded.
         """
         blocks = self._blocks
 
@@ -260,6 +261,6 @@ def _summary_by_counting(
         for tally in tallies
     )
     found = ranked.groupBy(*part.keys).agg(*counts.pick_quantiles(wanted))
-    if not aggregates:
-        aggregates = {"_rows": F.count("*")}
-    return part.summary((), aggregates).join(found, list(part.keys), "left").drop("_rows")
+    # A series whose values are all null has no counts, but still gets its row.
+    every_series = part.summary((), {**aggregates, "_rows": F.count("*")}).drop("_rows")
+    return every_series.join(found, list(part.keys), "left")

@@ -33,7 +33,7 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Series:
-        """Measure the series in ``rows``. This scans them, so checkpoint costly input first."""
+        """Measure the series in ``rows``. They are read again later, so checkpoint costly input."""
         return cls(tuple(keys), order, divide(rows, tuple(keys), order))
 
     @classmethod

@@ -33,6 +33,7 @@ class Commit(NamedTuple):
 
     @property
     def path(self) -> str:
+        """The commit's folder within the table."""
         return f"change={self.change}/commit={self.number}"
 
 

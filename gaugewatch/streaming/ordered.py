@@ -35,7 +35,9 @@ from gaugewatch.sources.growing_table import GrowingTable
 from gaugewatch.sources.tables import write_result
 from gaugewatch.streaming.job import ReadingsJob
 
-_BEFORE_ANY_READING = -(2**63)
+# Arrival ids below those of all real readings.
+_CLOCK_ID = -(2**63)
+_KNOWN_ID = _CLOCK_ID + 1
 
 
 class OrderedJob(ReadingsJob):
@@ -74,16 +76,24 @@ class OrderedJob(ReadingsJob):
     def admit(self, readings: DataFrame, number: int) -> DataFrame:
         """Drop copies and add ``late_us`` in one shuffle.
 
-        The instants kept so far and each station's clock join the readings as rows that arrived
-        before all others, and are removed again afterwards.
+        Each station's clock, and then the instants kept so far, join the readings as rows that
+        arrived before all others. The kept instants leave as soon as they have beaten their
+        copies: they tie in arrival order, so a fast station's could not be cut into blocks.
         """
         if number:
             clocks = self._carried(number - 1).groupBy(*STATION).agg(F.max("latest").alias("ts"))
-            known = stack([self.kept.read(number, during=readings).select(*READING_KEY), clocks])
-            readings = stack([readings, known.withColumn(self.arrival, F.lit(_BEFORE_ANY_READING))])
-        firsts = station_series(readings).first_copies(self.arrival)
-        arrivals = with_lateness(firsts.ordered_by(self.arrival)).rows
-        return self.kept.append(arrivals.where(F.col("temperature").isNotNull()), number)
+            known = self.kept.read(number, during=readings).select(*READING_KEY)
+            readings = stack(
+                [
+                    readings,
+                    clocks.withColumn(self.arrival, F.lit(_CLOCK_ID)),
+                    known.withColumn(self.arrival, F.lit(_KNOWN_ID)),
+                ]
+            )
+        arrival = F.col(self.arrival)
+        firsts = station_series(readings).first_copies(self.arrival).where(arrival != _KNOWN_ID)
+        timed = with_lateness(firsts.ordered_by(self.arrival)).rows
+        return self.kept.append(timed.where(arrival != _CLOCK_ID), number)
 
     def absorb(self, new: DataFrame, number: int) -> None:
         carried = [self._carried(number - 1)] if number else []

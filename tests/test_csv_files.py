@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 from gaugewatch.operators.cleaning import usable
+from gaugewatch.runtime import session_setting
 from gaugewatch.schemas import MEASURES
 from gaugewatch.sources import csv_output
 from gaugewatch.sources.csv_input import read_csv_folder, read_csv_texts
@@ -20,6 +21,7 @@ def lines_of(path: Path) -> list[list[str]]:
 def test_files_in_a_folder_read_like_the_same_texts_in_a_table(spark, awkward_dir, tmp_path):
     texts = read_table(spark, awkward_dir, "history_files").toArrow()["csv_text"].to_pylist()
     texts.append("\N{BYTE ORDER MARK}temperature,timestamp\n1,2025-03-06 00:00:00")
+    texts.append("\ntemperature\n1")
     files = [{"station_id": f"S+ {n}", "csv_text": text} for n, text in enumerate(texts)]
     (tmp_path / "raw").mkdir()
     for file in files:
@@ -28,11 +30,8 @@ def test_files_in_a_folder_read_like_the_same_texts_in_a_table(spark, awkward_di
     columns = ["station_id", "line_no", "ts", *MEASURES]
     expected = read_csv_texts(table(spark, "history_files", files)).select(*columns).toArrow()
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4000):
         assert_same_rows(read_csv_folder(spark, tmp_path.as_uri()).select(*columns), expected)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_exported_files_have_a_header_and_utc_times_in_order(spark, awkward_dir, tmp_path, folder):
