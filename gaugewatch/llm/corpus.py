@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,11 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def constant(value: object, schema: str) -> Column:
+    """Nested Python data as one literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and give back the disk space of the shuffles that made them."""
     with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):

@@ -6,7 +6,6 @@ all votes on one diagonal, and added or missing words move them to neighbouring
 merged. The span of each well-supported band is then compared with the template.
 """
 
-import json
 import re
 import string
 from collections.abc import Sequence
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import computed_once
-from gaugewatch.llm.corpus import lookup, texts_of
+from gaugewatch.llm.corpus import constant, lookup, texts_of
 from gaugewatch.llm.license_templates import NOTICES, PHRASES, Template
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,7 +47,7 @@ def scan_licenses(
     rows = texts.join(lookup(spans, F.size("spans")), "doc_id", "left")
     rows = computed_once(rows.select("doc_id", "spans", _words().alias("words")), "words")
 
-    known = _constant(
+    known = constant(
         [{**template._asdict(), "words": words} for template, words in zip(templates, wordings)],
         "array<struct<label:string,exact:boolean,words:array<string>>>",
     )
@@ -82,10 +81,6 @@ def _words() -> Column:
     return F.array_remove(F.split(lowered, _SEPARATORS), "")
 
 
-def _constant(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def _template_grams(
     spark: SparkSession, templates: Sequence[Template], wordings: Sequence[list[str]]
 ) -> DataFrame:
@@ -103,7 +98,7 @@ def _template_grams(
         for place in range(n_grams)
     ]
     schema = "array<struct<template:int,exact:boolean,n_grams:int,place:int,gram:array<string>>>"
-    rows = spark.range(1, numPartitions=1).select(F.inline(_constant(grams, schema)))
+    rows = spark.range(1, numPartitions=1).select(F.inline(constant(grams, schema)))
     return rows.withColumns({"hash": F.xxhash64("gram"), "width": F.size("gram")}).drop("gram")
 
 

@@ -1,13 +1,22 @@
 """Ready-made corpus queries. Each takes a session and the folder of the Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.corpus import texts_of
+from gaugewatch.llm import bpe
+from gaugewatch.llm.corpus import stored, texts_of
 from gaugewatch.llm.decontamination import find_benchmark_items
 from gaugewatch.llm.exact_dedup import find_exact_copies
+from gaugewatch.llm.jaccard_join import join_similar_texts
 from gaugewatch.llm.license_scan import scan_licenses
+from gaugewatch.llm.lm_scoring import score_documents, train_language_model
+from gaugewatch.llm.quality import classify_quality, train_quality_classifier
 from gaugewatch.llm.suffix_dedup import remove_repeated_passages
+from gaugewatch.llm.warc import read_archives, write_archives
+from gaugewatch.llm.warc_records import PAGE_ID_FIELD
+from gaugewatch.runtime import new_run_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -15,6 +24,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The word-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document loses when 50-byte strings of earlier documents are removed."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
@@ -26,6 +40,57 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document is for a masked language model of the whole corpus."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_documents(docs, train_language_model(docs))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with checksums of their ids and of their decoded text."""
+    tokenizer = default_tokenizer()
+    return bpe.encode(read_corpus_table(spark, data_dir), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        bpe.ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, "ids", tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and read them back. A revisit shows the payload of its response."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    fields = F.col("fields")
+    records = read_archives(write_archives(pages, new_run_folder(spark, "archives"))).select(
+        fields[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        fields["warc-type"].alias("record_type"),
+        F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response_record"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+    )
+    records = stored(records)
+    responses = records.where("record_type = 'response'").drop("record_type").distinct()
+    responses = stored(responses.withColumnRenamed("page_id", "response_id"))
+    return (
+        records.select("page_id", "record_type", "response_record")
+        .join(responses, "response_record", "left")
+        .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("response_id")))
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 85% similarity of four-word shingles."""
+    return join_similar_texts(read_corpus_table(spark, data_dir), width=4, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is junk or abuse, and whether to keep it."""
+    docs = read_corpus_table(spark, data_dir)
+    reviews = read_corpus_table(spark, data_dir, "labels")
+    return classify_quality(docs, train_quality_classifier(docs, reviews))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels: from the exact phrases alone, and with the notices."""
 
