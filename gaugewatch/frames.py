@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select`` and ``agg``."""
@@ -47,8 +49,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *arrival: str | Column) ->
     A single arrival column must not be null. Among several, null comes first.
     """
     order = arrival[0] if len(arrival) == 1 else F.struct(*arrival)
-    firsts = {name: F.min_by(name, order) for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*aliased(firsts))
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    return rows.groupBy(*keys).agg(F.min_by(others, order).alias("_row")).select(*keys, "_row.*")
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Narrow rows, marked for broadcast if there are few. They are counted unless that is known."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    return F.broadcast(rows) if n_rows <= MOST_BROADCAST_ROWS else rows
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], count: int, *ranking: str | Column) -> DataFrame:

@@ -36,9 +36,10 @@ def clipped_outliers(series: Series, value: str = "temperature", k: float = 3.0)
     in_order = F.sort_array(F.collect_list(F.struct("pass_no", "mean", "std")))
     per_series = stack(passes).groupBy(*series.keys).agg(in_order.alias("_passes"))
     removing = F.filter("_passes", lambda one_pass: exceeds(z_in(one_pass), k))
+    # The lists grow with the passes, so Spark chooses the join by their stored size.
     return (
-        series.join(per_series)
-        .rows.withColumn("_pass", F.explode(F.slice(removing, 1, 1)))
+        series.rows.join(checkpoint(per_series), list(series.keys))
+        .withColumn("_pass", F.explode(F.slice(removing, 1, 1)))
         .withColumns({"pass_no": F.col("_pass.pass_no"), "z": z_in(F.col("_pass"))})
         .drop("_passes", "_pass")
     )

@@ -1,4 +1,8 @@
-"""Quartiles and jump thresholds from mergeable sketches, in one pass and in bounded memory."""
+"""Quartiles and jump thresholds from mergeable sketches, in one pass and in bounded memory.
+
+Series of every length get the same sketches and so the same bounds on the error in rank. Within
+those bounds, an estimate depends on how the series was spread over tasks.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

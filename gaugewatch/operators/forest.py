@@ -1,17 +1,18 @@
 """One Isolation Forest per series, on each reading's value and its step.
 
 A series of ordinary length is fitted and scored in the task that holds it, so its forest,
-which is larger than its readings, never travels. A long series is fitted on a random pool that
-can fill every tree, and scored block by block. Both ways grow the same forest.
+which is larger than its readings, never travels. Of a long series, only the readings at the
+positions that its trees draw are fetched, and it is scored block by block. Each tree draws from the
+whole series, and both ways grow the same forest.
 
 The step is the column ``rate``, which the series must have unless the rules run first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,8 +30,6 @@ ALL_FLAGS = (*RULE_FLAGS, "iso_anom")
 MODEL_COLUMNS = "n_rows bigint, iso_cutoff double, n_trees int, features binary, values binary"
 
 _DRAW = "_draw"
-# Spare rows in the pool of a long series, so that chance never leaves it too small.
-_POOL_RESERVE = 200
 
 
 def with_forest_scores(
@@ -44,7 +43,7 @@ def with_forest_scores(
         cuts = {name: np.full_like(scores, np.quantile(scores, p)) for name, p in levels.items()}
         return {"iso_score": scores, **cuts}
 
-    short = _with_draws(series.short, settings)
+    short = series.short.with_columns(**{_DRAW: _draw(series.keys, settings)})
     scored = short.with_computed(fit_and_score, ["iso_score", *levels]).drop(_DRAW)
     if series.long:
         _, in_blocks = _fit_and_score_long(series.long, value, settings)
@@ -77,12 +76,12 @@ def train_forests(
     series: Series, value: str = "temperature", settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """One model per series of two or more readings: its keys and ``MODEL_COLUMNS``."""
-    models = _fit_each(_with_draws(series.short, settings).rows, series.keys, value, settings)
+    models = _fit_whole(series.short, value, settings)
     if series.long:
-        pooled, scored = _fit_and_score_long(series.long, value, settings)
+        forests, scored = _fit_and_score_long(series.long, value, settings)
         cutoff = Quantiles(F.col("iso_score"), iso_cutoff=1 - settings.contamination)
         over_all_rows = scored.summary(cutoff, n_rows=F.count("*"))
-        fitted = pooled.drop("n_rows", "iso_cutoff").join(over_all_rows, list(series.keys))
+        fitted = forests.drop("n_rows", "iso_cutoff").join(over_all_rows, list(series.keys))
         models = models.unionByName(fitted)
     return models.where(F.col("n_rows") >= 2)
 
@@ -104,6 +103,26 @@ def score_with_models(series: Series, models: DataFrame, value: str = "temperatu
     return _with_verdict(series.cogroup(models, score_run, ["iso_score", "iso_cutoff"]))
 
 
+def score_beside_models(
+    few: DataFrame, models: DataFrame, keys: Sequence[str], order: str, value: str = "temperature"
+) -> DataFrame:
+    """The same for rows that are known to be few. They are broadcast, so no model is shuffled."""
+
+    @F.arrow_udf("array<double>")
+    def score_lists(stored: pa.Array, lists: pa.Array) -> pa.Array:
+        readings = (pa.Table.from_struct_array(points.values) for points in lists)
+        forests = (unpack_forest(model.as_py()) for model in stored)
+        pairs = zip(forests, readings)
+        return pa.array([isolation_trees.score(f, _points(own, value)) for f, own in pairs])
+
+    lists = few.groupBy(*keys).agg(F.collect_list(F.struct(order, value, "rate")).alias("points"))
+    scores = score_lists(F.struct("n_trees", "features", "values"), "points").alias("iso_score")
+    scored = models.join(F.broadcast(lists), list(keys))
+    scored = scored.select(*keys, F.col("points")[order].alias(order), scores, "iso_cutoff")
+    scored = scored.select(*keys, F.inline(F.arrays_zip(order, "iso_score")), "iso_cutoff")
+    return few.join(scored, [*keys, order], "left").withColumn("iso_anom", _is_isolated())
+
+
 def unpack_forest(model: Mapping[str, object]) -> Forest:
     """The trees in one row of a table of models."""
     features = np.frombuffer(model["features"], np.int8)
@@ -111,51 +130,83 @@ def unpack_forest(model: Mapping[str, object]) -> Forest:
 
 
 def _with_verdict(scored: Series) -> Series:
-    return scored.with_columns(iso_anom=flag(F.col("iso_score") > F.col("iso_cutoff")))
+    return scored.with_columns(iso_anom=_is_isolated())
+
+
+def _is_isolated() -> Column:
+    return flag(F.col("iso_score") > F.col("iso_cutoff"))
+
 
+def _draw(keys: tuple[str, ...], settings: ForestSettings) -> Column:
+    """The seed of a series' own draws. It does not depend on how the readings are laid out."""
+    return seeded_hash(settings.seed, "forest", *keys).alias(_DRAW)
 
-def _with_draws(series: Series, settings: ForestSettings) -> Series:
-    """Give the readings a random order that depends on the seed alone, not on their layout."""
-    draw = seeded_hash(settings.seed, "forest", *series.keys, series.order)
-    return series.with_columns(**{_DRAW: draw})
+
+def _generator(readings: pa.Table) -> np.random.Generator:
+    return np.random.default_rng(readings[_DRAW][0].as_py() % 2**64)
 
 
 def _fit_and_score_long(
     series: Series, value: str, settings: ForestSettings
 ) -> tuple[DataFrame, Series]:
-    """The models of long series, fitted on their pools, and all their rows with ``iso_score``."""
-    series = series.reusable()
-    share = (2 * settings.trees * settings.sample_size + _POOL_RESERVE) / F.col("_length")
-    pools = (
-        _with_draws(series, settings)
-        .with_summary(_length=F.count("*"))
-        .rows.where(F.col(_DRAW) / 2.0**64 + 0.5 <= share)
-    )
-    models = checkpoint(_fit_each(pools, series.keys, value, settings))
+    """The models of long series, still without cut-offs, and all their rows with ``iso_score``."""
+    series, keys = series.reusable(), series.keys
+
+    def positions(own: pa.Table, rng: np.random.Generator) -> np.ndarray:
+        length = own["n_rows"][0].as_py()
+        return isolation_trees.draw_samples(length, settings.trees, settings.sample_size, rng)
+
+    def list_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            wanted = np.unique(positions(own, _generator(own)))
+            yield own.take(np.zeros_like(wanted)).append_column("pos", pa.array(wanted))
+
+    def fit(fetched: pa.Table) -> pa.Table:
+        fetched, rng = fetched.sort_by("pos"), _generator(fetched)
+        places = np.searchsorted(fetched["pos"].to_numpy(), positions(fetched, rng))
+        sample = _points(fetched, value).take(places, axis=1)
+        forest = isolation_trees.grow_on_samples(sample, settings.trees, rng)
+        return _model_row(fetched, keys, forest, cutoff=None)
+
+    lengths = series.summary(n_rows=F.count("*")).select("*", _draw(keys, settings))
+    wanted = lengths.mapInArrow(list_wanted, StructType([*lengths.schema]).add("pos", "long"))
+    numbered = series.keep(value, "rate").with_position().rows
+    fetched = numbered.join(wanted, [*keys, "pos"]).groupBy(*keys)
+    models = checkpoint(fetched.applyInArrow(fit, _model_schema(series)))
     return models, score_with_models(series, models, value).drop("iso_cutoff", "iso_anom")
 
 
-def _fit_each(
-    rows: DataFrame, keys: tuple[str, ...], value: str, settings: ForestSettings
-) -> DataFrame:
-    """A model for each key, with the count and the cut-off of the given rows."""
+def _fit_whole(series: Series, value: str, settings: ForestSettings) -> DataFrame:
+    """The models of series that fit one task."""
+    keys, order = series.keys, series.order
 
     def fit(readings: pa.Table) -> pa.Table:
-        forest = _fit(readings, value, settings)
+        forest = _fit(readings.sort_by(order), value, settings)
         scores = isolation_trees.score(forest, _points(readings, value))
-        return pa.table(
-            {
-                **{key: readings[key][:1] for key in keys},
-                "n_rows": [len(readings)],
-                "iso_cutoff": [np.quantile(scores, 1 - settings.contamination)],
-                "n_trees": pa.array([forest.trees], pa.int32()),
-                "features": [forest.feature.tobytes()],
-                "values": [forest.value.astype("<f8").tobytes()],
-            }
-        )
+        return _model_row(readings, keys, forest, np.quantile(scores, 1 - settings.contamination))
+
+    rows = series.keep(value, "rate", _draw(keys, settings)).rows
+    return rows.groupBy(*keys).applyInArrow(fit, _model_schema(series))
 
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(MODEL_COLUMNS)])
-    return rows.select(*keys, _DRAW, value, "rate").groupBy(*keys).applyInArrow(fit, schema)
+
+def _model_schema(series: Series) -> StructType:
+    keys = series.rows.select(*series.keys).schema
+    return StructType([*keys, *StructType.fromDDL(MODEL_COLUMNS)])
+
+
+def _model_row(
+    readings: pa.Table, keys: tuple[str, ...], forest: Forest, cutoff: float | None
+) -> pa.Table:
+    return pa.table(
+        {
+            **{key: readings[key][:1] for key in keys},
+            "n_rows": [len(readings)],
+            "iso_cutoff": pa.array([cutoff], pa.float64()),
+            "n_trees": pa.array([forest.trees], pa.int32()),
+            "features": [forest.feature.tobytes()],
+            "values": [forest.value.astype("<f8").tobytes()],
+        }
+    )
 
 
 def _points(readings: pa.Table, value: str) -> np.ndarray:
@@ -165,8 +216,6 @@ def _points(readings: pa.Table, value: str) -> np.ndarray:
 
 
 def _fit(readings: pa.Table, value: str, settings: ForestSettings) -> Forest:
-    draws = readings[_DRAW].to_numpy()
-    pool = np.argsort(draws)[: settings.trees * settings.sample_size]
-    rng = np.random.default_rng(int(draws[pool[0]]) % 2**64)
-    points = _points(readings, value).take(pool, axis=1)
+    """The forest of a whole series that is in order."""
+    points, rng = _points(readings, value), _generator(readings)
     return isolation_trees.grow(points, settings.trees, settings.sample_size, rng)

@@ -54,17 +54,25 @@ def expected_path_lengths(largest: int) -> np.ndarray:
     return np.concatenate([[0.0, 0.0, 1.0], 2 * harmonic - 2 * (sizes - 1) / sizes])
 
 
+def draw_samples(length: int, trees: int, sample_size: int, rng: np.random.Generator) -> np.ndarray:
+    """For one tree after the other, distinct positions among all ``length`` points."""
+    if length <= sample_size:
+        return np.tile(np.arange(length), trees)
+    picks = [rng.choice(length, sample_size, replace=False, shuffle=False) for _ in range(trees)]
+    return np.concatenate(picks)
+
+
 def grow(points: np.ndarray, trees: int, sample_size: int, rng: np.random.Generator) -> Forest:
-    """Grow each tree on its own sample of the points, to the depth of a balanced tree."""
-    available = points.shape[1]
-    size = min(sample_size, available)
+    """Grow each tree on its own sample of the points."""
+    positions = draw_samples(points.shape[1], trees, sample_size, rng)
+    return grow_on_samples(points.take(positions, axis=1), trees, rng)
+
+
+def grow_on_samples(sample: np.ndarray, trees: int, rng: np.random.Generator) -> Forest:
+    """Grow each tree on its equal share of ``sample``, to the depth of a balanced tree."""
+    size = sample.shape[1] // trees
     if size < 2:
         return Forest(trees, np.full(trees, LEAF, np.int8), np.ones(trees))
-    if size == available:
-        sample = np.tile(points, trees)
-    else:
-        picks = [rng.choice(available, size, replace=False, shuffle=False) for _ in range(trees)]
-        sample = points.take(np.concatenate(picks), axis=1)
 
     node = np.repeat(np.arange(trees), size)
     feature, cut, depth = np.full(trees, LEAF, np.int8), np.zeros(trees), np.zeros(trees)

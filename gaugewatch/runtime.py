@@ -8,7 +8,10 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+OUTPUT_SETTING = "spark.gaugewatch.output"
 
 _FEWEST_ROWS_PER_TASK = 50_000
 
@@ -60,6 +63,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """Where a ready-made query keeps its tables: under ``OUTPUT_SETTING``, or else somewhere new."""
+    output = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{output}/{name}" if output else new_run_folder(spark, name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
@@ -78,6 +87,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(uri)
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and its number of rows, which are counted as they are written."""
+    written = Observation()
+    stored = checkpoint(rows.observe(written, F.count("*").alias("n_rows")))
+    return stored, written.get["n_rows"]
+
+
 @contextmanager
 def checkpoint_scope() -> Iterator[None]:
     """Remove the checkpoints made within the block after it, so that long runs do not pile up."""

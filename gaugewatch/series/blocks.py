@@ -2,7 +2,8 @@
 
 Fixed time buckets would not do, because a fast sensor can fill any bucket. Lengths and cut
 points are measured on a sample instead. They only decide where rows are processed: every row
-is processed, and any choice gives the same results.
+is processed, and exact results are the same for any choice. Sketches keep their error bounds, but
+their estimates depend on how they were merged.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,19 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugewatch.runtime import task_count
+
 BLOCK = "_block"
 
 LONG_SERIES_SETTING = "spark.gaugewatch.longSeriesRows"
 DEFAULT_LONG_SERIES_ROWS = 100_000
 
-# These two bound what is collected and broadcast, whatever the size of the data. A series that
-# is not among the longest holds under a 100,000th of all rows and is processed whole. Blocks
-# grow once their number reaches the bound.
+# These two bound what is collected and broadcast, whatever the size of the data. A long series
+# holds over a 100,000th of all rows, so there cannot be more of them. Blocks grow once their
+# number reaches the bound.
 MAX_LONG_SERIES = 100_000
 MAX_BLOCKS = 250_000
 
@@ -63,19 +66,33 @@ class Sizes(NamedTuple):
     long_series: LongSeries | None
 
 
+def least_long(spark: SparkSession) -> int:
+    """The length up to which no series counts as long."""
+    return int(spark.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
+
+
 def measure(rows: DataFrame, keys: Sequence[str]) -> Sizes:
-    """Find the series that are longer than the session's limit, in one pass over the keys."""
-    limit = int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
+    """Find the long series, in one pass over the keys.
+
+    They are longer than the session's limit. Unless the session sets that itself, they also hold
+    more than one task's fair share of all rows, so an archive of many equal series has none.
+    """
+    spark = rows.sparkSession
+    limit, shares = least_long(spark), MAX_LONG_SERIES
+    if spark.conf.get(LONG_SERIES_SETTING, None) is None:
+        shares = min(shares, task_count(spark, float("inf")))
     rate = min(1.0, _SAMPLES_TO_COUNT_AS_LONG / limit)
     sample = rows.select(*keys).sample(rate, seed=0)
     lengths = sample.groupingSets([keys, []], *keys).agg(
         (F.count("*") / rate).alias("_length"), F.grouping_id().alias("_is_total")
     )
+    length = F.col("_length")
     largest = (
-        lengths.where(F.col("_length") > limit)
-        .orderBy(F.desc("_is_total"), F.desc("_length"))
-        .limit(1 + MAX_LONG_SERIES)
+        lengths.where(length > limit)
+        .withColumn("_total", F.max(length).over(Window.partitionBy(length > limit)))
+        .where(length >= F.col("_total") / shares)
         .toArrow()
+        .sort_by([("_is_total", "descending")])
     )
     total, *long_lengths = largest["_length"].to_pylist() or [0]
     if not long_lengths:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import aliased, keep_first, stack
-from gaugewatch.runtime import checkpoint, task_count
+from gaugewatch.runtime import checkpoint, counted_checkpoint, task_count
 from gaugewatch.series import quantiles as counts
-from gaugewatch.series.blocks import BLOCK, Cuts, LongSeries, measure
+from gaugewatch.series.blocks import BLOCK, Cuts, LongSeries, least_long, measure
 from gaugewatch.series.in_task import append, with_doubles
 from gaugewatch.series.quantiles import Quantiles
 from gaugewatch.series.windows import Lookback, Running, TrailingColumns, rows_so_far, running_sum
@@ -143,7 +143,10 @@ class SplitPart:
         return replace(self, rows=self.rows.drop(BLOCK), order=order)
 
     def regroup(self, step: Step, keys: tuple[str, ...], order: str) -> tuple[Part, ...]:
-        return divide(checkpoint(step(self.rows.drop(BLOCK))), keys, order)
+        rows, n_rows = counted_checkpoint(step(self.rows.drop(BLOCK)))
+        if n_rows <= least_long(rows.sparkSession):
+            return (WholePart(rows, keys, order),)
+        return divide(rows, keys, order)
 
     def checkpointed(self) -> SplitPart:
         return replace(self, rows=checkpoint(self.rows), is_cheap=True)
@@ -170,21 +173,29 @@ class SplitPart:
         """Run the window in each block, then again for the first rows, which lacked context.
 
         Those heads find all their predecessors among the heads and tails of the blocks, even
-        where a block is shorter than the window. That is at most two windows per block, and the
-        number of blocks is bounded.
+        where a block is shorter than the window. These edges are grouped by their position into
+        stretches of one window, and each stretch gets a copy of the one before it.
         """
-        blocks = self._blocks
+        blocks, seen, size = self._blocks, F.col("_seen"), F.lit(size)
 
         def with_edges(recent: Lookback) -> dict[str, Column]:
-            edges = {"_is_head": recent.rows_seen() < size, "_is_tail": recent.rows_left() < size}
-            return {**columns(recent), **edges}
+            return {**columns(recent), "_seen": recent.rows_seen(), "_left": recent.rows_left()}
 
         within_blocks = checkpoint(blocks.with_trailing(size, with_edges).rows)
-        edges = within_blocks.where("_is_head OR _is_tail").select(*blocks.rows.columns, "_is_head")
-        across_blocks = WholePart(edges, self.keys, self.order).with_trailing(size, columns).rows
-        heads = checkpoint(across_blocks.where("_is_head"))
-        rows = stack([within_blocks.where("NOT _is_head"), heads]).drop("_is_head", "_is_tail")
-        return replace(self, rows=rows, is_cheap=True)
+        earlier = F.sum("_left").over(rows_so_far(self.keys, BLOCK, reverse=False, until=-1))
+        starts = within_blocks.where(seen == 1).select(*blocks.keys, earlier.alias("_start"))
+        stretch = F.floor((F.zeroifnull("_start") + seen) / size) + F.col("_ahead")
+        # There is one start per block, and the number of blocks is bounded.
+        edges = (
+            within_blocks.where(F.least(seen, "_left") < size)
+            .join(F.broadcast(starts), list(blocks.keys))
+            .withColumn("_ahead", F.explode(F.lit([0, 1])))
+            .select(*blocks.rows.columns, seen, "_ahead", stretch.alias("_stretch"))
+        )
+        stretches = WholePart(edges, (*self.keys, "_stretch"), self.order)
+        heads = stretches.with_trailing(size, columns).rows.where("_ahead = 0").where(seen < size)
+        rows = stack([within_blocks.where(seen >= size), checkpoint(heads)])
+        return replace(self, rows=rows.drop("_seen", "_left", "_ahead", "_stretch"), is_cheap=True)
 
     def with_running(self, totals: Mapping[str, Running], reverse: bool) -> SplitPart:
         """Combine the total within each block with that of all blocks before it."""

@@ -90,16 +90,19 @@ def test_a_spike_is_flagged_and_flat_series_are_not(spark):
     assert set(zip(quiet["iso_score"], quiet["iso_anom"])) == {(0.5, False)}
 
 
-def test_splitting_a_series_changes_neither_scores_nor_models(spark, split_above):
-    small_pool = ForestSettings(trees=10, sample_size=16)
+def test_each_tree_draws_from_the_whole_series():
+    positions = isolation_trees.draw_samples(10**9, 100, 256, np.random.default_rng(0))
+    assert len(set(positions)) > 25_590 and positions.max() > 0.99e9
+
 
+def test_splitting_a_series_changes_neither_scores_nor_models(spark, split_above):
     def results():
-        stepped = with_steps(series(spark, long=noisy_values(2000), short=noisy_values(50, 1)))
-        scored = with_forest_flags(stepped, settings=small_pool).rows
-        return scored.toArrow(), train_forests(stepped, settings=small_pool).toArrow()
+        stepped = with_steps(series(spark, long=noisy_values(30_000), short=noisy_values(50, 1)))
+        scored = with_forest_flags(stepped).rows
+        return scored.toArrow(), train_forests(stepped).toArrow()
 
     whole = results()
-    split_above(300)
+    split_above(10_000)
     for in_blocks, at_once in zip(results(), whole):
         assert_same_rows(in_blocks, at_once)
 
@@ -171,7 +174,9 @@ def test_each_model_cuts_off_two_percent_of_its_history(spark, awkward_dir, spli
     pd.testing.assert_frame_equal(actual, expected[expected["n_rows"] >= 2], atol=1e-12, rtol=0)
 
 
-def test_new_batches_are_scored_by_the_saved_models(spark, awkward_dir):
+@pytest.mark.parametrize("few", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_new_batches_are_scored_by_the_saved_models(spark, awkward_dir, monkeypatch, few):
+    monkeypatch.setattr("gaugewatch.frames.MOST_BROADCAST_ROWS", few)
     models = frame(trained_models(spark, awkward_dir))
     expected = scored_in_memory(features(MERGED, awkward_dir, "batch_id IS NOT NULL"), models)
     actual = frame(forests.forest_score_new_batches(spark, awkward_dir))

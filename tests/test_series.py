@@ -156,12 +156,20 @@ def test_what_is_broadcast_stays_within_its_bounds(spark, split_above, monkeypat
     monkeypatch.setattr(blocks, "MAX_LONG_SERIES", 120)
     monkeypatch.setattr(blocks, "MAX_BLOCKS", 300)
     split_above(20)
-    rows = spark.range(6000).select((F.col("id") % 150).alias("key"), F.col("id").alias("at"))
+    key = F.when(F.col("id") < 5500, F.col("id") % 110).otherwise(F.col("id") % 20 + 110)
+    rows = spark.range(5940).select(key.alias("key"), F.col("id").alias("at"))
     long_series = measure(rows, ["key"]).long_series
-    assert long_series.among(rows).select("key").distinct().count() == 120
+    assert tuples(long_series.among(rows).select("key").distinct()) == [(n,) for n in range(110)]
     assert long_series.total_rows / long_series.block_rows <= 300
     numbered = Series.of(rows, ["key"], "at").with_position().rows
-    assert numbered.where(F.col("pos") == F.floor(F.col("at") / 150)).count() == 6000
+    assert numbered.where("pos = if(at < 5500, at div 110, (at - 5500) div 20)").count() == 5940
+
+
+def test_by_default_only_series_beyond_a_fair_share_are_long(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 10).alias("key")
+    rows = spark.range(3_000_000).select(key)
+    assert tuples(measure(rows, ["key"]).long_series.among(rows).distinct()) == [(-1,)]
+    assert measure(rows.where("key >= 0"), ["key"]).long_series is None
 
 
 @pytest.mark.parametrize("limit", [150])
