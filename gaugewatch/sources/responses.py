@@ -21,15 +21,19 @@ def _record_list(body: Column, record: str) -> Column:
     at_once = F.from_json(envelope, f"records array<{record}>", STRICT_JSON)["records"]
     # One element that is not an object voids a typed list, so such lists are read one by one.
     elements = F.from_json(envelope, "records array<string>", STRICT_JSON)["records"]
-    one_by_one = F.transform(elements, lambda text: F.from_json(text, record, STRICT_JSON))
-    return F.coalesce(at_once, one_by_one)
+    values = F.try_variant_get(F.try_parse_json(envelope), "$.records", "array<variant>")
 
+    def parse_object(text: Column, value: Column) -> Column:
+        is_string = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(~is_string, F.from_json(text, record, STRICT_JSON))
+
+    return F.coalesce(at_once, F.zip_with(elements, F.coalesce(values, F.array()), parse_object))
 
-def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
-    """One row per record of each good response, and one row without a record for any other.
 
-    Adds ``outcome`` (``ok``, ``no_answer``, ``http_error``, ``malformed`` or ``empty``),
-    ``n_records``, ``record_no``, ``ts_text`` and the measures, null unless they are JSON numbers.
+def judge_responses(responses: DataFrame, measures: tuple[str, ...] = ()) -> DataFrame:
+    """Replace each ``body`` by its ``outcome``, ``n_records`` and the list of its ``records``.
+
+    The outcome is ``ok``, ``no_answer``, ``http_error``, ``malformed`` or ``empty``.
     """
     call = [name for name in responses.columns if name != "body"]
     # Bodies compress well, so a few small files can hold work for every core.
@@ -47,12 +51,22 @@ def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES)
     records = F.when(F.col("failure").isNull(), _record_list(body, record))
     n_records = F.zeroifnull(F.array_size("records")).cast("long")
     outcome = F.coalesce("failure", F.when(n_records > 0, "ok").otherwise("empty"))
-    verdict = [*call, "outcome", "n_records"]
     return (
         responses.withColumn("failure", failure)
         .withColumn("records", records)
-        .withColumns({"outcome": outcome, "n_records": n_records})
-        .select(*verdict, F.posexplode_outer("records").alias("record_no", "record"))
+        .select(*call, outcome.alias("outcome"), n_records.alias("n_records"), "records")
+    )
+
+
+def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
+    """One row per record of each good response, and one row without a record for any other.
+
+    Adds the verdict, ``record_no``, ``ts_text`` and the measures, null unless they are JSON numbers.
+    """
+    judged = judge_responses(responses, measures)
+    verdict = [name for name in judged.columns if name != "records"]
+    return (
+        judged.select(*verdict, F.posexplode_outer("records").alias("record_no", "record"))
         .select(*verdict, "record_no", "record.*")
         .withColumnRenamed("timestamp", "ts_text")
     )

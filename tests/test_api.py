@@ -97,3 +97,10 @@ def test_outcomes_are_decided_in_order(spark):
     parsed = parse_responses(responses(spark, *[("A", *case[:2]) for case in cases]))
     actual = tuples(outcomes(parsed), "fetch_id", "outcome", "n_records")
     assert actual == [(number, *case[2:]) for number, case in enumerate(cases)]
+
+
+def test_a_string_that_holds_an_object_is_no_record(spark):
+    record = {"timestamp": "2025-03-06 00:00:00", "temperature": 1}
+    listed = json.dumps([json.dumps(record), record, 7])
+    records = raw_records(parse_responses(responses(spark, ("A", 200, listed))))
+    assert tuples(records, "record_no", "temperature") == [(0, None), (1, 1.0), (2, None)]
