@@ -1,4 +1,4 @@
-"""Run the jobs from the command line. All locations are Hadoop URIs."""
+"""Run the jobs from the command line. All locations are Hadoop URIs or absolute paths."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -7,20 +7,28 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.operators.cleaning import clean_feed
-from gaugewatch.operators.evaluation import THRESHOLDS, random_spike_sweep
+from gaugewatch.operators.cleaning import clean_feed, station_series
+from gaugewatch.operators.evaluation import THRESHOLDS
 from gaugewatch.plans.analysis import Analysis
-from gaugewatch.plans.collector import Mirror, collect, collect_as_csv
+from gaugewatch.plans.collector import collect, collect_live, requests_for
+from gaugewatch.plans.csv_collector import collect_as_csv, start_from_files
 from gaugewatch.plans.models import load_models, save_models
-from gaugewatch.runtime import session_builder
+from gaugewatch.plans.studies import Studies
+from gaugewatch.runtime import OUTPUT_SETTING, session_builder, session_setting
+from gaugewatch.series import Series
 from gaugewatch.settings import ForestSettings, RuleSettings, SpikeSettings
 from gaugewatch.sources.api import URL_SETTING, Api, RecordedApi, WeatherApi, configured_endpoint
 from gaugewatch.sources.csv_input import read_csv_folder
+from gaugewatch.sources.growing_table import GrowingTable
 from gaugewatch.sources.history import History
+from gaugewatch.sources.mirror import Mirror
+from gaugewatch.sources.stations import LOAD_ARRIVAL, load_stations, stored_files
 from gaugewatch.sources.tables import read_table, write_result
 from gaugewatch.streaming import accumulating, ordered
 from gaugewatch.streaming.job import StreamJob
+from gaugewatch.streaming.monitor import MonitorStream
 
+_FOLDER_ARRIVAL = ("location", "line_no")
 _RULE_OPTIONS = ("roll_window", "roll_k", "global_k", "jump_quantile", "iqr_multiplier")
 _FOREST_OPTIONS = ("contamination", "seed")
 _SELF_CONTAINED_STREAMS = {
@@ -30,6 +38,7 @@ _SELF_CONTAINED_STREAMS = {
     "hourly-scores": ordered.HourlyScoreStream,
     "rolling-scores": ordered.RollingScoreStream,
 }
+_STREAMS_WITH_BASELINE = {"alerts": accumulating.BaselineAlertStream, "monitor": MonitorStream}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -40,23 +49,25 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _collect(spark: SparkSession, options: Namespace) -> None:
     """Add the API's latest readings to the history, and mirror it."""
-    mirror = options.mirror and Mirror(options.mirror, _settings(spark, options))
-    collect(
-        _responses(spark, options, options.station),
-        _history(spark, options),
-        options.output,
-        stations=options.station,
-        overwrite=options.overwrite,
-        mirror=mirror,
-    )
+    how = {"overwrite": options.overwrite, "mirror": _mirror(spark, options)}
+    places = _history(spark, options), options.output
+    if not options.live:
+        collect(_responses(spark, options), *places, stations=options.station, **how)
+        return
+    summary = collect_live(_api(spark, options), _requests(spark, options), *places, **how)
+    outcomes = dict(summary.groupBy("outcome").count().collect())
+    if "ok" not in outcomes:
+        raise SystemExit(f"Nothing was fetched. Stations by outcome: {outcomes}")
 
 
 def _collect_csv(spark: SparkSession, options: Namespace) -> None:
-    """Add the API's latest readings to a history kept as CSV per station."""
-    files = None
+    """Add the API's latest readings to a history kept as CSV per station, and mirror it."""
+    mirror = _mirror(spark, options)
     if options.start_from_files:
-        files = read_table(spark, options.data, "history_files").where(F.col("store") == "local")
-    collect_as_csv(_responses(spark, options), options.output, files)
+        start_from_files(read_table(spark, options.data, "history_files"), options.output, mirror)
+    fetched = collect_as_csv(_responses(spark, options), options.output, mirror)
+    if options.live and fetched.isEmpty():
+        raise SystemExit(f"Nothing was fetched. See {options.output}/rejected_responses")
 
 
 def _analyse(spark: SparkSession, options: Namespace) -> None:
@@ -67,10 +78,9 @@ def _analyse(spark: SparkSession, options: Namespace) -> None:
     elif options.source == "history":
         analysis.of_history(History(spark, options.data))
     elif options.source == "csv":
-        analysis.of_feed(read_csv_folder(spark, options.data), arrival=("file_path", "line_no"))
+        analysis.of_feed(read_csv_folder(spark, options.data), arrival=_FOLDER_ARRIVAL)
     else:
-        files = read_table(spark, options.data, "history_files")
-        analysis.of_stations(_settings(spark, options), files, _api(spark, options))
+        analysis.of_stations(*_station_sources(spark, options))
 
 
 def _cycle(spark: SparkSession, options: Namespace) -> None:
@@ -79,11 +89,10 @@ def _cycle(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, options: Namespace) -> None:
-    """Measure the rolling detector on seeded spikes."""
-    series = clean_feed(read_table(spark, options.data, "readings"))
+    """Measure the rolling detector on seeded spikes, and compare raw with hourly noise."""
     spikes = SpikeSettings(count=options.spikes, seed=options.seed)
-    sweep = random_spike_sweep(series, options.thresholds, spikes)
-    write_result(sweep, options.output, "sensitivity")
+    rules = RuleSettings(roll_window=options.roll_window)
+    Studies(options.output, options.thresholds, spikes, rules).of(_series(spark, options))
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
@@ -94,6 +103,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Process the files that have arrived in an inbox, once or continuously."""
     job = _stream_job(spark, options)
+    job.max_batch_bytes = options.max_batch_bytes
     if options.every:
         job.start(options.inbox, options.every).awaitTermination()
     else:
@@ -101,12 +111,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold a history's many small commits into one."""
-    History(spark, options.history).compact()
+    """Fold the commits of a history, or of any table of a streaming job, into one."""
+    GrowingTable.open(spark, options.table).compact()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Write the result of a ready-made query as Parquet."""
+    """Write the result of a ready-made query as Parquet, and its other tables beside it."""
     module, _, name = options.name.partition(".")
     try:
         query = resolve_name(f"gaugewatch.queries.{module}:{name}")
@@ -114,7 +124,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         query = None
     if not callable(query):
         raise SystemExit(f"There is no query {options.name}")
-    write_result(query(spark, options.data), options.output, name)
+    with session_setting(spark, OUTPUT_SETTING, options.output):
+        write_result(query(spark, options.data), options.output, name)
 
 
 def _settings(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -130,15 +141,43 @@ def _api(spark: SparkSession, options: Namespace) -> Api:
     return WeatherApi(endpoint)
 
 
-def _responses(
-    spark: SparkSession, options: Namespace, stations: Sequence[str] | None = None
-) -> DataFrame:
-    if not options.live:
-        return read_table(spark, options.data, "api_responses")
-    wanted = _settings(spark, options).select("station_id", "fetch_limit")
-    if stations:
-        wanted = wanted.where(F.col("station_id").isin(stations))
-    return _api(spark, options).fetch(wanted)
+def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
+    stations = settings = _settings(spark, options)
+    if options.station:
+        stations = spark.range(1).select(F.explode(F.lit(options.station)).alias("station_id"))
+    return requests_for(stations, settings, options.limit)
+
+
+def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.live:
+        return _api(spark, options).fetch(_requests(spark, options))
+    recorded = read_table(spark, options.data, "api_responses")
+    return recorded.where(F.col("station_id").isin(options.station)) if options.station else recorded
+
+
+def _mirror(spark: SparkSession, options: Namespace) -> Mirror | None:
+    return Mirror(options.mirror, _settings(spark, options)) if options.mirror else None
+
+
+def _station_sources(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, Api]:
+    settings = _settings(spark, options)
+    if options.local or options.mirror:
+        files = stored_files(settings, options.local, options.mirror)
+    else:
+        files = read_table(spark, options.data, "history_files")
+    return settings, files, _api(spark, options)
+
+
+def _series(spark: SparkSession, options: Namespace) -> Series:
+    if options.source == "feed":
+        return clean_feed(read_table(spark, options.data, "readings"))
+    if options.source == "history":
+        return station_series(History(spark, options.data).read())
+    if options.source == "csv":
+        return clean_feed(read_csv_folder(spark, options.data), arrival=_FOLDER_ARRIVAL)
+    deliveries, failures = load_stations(*_station_sources(spark, options))
+    write_result(failures, options.output, "failed_stations")
+    return clean_feed(deliveries, arrival=LOAD_ARRIVAL)
 
 
 def _history(spark: SparkSession, options: Namespace) -> History:
@@ -162,9 +201,9 @@ def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
         return _SELF_CONTAINED_STREAMS[options.job](spark, options.output)
     if not options.learned_from:
         raise SystemExit(f"The {options.job} stream needs --learned-from")
-    if options.job == "alerts":
+    if options.job in _STREAMS_WITH_BASELINE:
         history = History(spark, options.learned_from).read()
-        return accumulating.BaselineAlertStream(spark, options.output, history)
+        return _STREAMS_WITH_BASELINE[options.job](spark, options.output, history)
     models = load_models(spark, options.learned_from)
     return ordered.ForestScoreStream(spark, options.output, models)
 
@@ -203,48 +242,54 @@ def _parser() -> ArgumentParser:
     charts = _switch("--charts", "also write the data behind the charts")
     rules = _options_of(RuleSettings(), _RULE_OPTIONS)
     forest = _options_of(ForestSettings(), _FOREST_OPTIONS)
-    sources = ["stations", "feed", "history", "csv"]
+    mirror = _option("--mirror", "root under which the buckets lie, such as s3a://")
+    asking = (
+        _option("--station", "collect this station only; may be repeated", action="append"),
+        _option("--limit", "records to ask for, whatever the station's settings", type=int),
+        live,
+    )
+    kinds = ["stations", "feed", "history", "csv"]
+    sources = (
+        _option("--source", "what --data holds", choices=kinds, default="stations"),
+        _option("--local", "folder of the stations' CSV files, in place of history_files"),
+        *(mirror, live),
+    )
 
     command(
         "collect",
         _collect,
-        *(data, history, output, live, stored),
-        _option("--station", "collect only this station; may be repeated", action="append"),
+        *(data, history, output, *asking, stored, mirror),
         _switch("--overwrite", "replace each fetched station's history by its latest batch"),
-        _option("--mirror", "folder under which to mirror by bucket and prefix"),
     )
     command(
         "collect-csv",
         _collect_csv,
-        *(data, output, live),
-        _switch("--start-from-files", "begin a new history with the local history_files"),
-    )
-    command(
-        "analyse",
-        _analyse,
-        *(data, output, live, charts, rules, forest),
-        _option("--source", "what --data holds", choices=sources, default="stations"),
+        *(data, output, *asking, mirror),
+        _switch("--start-from-files", "begin with history_files where a station has no file"),
     )
-    command("cycle", _cycle, data, history, output, live, stored, charts, rules, forest)
+    command("analyse", _analyse, data, output, *sources, charts, rules, forest)
+    command("cycle", _cycle, data, history, output, *asking, stored, charts, rules, forest)
     command(
         "sweep",
         _sweep,
-        *(data, output),
+        *(data, output, *sources, _options_of(RuleSettings(), ["roll_window"])),
         _option("--thresholds", "z thresholds to try", type=float, nargs="+", default=THRESHOLDS),
         _option("--spikes", "spikes per station", type=int, default=SpikeSettings().count),
         _option("--seed", "seed of the spikes", type=int, default=SpikeSettings().seed),
     )
     command("train", _train, history, output, forest)
+    streams = [*_SELF_CONTAINED_STREAMS, *_STREAMS_WITH_BASELINE, "forest-scores"]
     command(
         "stream",
         _stream,
-        _option("job", "which job", choices=[*_SELF_CONTAINED_STREAMS, "alerts", "forest-scores"]),
+        _option("job", "which job", choices=streams),
         _option("--inbox", "folder in which Parquet files arrive", required=True),
         output,
-        _option("--learned-from", "the history for alerts; the models for forest-scores"),
+        _option("--learned-from", "the models for forest-scores; else the baseline history"),
+        _option("--max-batch-bytes", "work off a backlog in batches of this size", type=int),
         _option("--every", "keep running at this interval, such as '10 minutes'"),
         _switch("--input-ended", "also score the readings that are still waiting"),
     )
-    command("compact", _compact, history)
+    command("compact", _compact, _option("--table", "folder of the table", required=True))
     command("query", _query, _option("name", "such as detection.rule_votes"), data, output)
     return parser

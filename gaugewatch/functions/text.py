@@ -15,6 +15,13 @@ def csv_cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def fit_csv_line(line: Column, n_kept: Column, width: Column) -> Column:
+    """At most the first ``n_kept`` cells of a line as written, and empty ones up to ``width``."""
+    with_commas = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 0)
+    padded = F.concat(F.slice(with_commas, 1, n_kept), F.array_repeat(F.lit(","), width))
+    return F.regexp_replace(F.array_join(F.slice(padded, 1, width), ""), r",\z", "")
+
+
 def is_json(text: Column) -> Column:
     """Whether the whole text is exactly one valid JSON value; never null.
 

@@ -1,6 +1,9 @@
 """Time expressions in UTC. None depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ DAY = timedelta(days=1)
 
 _LOCAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
+_MOST_RANGES_IN_FILTER = 50
 
 
 def micros(duration: timedelta) -> int:
@@ -50,6 +54,21 @@ def utc_day(instant: str | Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def on_days(instant: str, days: Collection[int]) -> Column:
+    """Whether the instant lies on one of these UTC days since 1970, in a form that scans can use."""
+    numbers = set(days)
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    if len(starts) > _MOST_RANGES_IN_FILTER:
+        return F.unix_date(utc_day(instant)).isin(numbers)
+
+    def before(number: int) -> Column:
+        return F.col(instant) < F.timestamp_micros(F.lit(number * micros(DAY)))
+
+    ranges = [~before(start) & before(end) for start, end in zip(starts, ends)]
+    return reduce(or_, ranges, F.lit(False))
+
+
 def utc_week(instant: str | Column) -> Column:
     """The Monday of the instant's week in UTC."""
     return F.trunc(utc_day(instant), "week")

@@ -82,12 +82,11 @@ def random_spike_sweep(
 ) -> DataFrame:
     """Sweep the thresholds over seeded spikes, and list the draws so that others can repeat it.
 
-    A series that is too short for any spike gives no rows.
+    A series that is too short for any spike has empty lists and no recall.
     """
     draws = SpikeDraws(series.keys, spikes, first_position=rules.roll_window)
     return (
         threshold_sweep(draws.applied_to(series), thresholds, rules)
-        .where(F.col("n_spikes") > 0)
         .withColumn("spike_pos", draws.positions(F.col("n_spikes") + F.col("n_clean")))
         .withColumn("spike_delta", F.transform("spike_pos", draws.delta))
     )

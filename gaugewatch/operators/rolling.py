@@ -36,6 +36,20 @@ def rolling_columns(recent: Lookback, value: str, window: int | Column) -> dict[
     return {"roll_mean": mean, "roll_std": deviation}
 
 
+def columns_of_window(recent: Column, window: int) -> dict[str, Column]:
+    """``rate`` and the rolling columns from a list of a reading's window, newest value first."""
+    count, newest = F.size(recent), recent[0]
+    # Sums are taken around the newest value, so that a flat window gives exactly zero.
+    total = F.aggregate(recent, F.lit(0.0), lambda so_far, value: so_far + (value - newest))
+    squares = F.aggregate(recent, F.lit(0.0), lambda so_far, value: so_far + (value - newest) ** 2)
+    warm = count >= warm_up(window)
+    return {
+        "rate": newest - F.get(recent, 1),
+        "roll_mean": F.when(warm, newest + total / count),
+        "roll_std": F.when(warm, F.sqrt(F.abs(squares - total * total / count) / (count - 1))),
+    }
+
+
 def rolling_verdict(value: str, k: float | Column) -> dict[str, Column]:
     """``roll_z`` and its flag ``rollz_anom``, from the rolling columns."""
     z = zscore(F.col(value), F.col("roll_mean"), F.col("roll_std"))

@@ -12,6 +12,7 @@ from gaugewatch.operators.cleaning import READING_KEY, clean_feed, station_serie
 from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes
 from gaugewatch.operators.quality import coverage, with_validity
 from gaugewatch.plans.collector import store_responses
+from gaugewatch.plans.studies import compare_raw_with_hourly
 from gaugewatch.runtime import concurrently
 from gaugewatch.series import Series
 from gaugewatch.settings import ForestSettings, RuleSettings
@@ -49,7 +50,8 @@ class Analysis:
     - ``anomalies``: CSV of all readings with a vote, most votes first;
     - ``station_summary``: rows, period, out-of-range count, jump threshold and flag counts;
     - ``largest_steps``: each station's five largest changes;
-    - with ``charts`` also ``scored_readings``, ``histogram`` and ``method_counts``.
+    - with ``charts`` also ``scored_readings``, ``histogram``, ``method_counts``,
+      ``hourly_scores`` and ``raw_vs_hourly``.
     """
 
     output: str
@@ -88,6 +90,8 @@ class Analysis:
             tables["scored_readings"] = banded.select(*_CHART_COLUMNS)
             tables["histogram"] = reporting.histogram(scored, settings=self.rules)
             tables["method_counts"] = reporting.counts_per_method(scored, ALL_FLAGS)
+            temperatures = scored.keep("temperature")
+            tables["raw_vs_hourly"] = compare_raw_with_hourly(temperatures, self.output)
         listed = reporting.anomalies(scored, ALL_FLAGS)
         writes = {name: partial(write_result, t, self.output, name) for name, t in tables.items()}
         writes["anomalies"] = partial(

@@ -2,21 +2,18 @@
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import aliased, keep_first, stack
-from gaugewatch.functions.numbers import finite_or_null
-from gaugewatch.operators.cleaning import READING_KEY, usable
+from gaugewatch.frames import aliased, stack
+from gaugewatch.functions.times import utc_day
+from gaugewatch.operators.cleaning import READING_KEY, STATION
 from gaugewatch.operators.quality import period
 from gaugewatch.runtime import concurrently
-from gaugewatch.schemas import ALL_MEASURES
-from gaugewatch.sources.csv_input import read_csv_texts
-from gaugewatch.sources.csv_output import read_station_csv, write_mirror, write_station_csv
-from gaugewatch.sources.folder import Folder
+from gaugewatch.sources.api import Api
 from gaugewatch.sources.history import History
+from gaugewatch.sources.mirror import Mirror
 from gaugewatch.sources.responses import (
     CALL_COLUMNS,
     FETCH_ARRIVAL,
@@ -24,24 +21,16 @@ from gaugewatch.sources.responses import (
     digest,
     fetched_readings,
     latest_per_station,
+    outcomes,
     rejected,
 )
 from gaugewatch.sources.tables import write_result
 
-_COMPLETE = "_complete"
-
-
-class Mirror(NamedTuple):
-    """The folder that holds the buckets, and the settings that give each station's bucket."""
-
-    root: str
-    settings: DataFrame
-
 
 def store_responses(
     responses: DataFrame, history: History, output: str, overwrite: bool = False
-) -> DataFrame:
-    """Put the responses' readings into the history, and return the readings that were offered.
+) -> tuple[DataFrame, DataFrame]:
+    """Put the responses' readings into the history. Returns the parsed responses and what is new.
 
     By default absent readings are added and stored ones stay. With ``overwrite``, each station's
     latest non-empty response becomes its whole history. Responses that store nothing are listed
@@ -56,8 +45,7 @@ def store_responses(
     else:
         store = partial(history.insert_new, readings, FETCH_ARRIVAL)
     list_rejected = partial(write_result, rejected(parsed), output, "rejected_responses")
-    concurrently(history.spark, store, list_rejected)
-    return readings
+    return parsed, concurrently(history.spark, store, list_rejected)[0]
 
 
 def collect(
@@ -69,60 +57,69 @@ def collect(
     overwrite: bool = False,
     mirror: Mirror | None = None,
 ) -> DataFrame:
-    """Run the collector for the given stations, or all, and return the history after it.
+    """Store the recorded responses of the given stations, or all, and return the history after it.
 
     Besides storing, it writes each station's fetched count, stored total and time span to
-    ``<output>/collection_summary``, and copies the histories to the mirror if there is one.
+    ``<output>/collection_summary``, and brings the mirror up to date if there is one.
     """
     selected = F.lit(True) if stations is None else F.col("station_id").isin(list(stations))
-    offered = store_responses(responses.where(selected), history, output, overwrite)
+    parsed, added = store_responses(responses.where(selected), history, output, overwrite)
     stored = history.read()
-    summary = _summary(offered, stored.where(selected))
+    summary = _summary(added if overwrite else fetched_readings(parsed), stored.where(selected))
     actions = [partial(write_result, summary, output, "collection_summary")]
     if mirror:
-        actions.append(partial(write_mirror, stored.where(selected), mirror.settings, mirror.root))
+        chosen = mirror._replace(settings=mirror.settings.where(selected))
+        actions.append(partial(chosen.catch_up, history))
     concurrently(history.spark, *actions)
     return stored
 
 
-def _summary(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    fetched = offered.select("station_id", F.col("ts").alias("fetched_ts")).distinct()
-    totals = {"n_fetched": F.count("fetched_ts"), "n_stored": F.count("ts"), **period()}
-    return stack([fetched, stored.select(*READING_KEY)]).groupBy("station_id").agg(*aliased(totals))
+def requests_for(stations: DataFrame, settings: DataFrame, limit: int | None = None) -> DataFrame:
+    """One request per station, configured or not, for ``limit`` records or else its own limit."""
+    asked = stations.select(*STATION).distinct()
+    if limit is not None:
+        return asked.withColumn("fetch_limit", F.lit(limit))
+    return asked.join(settings.select(*STATION, "fetch_limit"), list(STATION), "left")
 
 
-def collect_as_csv(responses: DataFrame, folder: str, files: DataFrame | None = None) -> DataFrame:
-    """Run the collector on a history kept as CSV per station, and return it as read back.
+def collect_live(
+    api: Api,
+    requests: DataFrame,
+    history: History,
+    output: str,
+    *,
+    overwrite: bool = False,
+    mirror: Mirror | None = None,
+) -> DataFrame:
+    """Make each request once, store the answers, and return ``<output>/collection_summary``.
 
-    A CSV file cannot take rows in its middle, so each run writes the merged history to a new
-    ``<folder>/version=<n>`` and leaves the one it read intact. The first run starts from
-    ``files``, a table of existing CSV texts.
+    It has each station's ``sent_limit`` and ``outcome``, the instants fetched and added, and the
+    size and span of its history afterwards. One station's failure affects no other.
     """
-    spark = responses.sparkSession
-    parsed = digest(responses.select(*CALL_COLUMNS), ALL_MEASURES)
-    # Stored rows have no fetch_id and so come first.
-    copies = [fetched_readings(parsed)]
-    last = latest_csv_version(spark, folder)
-    if last is not None:
-        copies.append(read_station_csv(spark, f"{folder}/version={last}", ALL_MEASURES))
-    elif files is not None:
-        lines = usable(read_csv_texts(files, ALL_MEASURES))
-        copies.append(lines.withColumnRenamed("line_no", "record_no"))
-    merged = keep_first(stack(copies), READING_KEY, *FETCH_ARRIVAL).withColumns(
-        {name: finite_or_null(F.col(name)) for name in ALL_MEASURES}
-    )
-    version = f"version={0 if last is None else last + 1}"
-    concurrently(
-        spark,
-        partial(write_station_csv, merged, f"{folder}/{version}", ALL_MEASURES),
-        partial(write_result, rejected(parsed), folder, "rejected_responses"),
+    answers = api.fetch(requests)
+    parsed, added = store_responses(answers, history, output, overwrite)
+    asked = answers.select(*STATION, F.col("fetch_limit").alias("sent_limit"))
+    if mirror:
+        chosen = mirror.settings.join(asked, list(STATION), "left_semi")
+        mirror._replace(settings=chosen).catch_up(history)
+    summary = (
+        asked.join(outcomes(parsed).select(*STATION, "outcome"), "station_id")
+        .join(added.groupBy(*STATION).agg(F.count("*").alias("n_new")), "station_id", "left")
+        .join(_summary(fetched_readings(parsed), history.read(matching=asked)), "station_id", "left")
+        .fillna(0, ["n_fetched", "n_new", "n_stored"])
     )
-    Folder(spark, folder).write_text(f"{version}/{_COMPLETE}", version)
-    return read_station_csv(spark, f"{folder}/{version}", ALL_MEASURES)
+    return write_result(summary, output, "collection_summary")
+
 
+def backfill_by_day(responses: DataFrame, history: History) -> None:
+    """Store recorded responses as one collector run for each UTC day, noted in ``run_day``."""
+    parsed = digest(responses.select(*CALL_COLUMNS, utc_day("fetched_at").alias("run_day")))
+    for day in sorted(parsed.agg(F.collect_set("run_day")).first()[0]):
+        readings = fetched_readings(parsed.where(F.col("run_day") == day))
+        history.insert_new(readings.withColumn("run_day", F.lit(day)), FETCH_ARRIVAL)
 
-def latest_csv_version(spark: SparkSession, folder: str) -> int | None:
-    """The number of the last version that :func:`collect_as_csv` completed in the folder."""
-    markers = Folder(spark, folder).find(f"version=*/{_COMPLETE}")
-    names = [marker.split("/")[-2] for marker in markers]
-    return max((int(name.removeprefix("version=")) for name in names), default=None)
+
+def _summary(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    fetched = offered.select("station_id", F.col("ts").alias("fetched_ts")).distinct()
+    totals = {"n_fetched": F.count("fetched_ts"), "n_stored": F.count("ts"), **period()}
+    return stack([fetched, stored.select(*READING_KEY)]).groupBy("station_id").agg(*aliased(totals))

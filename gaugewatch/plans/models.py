@@ -1,15 +1,20 @@
 """Train forests once, save them, and score later readings without training again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewatch import frames
 from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
-from gaugewatch.operators.forest import score_with_models, train_forests
+from gaugewatch.operators.context import stored_around
+from gaugewatch.operators.forest import score_beside_models, score_with_models, train_forests
 from gaugewatch.operators.merging import BATCH_ARRIVAL, merged_series
 from gaugewatch.operators.rolling import with_steps
-from gaugewatch.runtime import checkpoint
+from gaugewatch.runtime import checkpoint, counted_checkpoint
 from gaugewatch.settings import ForestSettings
 from gaugewatch.sources.growing_table import GrowingTable
+from gaugewatch.sources.selection import Selection
 
 
 def _table(spark: SparkSession, folder: str) -> GrowingTable:
@@ -33,14 +38,26 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
-def models_for(readings: DataFrame, models: DataFrame) -> DataFrame:
-    """The models of the stations in ``readings``. Models are large, so no others should move."""
-    return models.join(readings.select("station_id").distinct(), "station_id", "left_semi")
+def score_readings(features: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the forest's columns to readings that have their ``rate``; nulls without a model.
+
+    A model is far larger than a reading. So few readings go to where the models are read, and only
+    many are shuffled together with their stations' models.
+    """
+    features, n_rows = counted_checkpoint(features)
+    if n_rows <= frames.MOST_BROADCAST_ROWS:
+        return score_beside_models(features, models, STATION, "ts")
+    wanted = _selected(models, features.select(*STATION).distinct())
+    return score_with_models(station_series(features), wanted).rows
 
 
 def score_batches(stored: DataFrame, batches: DataFrame, models: DataFrame) -> DataFrame:
     """Score the readings that ``batches`` add, with their steps taken in the merged series."""
     batches = checkpoint(batches.select(*READING_KEY, "temperature", *BATCH_ARRIVAL))
-    added = with_steps(merged_series(stored, batches)).where(F.col("batch_id").isNotNull())
-    features = added.keep("temperature", F.zeroifnull("rate").alias("rate"))
-    return score_with_models(features, models_for(batches, models)).rows
+    context = stored_around(batches, partial(_selected, usable(stored)), 1, later=False)
+    added = with_steps(merged_series(context, batches)).where(F.col("batch_id").isNotNull())
+    return score_readings(added.keep("temperature", F.zeroifnull("rate").alias("rate")).rows, models)
+
+
+def _selected(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return Selection(wanted, READING_KEY, "ts").of(rows)

@@ -1,11 +1,15 @@
 """Keep derived tables current by recomputing only what new readings affect."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import keep_first, stack, time_span, top_rows
-from gaugewatch.functions.times import HOUR, floor_time
-from gaugewatch.operators.cleaning import READING_KEY, STATION, clean_feed, station_series, usable
+from gaugewatch.frames import keep_first, stack, time_span
+from gaugewatch.functions.numbers import flag
+from gaugewatch.functions.times import HOUR, floor_time, utc_day
+from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
+from gaugewatch.operators.context import stored_around
 from gaugewatch.operators.estimates import daily_sketches, running_estimates
 from gaugewatch.operators.merging import BATCH_ARRIVAL
 from gaugewatch.operators.resampling import HOUR_KEY, per_hour
@@ -19,9 +23,10 @@ from gaugewatch.runtime import checkpoint
 from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
+from gaugewatch.sources.history import History
 
 _BATCH_COLUMNS = (*READING_KEY, "temperature", *BATCH_ARRIVAL)
-_AFTER_ANY_READING = 2**63 - 1
+_STATION_DAY = (*STATION, "day")
 
 
 class HourlyMeans:
@@ -72,8 +77,8 @@ class RollingScores:
     def refresh(self, batches: DataFrame) -> DataFrame:
         """Upsert and return the inserted readings and those that now have one in their window.
 
-        Only the batches' stations and time span are scored again, with a window's margin on either
-        side. The upsert is one commit, so repeating the refresh finds nothing to insert.
+        Only the batches' stations are scored again, each in its own time span with a window's
+        margin on either side. The upsert is one commit, so a repeated refresh inserts nothing.
         """
         window = self.rules.roll_window
 
@@ -82,15 +87,9 @@ class RollingScores:
             return {"changed": changed, **rolling_columns(recent, "temperature", window)}
 
         batches = checkpoint(batches.select(*_BATCH_COLUMNS))
-        stored = self.table.read().select(*READING_KEY, "temperature")
-        first, last = time_span(batches, "ts")
-        before = top_rows(stored.where(F.col("ts") < first), STATION, window - 1, F.desc("ts"))
-        after = top_rows(stored.where(F.col("ts") > last), STATION, window - 1, "ts")
-        margins = checkpoint(stack([before, after]).drop("place"))
-        during = stored.where(F.col("ts").between(first, last))
+        stored = stored_around(batches, partial(self.table.read, None), window - 1, later=True)
         rescored = (
-            station_series(stack([during, margins, batches]))
-            .join(batches.select("station_id").distinct(), "left_semi")
+            station_series(stack([stored, batches]))
             .first_copies(*BATCH_ARRIVAL)
             .with_columns(inserted=F.col("batch_id").isNotNull())
             .with_trailing(window, rescore)
@@ -104,23 +103,34 @@ class DailySketches:
     """A stored summary per station and day, from which thresholds follow without any reading."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self.table = GrowingTable(spark, uri, (*STATION, "day"))
+        self.table = GrowingTable(spark, f"{uri}/daily_sketches", _STATION_DAY)
+        self.kept = History(spark, f"{uri}/kept_readings")
 
     def add_days(self, feed: DataFrame) -> None:
-        """Summarise the days in ``feed``, which holds all deliveries for each of them.
+        """Take in deliveries for any days, however late, partial or repeated.
 
-        The step across midnight comes from the last reading that each summary keeps.
+        The days that they touch are summarised again from the kept readings, and so is each
+        station's next day, whose first step may have changed. The step into such a day comes from
+        the last reading that the summary before it keeps.
         """
+        feed = usable(feed.select(*READING_KEY, "reading_id", "temperature"))
+        self.kept.insert_new(feed, ["reading_id"])
+        days = feed.select(*STATION, utc_day("ts").alias("day"), F.lit(True).alias("touched"))
+        days, day_ends = checkpoint(days.distinct()), []
         if self.table.commits():
-            day_ends = self.table.read().select(
-                *STATION,
-                F.col("last_ts").alias("ts"),
-                F.col("last_value").alias("temperature"),
-                F.lit(_AFTER_ANY_READING).alias("reading_id"),
+            known = self.table.read(matching=days.select(*STATION))
+            known = known.select(*_STATION_DAY, "last_ts", "last_value")
+            by_day = Window.partitionBy(*STATION).orderBy("day")
+            days = checkpoint(
+                known.join(days, list(_STATION_DAY), "full")
+                .withColumn("stale", flag(F.col("touched") | F.lag("touched").over(by_day)))
+                .withColumn("leads_in", ~F.col("stale") & F.lead("stale").over(by_day))
             )
-            feed = stack([feed, checkpoint(day_ends)])
-        stepped = with_steps(clean_feed(feed, "reading_id"))
-        self.table.upsert(daily_sketches(stepped.where(F.col("reading_id") != _AFTER_ANY_READING)))
+            last = F.col("last_ts").alias("ts"), F.col("last_value").alias("temperature")
+            day_ends.append(days.where("leads_in").select(*STATION, *last))
+            days = days.where("stale")
+        stepped = with_steps(station_series(stack([self.kept.read(matching=days), *day_ends])))
+        self.table.upsert(daily_sketches(stepped.where(F.col("reading_id").isNotNull())))
 
     def thresholds(self) -> DataFrame:
         """Each station's estimates as they stood at the end of each of its days."""

@@ -1,8 +1,13 @@
-"""Should detection run on raw readings or on hourly means?"""
+"""Studies of the detection: raw readings or hourly means, and how sensitive it is."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugewatch.operators.evaluation import THRESHOLDS, random_spike_sweep
 from gaugewatch.operators.resampling import (
     hourly_series,
     noise_profile,
@@ -11,7 +16,9 @@ from gaugewatch.operators.resampling import (
     with_hourly_zscore,
 )
 from gaugewatch.operators.rolling import with_steps
+from gaugewatch.runtime import concurrently
 from gaugewatch.series import Series
+from gaugewatch.settings import RuleSettings, SpikeSettings
 from gaugewatch.sources.tables import write_result
 
 
@@ -38,3 +45,31 @@ def compare_raw_with_hourly(series: Series, output: str) -> DataFrame:
         F.col("median_step").alias("hourly_step"),
         *outliers,
     )
+
+
+@dataclass(frozen=True)
+class Studies:
+    """Both studies of the same series. Each run replaces these tables under ``output``:
+
+    - ``raw_vs_hourly``: spread and typical step of both grains, and the hours that are outliers;
+    - ``hourly_scores``: the hourly means with their z-scores;
+    - ``sensitivity``: recall and false alarms on seeded spikes, for each threshold.
+    """
+
+    output: str
+    thresholds: Sequence[float] = THRESHOLDS
+    spikes: SpikeSettings = SpikeSettings()
+    rules: RuleSettings = RuleSettings()
+
+    def of(self, series: Series) -> DataFrame:
+        """One row per series and threshold, with the columns of both studies."""
+        series = series.keep("temperature").checkpointed()
+        sweep = random_spike_sweep(series, self.thresholds, self.spikes, self.rules)
+
+        def compare() -> DataFrame:
+            comparison = compare_raw_with_hourly(series, self.output)
+            return write_result(comparison, self.output, "raw_vs_hourly")
+
+        write_sweep = partial(write_result, sweep, self.output, "sensitivity")
+        comparison, sweep = concurrently(sweep.sparkSession, compare, write_sweep)
+        return sweep.join(comparison, list(series.keys))

@@ -3,13 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewatch.frames import keep_first, stack
+from gaugewatch.operators.cleaning import READING_KEY, usable
 from gaugewatch.operators.collection import run_log
-from gaugewatch.plans.collector import Mirror, collect, collect_as_csv, store_responses
+from gaugewatch.plans.collector import (
+    backfill_by_day,
+    collect,
+    collect_live,
+    requests_for,
+    store_responses,
+)
+from gaugewatch.plans.csv_collector import collect_as_csv, start_from_files
 from gaugewatch.queries.inputs import stored_readings, working_history
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import checkpoint, job_folder
 from gaugewatch.schemas import ALL_MEASURES, MEASURES
 from gaugewatch.sources import responses
 from gaugewatch.sources.api import RecordedApi
+from gaugewatch.sources.csv_input import read_csv_folder
+from gaugewatch.sources.mirror import Mirror
+from gaugewatch.sources.stations import LOAD_ARRIVAL, load_stations, stored_files
 from gaugewatch.sources.tables import read_table, write_result
 
 
@@ -19,8 +31,8 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's outcome: no answer, HTTP error, malformed, empty, or ok with a record count."""
-    parsed = responses.parse_responses(_responses(spark, data_dir), measures=())
-    return responses.outcomes(parsed).select("fetch_id", "station_id", "outcome", "n_records")
+    judged = responses.judge_responses(_responses(spark, data_dir))
+    return judged.select("fetch_id", "station_id", "outcome", "n_records")
 
 
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +46,8 @@ def fetch_station_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request each configured station's latest batch, answered from the recorded calls."""
     api = RecordedApi(_responses(spark, data_dir))
     stations = read_table(spark, data_dir, "station_settings").select("station_id", "fetch_limit")
-    parsed = responses.parse_responses(api.fetch(stations))
-    write_result(responses.rejected(parsed), new_run_folder(spark, "fetch"), "failed_stations")
+    parsed = checkpoint(responses.parse_responses(api.fetch(stations)))
+    write_result(responses.rejected(parsed), job_folder(spark, "fetch"), "failed_stations")
     sent_limit = F.col("fetch_limit").alias("sent_limit")
     columns = ["station_id", "record_no", sent_limit, "ts_text", *MEASURES]
     return responses.raw_records(parsed).select(*columns)
@@ -43,7 +55,7 @@ def fetch_station_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the responses' new readings to the history, mirror it, and return the history."""
-    folder = new_run_folder(spark, "collect")
+    folder = job_folder(spark, "collect")
     history = working_history(spark, data_dir, folder)
     mirror = Mirror(f"{folder}/mirror", read_table(spark, data_dir, "station_settings"))
     stored = collect(_responses(spark, data_dir), history, folder, mirror=mirror)
@@ -52,7 +64,7 @@ def collect_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_history_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each fetched station's history by its latest batch, and return the history."""
-    folder = new_run_folder(spark, "overwrite")
+    folder = job_folder(spark, "overwrite")
     history = working_history(spark, data_dir, folder)
     store_responses(_responses(spark, data_dir), history, folder, overwrite=True)
     return history.read().select("station_id", "ts", *MEASURES)
@@ -60,8 +72,46 @@ def collect_history_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_into_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the responses into the stations' local CSV files, and return the new CSV history."""
-    files = read_table(spark, data_dir, "history_files").where(F.col("store") == "local")
-    return collect_as_csv(_responses(spark, data_dir), new_run_folder(spark, "csv"), files)
+    folder = job_folder(spark, "csv")
+    start_from_files(read_table(spark, data_dir, "history_files"), folder)
+    collect_as_csv(_responses(spark, data_dir), folder)
+    lines = usable(read_csv_folder(spark, folder, ALL_MEASURES)).drop("location")
+    return keep_first(lines, READING_KEY, *LOAD_ARRIVAL).select(*READING_KEY, *ALL_MEASURES)
+
+
+def collect_mirror_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect into real CSV files, mirror them, and load each station from its own source."""
+    folder, calls = job_folder(spark, "files"), _responses(spark, data_dir)
+    settings = read_table(spark, data_dir, "station_settings")
+    local, mirror = f"{folder}/local", Mirror(f"{folder}/buckets", settings)
+    start_from_files(read_table(spark, data_dir, "history_files"), local, mirror)
+    collect_as_csv(calls, local, mirror)
+    files = stored_files(settings, local, mirror.root)
+    loaded = load_stations(settings, files, RecordedApi(calls), ALL_MEASURES, ["remark"])
+    write_result(loaded.failures, folder, "failed_stations")
+    readings = keep_first(loaded.deliveries, READING_KEY, *LOAD_ARRIVAL)
+    return readings.select(*READING_KEY, "source", *ALL_MEASURES, "remark")
+
+
+def collect_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One collector run for every station that any table knows, with each station's outcome."""
+    folder, calls = job_folder(spark, "live"), _responses(spark, data_dir)
+    settings = read_table(spark, data_dir, "station_settings")
+    known = stack([settings, calls, read_table(spark, data_dir, "stored_history")])
+    history = working_history(spark, data_dir, folder)
+    summary = collect_live(RecordedApi(calls), requests_for(known, settings), history, folder)
+    counts = ["n_fetched", "n_new", "n_stored"]
+    return summary.select("station_id", "sent_limit", "outcome", *counts, "first_ts", "last_ts")
+
+
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit each day's responses as a run of its own, and fold all commits into one snapshot."""
+    history = working_history(spark, data_dir, job_folder(spark, "compact"))
+    backfill_by_day(read_table(spark, data_dir, "api_responses"), history)
+    history.compact()
+    stored = history.read()
+    run_day = F.col("run_day") if "run_day" in stored.columns else F.lit(None).cast("date")
+    return stored.select(*READING_KEY, *MEASURES, run_day.alias("run_day"))
 
 
 def collector_run_log(spark: SparkSession, data_dir: str) -> DataFrame:

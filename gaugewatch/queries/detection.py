@@ -15,7 +15,7 @@ from gaugewatch.operators.rules import RULE_FLAGS
 from gaugewatch.operators.variants import series_per_measure, with_daily_pattern
 from gaugewatch.plans.refresh import DailySketches
 from gaugewatch.queries.inputs import temperatures
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import job_folder
 from gaugewatch.series import Series
 from gaugewatch.sources.tables import read_table
 
@@ -124,6 +124,6 @@ def approx_quantile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_running_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's estimated thresholds at every day's end, from stored daily sketches alone."""
-    sketches = DailySketches(spark, new_run_folder(spark, "sketches"))
+    sketches = DailySketches(spark, job_folder(spark, "sketches"))
     sketches.add_days(read_table(spark, data_dir, "readings"))
     return sketches.thresholds().withColumnRenamed("large_step", "step_p99")

@@ -12,7 +12,7 @@ from gaugewatch.operators.resampling import (
 from gaugewatch.operators.rules import RULE_FLAGS, with_rule_votes
 from gaugewatch.plans.studies import compare_raw_with_hourly
 from gaugewatch.queries.inputs import temperatures
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import job_folder
 from gaugewatch.settings import RuleSettings
 
 
@@ -42,4 +42,4 @@ def noise_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_vs_hourly_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the spread and typical step of readings and of hourly means, side by side."""
-    return compare_raw_with_hourly(temperatures(spark, data_dir), new_run_folder(spark, "study"))
+    return compare_raw_with_hourly(temperatures(spark, data_dir), job_folder(spark, "study"))

@@ -7,7 +7,7 @@ from gaugewatch.operators.merging import batch_readings
 from gaugewatch.operators.quality import with_validity
 from gaugewatch.operators.spikes import clean_feed_with_plan
 from gaugewatch.plans.models import load_models, save_models
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import job_folder
 from gaugewatch.series import Series
 from gaugewatch.sources.history import History
 from gaugewatch.sources.tables import read_table
@@ -41,7 +41,7 @@ def new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests trained on the stored history, saved, and loaded back."""
-    folder = new_run_folder(spark, "models")
+    folder = job_folder(spark, "models")
     save_models(read_table(spark, data_dir, "stored_history"), folder)
     return load_models(spark, folder)
 

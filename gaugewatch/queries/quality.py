@@ -8,7 +8,7 @@ from gaugewatch.operators import quality
 from gaugewatch.operators.cleaning import READING_KEY, clean_each_batch, usable, with_parsed_time
 from gaugewatch.plans.preparation import audit_cleaning, build_silver
 from gaugewatch.queries.inputs import temperatures
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import job_folder
 from gaugewatch.schemas import BATCH_MEASURES
 from gaugewatch.sources.tables import read_table
 
@@ -28,12 +28,12 @@ def clean_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the cleaned feed: one numbered row per station and instant."""
-    return build_silver(read_table(spark, data_dir, "readings"), new_run_folder(spark, "silver"))
+    return build_silver(read_table(spark, data_dir, "readings"), job_folder(spark, "silver"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what cleaning drops, and count each station's rows by their fate."""
-    return audit_cleaning(read_table(spark, data_dir, "readings"), new_run_folder(spark, "audit"))
+    return audit_cleaning(read_table(spark, data_dir, "readings"), job_folder(spark, "audit"))
 
 
 def range_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from gaugewatch.operators.rolling import with_steps
 from gaugewatch.operators.rules import RULE_FLAGS
 from gaugewatch.plans.analysis import Analysis
 from gaugewatch.queries.inputs import temperatures, validated_temperatures, working_history
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import job_folder
 from gaugewatch.series import Series
 from gaugewatch.sources.api import RecordedApi
 from gaugewatch.sources.csv_output import write_report_csv
@@ -24,7 +24,7 @@ def _voted(spark: SparkSession, data_dir: str) -> Series:
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each station from its source, run all five detectors, and return the written list."""
-    results = Analysis(new_run_folder(spark, "report")).of_stations(
+    results = Analysis(job_folder(spark, "report")).of_stations(
         read_table(spark, data_dir, "station_settings"),
         read_table(spark, data_dir, "history_files"),
         RecordedApi(read_table(spark, data_dir, "api_responses")),
@@ -34,7 +34,7 @@ def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse the feed, write the data for the charts, and return each station's key figures."""
-    analysis = Analysis(new_run_folder(spark, "analysis"), charts=True)
+    analysis = Analysis(job_folder(spark, "analysis"), charts=True)
     summary = analysis.of_feed(read_table(spark, data_dir, "readings"))["station_summary"]
     counts = reporting.flag_counts(ALL_FLAGS)
     return summary.select("station_id", "n_rows", "first_ts", "last_ts", "jump_threshold", *counts)
@@ -42,7 +42,7 @@ def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the responses into the history, analyse it, and return the written list."""
-    folder = new_run_folder(spark, "cycle")
+    folder = job_folder(spark, "cycle")
     responses = read_table(spark, data_dir, "api_responses")
     history = working_history(spark, data_dir, folder)
     return Analysis(folder).after_collecting(responses, history)["anomalies"]
@@ -51,7 +51,7 @@ def collect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four rules' anomaly list as ranked CSV, and return what reads back."""
     ranked = reporting.with_report_rank(reporting.anomalies(_voted(spark, data_dir), RULE_FLAGS))
-    return write_report_csv(ranked, new_run_folder(spark, "report"), "report_rank")
+    return write_report_csv(ranked, job_folder(spark, "report"), "report_rank")
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

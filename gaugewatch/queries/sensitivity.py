@@ -1,12 +1,20 @@
 """Measure the detectors against spikes that are added to a copy of the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugewatch.operators import evaluation
+from gaugewatch.operators.cleaning import clean_feed
 from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes
 from gaugewatch.operators.rules import RULE_FLAGS, with_rule_votes
 from gaugewatch.operators.spikes import SpikeDraws
+from gaugewatch.plans.studies import Studies
 from gaugewatch.queries.inputs import planned_spikes, temperatures
+from gaugewatch.runtime import job_folder
+from gaugewatch.sources.api import RecordedApi
+from gaugewatch.sources.station_files import find_files, restore_files
+from gaugewatch.sources.stations import LOAD_ARRIVAL, load_stations
+from gaugewatch.sources.tables import read_table, write_result
 
 
 def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +26,28 @@ def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling rule's recall and false alarms per station and threshold, on seeded spikes."""
-    return evaluation.random_spike_sweep(temperatures(spark, data_dir)).drop("n_hits", "n_false")
+    sweep = evaluation.random_spike_sweep(temperatures(spark, data_dir))
+    return sweep.where("n_spikes > 0").drop("n_hits", "n_false")
+
+
+def loaded_history_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each station from its real file or the API, then study its noise and its sensitivity."""
+    folder = job_folder(spark, "studies")
+    location = F.concat(F.lit(f"{folder}/files/"), "file_path")
+    files = read_table(spark, data_dir, "history_files").withColumn("location", location)
+    restore_files(files)
+    deliveries, failures = load_stations(
+        read_table(spark, data_dir, "station_settings"),
+        find_files(files.drop("csv_text")),
+        RecordedApi(read_table(spark, data_dir, "api_responses")),
+        measures=("temperature",),
+    )
+    write_result(failures, folder, "failed_stations")
+    studied = Studies(folder).of(clean_feed(deliveries, arrival=LOAD_ARRIVAL))
+    noise = ["raw_std", "raw_step", "hourly_std", "hourly_step"]
+    return studied.join(deliveries.select("station_id", "source").distinct(), "station_id").select(
+        "station_id", "k", "source", *noise, "recall", "fp_rate", "spike_pos", "spike_delta"
+    )
 
 
 def planned_spike_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

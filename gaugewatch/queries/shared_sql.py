@@ -151,14 +151,15 @@ LATEST_RECORDS = f"""(
 def _cells(line: str) -> str:
     return f"""list_transform(
         regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda cell: trim(cell, '"'))"""
+        lambda cell: if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell))"""
 
 
 _CSV_NUMBER = "try_cast(cells[list_position(names, '@')] AS DOUBLE)"
 CSV_LINES = rf"""(
     SELECT file_path, line_no, station_id, store,
         {instant("cells[list_position(names, 'timestamp')]")} AS ts,
-        {each(f"CASE WHEN isfinite({_CSV_NUMBER}) THEN {_CSV_NUMBER} END", ALL_MEASURES)}
+        {each(f"CASE WHEN isfinite({_CSV_NUMBER}) THEN {_CSV_NUMBER} END", ALL_MEASURES)},
+        nullif(cells[list_position(names, 'remark')], '') AS remark
     FROM (
         SELECT *, {_cells("line")} AS cells FROM (
             SELECT file_path, station_id, store, names,

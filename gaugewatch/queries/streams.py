@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewatch.queries.inputs import stored_readings, trained_models
-from gaugewatch.runtime import new_run_folder
+from gaugewatch.runtime import job_folder
 from gaugewatch.sources.tables import read_table
 from gaugewatch.streaming.accumulating import (
     BaselineAlertStream,
@@ -12,13 +12,14 @@ from gaugewatch.streaming.accumulating import (
     HourlyMeansStream,
 )
 from gaugewatch.streaming.job import StreamJob
+from gaugewatch.streaming.monitor import MonitorStream
 from gaugewatch.streaming.ordered import ForestScoreStream, HourlyScoreStream, RollingScoreStream
 from gaugewatch.streaming.replay import replay
 
 
 def _run(spark: SparkSession, data_dir: str, job: type[StreamJob], *inputs: DataFrame) -> DataFrame:
     rows = read_table(spark, data_dir, job.source)
-    return replay(job(spark, new_run_folder(spark, "stream"), *inputs), rows)
+    return replay(job(spark, job_folder(spark, job.__name__), *inputs), rows)
 
 
 def stream_collect_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,8 @@ def stream_hourly_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving readings scored by forests that were trained on the stored history."""
     return _run(spark, data_dir, ForestScoreStream, trained_models(spark, data_dir))
+
+
+def stream_collect_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving response's new readings, stored and judged once by all five detectors."""
+    return _run(spark, data_dir, MonitorStream, stored_readings(spark, data_dir))

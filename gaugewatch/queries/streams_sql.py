@@ -14,6 +14,7 @@ from gaugewatch.queries.shared_sql import (
     hours,
     rolled,
     statistics,
+    z,
 )
 
 ON_TIME_READINGS = f"(FROM {WITH_LATENESS} WHERE late_us <= 3600e6)"
@@ -43,3 +44,24 @@ STREAM_HOURLY_ZSCORE = f"""
 SELECT station_id, ts AS hour_start, temperature AS mean_temperature, roll_z AS z,
     coalesce(abs(z) > 1.8, false) AS sensitive_anom
 FROM {rolled(hours(ON_TIME_READINGS), window=6)}"""
+
+# The columns of the monitoring stream that do not depend on the forest's draws.
+RULES_ON_ARRIVAL = f"""
+WITH copies AS (FROM {STORED} UNION ALL BY NAME FROM {RECORDS}),
+series AS MATERIALIZED {first_copies("copies", "fetch_id NULLS FIRST, record_no")},
+windows AS (
+    SELECT added.station_id, added.ts, added.fetch_id, added.temperature,
+        max_by(seen.temperature, seen.ts, 18) AS recent
+    FROM series AS added JOIN series AS seen
+        ON seen.station_id = added.station_id AND seen.ts <= added.ts
+        AND coalesce(seen.fetch_id, added.fetch_id) <= added.fetch_id
+    GROUP BY ALL
+)
+SELECT station_id, ts, fetch_id, temperature, temperature - recent[2] AS rate,
+    if(len(recent) >= 9, {z("temperature", "list_avg(recent)", "list_stddev_samp(recent)")}, NULL)
+        AS roll_z,
+    coalesce(abs({GLOBAL_Z}) > 3, false) AS globalz_anom,
+    coalesce(abs(roll_z) > 3, false) AS rollz_anom,
+    coalesce({OUTSIDE_FENCES}, false) AS iqr_anom,
+    coalesce(abs(rate) > jump_threshold, false) AS jump_anom
+FROM windows LEFT JOIN (FROM {statistics(rolled(STORED))} WHERE n_rows >= 2) USING (station_id)"""

@@ -1,6 +1,6 @@
-"""Write histories, mirrors and reports as headed CSV that reads back without loss.
+"""Write exports and reports as headed CSV that reads back without loss.
 
-A history has one folder per station, ``station=weather_<id>``, with the id URL-encoded. A long
+An export has one folder per station, ``station=weather_<id>``, with the id URL-encoded. A long
 station is spread over several files, each in time order.
 """
 
@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.operators.cleaning import station_series, without_nan
+from gaugewatch.frames import stack
+from gaugewatch.operators.cleaning import STATION, without_nan
 from gaugewatch.runtime import session_setting, task_count
 from gaugewatch.schemas import MEASURES, doubles
+from gaugewatch.series import Series
+from gaugewatch.sources.station_files import NAME_PREFIX
 
-# Where a station is mirrored within its bucket, unless its settings name another prefix.
-DEFAULT_MIRROR_PREFIX = "bronze/weather"
-
-_NAME_PREFIX = "weather_"
+_BEFORE_ALL = -(2**63)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _CSV_FORMAT = {
@@ -29,76 +29,57 @@ _CSV_FORMAT = {
 }
 
 
-def station_in_path(uri: Column) -> Column:
-    """The station that a file's URI names, by its folder or as ``weather_<id>.csv``; else null."""
+def station_in_path(path: Column) -> Column:
+    """The station that a file's path names, by its folder or as ``weather_<id>.csv``; else null."""
 
     def unescape(text: Column) -> Column:
-        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     def part(pattern: str) -> Column:
-        return F.when(uri.rlike(pattern), unescape(F.regexp_extract(uri, pattern, 1)))
+        return F.when(path.rlike(pattern), unescape(F.regexp_extract(path, pattern, 1)))
 
-    by_folder = F.try_url_decode(unescape(part(rf"/station={_NAME_PREFIX}([^/]*)/[^/]*\z")))
-    return F.coalesce(by_folder, part(rf"/{_NAME_PREFIX}([^/]*)\.csv\z"))
+    by_folder = F.try_url_decode(part(rf"/station={NAME_PREFIX}([^/]*)/[^/]*\z"))
+    return F.coalesce(by_folder, part(rf"/{NAME_PREFIX}([^/]*?)(@\d+)?\.csv\z"))
 
 
-def _write_stations(
-    readings: DataFrame, path: str, measures: Sequence[str], above: Sequence[str], replaces: str
-) -> None:
-    station = F.concat(F.lit(_NAME_PREFIX), F.url_encode("station_id"))
-    rows = without_nan(readings).select(
-        *above, station.alias("station"), F.col("ts").alias("timestamp"), *measures
-    )
-    writer = rows.orderBy(*above, "station", "timestamp").write.partitionBy(*above, "station")
-    # Opening a file per station costs more than its bytes suggest, so keep every core busy.
-    with session_setting(rows.sparkSession, _SMALLEST_TASK, "16k"):
-        writer.options(partitionOverwriteMode=replaces, **_CSV_FORMAT).csv(path, mode="overwrite")
+def cell_texts(measures: Sequence[str]) -> dict[str, Column]:
+    """A reading's time and measures as CSV cells, by column name. Null is the empty cell."""
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in measures}
+    return {"timestamp": F.to_csv(F.struct("ts"), _CSV_FORMAT), **values}
 
 
-def _read_stations(
-    spark: SparkSession, path: str, measures: tuple[str, ...], above: Sequence[str]
-) -> DataFrame:
-    folders = ", ".join(f"{name} string" for name in (*above, "station"))
-    schema = f"timestamp timestamp, {doubles(measures)}, {folders}"
-    # Left alone, Spark starts one task for each station's folder just to list it.
-    with session_setting(spark, _LISTING_TASKS, task_count(spark)):
-        rows = spark.read.options(**_CSV_FORMAT).csv(path, schema=schema)
-    station = F.url_decode(F.substr("station", F.lit(len(_NAME_PREFIX) + 1))).alias("station_id")
-    return rows.select(*above, station, F.col("timestamp").alias("ts"), *measures)
+def in_file_order(readings: DataFrame, stations: DataFrame) -> Series:
+    """Each station's readings by time, those without one first.
+
+    A row that is not ``is_reading`` leads each of the ``stations``, so that none is left out.
+    """
+    at = F.coalesce(F.unix_micros("ts"), F.lit(_BEFORE_ALL + 1))
+    leading = stations.select(*STATION, F.lit(_BEFORE_ALL).alias("at"))
+    rows = stack([readings.withColumn("at", at), leading])
+    return Series.of(rows, STATION, "at").with_columns(is_reading=F.col("at") > _BEFORE_ALL)
 
 
 def write_station_csv(readings: DataFrame, folder: str, measures: Sequence[str] = MEASURES) -> None:
     """Export readings to ``<folder>/stations``, in place of the last export there."""
-    _write_stations(readings, f"{folder}/stations", measures, above=[], replaces="static")
+    station = F.concat(F.lit(NAME_PREFIX), F.url_encode("station_id")).alias("station")
+    rows = without_nan(readings).select(station, F.col("ts").alias("timestamp"), *measures)
+    writer = rows.orderBy("station", "timestamp").write.partitionBy("station")
+    writer = writer.options(partitionOverwriteMode="static", **_CSV_FORMAT)
+    # Opening a file per station costs more than its bytes suggest, so keep every core busy.
+    with session_setting(rows.sparkSession, _SMALLEST_TASK, "16k"):
+        writer.csv(f"{folder}/stations", mode="overwrite")
 
 
 def read_station_csv(
     spark: SparkSession, folder: str, measures: tuple[str, ...] = MEASURES
 ) -> DataFrame:
     """The readings that :func:`write_station_csv` exported to the folder."""
-    return _read_stations(spark, f"{folder}/stations", measures, above=[])
-
-
-def write_mirror(history: DataFrame, settings: DataFrame, root: str) -> None:
-    """Copy the whole history of each station that has a bucket to its bucket and prefix folder.
-
-    Only the folders of the stations in ``history`` are replaced. Nothing is cleaned.
-    """
-    targets = settings.where(F.col("s3_bucket") != "").select(
-        "station_id",
-        F.col("s3_bucket").alias("bucket"),
-        F.coalesce("s3_prefix", F.lit(DEFAULT_MIRROR_PREFIX)).alias("prefix"),
-    )
-    rows = station_series(history).join(targets).rows
-    _write_stations(rows, root, MEASURES, above=["bucket", "prefix"], replaces="dynamic")
-
-
-def read_mirror(spark: SparkSession, root: str) -> DataFrame:
-    """All mirrored rows, with their ``target`` as ``<bucket>/<prefix>``."""
-    rows = _read_stations(spark, root, MEASURES, above=["bucket", "prefix"])
-    # Spark reads an empty folder name back as null.
-    target = F.concat("bucket", F.lit("/"), F.coalesce("prefix", F.lit("")))
-    return rows.select(target.alias("target"), "station_id", "ts", *MEASURES)
+    schema = f"timestamp timestamp, {doubles(measures)}, station string"
+    # Left alone, Spark starts one task for each station's folder just to list it.
+    with session_setting(spark, _LISTING_TASKS, task_count(spark)):
+        rows = spark.read.options(**_CSV_FORMAT).csv(f"{folder}/stations", schema=schema)
+    station = F.url_decode(F.substr("station", F.lit(len(NAME_PREFIX) + 1))).alias("station_id")
+    return rows.select(station, F.col("timestamp").alias("ts"), *measures)
 
 
 def write_report_csv(report: DataFrame, folder: str, *order: str | Column) -> DataFrame:

@@ -1,10 +1,23 @@
-"""The three file operations that the DataFrame API lacks, on any Hadoop file system."""
+"""The few file operations that the DataFrame API lacks."""
 
+import re
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """For use in tasks: the pyarrow file system of a Hadoop location, and the path within it."""
+    store, path = re.fullmatch(r"(\w+://[^/]*|\w+:|)(.*)", location, re.DOTALL).groups()
+    steps = [step for step in path.split("/") if step]
+    if ".." in steps or not path.startswith("/"):
+        raise ValueError(f"A location must be absolute and must not lead upwards: {location}")
+    system, top = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + "/")
+    return system, "/".join([top.rstrip("/"), *steps])
+
+
 class Folder:
-    """A folder in which to find, read and write small text files."""
+    """A folder on any Hadoop file system in which to find, read and write small text files."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
         self.uri = uri
@@ -19,6 +32,11 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches if match.getLen()]
 
+    def names(self, pattern: str) -> list[str]:
+        """The last name in the path of everything that matches a glob pattern."""
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [match.getPath().getName() for match in matches]
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         stream = self._system.open(self._path(name))

@@ -1,35 +1,45 @@
 """A Parquet table that many runs add to, and that a stopped run cannot damage.
 
 Overwriting Parquet in place deletes the old rows before the new ones are safe. So every change
-goes to a new folder, ``change=<kind>/commit=<number>``, and counts only once the table's schema
-has been written beside it. Nothing committed is ever rewritten or removed. One writer at a time
-is assumed.
+goes to a new folder, ``change=<kind>/commit=<number>``, and counts only once a new manifest lists
+it. Whenever ``FOLD_AT`` commits of one generation have piled up they are folded into one, so a
+table of a million changes is read from a few dozen folders. Nothing committed is ever rewritten or
+removed. One writer at a time is assumed.
 """
 
 import json
-import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugewatch.frames import keep_first, time_span
-from gaugewatch.functions.times import utc_week
+from gaugewatch.frames import broadcast_if_few, keep_first, stack
+from gaugewatch.functions.times import utc_day, utc_week
 from gaugewatch.sources.folder import Folder
+from gaugewatch.sources.selection import Selection
 
-APPEND, UPSERT, SNAPSHOT = "append", "upsert", "snapshot"
+APPEND, UPSERT, REPLACE, FOLD, SNAPSHOT = "append", "upsert", "replace", "fold", "snapshot"
+FOLD_AT = 8
 
-_MARKER = "_schema.json"
-_MARKER_PATH = re.compile(rf"/change=(\w+)/commit=(\d+)/{_MARKER}$")
+_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Commit(NamedTuple):
-    """One completed change. A snapshot bears the number of the last change that it contains."""
+    """One completed change, with the ``kinds`` of change in it and the ``weeks`` it has rows for.
+
+    A fold or a snapshot bears the number of the last change that it contains.
+    """
 
     number: int
     change: str
+    kinds: Sequence[str]
+    generation: int = 0
+    weeks: Sequence[str] = ()
 
     @property
     def path(self) -> str:
@@ -37,10 +47,48 @@ class Commit(NamedTuple):
         return f"change={self.change}/commit={self.number}"
 
 
+class Manifests:
+    """The numbered states of a table. The latest is found by probing, never by listing them."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._count = 0
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"_manifests/{version}.json"
+
+    def _is_missing(self, version: int) -> bool:
+        return not self._folder.find(self._name(version))
+
+    def _catch_up(self) -> int:
+        stride = 1
+        while not self._is_missing(self._count + stride - 1):
+            self._count, stride = self._count + stride, 2 * stride
+        unknown = range(self._count, self._count + stride - 1)
+        self._count += bisect_left(unknown, True, key=self._is_missing)
+        return self._count
+
+    def latest(self, before: int | None = None) -> dict:
+        """The last state, or the last in which all commits have a number ``before`` that one."""
+        for version in reversed(range(self._catch_up())):
+            state = json.loads(self._folder.read_text(self._name(version)))
+            state["commits"] = [Commit(*commit) for commit in state["commits"]]
+            if before is None or state["commits"][-1].number < before:
+                return state
+        return {"commits": [], "schema": StructType().jsonValue()}
+
+    def add(self, **state: object) -> None:
+        """Make this the latest state."""
+        self._folder.write_text(self._name(self._catch_up()), json.dumps(state))
+
+
 class GrowingTable:
-    """A table with one row per value of ``keys``, stored by the week of ``time`` if given.
+    """A table with one row per value of ``keys``.
+
+    With a ``time``, it is stored by week and sorted by day and key, so that single days can be read.
 
-    Writers may choose the commit ``number``; a number that is already committed is not written
+    Writers may choose rising commit numbers; a ``number`` that is already committed is not written
     again. With readers that ask for the table ``before`` that number, a micro-batch that is
     repeated after a failure sees and leaves exactly what it did the first time.
     """
@@ -52,25 +100,41 @@ class GrowingTable:
         self.uri = uri
         self.keys = list(keys)
         self.time = time
+        self._series_keys = [key for key in keys if key != time]
         self._folder = Folder(spark, uri)
+        self._manifests = Manifests(self._folder)
+
+    @staticmethod
+    def open(spark: SparkSession, uri: str) -> "GrowingTable":
+        """An existing table, with the keys and the time that it was written with."""
+        state = Manifests(Folder(spark, uri)).latest()
+        if not state["commits"]:
+            raise FileNotFoundError(f"Nothing has been committed to {uri}")
+        return GrowingTable(spark, uri, state["keys"], state["time"])
 
     def commits(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the table, oldest first: its last snapshot and all later."""
-        markers = map(_MARKER_PATH.search, self._folder.find(f"change=*/commit=*/{_MARKER}"))
-        found = sorted(Commit(int(marker[2]), marker[1]) for marker in markers)
-        found = [commit for commit in found if before is None or commit.number < before]
-        snapshots = [commit for commit in found if commit.change == SNAPSHOT]
-        if not snapshots:
-            return found
-        return [snapshots[-1], *[c for c in found if c.number > snapshots[-1].number]]
-
-    def read(self, before: int | None = None, during: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``during``, only those in the time span of that frame."""
+        """The commits that make up the table, oldest first."""
+        return self._manifests.latest(before)["commits"]
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching``.
+
+        That frame has some of the keys, and may have ``day`` in place of the time. Only its days
+        are read, and unless it is large, all other rows are gone before anything is shuffled.
+        """
         commits = self.commits(before)
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.uri}")
-        wanted = F.lit(True) if during is None else self._within_span_of(during)
-        return self._current(commits, wanted).drop("change", "commit", "week")
+        if matching is None:
+            return self._current(commits, self._scan(commits))
+        selection = Selection(matching, self.keys, self.time)
+        weeks = None if selection.days is None else partial(_has_any, set(selection.days))
+        return self._current(commits, selection.of(self._scan(commits, weeks)))
+
+    def changes_after(self, number: int) -> DataFrame:
+        """The keys, and the ``commit``, of everything that later commits may have changed."""
+        rows = self._scan(self.commits()).where(F.col("commit") > number)
+        return rows.select(*self.keys, "commit")
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows whose keys the table lacks, and return them as stored."""
@@ -80,56 +144,108 @@ class GrowingTable:
         """Add rows that take the place of any with the same keys, and return them as stored."""
         return self._commit(rows, UPSERT, number)
 
+    def replace_series(self, series: DataFrame, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` all that the listed ``series`` hold, and return them as stored.
+
+        The commit also gets one row without a time for each series, which hides its earlier rows.
+        """
+        notices = series.select(*self._series_keys)
+        stored = self._commit(stack([rows, notices]), REPLACE, None)
+        return stored.where(F.col(self.time).isNotNull())
+
     def replace_all(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         return self._commit(rows, SNAPSHOT, number)
 
     def compact(self) -> None:
         """Fold all commits into one snapshot. Older folders are then unused and may be expired."""
-        self.replace_all(self.read(), self.commits()[-1].number)
-
-    def _current(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
-        rows = self._scan(commits).where(wanted)
-        if any(commit.change == UPSERT for commit in commits[1:]):
-            return keep_first(rows, self.keys, -F.col("commit"))
-        return rows
-
-    def _within_span_of(self, rows: DataFrame) -> Column:
-        first, last = time_span(rows, self.time)
-        in_weeks = F.col("week").between(utc_week(first), utc_week(last))
-        return in_weeks & F.col(self.time).between(first, last)
-
-    def _schema(self, commit: Commit) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{commit.path}/{_MARKER}")))
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = self._schema(commits[-1]).add("change", "string").add("commit", "long")
+        commits = self.commits()
+        if any(commit.change != SNAPSHOT for commit in commits):
+            self._fold(commits, len(commits), SNAPSHOT, commits[0].generation + 1)
+
+    def _scan(
+        self, commits: Sequence[Commit], wanted: Callable[[str], bool] | None = None
+    ) -> DataFrame:
+        """The rows of the commits, from all of their weeks or the ``wanted`` ones."""
+        schema = StructType.fromJson(self._manifests.latest()["schema"])
+        schema.add("change", "string").add("commit", "long")
+        paths = [f"{self.uri}/{commit.path}" for commit in commits]
         if self.time:
             schema.add("week", "date")
-        paths = [f"{self.uri}/{commit.path}" for commit in commits]
+            weeks = [(p, w) for p, commit in zip(paths, commits) for w in commit.weeks]
+            paths = [f"{path}/week={week}" for path, week in weeks if not wanted or wanted(week)]
         return self.spark.read.schema(schema).option("basePath", self.uri).parquet(*paths)
 
+    def _notices(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits, _NO_WEEK.__eq__).select(*self._series_keys, "commit")
+
+    def _current(self, commits: Sequence[Commit], rows: DataFrame) -> DataFrame:
+        """Those of the commits' ``rows`` that no later commit overrides."""
+        if any(REPLACE in commit.kinds for commit in commits):
+            restarts = self._notices(commits).groupBy(self._series_keys)
+            restarts = broadcast_if_few(restarts.agg(F.max("commit").alias("_restart")))
+            rows = rows.where(F.col("week").isNotNull()).join(restarts, self._series_keys, "left")
+            rows = rows.where(F.col("commit") >= F.coalesce("_restart", "commit")).drop("_restart")
+        rows = rows.drop("change", "week")
+        if any(UPSERT in commit.kinds for commit in commits[1:]):
+            rows = keep_first(rows, self.keys, -F.col("commit"))
+        return rows.drop("commit")
+
     def _commit(self, rows: DataFrame, change: str, number: int | None) -> DataFrame:
-        if number is None:
-            number = max((commit.number + 1 for commit in self.commits()), default=0)
-        commit = Commit(number, change)
-        self._write(rows, commit)
-        return self._scan([commit]).select(*rows.columns)
-
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        marker = f"{commit.path}/{_MARKER}"
-        if self._folder.find(marker):
-            return
-        earlier = self.commits(commit.number)
-        known = self._schema(earlier[-1]) if earlier else StructType()
+        commits = self.commits()
+        following = commits[-1].number + 1 if commits else 0
+        commit = Commit(following if number is None else number, change, [change])
+        if not commits or commit.number >= following:
+            self._write(rows, commit, beside=[] if change == SNAPSHOT else commits)
+            self._fold_piles()
+        return self._scan([self._with_weeks(commit)]).select(*rows.columns)
+
+    def _fold_piles(self) -> None:
+        """Fold the newest commits as a counter carries, so each row is rewritten only rarely."""
+        commits, n_folded, generation = self.commits(), 1, 0
+        while sum(c.generation == generation for c in commits[:-1]) >= FOLD_AT - 1:
+            generation += 1
+            n_folded = sum(commit.generation < generation for commit in commits)
+        if generation:
+            self._fold(commits, n_folded, FOLD, generation)
+
+    def _fold(self, commits: Sequence[Commit], count: int, change: str, generation: int) -> None:
+        older, folded = commits[:-count], commits[-count:]
+        rows = self._current(folded, self._scan(folded))
+        kinds = sorted({kind for commit in folded for kind in commit.kinds}) if older else []
+        if REPLACE in kinds:
+            rows = stack([rows, self._notices(folded).drop("commit").distinct()])
+        # Only a fold pays for the shuffle that gives each week few, full files.
+        spread = rows.hint("rebalance")
+        if self.time:
+            spread = rows.withColumn("week", utc_week(self.time)).hint("rebalance", "week")
+        commit = Commit(folded[-1].number, change, kinds, generation)
+        self._write(spread.drop("week"), commit, beside=older)
+
+    def _with_weeks(self, commit: Commit) -> Commit:
+        folders = self._folder.names(f"{commit.path}/week=*") if self.time else []
+        return commit._replace(weeks=[name.removeprefix("week=") for name in folders])
+
+    def _write(self, rows: DataFrame, commit: Commit, beside: Sequence[Commit]) -> None:
+        known = StructType.fromJson(self._manifests.latest()["schema"])
         widened = StructType([*known, *[f for f in rows.schema if f.name not in known.names]])
         writer = rows.write
         if self.time:
             by_week = rows.withColumn("week", utc_week(self.time))
-            # Only a snapshot pays for the shuffle that gives each week few, full files.
-            if commit.change == SNAPSHOT:
-                by_week = by_week.hint("rebalance", "week")
+            by_week = by_week.sortWithinPartitions("week", utc_day(self.time), *self.keys)
             writer = by_week.write.partitionBy("week")
-        # An unmarked folder can only hold what a stopped attempt at this same commit left.
+        # An unlisted folder can only hold what a stopped attempt at this same commit left.
         writer.mode("overwrite").parquet(f"{self.uri}/{commit.path}")
-        self._folder.write_text(marker, widened.json())
+        self._manifests.add(
+            keys=self.keys,
+            time=self.time,
+            schema=widened.jsonValue(),
+            commits=[*beside, self._with_weeks(commit)],
+        )
+
+
+def _has_any(days: set[int], week: str) -> bool:
+    if week == _NO_WEEK:
+        return False
+    monday = np.datetime64(week).astype(int)
+    return not days.isdisjoint(range(monday, monday + 7))

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugewatch.frames import keep_first, stack
-from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
-from gaugewatch.sources.growing_table import Commit, GrowingTable
+from gaugewatch.frames import keep_first
+from gaugewatch.operators.cleaning import READING_KEY, usable
+from gaugewatch.sources.growing_table import GrowingTable
 
-REPLACE = "replace"
+_BEFORE_ANY_BATCH = -1
 
 
 class History(GrowingTable):
@@ -21,7 +20,7 @@ class History(GrowingTable):
     def start_from(self, stored: DataFrame) -> "History":
         """Take over the usable rows of a history kept elsewhere, unless this one has begun."""
         if not self.commits():
-            self.append(usable(stored))
+            self.append(usable(stored), _BEFORE_ANY_BATCH)
         return self
 
     def insert_new(
@@ -29,34 +28,15 @@ class History(GrowingTable):
     ) -> DataFrame:
         """Store the first copy of each reading that is not stored yet, and return those.
 
-        No reading is too late. Only the weeks that the readings span are searched.
+        No reading is too late. Only the days that the readings touch are searched.
         """
         new = keep_first(readings, self.keys, *arrival)
         if self.commits(number):
-            new = new.join(self.read(number, during=readings), self.keys, "left_anti")
+            new = new.join(self.read(number, matching=readings), self.keys, "left_anti")
         return self.append(new, number)
 
     def replace_stations(
         self, stations: DataFrame, readings: DataFrame, arrival: Sequence[str]
-    ) -> None:
-        """Make ``readings`` the whole history of ``stations``, without touching the others' files.
-
-        The commit holds, beside the readings, one row without a time for each station, which
-        hides that station's rows in earlier commits.
-        """
-        rows = stack([keep_first(readings, self.keys, *arrival), stations.select(*STATION)])
-        self._commit(rows, REPLACE, number=None)
-
-    def _current(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
-        rows = super()._current(commits, wanted)
-        replacing = [commit for commit in commits if commit.change == REPLACE]
-        if not replacing:
-            return rows
-        notices = self._scan(replacing).where(F.col("week").isNull())
-        restarts = notices.groupBy(*STATION).agg(F.max("commit").alias("_restart"))
-        return (
-            station_series(rows.where(F.col("week").isNotNull()))
-            .join(restarts, "left")
-            .rows.where(F.col("commit") >= F.zeroifnull("_restart"))
-            .drop("_restart")
-        )
+    ) -> DataFrame:
+        """Make ``readings`` the whole history of ``stations``, without touching the others."""
+        return self.replace_series(stations, keep_first(readings, self.keys, *arrival))

@@ -1,18 +1,20 @@
 """Load each station from the source that its settings select."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import stack
+from gaugewatch.frames import broadcast_if_few, stack
 from gaugewatch.functions.numbers import finite_or_null, flag
 from gaugewatch.operators.cleaning import READING_KEY, usable
 from gaugewatch.runtime import checkpoint, concurrently
 from gaugewatch.schemas import MEASURES
 from gaugewatch.sources.api import Api
-from gaugewatch.sources.csv_input import read_csv_texts
+from gaugewatch.sources.csv_input import read_csv_files, read_csv_texts
 from gaugewatch.sources.responses import digest, fetched_readings, rejected
+from gaugewatch.sources.station_files import find_files, mirror_files, station_file
 
 LOAD_ARRIVAL = ("line_no",)
 
@@ -24,6 +26,18 @@ class Loaded(NamedTuple):
     failures: DataFrame
 
 
+def stored_files(settings: DataFrame, folder: str | None, mirror_root: str | None) -> DataFrame:
+    """The files that the stations have in a local folder and in their buckets under a root."""
+    places = []
+    if folder:
+        local = settings.select("station_id", station_file(folder))
+        places.append(local.withColumn("store", F.lit("local")))
+    if mirror_root:
+        mirrored = mirror_files(settings, mirror_root).drop("target")
+        places.append(mirrored.withColumn("store", F.lit("s3")))
+    return find_files(stack(places))
+
+
 def choose_sources(settings: DataFrame, files: DataFrame) -> DataFrame:
     """Each station's ``source``, and the ``reason`` if it cannot be read from there.
 
@@ -44,27 +58,37 @@ def choose_sources(settings: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def load_stations(settings: DataFrame, files: DataFrame, api: Api) -> Loaded:
-    """Read every configured station. Only the chosen files are parsed, and each just once."""
+def load_stations(
+    settings: DataFrame,
+    files: DataFrame,
+    api: Api,
+    measures: tuple[str, ...] = MEASURES,
+    texts: Sequence[str] = (),
+) -> Loaded:
+    """Read every configured station. Only the chosen files are parsed, and each just once.
+
+    ``files`` lists real files, as :func:`stored_files` does, or holds them as ``csv_text``.
+    """
+    read = read_csv_texts if "csv_text" in files.columns else read_csv_files
     choices = checkpoint(choose_sources(settings, files))
-    columns = [*READING_KEY, "source", "line_no", *MEASURES]
+    columns = [*READING_KEY, "source", "line_no", *measures]
 
     def read_files() -> DataFrame:
-        readable = choices.where(F.col("reason").isNull())
+        readable = broadcast_if_few(choices.where(F.col("reason").isNull()))
         offered = files.withColumnRenamed("store", "source")
         chosen = offered.join(readable, ["station_id", "source"], "left_semi")
-        return checkpoint(usable(read_csv_texts(chosen)).select(*columns))
+        return checkpoint(usable(read(chosen, measures, texts)).select(*columns, *texts))
 
     def pull() -> DataFrame:
         without_file = choices.where(F.col("source") == "api").select("station_id", "fetch_limit")
-        return digest(api.fetch(without_file))
+        return digest(api.fetch(without_file), measures)
 
     from_files, answers = concurrently(settings.sparkSession, read_files, pull)
     pulled = fetched_readings(answers).withColumns(
         {
             "source": F.lit("api"),
             "line_no": F.col("record_no").cast("long"),
-            **{name: finite_or_null(F.col(name)) for name in MEASURES},
+            **{name: finite_or_null(F.col(name)) for name in measures},
         }
     )
     failures = stack([choices.where(F.col("reason").isNotNull()), rejected(answers)])

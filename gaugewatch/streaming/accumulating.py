@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import stack
+from gaugewatch.functions.times import HOUR, floor_time
 from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
 from gaugewatch.operators.resampling import HOUR_KEY, combine_hours, per_hour
 from gaugewatch.operators.rules import fence_verdict, global_verdict, moments, quartiles
@@ -36,11 +37,15 @@ class CollectorStream(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         parsed = digest(batch.select(*CALL_COLUMNS))
-        concurrently(
+        new, _ = concurrently(
             self.spark,
             partial(self.history.insert_new, fetched_readings(parsed), FETCH_ARRIVAL, number),
             partial(self.rejected.append, rejected(parsed), number),
         )
+        self.absorb(new, number)
+
+    def absorb(self, new: DataFrame, number: int) -> None:
+        """Do more with the readings that this micro-batch adds. The collector only stores them."""
 
     def result(self) -> DataFrame:
         return self.history.read().drop("record_no")
@@ -56,9 +61,8 @@ class HourlyMeansStream(ReadingsJob):
     def absorb(self, new: DataFrame, number: int) -> None:
         changed = per_hour(new)
         if self.hours.commits(number):
-            earlier = self.hours.read(number, during=changed)
-            earlier = earlier.join(changed, list(HOUR_KEY), "left_semi")
-            changed = combine_hours(stack([earlier, changed]))
+            touched = new.select(*STATION, floor_time("ts", HOUR).alias("hour_start"))
+            changed = combine_hours(stack([self.hours.read(number, matching=touched), changed]))
         self.hours.upsert(changed, number)
 
     def result(self) -> DataFrame:
@@ -82,9 +86,7 @@ class CoverageStream(ReadingsJob):
             F.col("temperature").alias("last_temperature"),
         )
         if self.status.commits(number):
-            reporting = new.select(*STATION).distinct()
-            earlier = self.status.read(number).join(reporting, list(STATION), "left_semi")
-            pieces = stack([pieces, earlier])
+            pieces = stack([pieces, self.status.read(number, matching=new)])
         changed = pieces.groupBy(*STATION).agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_invalid").alias("n_invalid"),

@@ -17,10 +17,12 @@ class StreamJob(ABC):
 
     Files must reach the inbox in the order of the ``arrival`` column. Every table is committed
     under the micro-batch's number, so a micro-batch that is repeated writes nothing twice.
+    With ``max_batch_bytes``, a backlog is worked off in micro-batches of about that size.
     """
 
     source: str
     arrival: str
+    max_batch_bytes: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -48,7 +50,10 @@ class StreamJob(ABC):
         """Publish what the job holds back for late readings. Most jobs hold nothing back."""
 
     def _writer(self, inbox: str) -> DataStreamWriter:
-        stream = self.spark.readStream.schema(TABLES[self.source]).parquet(inbox)
+        reader = self.spark.readStream.schema(TABLES[self.source])
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        stream = reader.parquet(inbox)
         writer = stream.writeStream.foreachBatch(checkpoint_scope()(self.process))
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from gaugewatch.frames import stack
 from gaugewatch.functions.times import HOUR, micros, micros_between
 from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series
-from gaugewatch.operators.forest import score_with_models
 from gaugewatch.operators.quality import with_lateness
 from gaugewatch.operators.resampling import (
     HOUR_KEY,
@@ -27,7 +26,7 @@ from gaugewatch.operators.resampling import (
     with_hourly_zscore,
 )
 from gaugewatch.operators.rolling import with_rolling_zscore, with_steps
-from gaugewatch.plans.models import models_for
+from gaugewatch.plans.models import score_readings
 from gaugewatch.runtime import concurrently
 from gaugewatch.series import Series
 from gaugewatch.settings import RuleSettings
@@ -82,7 +81,7 @@ class OrderedJob(ReadingsJob):
         """
         if number:
             clocks = self._carried(number - 1).groupBy(*STATION).agg(F.max("latest").alias("ts"))
-            known = self.kept.read(number, during=readings).select(*READING_KEY)
+            known = self.kept.read(number, matching=readings).select(*READING_KEY)
             readings = stack(
                 [
                     readings,
@@ -154,19 +153,23 @@ class RollingScoreStream(OrderedJob):
 
 
 class ForestScoreStream(OrderedJob):
-    """Score each reading with its station's saved forest. Other stations give no rows."""
+    """Score each reading with its station's saved forest. Other stations give no rows.
+
+    The job keeps its own copy of the models of its first start, so later training changes nothing.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, models: DataFrame, wait: timedelta = HOUR
     ) -> None:
         super().__init__(spark, folder, window=2, wait=wait)
-        self.models = models
+        self.models = GrowingTable(spark, f"{folder}/pinned_models", STATION)
+        if not self.models.commits():
+            self.models.append(models)
 
     def score(self, points: Series, due: Column) -> DataFrame:
         rate = F.zeroifnull("rate").alias("rate")
         features = with_steps(points).where(due).keep("temperature", rate)
-        scored = score_with_models(features, models_for(points.rows, self.models))
-        return scored.rows.where(F.col("iso_score").isNotNull())
+        return score_readings(features.rows, self.models.read()).where(F.isnotnull("iso_score"))
 
 
 class HourlyScoreStream(OrderedJob):

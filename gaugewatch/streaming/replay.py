@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugewatch.sources.folder import Folder
 from gaugewatch.streaming.job import StreamJob
 
 
@@ -10,11 +11,13 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 2) -> DataFrame:
     """Deliver all rows unchanged, in equal ranges of their arrival ids, and return the result.
 
     The job stops after each delivery and resumes from its checkpoint for the next, so it never
-    sees a delivery that is half written.
+    sees a delivery that is half written. A repeated replay delivers only the later arrivals.
     """
-    arrival = F.col(job.arrival)
+    arrival, inbox = F.col(job.arrival), f"{job.folder}/inbox"
+    if Folder(job.spark, inbox).names("_SUCCESS"):
+        delivered = job.spark.read.parquet(inbox).agg(F.max(arrival)).first()[0]
+        rows = rows if delivered is None else rows.where(arrival > delivered)
     first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
-    inbox = f"{job.folder}/inbox"
     for number in range(deliveries):
         start, end = (first + (last - first + 1) * n // deliveries for n in (number, number + 1))
         rows.where(arrival.between(start, end - 1)).write.mode("append").parquet(inbox)

@@ -3,14 +3,20 @@
 import csv
 from pathlib import Path
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from gaugewatch.operators.cleaning import usable
-from gaugewatch.runtime import session_setting
+from gaugewatch.plans.csv_collector import collect_as_csv
 from gaugewatch.schemas import MEASURES
-from gaugewatch.sources import csv_output
+from gaugewatch.sources import csv_input, csv_output, station_files
 from gaugewatch.sources.csv_input import read_csv_folder, read_csv_texts
+from gaugewatch.sources.mirror import Mirror
 from gaugewatch.sources.tables import read_table
-from tests.building import feed, table, tuples
+from tests.building import body, feed, responses, table, tuples
 from tests.comparing import assert_same_rows
+from tests.shuffles import shuffled_rows
 
 
 def lines_of(path: Path) -> list[list[str]]:
@@ -18,7 +24,9 @@ def lines_of(path: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
-def test_files_in_a_folder_read_like_the_same_texts_in_a_table(spark, awkward_dir, tmp_path):
+def test_files_read_like_the_same_texts_in_a_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_input, "LARGE_TEXT_BYTES", 4000)
+    monkeypatch.setattr(station_files, "PIECE_BYTES", 50)
     texts = read_table(spark, awkward_dir, "history_files").toArrow()["csv_text"].to_pylist()
     texts.append("\N{BYTE ORDER MARK}temperature,timestamp\n1,2025-03-06 00:00:00")
     texts.append("\ntemperature\n1")
@@ -30,8 +38,9 @@ def test_files_in_a_folder_read_like_the_same_texts_in_a_table(spark, awkward_di
     columns = ["station_id", "line_no", "ts", *MEASURES]
     expected = read_csv_texts(table(spark, "history_files", files)).select(*columns).toArrow()
 
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4000):
-        assert_same_rows(read_csv_folder(spark, tmp_path.as_uri()).select(*columns), expected)
+    without_gaps = F.count("*").over(Window.partitionBy("location").orderBy("line_no")) - 1
+    in_pieces = read_csv_folder(spark, tmp_path.as_uri()).withColumn("line_no", without_gaps)
+    assert_same_rows(in_pieces.select(*columns), expected)
 
 
 def test_exported_files_have_a_header_and_utc_times_in_order(spark, awkward_dir, tmp_path, folder):
@@ -63,8 +72,59 @@ def test_mirroring_replaces_only_the_stations_that_it_copies(spark, tmp_path, fo
     rows = [{"station_id": name, "s3_bucket": bucket} for name, bucket in buckets.items()]
     settings = table(spark, "station_settings", rows)
     first = feed(spark, ("A", 0, 1.0), ("B", 0, 2.0), ("C", 0, 3.0))
-    for history in (first, feed(spark, ("A", 10, None))):
-        csv_output.write_mirror(history, settings, folder)
-    mirrored = csv_output.read_mirror(spark, folder)
+    Mirror(folder, settings).write(first)
+    Mirror(folder, settings.where("station_id = 'A'")).write(feed(spark, ("A", 10, None)))
+    mirrored = Mirror(folder, settings).read()
     assert tuples(mirrored, "station_id", "ts", "temperature") == [("A", 10, None), ("B", 0, 2.0)]
-    assert (tmp_path / "bucket=one/prefix=bronze%2Fweather/station=weather_B").is_dir()
+    assert (tmp_path / "one/bronze/weather/weather_B.csv").is_file()
+
+
+def test_a_long_station_is_mirrored_in_parts_and_may_shrink(spark, folder, split_above, monkeypatch):
+    monkeypatch.setattr(station_files, "LINES_PER_FILE", 40)
+    split_above(20)
+    name = "../é: 100%@1"
+    settings = table(spark, "station_settings", [{"station_id": name, "s3_bucket": "one"}])
+    for length, n_files in ((100, 3), (3, 1)):
+        readings = [(name, minute, 1.0) for minute in range(length)]
+        Mirror(folder, settings).write(feed(spark, *readings))
+        listed = read_csv_folder(spark, f"{folder}/one/bronze/weather")
+        for rows in (Mirror(folder, settings).read(), listed):
+            assert tuples(rows, "station_id", "ts", "temperature") == readings
+        assert listed.select("location").distinct().count() == n_files
+
+
+def test_a_merge_keeps_unknown_columns_and_other_stations_files(spark, tmp_path, folder):
+    lines = ["remark,temperature,timestamp", '"wet, ""cold""",1,2025-03-06 00:10:00,surplus', "x,2"]
+    for name in "AB":
+        (tmp_path / f"weather_{name}.csv").write_text("\r\n".join(lines), newline="")
+    fetched = responses(spark, ("A", 200, body((10, 9), (0, 3))), ("B", 500, body((0, 9))))
+    for _ in range(2):
+        collect_as_csv(fetched, folder)
+        assert lines_of(tmp_path / "weather_A.csv") == [
+            ["remark", "temperature", "timestamp", *MEASURES[1:], "dew_point"],
+            ["", "3.0", "2025-03-06 00:00:00.000000+00:00", *[""] * 7],
+            ['wet, "cold"', "1", "2025-03-06 00:10:00", *[""] * 7],
+        ]
+    assert (tmp_path / "weather_B.csv").read_bytes().decode() == "\r\n".join(lines)
+
+
+def test_a_stopped_merge_leaves_the_file_as_it_was(spark, folder, monkeypatch):
+    def stop(location, drafts):
+        raise RuntimeError("stopped by the test")
+
+    def stored():
+        return tuples(read_csv_folder(spark, folder), "ts", "temperature")
+
+    collect_as_csv(responses(spark, ("A", 200, body((10, 1), (20, 2)))), folder)
+    second = responses(spark, ("A", 200, body((0, 3), (20, 9))))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(station_files, "_publish", stop)
+        collect_as_csv(second, folder)
+    assert stored() == [(10, 1.0), (20, 2.0)]
+    collect_as_csv(second, folder)
+    assert stored() == [(0, 3.0), (10, 1.0), (20, 2.0)]
+
+
+def test_ordinary_texts_are_parsed_without_a_shuffle(spark, awkward_dir):
+    lines = read_csv_texts(read_table(spark, awkward_dir, "history_files"))
+    assert shuffled_rows(spark, lines.toArrow) == 0

@@ -15,6 +15,7 @@ from gaugewatch.queries import detection
 from gaugewatch.queries.shared_sql import KEPT
 from tests.building import feed, tuples
 from tests.comparing import frame, run_sql
+from tests.stopping import stopped_before_commit
 
 
 def assert_within_ranks(estimated, temperatures: pd.Series, slack: float):
@@ -76,7 +77,21 @@ def test_a_day_is_added_without_the_readings_before_it(spark, folder):
     assert estimated == [(2, 1.0, 2.0, 1.0), (4, 1.0, 9.0, 7.0)]
 
 
-def test_estimates_hold_for_a_series_far_larger_than_the_sketches(spark):
+def test_a_late_reading_joins_its_day_and_changes_the_next_step(spark, folder):
+    sketches = DailySketches(spark, folder)
+    first_day = [("A", 10 * place, 1.0) for place in range(100)]
+    sketches.add_days(feed(spark, *first_day, ("B", 0, 1.0), ("B", 5000, 9.0)))
+    late = feed(spark, ("A", 5, 1.0), ("A", 0, 7.0), ("B", 10, 4.0), first_id=200)
+    with stopped_before_commit("/daily_sketches"):
+        sketches.add_days(late)
+    sketches.add_days(late)
+    estimated = tuples(sketches.thresholds(), "station_id", "n_rows", "large_step")
+    assert estimated == [("A", 101, 0.0), ("B", 2, 3.0), ("B", 3, 5.0)]
+
+
+@pytest.mark.parametrize("limit", [10**6, 10**5], ids=["whole", "split"])
+def test_estimates_hold_for_a_series_far_larger_than_the_sketches(spark, split_above, limit):
+    split_above(limit)
     rows = spark.range(300_000).select(
         F.lit("FAST").alias("station_id"),
         F.timestamp_seconds(F.col("id") * 2).alias("ts"),

@@ -8,20 +8,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugewatch.cli import main
-from gaugewatch.operators.cleaning import station_series
+from gaugewatch.frames import keep_first
+from gaugewatch.operators.cleaning import station_series, usable
 from gaugewatch.operators.forest import ALL_FLAGS, with_all_votes
 from gaugewatch.operators.reporting import anomalies, method_name
-from gaugewatch.plans.collector import Mirror, collect, collect_as_csv
+from gaugewatch.plans.collector import collect
 from gaugewatch.queries import forests, reports
-from gaugewatch.queries.collecting_sql import COLLECT_HISTORY, COLLECT_INTO_CSV
+from gaugewatch.queries.collecting_sql import (
+    COLLECT_HISTORY,
+    COLLECT_INTO_CSV,
+    COLLECT_MIRROR_AND_LOAD,
+)
 from gaugewatch.queries.histories_sql import LOAD_WITH_FALLBACK
+from gaugewatch.queries.hourly_sql import RAW_VS_HOURLY_STUDY
 from gaugewatch.queries.quality_sql import STATION_COVERAGE
 from gaugewatch.queries.reports_sql import LARGEST_JUMPS, TEMPERATURE_HISTOGRAM
 from gaugewatch.runtime import session_setting
 from gaugewatch.schemas import ALL_MEASURES
 from gaugewatch.sources.api import URL_SETTING, RecordedApi
-from gaugewatch.sources.csv_output import read_mirror, read_station_csv
+from gaugewatch.sources.csv_input import read_csv_folder
 from gaugewatch.sources.history import History
+from gaugewatch.sources.mirror import Mirror
 from gaugewatch.sources.stations import load_stations
 from tests.building import body, feed, responses, table, tuples
 from tests.comparing import assert_same_rows, frame, run_sql
@@ -58,22 +65,28 @@ def test_the_collector_stores_reports_and_mirrors(spark, folder):
     for _ in range(2):
         stored = collect(answers, history, folder, stations=["A", "B"], mirror=mirror)
         assert tuples(stored, *READING) == [("A", 0, 1.0), ("A", 10, 2.0)]
-    assert tuples(read_mirror(spark, mirror.root), *READING) == tuples(stored, *READING)
+    assert tuples(mirror.read(), *READING) == tuples(stored, *READING)
     rejected = spark.read.parquet(f"{folder}/rejected_responses")
     assert tuples(rejected, "fetch_id", "reason") == [(1, "empty"), (2, "http_error")]
     summary = spark.read.parquet(f"{folder}/collection_summary")
     assert tuples(summary) == [("A", 2, 2, 0, 10, 600_000_000)]
 
 
-def test_a_csv_history_grows_from_run_to_run_and_survives_a_stop(spark, folder):
-    text = "temperature,timestamp\n1,2025-03-06 00:10:00\n"
-    files = table(spark, "history_files", [{"file_path": "a", "station_id": "A", "csv_text": text}])
-    collect_as_csv(responses(spark, ("A", 200, body((10, 9), (20, 2)))), folder, files)
-    second = responses(spark, ("A", 200, body((0, 3), (20, 9))))
-    with stopped_before_commit():
-        collect_as_csv(second, folder)
-    stored = collect_as_csv(second, folder)
-    assert tuples(stored, *READING) == [("A", 0, 3.0), ("A", 10, 1.0), ("A", 20, 2.0)]
+def test_the_mirror_follows_changed_and_emptied_stations_only(spark, tmp_path, folder):
+    start = feed(spark, ("A", 0, 1.0), ("B", 0, 2.0), ("C", 0, 3.0))
+    history = History(spark, f"{folder}/history").start_from(start)
+    settings = [{"station_id": name, "s3_bucket": "one"} for name in "ABC"]
+    mirror = Mirror(f"{folder}/mirror", table(spark, "station_settings", settings))
+    collect(responses(spark), history, folder, mirror=mirror)
+    untouched = tmp_path / "mirror/one/bronze/weather/weather_C.csv"
+    written = untouched.stat().st_mtime_ns
+
+    history.insert_new(feed(spark, ("B", 10, 4.0)), ["reading_id"])
+    emptying = responses(spark, ("A", 200, body((0, None))))
+    collect(emptying, history, folder, overwrite=True, mirror=mirror)
+    assert tuples(mirror.read(), *READING) == [("B", 0, 2.0), ("B", 10, 4.0), ("C", 0, 3.0)]
+    assert untouched.with_name("weather_A.csv").read_text().count("\n") == 1
+    assert untouched.stat().st_mtime_ns == written
 
 
 def test_stations_that_cannot_be_loaded_are_listed_with_a_reason(spark):
@@ -133,6 +146,8 @@ def test_analyse_writes_the_tables_behind_the_charts(spark, awkward_dir, folder,
     flagged = spark.read.parquet(f"{folder}/scored_readings").where("votes > 0").count()
     counts = spark.read.parquet(f"{folder}/method_counts").where("method = 'any'")
     assert counts.agg(F.sum("n")).first()[0] == flagged > 0
+    study = spark.read.parquet(f"{folder}/raw_vs_hourly")
+    assert_same_rows(study, run_sql(RAW_VS_HOURLY_STUDY, awkward_dir))
 
 
 def test_the_cycle_can_be_repeated_and_tuned(spark, small_dir, tmp_path, folder):
@@ -143,7 +158,7 @@ def test_the_cycle_can_be_repeated_and_tuned(spark, small_dir, tmp_path, folder)
     assert votes == sorted(votes, reverse=True) and votes[0] > votes[-1] == 1
     assert all(re.fullmatch(r"[\d-]{10} [\d:]{8}\.\d{6}\+00:00", line["ts"]) for line in first)
 
-    run(spark, "compact", history=places["history"])
+    run(spark, "compact", table=places["history"])
     run(spark, "cycle --start-from-stored", **places)
     assert report_lines(tmp_path) == first
     run(spark, "analyse --source history --roll-k 1.5", data=places["history"], output=folder)
@@ -161,7 +176,8 @@ def test_one_station_is_collected_mirrored_and_analysed_as_csv(spark, small_dir,
 
 
 def test_the_sweep_takes_thresholds_count_and_seed(spark, small_dir, folder):
-    run(spark, "sweep --thresholds 1 2.25 --spikes 3 --seed 9", data=small_dir, output=folder)
+    command = "sweep --source feed --thresholds 1 2.25 --spikes 3 --seed 9"
+    run(spark, command, data=small_dir, output=folder)
     sweep = spark.read.parquet(f"{folder}/sensitivity")
     assert tuples(sweep.select("k", "n_spikes").distinct()) == [(1.0, 3), (2.25, 3)]
 
@@ -170,6 +186,8 @@ def test_a_query_is_run_by_name(spark, small_dir, folder):
     run(spark, "query quality.station_coverage", data=small_dir, output=folder)
     written = spark.read.parquet(f"{folder}/station_coverage")
     assert_same_rows(written, run_sql(STATION_COVERAGE, small_dir))
+    run(spark, "query quality.cleaning_audit", data=small_dir, output=folder)
+    assert spark.read.parquet(f"{folder}/audit/quarantine").count() > 0
     for unknown in ("quality", "quality.nothing", "nothing.station_coverage"):
         with pytest.raises(SystemExit, match="no query"):
             run(spark, f"query {unknown}", data=small_dir, output=folder)
@@ -179,8 +197,10 @@ def test_an_unreachable_service_leaves_the_csv_history_as_it_was(spark, small_di
     run(spark, "collect-csv --start-from-files", data=small_dir, output=folder)
     # The scheme is made up, so the calls fail without touching any network.
     with session_setting(spark, URL_SETTING, "nowhere://service"):
-        run(spark, "collect-csv --live", data=small_dir, output=folder)
-    stored = read_station_csv(spark, f"{folder}/version=1", ALL_MEASURES)
+        with pytest.raises(SystemExit, match="Nothing was fetched"):
+            run(spark, "collect-csv --live", data=small_dir, output=folder)
+    lines = usable(read_csv_folder(spark, folder, ALL_MEASURES))
+    stored = keep_first(lines, READING[:2], "line_no").select(*READING[:2], *ALL_MEASURES)
     assert_same_rows(stored, run_sql(COLLECT_INTO_CSV, small_dir))
     rejected = spark.read.parquet(f"{folder}/rejected_responses").select("station_id", "reason")
     everyone = run_sql("SELECT station_id, 'no_answer' AS reason FROM station_settings", small_dir)
@@ -190,3 +210,27 @@ def test_an_unreachable_service_leaves_the_csv_history_as_it_was(spark, small_di
 def test_a_live_run_needs_the_address_of_the_service(spark, small_dir, folder):
     with pytest.raises(SystemExit, match="spark.gaugewatch.api.url"):
         run(spark, "collect --live", data=small_dir, history=folder, output=folder)
+
+
+def test_any_station_is_asked_and_a_run_without_answers_fails(spark, small_dir, folder):
+    places = {"data": small_dir, "history": f"{folder}/history", "output": folder}
+    # The scheme is made up, so the call fails without touching any network.
+    with session_setting(spark, URL_SETTING, "nowhere://service"):
+        with pytest.raises(SystemExit, match="Nothing was fetched.*'no_answer': 1"):
+            run(spark, "collect --live --station NEW_99 --limit 25", **places)
+    summary = spark.read.parquet(f"{folder}/collection_summary")
+    assert tuples(summary, "station_id", "sent_limit", "n_stored") == [("NEW_99", 25, 0)]
+
+
+def test_collected_files_are_analysed_and_swept_where_they_lie(spark, small_dir, folder):
+    places = {"data": small_dir, "mirror": f"{folder}/buckets"}
+    run(spark, "collect-csv --start-from-files", output=f"{folder}/local", **places)
+    places |= {"local": f"{folder}/local", "output": folder}
+    run(spark, "analyse", **places)
+    run(spark, "sweep --roll-window 100 --thresholds 3", **places)
+    sizes = f"SELECT station_id, count(*) AS n_rows FROM ({COLLECT_MIRROR_AND_LOAD}) GROUP BY ALL"
+    summary = spark.read.parquet(f"{folder}/station_summary").select("station_id", "n_rows")
+    assert_same_rows(summary, run_sql(sizes, small_dir))
+    sweep = spark.read.parquet(f"{folder}/sensitivity")
+    assert sweep.count() == summary.count()
+    assert sweep.agg(F.min(F.array_min("spike_pos"))).first()[0] >= 100

@@ -1,16 +1,26 @@
 """Tables on disk keep their rows through repeated, stopped and resumed runs."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from gaugewatch.cli import main
 from gaugewatch.plans.refresh import HourlyMeans, RollingScores
 from gaugewatch.queries.histories_sql import REFRESH_HOURLY_MEANS
 from gaugewatch.queries.inputs import new_batches, stored_readings
 from gaugewatch.queries.shared_sql import MERGED, rolled
-from gaugewatch.sources.growing_table import GrowingTable
+from gaugewatch.runtime import session_setting
+from gaugewatch.schemas import MEASURES
+from gaugewatch.sources import growing_table
+from gaugewatch.sources.folder import Folder
+from gaugewatch.sources.growing_table import GrowingTable, Manifests
 from gaugewatch.sources.history import History
-from tests.building import feed, table, tuples
+from gaugewatch.streaming.accumulating import HourlyMeansStream
+from gaugewatch.streaming.ordered import RollingScoreStream
+from tests.building import START, feed, table, tuples
 from tests.comparing import assert_same_rows, run_sql
+from tests.shuffles import shuffled_rows
 from tests.stopping import stopped_before_commit
 
 ARRIVAL = ["reading_id"]
@@ -100,3 +110,95 @@ def test_refreshed_scores_equal_scoring_everything_again(spark, awkward_dir, fol
     assert scores.refresh(batches).count() == 0
     expected = run_sql(f"SELECT station_id, ts, roll_z FROM {rolled(MERGED)}", awkward_dir)
     assert_same_rows(scores.table.read().select(*expected.column_names), expected)
+
+
+def past_readings(spark, n_per_station):
+    """Ten stations that have reported every ten minutes up to ``START``."""
+    minutes_ago = 10 * F.floor(F.col("id") / 10)
+    return spark.range(10 * n_per_station, numPartitions=2).select(
+        (-F.col("id") - 1).alias("reading_id"),
+        (F.col("id") % 10).cast("string").alias("station_id"),
+        F.timestamp_seconds(int(START.timestamp()) - 60 * minutes_ago).alias("ts"),
+        *[(F.col("id") % 7 * 1.0).alias(name) for name in MEASURES],
+    )
+
+
+def merging(spark, folder, past):
+    history = History(spark, folder).start_from(past)
+    return lambda batch: history.insert_new(batch, ARRIVAL), history
+
+
+def rescoring(spark, folder, past):
+    scores = RollingScores(spark, folder)
+    scores.build(past)
+    scores.table.upsert(scores.table.read().where("station_id = '1'").limit(1))
+    arrival = {"batch_id": F.lit(0), "record_no": F.col("reading_id")}
+    return lambda batch: scores.refresh(batch.withColumns(arrival)), scores.table
+
+
+def streaming(kind):
+    def start(spark, folder, past):
+        job = kind(spark, folder)
+        job.process(past, 0)
+        return lambda batch: job.process(batch, 1), job.kept
+
+    return start
+
+
+@pytest.mark.parametrize(
+    "start",
+    [merging, rescoring, streaming(HourlyMeansStream), streaming(RollingScoreStream)],
+    ids=["merge", "refresh", "hourly stream", "rolling stream"],
+)
+def test_a_batch_costs_the_same_in_a_ten_times_longer_history(spark, folder, start):
+    costs = []
+    for length in (300, 3000):
+        add, stored = start(spark, f"{folder}/{length}", past_readings(spark, length))
+        very_late = ("9", 205 - 10 * length, 1.0)
+        batch = feed(spark, *[(str(n), m, 1.0) for n in range(9) for m in (0, 10)], very_late)
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+            costs.append(shuffled_rows(spark, lambda: add(batch)))
+        assert stored.read().count() == 10 * length + 10
+    assert 0 < costs[1] < 1.5 * costs[0]
+
+
+def test_commits_of_every_kind_fold_as_they_pile_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(growing_table, "FOLD_AT", 2)
+    stored, expected = History(spark, folder), {}
+    for number in range(13):
+        station, minute = "AB"[number % 2], number % 3 * WEEK
+        rows = feed(spark, (station, minute, float(number)))
+        if number in (5, 8):
+            stored.replace_series(rows, rows)
+            expected = {key: value for key, value in expected.items() if key[0] != station}
+        else:
+            stored.upsert(rows)
+        expected[station, minute] = number
+        assert contents(stored) == [(*key, value) for key, value in sorted(expected.items())]
+        assert len(stored.commits()) == (number + 1).bit_count()
+    assert tuples(stored.read(before=1), "temperature") == [(0.0,)]
+
+
+def test_any_table_is_compacted_and_a_stop_changes_nothing(spark, folder):
+    hourly = HourlyMeans(spark, folder)
+    hourly.build(feed(spark, ("A", 0, 1.0), ("A", WEEK, 2.0)))
+    hourly.table.upsert(hourly.table.read().limit(1).withColumn("mean_temperature", F.lit(5.0)))
+    before = tuples(hourly.table.read())
+    with stopped_before_commit():
+        main(["compact", "--table", folder], spark)
+    assert (tuples(hourly.table.read()), len(hourly.table.commits())) == (before, 2)
+    for _ in range(2):
+        main(["compact", "--table", folder], spark)
+        assert (tuples(hourly.table.read()), len(hourly.table.commits())) == (before, 1)
+
+
+def test_the_latest_of_many_manifests_takes_few_probes(spark, tmp_path, folder):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(5000):
+        state = f'{{"commits": [[{version}, "append", []]]}}'
+        (tmp_path / f"_manifests/{version}.json").write_text(state)
+    manifests = Manifests(Folder(spark, folder))
+    for most_probes in (30, 1):
+        with patch.object(Folder, "find", autospec=True, side_effect=Folder.find) as find:
+            assert manifests.latest()["commits"][0].number == 4999
+        assert find.call_count <= most_probes

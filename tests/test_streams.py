@@ -1,16 +1,21 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
 from gaugewatch.cli import main
+from gaugewatch.operators.cleaning import station_series
+from gaugewatch.operators.forest import score_with_models
+from gaugewatch.plans.models import load_models, save_models
 from gaugewatch.queries import streams_sql
 from gaugewatch.queries.shared_sql import WITH_LATENESS
 from gaugewatch.sources.history import History
 from gaugewatch.sources.tables import read_table
 from gaugewatch.streaming.accumulating import CollectorStream, CoverageStream, HourlyMeansStream
-from gaugewatch.streaming.ordered import HourlyScoreStream, RollingScoreStream
+from gaugewatch.streaming.monitor import MonitorStream
+from gaugewatch.streaming.ordered import ForestScoreStream, HourlyScoreStream, RollingScoreStream
 from gaugewatch.streaming.replay import replay
 from tests.building import body, feed, responses, tuples
 from tests.comparing import assert_same_rows, run_sql
@@ -115,3 +120,41 @@ def test_models_trained_by_command_score_a_stream(spark, folder, inbox):
     scores = spark.read.parquet(f"{folder}/forest/scores")
     assert tuples(scores, "ts", "iso_anom") == [(2000, False), (2010, True)]
     assert tuples(spark.read.parquet(f"{folder}/baseline/alerts"), "ts") == [(2010,)]
+
+
+def test_training_again_between_stop_and_resume_changes_no_score(spark, folder, inbox):
+    for run, mean in enumerate((10, 40)):
+        noise = random.Random(run)
+        save_models(feed(spark, *[("A", n, noise.gauss(mean, 1)) for n in range(100)]), folder)
+        deliver(feed(spark, ("A", 1000 * (run + 1), 10.0), first_id=run), inbox)
+        job = ForestScoreStream(spark, f"{folder}/job", load_models(spark, folder), timedelta(0))
+        job.catch_up(inbox)
+    first, second = tuples(job.result(), "iso_score")
+    assert first == second
+
+
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_the_monitor_judges_readings_as_their_response_left_the_series(
+    spark, awkward_dir, folder, split_above, deliveries
+):
+    baseline = read_table(spark, awkward_dir, "stored_history")
+    job = MonitorStream(spark, folder, baseline)
+    split_above(100 if deliveries == 1 else 100_000)
+    scores = replay(job, read_table(spark, awkward_dir, "api_responses"), deliveries)
+    expected = run_sql(streams_sql.RULES_ON_ARRIVAL, awkward_dir)
+    assert_same_rows(scores.select(*expected.column_names), expected)
+    by_forest = score_with_models(station_series(scores.drop("iso_anom")), job.models.read()).rows
+    assert_same_rows(by_forest.select(*scores.columns), scores)
+    assert_same_rows(job.alerts.read().drop("tier"), scores.where("votes > 0"))
+
+
+def test_the_monitor_resumes_with_its_first_baseline(spark, folder, inbox):
+    usual = feed(spark, *[("A", 10 * n, 10.0 + n % 2) for n in range(40)])
+    deliver(responses(spark, ("A", 200, body((400, 10), (410, 50))), ("B", 200, body((0, 9)))), inbox)
+    job = MonitorStream(spark, folder, usual)
+    with stopped_before_commit("/alerts"):
+        job.catch_up(inbox)
+    resumed = MonitorStream(spark, folder, feed(spark))
+    resumed.catch_up(inbox)
+    assert tuples(resumed.result(), "station_id", "ts") == [("A", 400), ("A", 410), ("B", 0)]
+    assert tuples(resumed.alerts.read(), "ts", "rate", "tier") == [(410, 40.0, "high")]
