@@ -56,7 +56,7 @@ def find_benchmark_items(
 
 def _words(texts: Sequence[bytes]) -> Words:
     """Words in lower case, split at everything but letters and digits of any script."""
-    column = pa.array(texts, pa.large_binary()).view(pa.large_string())
+    column = pa.array([text.decode(errors="replace") for text in texts], pa.large_string())
     column = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\x00-\x7F\pL\pN\pM]", " ")
     return split_words(column.cast(pa.large_binary()).to_pylist(), BY_PUNCTUATION)
 

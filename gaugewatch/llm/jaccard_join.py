@@ -39,7 +39,7 @@ _WORDS_AT_ONCE = 1 << 20
 def join_similar_texts(
     docs: DataFrame, width: int = 5, percent: int = 80, n_counters: int = 1 << 20
 ) -> DataFrame:
-    """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent``.
+    """Link documents whose sets of ``width``-word shingles reach a Jaccard ``percent``.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and
     ``n_links``. No link is missed; shingles are compared by 64-bit hashes. Words lie between ASCII
@@ -107,7 +107,7 @@ def _count_shingles(width: int, n_counters: int, batches: Batches) -> np.ndarray
 
 
 def _profiles(batches: Batches, width: int, percent: int, ranks: np.ndarray) -> Batches:
-    """A set lists as many of its rarest shingles as a similar set can lack, and some witnesses more.
+    """A set lists as many of its rarest shingles as a similar set can lack, plus some witnesses.
 
     Two similar sets then share at least as many listed shingles as the smaller has witnesses.
     """

@@ -35,7 +35,7 @@ def scan_licenses(
     length. Every place of an exact phrase counts, and other templates need ``min_score``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters; A-Z match a-z. Null and empty
-    texts have no words. The work is linear in a text's length. A repeated row gets its result again.
+    texts have no words. Work is linear in a text's length. A repeated row gets its result again.
     """
     texts = texts_of(docs)
     wordings = [_template_words(template.text) for template in templates]

@@ -6,7 +6,6 @@ at byte 0: within a range in numpy, and across ranges by joins that double their
 """
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,13 +14,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugewatch.llm.corpus import Batches, lookup, stored
 from gaugewatch.llm.warc_records import ArchiveRange, page_record, payload_digest
+from gaugewatch.sources.folder import task_file_system
 
 _RANGES_PER_TASK = 16
 _RECORDS = pa.schema(
@@ -73,7 +72,7 @@ def write_archives(
         records = (page_record(*row.values(), date, compress) for row in rows)
         for first in records:
             uri = f"{folder}/{uuid.uuid4().hex}.warc{'.gz' if compress else ''}"
-            system, path = _file_system(uri)
+            system, path = task_file_system(uri)
             system.create_dir(path.rpartition("/")[0])
             with system.open_output_stream(path, compression=None, buffer_size=1 << 20) as file:
                 for record in chain([first], records):
@@ -93,11 +92,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(files: DataFrame, range_bytes: int = 16 << 20, strict: bool = True) -> DataFrame:
-    """Every record of the listed files: ``path``, ``offset``, header ``fields`` by lower-case name,
-    the stored ``payload`` and the ``payload_digest`` computed from it.
+    """Every record of the listed files. A record may span any number of ranges.
 
-    A chain that breaks before the end of its file is an error. Unless ``strict``, the records before
-    the break are returned instead. A record may span any number of ranges.
+    Returns ``path``, ``offset``, the header ``fields`` by lower-case name, the stored ``payload``
+    and the ``payload_digest`` computed from it. A chain that breaks before the end of its file is
+    an error; unless ``strict``, the records before the break are returned instead.
     """
     files = files.select("path", "length").where("length > 0").distinct()
     longest, total = files.agg(F.max("length"), F.sum("length")).first()
@@ -108,7 +107,7 @@ def read_archives(files: DataFrame, range_bytes: int = 16 << 20, strict: bool =
 
     @contextmanager
     def rest_of_range(path: str, length: int, offset: int) -> Iterator[ArchiveRange]:
-        system, inner_path = _file_system(path)
+        system, inner_path = task_file_system(path)
         with system.open_input_file(inner_path) as file:
             end = min(length, (offset // range_bytes + 1) * range_bytes)
             yield ArchiveRange(file, offset, end, path.endswith(".gz"))
@@ -140,10 +139,6 @@ def read_archives(files: DataFrame, range_bytes: int = 16 << 20, strict: bool =
     return entries.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
     """Where each candidate's chain leaves the candidates of its range."""
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)

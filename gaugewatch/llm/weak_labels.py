@@ -108,8 +108,8 @@ def _newton(
     """Minimise the cross-entropy with a ridge penalty, halving any step that would raise it."""
 
     def loss(trial: np.ndarray) -> float:
-        logits = design @ trial
-        return importance @ (np.logaddexp(0, logits) - targets * logits) + _RIDGE * trial @ trial / 2
+        logits, penalty = design @ trial, _RIDGE * trial @ trial / 2
+        return importance @ (np.logaddexp(0, logits) - targets * logits) + penalty
 
     for _ in range(50):
         predicted, before = _sigmoid(design @ weights), loss(weights)

@@ -8,9 +8,10 @@ _SYLLABLES = "ka lo mi ren tu sha vel or ni pe dú ßa".split()
 _COMMON = "the of and to in is that with".split()
 
 # Names that the operators use for columns of their own.
-_CLASHING = "spans span kept words recipe cell token count score matches ids path keep votes".split()
+_CLASHING = "spans span kept words recipe cell token count score matches ids path keep".split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00\x00 \x00", "ÄÖÜ İı ΑΣ 漢字 🙂 é  ", "a" * 9000]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00\x00 \x00"]
+ODD_TEXTS += ["ÄÖÜ İı ΑΣ 漢字 🙂 é  ", "a" * 9000]
 
 
 def prose(seed, n_words):

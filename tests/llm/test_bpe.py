@@ -60,7 +60,8 @@ def test_the_trie_agrees_on_random_merge_tables(seed):
 
 
 def test_decoding_skips_unknown_ids_and_keeps_nulls(spark):
-    lists = spark.createDataFrame([([320, 10**6, None, -1, 321],), (None,), ([],)], "ids array<int>")
+    rows = [([320, 10**6, None, -1, 321],), (None,), ([],)]
+    lists = spark.createDataFrame(rows, "ids array<int>")
     decoded = lists.coalesce(1).select(bpe.decode(spark, "ids", default_tokenizer())).collect()
     assert [row[0] for row in decoded] == ["a</w> b</w>", None, ""]
 

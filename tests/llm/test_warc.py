@@ -1,8 +1,8 @@
 """Archives survive a round trip, and records quoted inside payloads are not taken for records."""
 
-import base64
 import gzip
 import hashlib
+from base64 import b32encode
 
 import pytest
 
@@ -26,7 +26,7 @@ def test_the_round_trip_finds_every_page_and_its_response(spark, tmp_path):
     pages(spark, ROWS).write.parquet(str(tmp_path / "pages.parquet"))
     response = {html: page_id for page_id, html in sorted(identified(ROWS))}
     expected = [
-        (page_id, len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode())
+        (page_id, len(html.encode()), b32encode(hashlib.sha1(html.encode()).digest()).decode())
         + (("response", None) if response[html] == page_id else ("revisit", response[html]))
         for page_id, html in sorted(identified(ROWS))
     ]
