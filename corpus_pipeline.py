@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugewatch.llm import bpe
-from gaugewatch.llm.corpus import stored, without
+from gaugewatch.llm.corpus import without
 from gaugewatch.llm.decontamination import find_benchmark_items
 from gaugewatch.llm.exact_dedup import drop_exact_copies
 from gaugewatch.llm.jaccard_join import join_similar_texts
 from gaugewatch.llm.quality import classify_quality, train_quality_classifier
 from gaugewatch.llm.queries import default_tokenizer, read_corpus_table
+from gaugewatch.runtime import checkpoint_scope, job_folder
+from gaugewatch.sources.tables import write_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is written as Parquet and read again, under ``spark.gaugewatch.output`` if that is
+    set. A stage's intermediate tables are removed as soon as its result is stored.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir), job_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with checkpoint_scope():
+            docs = write_result(stage(spark, docs, sf_dir), folder, name)
     return docs
