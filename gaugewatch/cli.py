@@ -151,8 +151,8 @@ def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.live:
         return _api(spark, options).fetch(_requests(spark, options))
-    recorded = read_table(spark, options.data, "api_responses")
-    return recorded.where(F.col("station_id").isin(options.station)) if options.station else recorded
+    calls = read_table(spark, options.data, "api_responses")
+    return calls.where(F.col("station_id").isin(options.station)) if options.station else calls
 
 
 def _mirror(spark: SparkSession, options: Namespace) -> Mirror | None:

@@ -55,7 +55,7 @@ def utc_day(instant: str | Column) -> Column:
 
 
 def on_days(instant: str, days: Collection[int]) -> Column:
-    """Whether the instant lies on one of these UTC days since 1970, in a form that scans can use."""
+    """Whether the instant lies on one of these UTC days since 1970, as a filter for scans."""
     numbers = set(days)
     starts = sorted(number for number in numbers if number - 1 not in numbers)
     ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)

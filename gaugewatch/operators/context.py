@@ -51,15 +51,16 @@ def stored_around(new: DataFrame, stored_of: StoredOf, count: int, later: bool)
 
 
 def windows_on_arrival(stored: DataFrame, new: DataFrame, arrival: str, size: int) -> DataFrame:
-    """Each new reading with ``recent``: the last ``size`` temperatures up to it, newest first, among
-    the readings that were stored or had arrived by then.
+    """Each new reading with ``recent``, its window among what was stored or had arrived by then.
+
+    The window lists the last ``size`` temperatures up to the reading, newest first.
 
     A station's arrivals are ranked, with the stored readings as rank 0. As in a Fenwick tree, the
     ranks up to any one split into a few aligned groups of 1, 2, 4, ... ranks. Each group is a plain
     series with a trailing window, and a reading merges the latest window of each of its groups.
     """
     arrivals = Series.of(new.select(*STATION, arrival), STATION, arrival).collapse(n=F.count("*"))
-    ranks = arrivals.with_position().rows.select(*STATION, arrival, (F.col("pos") + 1).alias("rank"))
+    ranks = arrivals.with_position().keep((F.col("pos") + 1).alias("rank")).rows
     ranked = checkpoint(stack([stored, new.join(ranks, [*STATION, arrival])]).fillna({"rank": 0}))
     rank, point = F.col("rank"), F.struct("ts", "temperature")
 

@@ -102,10 +102,11 @@ def collect_live(
     if mirror:
         chosen = mirror.settings.join(asked, list(STATION), "left_semi")
         mirror._replace(settings=chosen).catch_up(history)
+    totals = _summary(fetched_readings(parsed), history.read(matching=asked))
     summary = (
         asked.join(outcomes(parsed).select(*STATION, "outcome"), "station_id")
         .join(added.groupBy(*STATION).agg(F.count("*").alias("n_new")), "station_id", "left")
-        .join(_summary(fetched_readings(parsed), history.read(matching=asked)), "station_id", "left")
+        .join(totals, "station_id", "left")
         .fillna(0, ["n_fetched", "n_new", "n_stored"])
     )
     return write_result(summary, output, "collection_summary")

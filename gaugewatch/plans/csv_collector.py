@@ -73,8 +73,10 @@ def collect_as_csv(responses: DataFrame, folder: str, mirror: Mirror | None = No
     return files.select(*STATION)
 
 
-def _layouts(files: DataFrame, pieces: DataFrame, needed: Column, mirror: Mirror | None) -> DataFrame:
-    """Per station: the new ``header``, its ``names``, how many were stored, and the ``locations``."""
+def _layouts(
+    files: DataFrame, pieces: DataFrame, needed: Column, mirror: Mirror | None
+) -> DataFrame:
+    """Per station: the new ``header``, its ``names``, how many were stored, and ``locations``."""
     headers = pieces.where("piece = 0 AND header != ''").select(*STATION, "header")
     files, locations = files.join(headers, list(STATION), "left"), F.array("location")
     if mirror:

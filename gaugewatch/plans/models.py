@@ -56,7 +56,8 @@ def score_batches(stored: DataFrame, batches: DataFrame, models: DataFrame) -> D
     batches = checkpoint(batches.select(*READING_KEY, "temperature", *BATCH_ARRIVAL))
     context = stored_around(batches, partial(_selected, usable(stored)), 1, later=False)
     added = with_steps(merged_series(context, batches)).where(F.col("batch_id").isNotNull())
-    return score_readings(added.keep("temperature", F.zeroifnull("rate").alias("rate")).rows, models)
+    features = added.keep("temperature", F.zeroifnull("rate").alias("rate"))
+    return score_readings(features.rows, models)
 
 
 def _selected(rows: DataFrame, wanted: DataFrame) -> DataFrame:

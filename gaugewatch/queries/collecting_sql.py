@@ -59,8 +59,8 @@ GROUP BY call.fetch_id, call.station_id, n_fetched"""
 COLLECT_MIRROR_AND_LOAD = f"""
 WITH chosen AS (
     SELECT station_id, if(data_source = 's3', 's3', 'local') AS source,
-        station_id IN (SELECT station_id FROM {RESPONSES} WHERE n_records > 0) AS fetched,
-        if(fetched, 'local', source) AS store
+        if(station_id IN (SELECT station_id FROM {RESPONSES} WHERE n_records > 0), 'local', source)
+            AS store
     FROM station_settings WHERE source = 'local' OR s3_bucket <> ''
 ), copies AS (
     FROM {CSV_LINES} JOIN chosen USING (station_id, store)

@@ -64,7 +64,7 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """Where a ready-made query keeps its tables: under ``OUTPUT_SETTING``, or else somewhere new."""
+    """Where a ready-made query keeps its tables: under ``OUTPUT_SETTING``, or somewhere new."""
     output = spark.conf.get(OUTPUT_SETTING, None)
     return f"{output}/{name}" if output else new_run_folder(spark, name)
 

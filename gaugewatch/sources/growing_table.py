@@ -86,7 +86,7 @@ class Manifests:
 class GrowingTable:
     """A table with one row per value of ``keys``.
 
-    With a ``time``, it is stored by week and sorted by day and key, so that single days can be read.
+    With a ``time``, it is stored by week and sorted by day and key, so single days can be read.
 
     Writers may choose rising commit numbers; a ``number`` that is already committed is not written
     again. With readers that ask for the table ``before`` that number, a micro-batch that is

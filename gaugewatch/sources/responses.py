@@ -61,7 +61,7 @@ def judge_responses(responses: DataFrame, measures: tuple[str, ...] = ()) -> Dat
 def parse_responses(responses: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """One row per record of each good response, and one row without a record for any other.
 
-    Adds the verdict, ``record_no``, ``ts_text`` and the measures, null unless they are JSON numbers.
+    Adds the verdict, ``record_no``, ``ts_text`` and the measures, which must be JSON numbers.
     """
     judged = judge_responses(responses, measures)
     verdict = [name for name in judged.columns if name != "records"]

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from gaugewatch.schemas import TABLES
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, *more_tables: str) -> pa.Table:
     """The result of a statement over the input tables in the folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         # Parquet's column bounds ignore NaN, from which DuckDB would conclude that there is none.
         database.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for name in TABLES:
+        for name in (*TABLES, *more_tables):
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
 

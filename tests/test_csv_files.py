@@ -79,7 +79,7 @@ def test_mirroring_replaces_only_the_stations_that_it_copies(spark, tmp_path, fo
     assert (tmp_path / "one/bronze/weather/weather_B.csv").is_file()
 
 
-def test_a_long_station_is_mirrored_in_parts_and_may_shrink(spark, folder, split_above, monkeypatch):
+def test_a_long_station_has_parts_and_may_shrink(spark, folder, split_above, monkeypatch):
     monkeypatch.setattr(station_files, "LINES_PER_FILE", 40)
     split_above(20)
     name = "../é: 100%@1"

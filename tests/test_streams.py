@@ -150,7 +150,8 @@ def test_the_monitor_judges_readings_as_their_response_left_the_series(
 
 def test_the_monitor_resumes_with_its_first_baseline(spark, folder, inbox):
     usual = feed(spark, *[("A", 10 * n, 10.0 + n % 2) for n in range(40)])
-    deliver(responses(spark, ("A", 200, body((400, 10), (410, 50))), ("B", 200, body((0, 9)))), inbox)
+    answers = [("A", 200, body((400, 10), (410, 50))), ("B", 200, body((0, 9)))]
+    deliver(responses(spark, *answers), inbox)
     job = MonitorStream(spark, folder, usual)
     with stopped_before_commit("/alerts"):
         job.catch_up(inbox)

@@ -52,7 +52,7 @@ def csv_file(station, store, *readings):
 
 @pytest.fixture
 def two_stations(spark, given):
-    """S spikes at minute 180: both z-scores and the fences flag it, but its two steps tie at the top.
+    """S spikes at minute 180: both z-scores and the fences flag it, but its two steps tie.
 
     J leaves its fences at minutes 80 and 90, and its last step of 4 exceeds the threshold of 3.76.
     """
@@ -92,7 +92,7 @@ def test_the_band_is_absent_then_flat_then_wide(spark, two_stations):
 
 
 def test_a_profile_changes_only_its_own_station(spark, given, two_stations):
-    eager = {"profile_id": 1, "roll_window": 4, "roll_k": 1.49, "global_k": 2.7, "jump_quantile": 0.5}
+    eager = dict(profile_id=1, roll_window=4, roll_k=1.49, global_k=2.7, jump_quantile=0.5)
     given(station_settings=[{"station_id": "J", "profile_id": 1}], detector_profiles=[eager])
     assert tuples(detection.tuned_rule_votes(spark, two_stations)) == [
         ("J", 80, 1.0, False, True, True, True, 3),
