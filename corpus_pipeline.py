@@ -5,6 +5,8 @@ but the last return the rows that they keep, with the columns that they were giv
 id and blank texts go in the first stage, and repeated rows in the second. An empty table stays so.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gaugewatch.llm.exact_dedup import drop_exact_copies
 from gaugewatch.llm.jaccard_join import join_similar_texts
 from gaugewatch.llm.quality import classify_quality, train_quality_classifier
 from gaugewatch.llm.queries import default_tokenizer, read_corpus_table
-from gaugewatch.runtime import checkpoint_scope, job_folder
+from gaugewatch.runtime import OUTPUT_SETTING, checkpoint_scope, job_folder, session_builder
 from gaugewatch.sources.tables import write_result
 
 
@@ -67,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with checkpoint_scope():
             docs = write_result(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="each stage writes <output>/corpus/<stage>")
+    options = parser.parse_args()
+    session = session_builder("corpus-pipeline").config(OUTPUT_SETTING, options.output)
+    run(session.getOrCreate(), options.data)
+
+
+if __name__ == "__main__":
+    main()
