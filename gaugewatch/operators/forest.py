@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugewatch.frames import broadcast_if_few
 from gaugewatch.functions.numbers import flag, seeded_hash
 from gaugewatch.operators import isolation_trees
 from gaugewatch.operators.isolation_trees import Forest
 from gaugewatch.operators.rules import RULE_FLAGS, fences, vote, with_rule_votes
-from gaugewatch.runtime import checkpoint
-from gaugewatch.series import NewColumns, Quantiles, Series
+from gaugewatch.runtime import checkpoint, counted_checkpoint
+from gaugewatch.series import ManyValuedQuantiles, NewColumns, Series
 from gaugewatch.settings import ForestSettings, RuleSettings
 
 ALL_FLAGS = (*RULE_FLAGS, "iso_anom")
@@ -47,7 +48,8 @@ def with_forest_scores(
     scored = short.with_computed(fit_and_score, ["iso_score", *levels]).drop(_DRAW)
     if series.long:
         _, in_blocks = _fit_and_score_long(series.long, value, settings)
-        scored = scored.union(in_blocks.with_summary(Quantiles(F.col("iso_score"), **levels)))
+        cuts = ManyValuedQuantiles(F.col("iso_score"), **levels)
+        scored = scored.union(in_blocks.with_summary(cuts))
     return scored
 
 
@@ -79,7 +81,7 @@ def train_forests(
     models = _fit_whole(series.short, value, settings)
     if series.long:
         forests, scored = _fit_and_score_long(series.long, value, settings)
-        cutoff = Quantiles(F.col("iso_score"), iso_cutoff=1 - settings.contamination)
+        cutoff = ManyValuedQuantiles(F.col("iso_score"), iso_cutoff=1 - settings.contamination)
         over_all_rows = scored.summary(cutoff, n_rows=F.count("*"))
         fitted = forests.drop("n_rows", "iso_cutoff").join(over_all_rows, list(series.keys))
         models = models.unionByName(fitted)
@@ -170,9 +172,9 @@ def _fit_and_score_long(
 
     lengths = series.summary(n_rows=F.count("*")).select("*", _draw(keys, settings))
     wanted = lengths.mapInArrow(list_wanted, StructType([*lengths.schema]).add("pos", "long"))
-    numbered = series.keep(value, "rate").with_position().rows
-    fetched = numbered.join(wanted, [*keys, "pos"]).groupBy(*keys)
-    models = checkpoint(fetched.applyInArrow(fit, _model_schema(series)))
+    wanted = broadcast_if_few(*counted_checkpoint(wanted))
+    fetched = series.keep(value, "rate").with_position().rows.join(wanted, [*keys, "pos"])
+    models = checkpoint(fetched.groupBy(*keys).applyInArrow(fit, _model_schema(series)))
     return models, score_with_models(series, models, value).drop("iso_cutoff", "iso_anom")
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import keep_first, stack, time_span
+from gaugewatch.frames import keep_first, stack
 from gaugewatch.functions.numbers import flag
 from gaugewatch.functions.times import HOUR, floor_time, utc_day
 from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series, usable
@@ -24,6 +24,7 @@ from gaugewatch.series import Lookback, Series
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
 from gaugewatch.sources.history import History
+from gaugewatch.sources.selection import Selection
 
 _BATCH_COLUMNS = (*READING_KEY, "temperature", *BATCH_ARRIVAL)
 _STATION_DAY = (*STATION, "day")
@@ -48,8 +49,8 @@ class HourlyMeans:
         """
         hour = floor_time("ts", HOUR).alias("hour_start")
         batches = checkpoint(batches.select(*_BATCH_COLUMNS))
-        first, last = time_span(batches, "ts")
-        nearby = usable(history).where(F.col("ts").between(first - HOUR, last + HOUR))
+        days = batches.select(*STATION, utc_day("ts").alias("day"))
+        nearby = Selection(days, READING_KEY, "ts").of(usable(history))
         touched = batches.select("station_id", hour).distinct()
         stored = Series.of(nearby.select("*", hour), HOUR_KEY, "ts").join(touched, "left_semi").rows
         # Stored rows are null in ``offered``, so they win whatever batch they once came from.

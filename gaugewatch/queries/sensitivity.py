@@ -12,6 +12,7 @@ from gaugewatch.plans.studies import Studies
 from gaugewatch.queries.inputs import planned_spikes, temperatures
 from gaugewatch.runtime import job_folder
 from gaugewatch.sources.api import RecordedApi
+from gaugewatch.sources.folder import qualified
 from gaugewatch.sources.station_files import find_files, restore_files
 from gaugewatch.sources.stations import LOAD_ARRIVAL, load_stations
 from gaugewatch.sources.tables import read_table, write_result
@@ -33,7 +34,7 @@ def sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def loaded_history_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each station from its real file or the API, then study its noise and its sensitivity."""
     folder = job_folder(spark, "studies")
-    location = F.concat(F.lit(f"{folder}/files/"), "file_path")
+    location = F.concat(F.lit(f"{qualified(folder)}/files/"), "file_path")
     files = read_table(spark, data_dir, "history_files").withColumn("location", location)
     restore_files(files)
     deliveries, failures = load_stations(

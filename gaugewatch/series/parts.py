@@ -260,6 +260,12 @@ def _summary_by_counting(
     part: Part, wanted: Sequence[Quantiles], aggregates: Mapping[str, Column]
 ) -> DataFrame:
     """A summary whose quantiles come from value counts, themselves split if they are many."""
+    brackets = {name: column for group in wanted for name, column in group.brackets().items()}
+    every_series = part.summary((), {**aggregates, **brackets, "_rows": F.count("*")})
+    if brackets:
+        every_series = checkpoint(every_series)
+        part = part.join(every_series.select(*part.keys, *brackets), "inner")
+    wanted = [counted for group in wanted for counted in group.bracketed()]
     tallies = part.regroup(
         lambda rows: counts.count_values(rows, part.keys, wanted),
         (*part.keys, counts.WHICH),
@@ -273,5 +279,4 @@ def _summary_by_counting(
     )
     found = ranked.groupBy(*part.keys).agg(*counts.pick_quantiles(wanted))
     # A series whose values are all null has no counts, but still gets its row.
-    every_series = part.summary((), {**aggregates, "_rows": F.count("*")}).drop("_rows")
-    return every_series.join(found, list(part.keys), "left")
+    return every_series.drop("_rows", *brackets).join(found, list(part.keys), "left")

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Columns of the table of value counts.
 WHICH, VALUE, COUNT, COUNT_SO_FAR, TOTAL = "_which", "_value", "_count", "_so_far", "_total"
 
+_SKETCH_ACCURACY = 10_000
+_MARGIN = 10 / _SKETCH_ACCURACY
+
 
 class Quantiles:
     """Named quantiles of one column, interpolated linearly at position ``level * (n - 1)``.
@@ -36,6 +39,38 @@ class Quantiles:
         """The elements of that array under their names."""
         return {name: percentiles[place] for place, name in enumerate(self.levels)}
 
+    def brackets(self) -> dict[str, Column]:
+        """Aggregates that the rows of a long series need before their values are counted."""
+        return {}
+
+    def bracketed(self) -> list["Quantiles"]:
+        """What to count in rows that have those aggregates."""
+        return [self]
+
+
+class ManyValuedQuantiles(Quantiles):
+    """Constant levels of a column whose values hardly ever repeat, so that counting saves nothing.
+
+    In a long series, a sketch first brackets each quantile, with a margin of ten times its error.
+    Values outside are counted as the bracket's ends, which leaves the quantile exact.
+    """
+
+    def brackets(self) -> dict[str, Column]:
+        def bracket(level: float) -> Column:
+            ends = [max(0.0, level - _MARGIN), min(1.0, level + _MARGIN)]
+            sketched = F.percentile_approx(self.column, ends, _SKETCH_ACCURACY)
+            return F.when(F.count(self.column) >= _SKETCH_ACCURACY, sketched)
+
+        return {f"_around_{name}": bracket(level) for name, level in self.levels.items()}
+
+    def bracketed(self) -> list[Quantiles]:
+        def clamped(ends: Column) -> Column:
+            within = F.least(F.greatest(self.column, ends[0]), ends[1])
+            return F.when(self.column.isNotNull(), within)
+
+        levels = self.levels.items()
+        return [Quantiles(clamped(F.col(f"_around_{n}")), **{n: level}) for n, level in levels]
+
 
 def count_values(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantiles]) -> DataFrame:
     """How often each value occurs, per series and requested column, in one pass."""

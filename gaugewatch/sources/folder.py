@@ -1,18 +1,31 @@
 """The few file operations that the DataFrame API lacks."""
 
 import re
+import uuid
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_STORE_AND_PATH = re.compile(r"(\w+://[^/]*|\w+:)(.*)", re.DOTALL)
+_open_stores: dict[str, tuple[FileSystem, str]] = {}
+
+
+def qualified(location: str) -> str:
+    """The location with its scheme, so that a task cannot mistake it for one on its own disk."""
+    if _STORE_AND_PATH.match(location):
+        return location
+    return Folder(SparkSession.active(), location).full_uri
+
 
 def task_file_system(location: str) -> tuple[FileSystem, str]:
-    """For use in tasks: the pyarrow file system of a Hadoop location, and the path within it."""
-    store, path = re.fullmatch(r"(\w+://[^/]*|\w+:|)(.*)", location, re.DOTALL).groups()
+    """For use in tasks: the pyarrow file system of a qualified location, and the path within it."""
+    store, path = _STORE_AND_PATH.match(location).groups()
     steps = [step for step in path.split("/") if step]
-    if ".." in steps or not path.startswith("/"):
-        raise ValueError(f"A location must be absolute and must not lead upwards: {location}")
-    system, top = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + "/")
+    if ".." in steps:
+        raise ValueError(f"A location must not lead upwards: {location}")
+    if store not in _open_stores:
+        _open_stores[store] = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", store) + "/")
+    system, top = _open_stores[store]
     return system, "/".join([top.rstrip("/"), *steps])
 
 
@@ -24,6 +37,11 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_uri(self) -> str:
+        """The folder's absolute URI."""
+        return self._system.makeQualified(self._new_path(self.uri)).toString()
+
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
@@ -46,9 +64,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a file. If this is cut short, the file is missing or empty."""
-        stream = self._system.create(self._path(name))
+        """Write a new file. It appears whole or not at all."""
+        draft = self._path(f"{name}.{uuid.uuid4().hex}")
+        stream = self._system.create(draft)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if not self._system.rename(draft, self._path(name)):
+            raise OSError(f"Could not write {self.uri}/{name}")

@@ -161,7 +161,7 @@ class GrowingTable:
         """Fold all commits into one snapshot. Older folders are then unused and may be expired."""
         commits = self.commits()
         if any(commit.change != SNAPSHOT for commit in commits):
-            self._fold(commits, len(commits), SNAPSHOT, commits[0].generation + 1)
+            self._fold(commits, len(commits), SNAPSHOT, generation=0)
 
     def _scan(
         self, commits: Sequence[Commit], wanted: Callable[[str], bool] | None = None
@@ -201,11 +201,14 @@ class GrowingTable:
         return self._scan([self._with_weeks(commit)]).select(*rows.columns)
 
     def _fold_piles(self) -> None:
-        """Fold the newest commits as a counter carries, so each row is rewritten only rarely."""
+        """Fold the newest commits as a counter carries, so each row is rewritten only rarely.
+
+        The first commit may be a whole archive, and is left to :meth:`compact`.
+        """
         commits, n_folded, generation = self.commits(), 1, 0
-        while sum(c.generation == generation for c in commits[:-1]) >= FOLD_AT - 1:
+        while sum(c.generation == generation for c in commits[1:-1]) >= FOLD_AT - 1:
             generation += 1
-            n_folded = sum(commit.generation < generation for commit in commits)
+            n_folded = sum(commit.generation < generation for commit in commits[1:])
         if generation:
             self._fold(commits, n_folded, FOLD, generation)
 

@@ -93,13 +93,13 @@ def test_a_long_station_has_parts_and_may_shrink(spark, folder, split_above, mon
         assert listed.select("location").distinct().count() == n_files
 
 
-def test_a_merge_keeps_unknown_columns_and_other_stations_files(spark, tmp_path, folder):
+def test_a_merge_keeps_unknown_columns_and_other_stations_files(spark, tmp_path):
     lines = ["remark,temperature,timestamp", '"wet, ""cold""",1,2025-03-06 00:10:00,surplus', "x,2"]
     for name in "AB":
         (tmp_path / f"weather_{name}.csv").write_text("\r\n".join(lines), newline="")
     fetched = responses(spark, ("A", 200, body((10, 9), (0, 3))), ("B", 500, body((0, 9))))
     for _ in range(2):
-        collect_as_csv(fetched, folder)
+        collect_as_csv(fetched, str(tmp_path))
         assert lines_of(tmp_path / "weather_A.csv") == [
             ["remark", "temperature", "timestamp", *MEASURES[1:], "dew_point"],
             ["", "3.0", "2025-03-06 00:00:00.000000+00:00", *[""] * 7],

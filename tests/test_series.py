@@ -7,10 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugewatch.runtime import session_setting
-from gaugewatch.series import Quantiles, Series, blocks, running_max, running_min, running_sum
+from gaugewatch.series import (
+    ManyValuedQuantiles,
+    Quantiles,
+    Series,
+    blocks,
+    running_max,
+    running_min,
+    running_sum,
+)
 from gaugewatch.series.blocks import BLOCK, Cuts, measure
 from tests.building import tuples
 from tests.comparing import assert_same_rows, frame
+from tests.shuffles import shuffled_rows
 
 each_layout = pytest.mark.parametrize("limit", [100_000, 150, 20], ids=["whole", "blocks", "tiny"])
 
@@ -143,6 +152,16 @@ def test_blocks_stay_small_when_a_series_comes_in_one_burst(spark):
     assert (sizes["max(at)"].shift() < sizes["min(at)"])[1:].all()
 
 
+def test_quantiles_of_distinct_values_are_exact_without_shuffling_them(spark):
+    rows = spark.range(200_000).select(F.lit(0).alias("key"), "id", F.sin("id").alias("value"))
+    levels = {"least": 0.0, "third": 1 / 3, "high": 0.98, "most": 1.0}
+    long, found = Series.of(rows, ["key"], "id"), []
+    wanted = ManyValuedQuantiles(F.col("value"), **levels)
+    assert shuffled_rows(spark, lambda: found.extend(tuples(long.summary(wanted), *levels))) < 5000
+    expected = np.quantile(frame(rows)["value"], list(levels.values()))
+    assert found[0] == pytest.approx(expected, abs=1e-15)
+
+
 def test_a_crowd_of_copies_is_merged_before_the_shuffle(spark, split_above):
     split_above(1000)
     instant = F.when(F.col("id") % 3 == 1, 7).otherwise(F.col("id"))

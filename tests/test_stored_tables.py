@@ -175,7 +175,7 @@ def test_commits_of_every_kind_fold_as_they_pile_up(spark, folder, monkeypatch):
             stored.upsert(rows)
         expected[station, minute] = number
         assert contents(stored) == [(*key, value) for key, value in sorted(expected.items())]
-        assert len(stored.commits()) == (number + 1).bit_count()
+        assert len(stored.commits()) == 1 + number.bit_count()
     assert tuples(stored.read(before=1), "temperature") == [(0.0,)]
 
 
@@ -202,3 +202,16 @@ def test_the_latest_of_many_manifests_takes_few_probes(spark, tmp_path, folder):
         with patch.object(Folder, "find", autospec=True, side_effect=Folder.find) as find:
             assert manifests.latest()["commits"][0].number == 4999
         assert find.call_count <= most_probes
+
+
+def test_untouched_stations_leave_before_upserts_are_merged(spark, folder, capsys):
+    stored = History(spark, folder)
+    for value in (1.0, 2.0):
+        stored.upsert(feed(spark, ("A", 0, value), ("B", 0, value), ("A", 5 * WEEK, value)))
+    touched = stored.read(matching=feed(spark, ("A", 0, 9.0)))
+    touched.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Aggregate") < plan.index("BroadcastHashJoin")
+    assert plan.count("partial_min_by") == 1
+    assert len({file.split("/")[-2] for file in touched.inputFiles()}) == 1
+    assert tuples(touched, "station_id", "ts", "temperature") == [("A", 0, 2.0)]

@@ -159,3 +159,12 @@ def test_the_monitor_resumes_with_its_first_baseline(spark, folder, inbox):
     resumed.catch_up(inbox)
     assert tuples(resumed.result(), "station_id", "ts") == [("A", 400), ("A", 410), ("B", 0)]
     assert tuples(resumed.alerts.read(), "ts", "rate", "tier") == [(410, 40.0, "high")]
+
+
+def test_a_backlog_is_worked_off_in_batches_that_fold(spark, folder, inbox):
+    for number in range(10):
+        deliver(feed(spark, ("A", number, 1.0), first_id=number).coalesce(1), inbox)
+    main(["stream", "coverage", "--inbox", inbox, "--output", folder, "--max-batch-bytes=1"], spark)
+    job = CoverageStream(spark, folder)
+    assert [commit.number for commit in job.status.commits()] == [0, 8, 9]
+    assert tuples(job.result(), "n_rows", "first_ts", "last_ts") == [(10, 0, 9)]
