@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugewatch.llm.corpus import Batches, lookup, stored
 from gaugewatch.llm.warc_records import ArchiveRange, page_record, payload_digest
-from gaugewatch.sources.folder import task_file_system
+from gaugewatch.sources.folder import qualified, task_file_system
 
 _RANGES_PER_TASK = 16
 _RECORDS = pa.schema(
@@ -60,7 +60,7 @@ def write_archives(
     originals = stored(digests.groupBy("digest").agg(*ends).where("first_id < original_id"))
     revisits = digests.join(originals, "digest").where("page_id != original_id")
     revisits = lookup(revisits.select("page_id", "original_id").distinct())
-    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    folder, date = qualified(folder), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
     def write(batches: Batches) -> Batches:
         rows = (
