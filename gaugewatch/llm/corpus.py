@@ -55,6 +55,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(ids, kept["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def sample_by_hash(rows: DataFrame, n_rows: int, draw: Column) -> DataFrame:
+    """At most ``n_rows`` rows: those with the smallest 64-bit ``draw``, whatever the partitioning.
+
+    A limit alone would send that many rows from every partition to one task, so the draws that are
+    far too large go first.
+    """
+    share = (1.1 * n_rows + 200) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(n_rows)
+
+
 def sum_over_tasks(
     rows: DataFrame, vector_of: Callable[[Batches], np.ndarray], size: int
 ) -> np.ndarray:

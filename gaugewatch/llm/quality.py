@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.corpus import Batches, lookup, stored, texts_of
+from gaugewatch.frames import stack
+from gaugewatch.llm.corpus import Batches, lookup, sample_by_hash, stored, texts_of
 from gaugewatch.llm.quality_signals import AbuseSignals, JunkSignals
 from gaugewatch.llm.weak_labels import (
     ABSTAIN,
     ACCEPT,
     REJECT,
-    Features,
     LabelModel,
     LinearScorer,
     fit_label_model,
@@ -28,7 +28,7 @@ from gaugewatch.llm.weak_labels import (
 from gaugewatch.llm.words import text_batches
 
 _FAULTS = {"junk": JunkSignals, "abuse": AbuseSignals}
-_UNLABELLED_IMPORTANCE = 0.05
+_UNEXAMINED_IMPORTANCE = 0.05
 
 
 class FaultModel(NamedTuple):
@@ -105,8 +105,11 @@ def _cast_votes(batches: Batches) -> Batches:
 
 def _sample(texts: DataFrame, voted: DataFrame, n_rows: int, n_bytes: int) -> pa.Table:
     """The first documents in an order that does not depend on partitioning, with their texts."""
-    order = [F.col("abuse_review") == ABSTAIN, F.xxhash64("doc_id")]
-    chosen = voted.where(F.col("n_bytes") <= n_bytes).orderBy(*order).limit(n_rows)
+    order = unreviewed, draw = F.col("abuse_review") == ABSTAIN, F.xxhash64("doc_id")
+    fitting = voted.where(F.col("n_bytes") <= n_bytes)
+    groups = fitting.where(~unreviewed), fitting.where(unreviewed)
+    chosen = stack(sample_by_hash(group, n_rows, draw) for group in groups)
+    chosen = chosen.orderBy(*order).limit(n_rows)
     chosen = chosen.withColumn("total", F.sum("n_bytes").over(Window.orderBy(*order)))
     chosen = lookup(chosen.where(F.col("total") <= n_bytes).dropDuplicates(["doc_id"]))
     return texts.join(chosen, "doc_id").distinct().toArrow().sort_by("doc_id")
@@ -118,15 +121,13 @@ def _votes_of(rows: pa.Table, fault: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train_scorer(sample: pa.Table, fault: str, label_model: LabelModel) -> LinearScorer:
-    """Rows on which nobody voted only know the prior, and so count for little."""
-    parts, n_rows = [_FAULTS[fault]([]).features()], 0
+    """Where there are reviews, a row that merely escaped every labeller counts for little."""
+    parts, n_rows = [], 0
     for _, texts in text_batches(sample.to_batches()):
         features = _FAULTS[fault](texts).features()
         parts.append(features._replace(rows=features.rows + n_rows))
         n_rows += len(texts)
-    features = Features(*map(np.concatenate, zip(*parts)))
-    parts.clear()
     votes, reviews = _votes_of(sample, fault)
-    labelled = (votes != ABSTAIN).any(axis=1) | (reviews != ABSTAIN)
-    importance = np.where(labelled, 1, _UNLABELLED_IMPORTANCE)
-    return fit_scorer(features, label_model.posterior(votes, reviews), importance)
+    unexamined = (votes != REJECT).all(axis=1) & (reviews == ABSTAIN) & (reviews != ABSTAIN).any()
+    importance = np.where(unexamined, _UNEXAMINED_IMPORTANCE, 1)
+    return fit_scorer(parts, label_model.posterior(votes, reviews), importance)

@@ -5,13 +5,13 @@ from functools import cached_property
 
 import numpy as np
 
-from gaugewatch.llm.arrays import changes, mix
-from gaugewatch.llm.weak_labels import ABSTAIN, ACCEPT, REJECT, Features
-from gaugewatch.llm.words import BY_PUNCTUATION, WHITE_SPACE, hash_spans, split_words
+from gaugewatch.llm.arrays import changes, eight_bytes, mix
+from gaugewatch.llm.weak_labels import ABSTAIN, ACCEPT, REJECT, SLOT_BITS, Features
+from gaugewatch.llm.words import BY_PUNCTUATION, WHITE_SPACE, split_words
 
-_SLOT_BITS = 22
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6)
 _DAMPING_WORDS = 10
+_SHARE_SCALE = 7
 _CASED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 
 # Frequent function words of English, German, French and Spanish.
@@ -45,16 +45,17 @@ def _listed(words: str) -> np.ndarray:
     return split_words([words.encode()], BY_PUNCTUATION).hashes()
 
 
-def _vote(reject: np.ndarray, accept: np.ndarray | bool = False) -> np.ndarray:
+def _vote(reject: np.ndarray, accept: np.ndarray | bool = True) -> np.ndarray:
     return np.where(reject, REJECT, np.where(accept, ACCEPT, ABSTAIN))
 
 
 def _tally(owners: np.ndarray, hashes: np.ndarray) -> Features:
     """How often each text has each hash slot."""
-    keys = np.sort(owners << _SLOT_BITS | (hashes >> 64 - _SLOT_BITS).view(np.int64))
+    keys = np.sort(owners << SLOT_BITS | (hashes >> 64 - SLOT_BITS).view(np.int64))
     starts = np.flatnonzero(changes(keys))
     counts, keys = np.diff(starts, append=len(keys)), keys[starts]
-    return Features(keys >> _SLOT_BITS, keys & (1 << _SLOT_BITS) - 1, counts)
+    rows, slots = keys >> SLOT_BITS, keys & (1 << SLOT_BITS) - 1
+    return Features(rows.astype(np.int32), slots.astype(np.int32), counts)
 
 
 class JunkSignals:
@@ -107,8 +108,8 @@ class JunkSignals:
                 _vote(symbols > 0.2, symbols < 0.03),
                 _vote(long & (plain < 0.6), plain > 0.8),
                 _vote(long & (function_words < 0.02), function_words > 0.1),
-                _vote(capitals > 0.6),
-                _vote(stutter > 0.25),
+                _vote(capitals > 0.6, capitals < 0.4),
+                _vote(stutter > 0.25, stutter < 0.1),
                 _vote(loops > 0.45, long & (loops < 0.1)),
                 _vote(long & (variety < 1), long & (variety > 2)),
             )
@@ -120,7 +121,8 @@ class JunkSignals:
         loop_owners = np.repeat(np.arange(len(self._loops)), self._loops)
         codes = np.concatenate((shapes, np.full(len(loop_owners), 1 << 16, np.uint64)))
         rows, slots, counts = _tally(np.concatenate((self._owners, loop_owners)), mix(codes))
-        return Features(rows, slots, 3 * counts / (self._n_words[rows] + _DAMPING_WORDS))
+        shares = counts / (self._n_words[rows] + _DAMPING_WORDS)
+        return Features(rows, slots, _SHARE_SCALE * shares.astype(np.float32))
 
 
 class AbuseSignals:
@@ -142,9 +144,11 @@ class AbuseSignals:
 
     def features(self) -> Features:
         """The words and the word stems that occur."""
-        words = self._words
-        long = words.sizes >= _STEM_BYTES
-        stems = hash_spans(words.data, words.starts[long], np.full(long.sum(), _STEM_BYTES))
-        owners = np.concatenate((self._owners, self._owners[long]))
-        rows, slots, _ = _tally(owners, np.concatenate((self._hashes, mix(stems))))
-        return Features(rows, slots, np.ones(len(rows)))
+        words, owners, hashes = self._words, [self._owners], [self._hashes]
+        beginnings = eight_bytes(words.data)[words.starts]
+        for size in _STEM_BYTES:
+            long = words.sizes >= size
+            owners.append(self._owners[long])
+            hashes.append(mix(beginnings[long] << 64 - 8 * size | size))
+        rows, slots, _ = _tally(np.concatenate(owners), np.concatenate(hashes))
+        return Features(rows, slots, np.broadcast_to(np.float32(1), len(rows)))

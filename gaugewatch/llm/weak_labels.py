@@ -1,18 +1,23 @@
 """Learn from heuristic labellers: a label model, and a sparse linear scorer for its posteriors."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 ABSTAIN, ACCEPT, REJECT = 0, 1, 2
+SLOT_BITS = 22
 _PRIOR_COUNT = 0.1
-_RIDGE = 0.02
-_LEAST_GAIN = 12.0
+_RIDGE = 0.1
+_LEAST_GAIN, _LEAST_CURVE = 12.0, 0.25
 _FEATURES_PER_ROUND, _MOST_ROUNDS = 12, 30
 
 
 class LabelModel(NamedTuple):
-    """The share of bad documents, and ``emissions[is_bad, labeller, vote]`` as probabilities."""
+    """The share of bad documents, and ``emissions[is_bad, labeller, vote]`` as probabilities.
+
+    They hold given that the labeller votes. Abstaining is no evidence, and so counts as 1.
+    """
 
     prior: float
     emissions: np.ndarray
@@ -40,8 +45,9 @@ def fit_label_model(votes: np.ndarray, reviews: np.ndarray, counts: np.ndarray)
     for _ in range(500):
         mass = np.array([1 - bad, bad]) * counts
         tallies = np.tensordot(mass, cast, 1) + _PRIOR_COUNT
+        tallies[..., ABSTAIN] = tallies[..., ACCEPT] + tallies[..., REJECT]
         prior = (mass[1].sum() + _PRIOR_COUNT) / (counts.sum() + 1)
-        model = LabelModel(prior, tallies / tallies.sum(axis=2, keepdims=True))
+        model = LabelModel(prior, tallies / tallies[..., [ABSTAIN]])
         previous, bad = bad, model.posterior(votes, reviews)
         if np.allclose(previous, bad, atol=1e-7):
             break
@@ -75,33 +81,50 @@ class LinearScorer(NamedTuple):
         return _sigmoid(self.bias + sums)
 
 
-def fit_scorer(features: Features, targets: np.ndarray, importance: np.ndarray) -> LinearScorer:
+def fit_scorer(
+    parts: Sequence[Features], targets: np.ndarray, importance: np.ndarray
+) -> LinearScorer:
     """Fit soft ``targets``, adding features for as long as a score test finds significant ones.
 
-    Only evidence against a document is taken up, so a text unlike any other is not held to be bad.
+    The matrix comes in ``parts``, so that no step needs a copy of it.
     """
-    rows, slots, values = features
     chosen, design, weights = np.empty(0, np.int64), np.ones((len(targets), 1)), np.zeros(1)
     for _ in range(_MOST_ROUNDS):
         weights = _newton(design, weights, targets, importance)
         predicted = _sigmoid(design @ weights)
-        slope = np.bincount(slots, values * (importance * (targets - predicted))[rows])
-        curve = np.bincount(slots, values**2 * (importance * predicted * (1 - predicted))[rows])
-        gain = slope * np.abs(slope) / (curve + 0.25)
-        gain[chosen] = 0
-        significant = np.flatnonzero(gain > _LEAST_GAIN)
-        added = significant[np.argsort(-gain[significant])[:_FEATURES_PER_ROUND]]
+        errors, spreads = targets - predicted, predicted * (1 - predicted)
+        added = _telling_slots(parts, importance * errors, importance * spreads, chosen)
         if not len(added):
             break
-        taken = np.flatnonzero(np.isin(slots, added, kind="table"))
         columns = np.zeros((len(targets), len(added)))
-        columns[rows[taken], np.searchsorted(np.sort(added), slots[taken])] = values[taken]
-        chosen, design = np.append(chosen, np.sort(added)), np.hstack((design, columns))
+        for rows, slots, values in parts:
+            taken = np.flatnonzero(np.isin(slots, added, kind="sort"))
+            columns[rows[taken], np.searchsorted(added, slots[taken])] = values[taken]
+        chosen, design = np.append(chosen, added), np.hstack((design, columns))
         weights = np.append(weights, np.zeros(len(added)))
     order = np.argsort(chosen)
     return LinearScorer(weights[0], chosen[order], weights[1:][order])
 
 
+def _telling_slots(
+    parts: Sequence[Features], errors: np.ndarray, spreads: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The new features that best explain the bad documents which are still missed.
+
+    Only evidence against a document is taken up, so a text unlike any other is not held to be bad.
+    """
+    slope, curve = np.zeros((2, 1 << SLOT_BITS), np.float32)
+    errors, spreads = errors.astype(np.float32), spreads.astype(np.float32)
+    for rows, slots, values in parts:
+        np.add.at(slope, slots, values * errors[rows])
+        np.add.at(curve, slots, values * values * spreads[rows])
+    slope[chosen] = 0
+    rising = np.flatnonzero(slope > 1)
+    gain = slope[rising] ** 2 / (curve[rising] + _LEAST_CURVE)
+    best = np.argsort(-gain)[:_FEATURES_PER_ROUND]
+    return np.sort(rising[best[gain[best] > _LEAST_GAIN]])
+
+
 def _newton(
     design: np.ndarray, weights: np.ndarray, targets: np.ndarray, importance: np.ndarray
 ) -> np.ndarray:

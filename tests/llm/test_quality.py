@@ -63,3 +63,10 @@ def test_odd_rows_are_judged_and_blank_ones_go(spark):
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert classify_quality(docs, train_quality_classifier(docs)).count() == 0
+
+
+def test_documents_on_which_labellers_abstain_do_not_become_the_bad_class():
+    patterns = np.array([[ACCEPT] * 4, [ACCEPT, *[ABSTAIN] * 3], [ACCEPT, *[REJECT] * 3]])
+    unreviewed = np.full(3, ABSTAIN)
+    model = fit_label_model(patterns, unreviewed, np.array([1000, 50, 100]))
+    assert (model.posterior(patterns, unreviewed) > 0.5).tolist() == [False, False, True]
