@@ -44,7 +44,7 @@ def station_in_path(path: Column) -> Column:
 
 def cell_texts(measures: Sequence[str]) -> dict[str, Column]:
     """A reading's time and measures as CSV cells, by column name. Null is the empty cell."""
-    cells = {"timestamp": F.to_csv(F.struct("ts"), _CSV_FORMAT)}
+    cells = {"timestamp": F.when(F.isnotnull("ts"), F.to_csv(F.struct("ts"), _CSV_FORMAT))}
     cells |= {name: F.col(name).cast("string") for name in measures}
     return {name: F.coalesce(text, F.lit("")) for name, text in cells.items()}
 
