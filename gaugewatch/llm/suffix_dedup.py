@@ -7,7 +7,7 @@ bounded fan-out, so runs stay long and copies of a common passage collapse on th
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -18,19 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.llm.arrays import changes, distinct, group_minimum, offsets_of
-from gaugewatch.llm.corpus import Batches, stored, texts_of
+from gaugewatch.llm.corpus import Batches, lookup, stored, texts_of
 from gaugewatch.llm.loser_tree import PADDING, as_strings, neighbour_prefixes
 from gaugewatch.llm.suffix_runs import SEED_BYTES, Run, SuffixFormat, concatenate
 from gaugewatch.llm.words import text_batches
 
 _SEGMENT_BYTES = 1 << 16
 _RUN_ROWS = 200_000
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 3
 _HOT_SAMPLE = 0.01
 _FEWEST_HOT_SIGHTINGS = 16
 _PACKED_RUNS = "bucket long, run binary"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+_SPANS = "spans array<struct<start:long,end:long>>"
 
 
 def remove_repeated_passages(
@@ -49,7 +49,9 @@ def remove_repeated_passages(
     texts = texts_of(docs)
     spans = stored(_repeated_spans(texts, window, bucket_bytes, fan_out))
     by_document = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    return texts.join(by_document, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
+    merged = by_document.mapInArrow(_merge_spans, f"doc_id long, {_SPANS}")
+    marked = texts.join(lookup(merged, F.size("spans")), "doc_id", "left")
+    return marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, {_SPANS}, kept binary")
 
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
@@ -181,11 +183,16 @@ def _repeats(form: SuffixFormat, run: Run, shared: np.ndarray) -> np.ndarray:
     return run.take(found).spans(cut_before[found], cut_after[found])
 
 
-def _maximal_spans(packed: np.ndarray) -> Iterable[tuple[int, int]]:
-    packed = np.sort(packed)
-    starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return zip(starts[np.append(0, gaps + 1)].tolist(), ends[np.append(gaps, -1)].tolist())
+def _merge_spans(batches: Batches) -> Batches:
+    def maximal(packed: np.ndarray) -> list[tuple[int, int]]:
+        packed = np.sort(packed)
+        starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+        gaps = np.flatnonzero(starts[1:] > ends[:-1])
+        return list(zip(starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]))
+
+    for batch in batches:
+        spans = [maximal(packed.values.to_numpy()) for packed in batch["spans"]]
+        yield batch.set_column(1, "spans", pa.array(spans, pa.list_(_SPAN)))
 
 
 def _cut_out(batches: Batches) -> Batches:
@@ -193,8 +200,8 @@ def _cut_out(batches: Batches) -> Batches:
         found = iter(batch["spans"])
         for doc_ids, texts in text_batches([batch], 4 << 20):
             removed, kept = [], []
-            for text, packed in zip(texts, found):
-                spans = list(_maximal_spans(packed.values.to_numpy())) if packed.is_valid else []
+            for text, own in zip(texts, found):
+                spans = [(span["start"], span["end"]) for span in own.as_py() or ()]
                 gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
                 removed.append(spans)
                 kept.append(b"".join(text[left[1] : right[0]] for left, right in gaps))

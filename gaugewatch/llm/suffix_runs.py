@@ -166,7 +166,7 @@ class SuffixFormat:
         shared, places = neighbour_prefixes(run.rows) * ~first, offsets_of(run.n_places)
         starts = np.flatnonzero(first)
         shares = np.array_split(run.settled, len(starts))
-        compressor = zstandard.ZstdCompressor(level=1)
+        compressor = zstandard.ZstdCompressor()
         for (start, end), settled in zip(pairwise([*starts, len(order)]), shares):
             rows, lcps = run.rows[start:end], shared[start:end]
             sizes = self.sizes(rows)
