@@ -16,7 +16,7 @@ from gaugewatch.operators.resampling import (
     with_hourly_zscore,
 )
 from gaugewatch.operators.rolling import with_steps
-from gaugewatch.runtime import concurrently
+from gaugewatch.runtime import checkpoint, concurrently
 from gaugewatch.series import Series
 from gaugewatch.settings import RuleSettings, SpikeSettings
 from gaugewatch.sources.tables import write_result
@@ -53,7 +53,7 @@ class Studies:
 
     - ``raw_vs_hourly``: spread and typical step of both grains, and the hours that are outliers;
     - ``hourly_scores``: the hourly means with their z-scores;
-    - ``sensitivity``: recall and false alarms on seeded spikes, for each threshold.
+    - ``sensitivity``: recall and false alarms by threshold, for series long enough for a spike.
     """
 
     output: str
@@ -70,6 +70,6 @@ class Studies:
             comparison = compare_raw_with_hourly(series, self.output)
             return write_result(comparison, self.output, "raw_vs_hourly")
 
-        write_sweep = partial(write_result, sweep, self.output, "sensitivity")
-        comparison, sweep = concurrently(sweep.sparkSession, compare, write_sweep)
+        comparison, sweep = concurrently(sweep.sparkSession, compare, partial(checkpoint, sweep))
+        write_result(sweep.where("n_spikes > 0"), self.output, "sensitivity")
         return sweep.join(comparison, list(series.keys))

@@ -232,5 +232,5 @@ def test_collected_files_are_analysed_and_swept_where_they_lie(spark, small_dir,
     summary = spark.read.parquet(f"{folder}/station_summary").select("station_id", "n_rows")
     assert_same_rows(summary, run_sql(sizes, small_dir))
     sweep = spark.read.parquet(f"{folder}/sensitivity")
-    assert sweep.count() == summary.count()
+    assert sweep.count() == summary.where("n_rows > 100").count()
     assert sweep.agg(F.min(F.array_min("spike_pos"))).first()[0] >= 100
