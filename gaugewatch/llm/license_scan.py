@@ -99,6 +99,7 @@ def _template_grams(
     ]
     schema = "array<struct<template:int,exact:boolean,n_grams:int,place:int,gram:array<string>>>"
     rows = spark.range(1, numPartitions=1).select(F.inline(constant(grams, schema)))
+    # Spark hashes an array just as it hashes the same elements given one by one.
     return rows.withColumns({"hash": F.xxhash64("gram"), "width": F.size("gram")}).drop("gram")
 
 
