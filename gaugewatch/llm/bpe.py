@@ -1,34 +1,44 @@
 """Encode texts as BPE token ids and decode them again. Nothing is shuffled.
 
 Tokenizers are JSON files of the ``tokenizers`` library with byte-level symbols and marked word
-ends. The library only normalises and splits the distinct pieces of text; the merges are done by
+ends. That library normalises the distinct pieces of each batch; the merges are done by
 :class:`~gaugewatch.llm.bpe_trie.TrieEncoder`.
 """
 
 import hashlib
 import json
-import re
-import struct
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from array import array
+from codecs import charmap_decode
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugewatch.llm.arrays import list_column
+from gaugewatch.llm.arrays import offsets_of
 from gaugewatch.llm.bpe_trie import TrieEncoder
 from gaugewatch.llm.corpus import Batches, texts_of
 from gaugewatch.llm.words import text_batches
 
 _TRIE_TEXT_BYTES = 16 << 20
 _ROWS_AT_ONCE = 512
+_PIECES_AT_ONCE = 256
 _LARGEST_TOKENIZER_BYTES = 64 << 20
 
+# Byte-level symbols: visible Latin-1 bytes stand for themselves, and the others follow from U+0100.
+# Space and line feed occur in no word, and are kept as separators.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE and byte not in b" \n" else byte)
+    for byte in range(256)
+)
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Returns ``doc_id`` and the token ``ids`` of every text.
@@ -42,14 +52,11 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode_batches(batches: Batches) -> Batches:
         encoder = None
         for doc_ids, texts in text_batches(batches, _TRIE_TEXT_BYTES):
-            encoder = encoder or _PieceEncoder(json.loads(shared.value))
-            packed = encoder.encode({piece for text in texts for piece in text.split()})
-            for first in range(0, len(texts), _ROWS_AT_ONCE):
-                rows = slice(first, first + _ROWS_AT_ONCE)
-                ids = [b"".join(map(packed.get, text.split())) for text in texts[rows]]
-                lists = list_column([np.frombuffer(text_ids, "<i4") for text_ids in ids])
-                yield pa.record_batch({"doc_id": doc_ids[rows], "ids": lists})
-            packed.clear()
+            encoder = encoder or _TextEncoder(json.loads(shared.value))
+            done = 0
+            for ids in encoder.encode(texts):
+                yield pa.record_batch({"doc_id": doc_ids[done : done + len(ids)], "ids": ids})
+                done += len(ids)
 
     return texts_of(docs).mapInArrow(encode_batches, "doc_id long, ids array<int>")
 
@@ -99,39 +106,96 @@ def _read_definition(path: str) -> bytes:
     unsupported = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "unk_token")]
     if not model.get("end_of_word_suffix") or definition["decoder"] or any(unsupported):
         raise ValueError(f"{path} is not a plain BPE tokenizer with word ends.")
+    _word_pattern(definition)
     return content
 
 
-class _PieceEncoder:
-    """Encodes the pieces of text that lie between ASCII white space."""
+def _word_pattern(definition: dict) -> str:
+    match definition["pre_tokenizer"]:
+        case {
+            "pretokenizers": [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        }:
+            return pattern
+    raise ValueError("The tokenizer must find its words by a pattern and spell them in bytes.")
+
+
+class _TextEncoder:
+    """Encodes texts by the pieces that lie between their ASCII white space."""
 
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._trie = TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"])
-        self._special = {added["content"]: added["id"] for added in definition["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        special = {added["content"]: added["id"] for added in definition["added_tokens"]}
+        self._fixed = {" ": [], **{content: [token] for content, token in special.items()}}
+        longest_first = sorted(special, key=len, reverse=True)
+        any_special = "|".join(map(regex.escape, longest_first)) or "(?!)"
+        self._special_pattern = regex.compile(f"({any_special})")
         bare = definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         front = Tokenizer.from_str(json.dumps(bare))
         self._normalise = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
-
-    def _words(self, piece: bytes) -> Iterator[str | int]:
-        """The words of a piece, with the ids of special tokens between them."""
-        for part in self._special_pattern.split(piece.decode(errors="replace")):
-            if part in self._special:
-                yield self._special[part]
-            else:
-                for word, _ in self._split(self._normalise(part)):
-                    yield word
-
-    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
-        """Each piece's ids as packed 32-bit integers."""
-        encoded = {piece: tuple(self._words(piece)) for piece in pieces}
-        packed = {token: struct.pack("<i", token) for token in self._special.values()}
-        for word, tokens in self._trie.encode(set().union(*encoded.values()) - packed.keys()):
-            packed[word] = struct.pack(f"<{len(tokens)}i", *tokens)
-        for piece, words in encoded.items():
-            encoded[piece] = b"".join(map(packed.get, words))
-        return encoded
+        self._word_or_space = regex.compile(f" |{_word_pattern(definition)}")
+
+    def _words(self, pieces: str) -> list[str]:
+        """The words in byte-level symbols, the special tokens and the spaces between the pieces.
+
+        All pieces are normalised and split at once, unless they hold a special token or a character
+        that cannot be printed, on whose kind regex engines may disagree.
+        """
+        normalised = self._normalise(pieces)
+        if not self._special_pattern.search(pieces) and pieces.isprintable():
+            if normalised.count(" ") == pieces.count(" "):
+                found = "\n".join(self._word_or_space.findall(normalised)).encode()
+                return charmap_decode(found, None, _BYTE_SYMBOLS)[0].split("\n")
+        words = []
+        for part in self._special_pattern.split(pieces):
+            for piece in regex.split("( )", part):
+                if piece in self._fixed:
+                    words.append(piece)
+                else:
+                    words += [word for word, _ in self._split(self._normalise(piece))]
+        return words
+
+    def encode(self, texts: Sequence[bytes]) -> Iterator[pa.ListArray]:
+        """The texts' ids, a few at a time. Each distinct piece and word is encoded only once."""
+        pieces = pc.unique(pa.chunked_array(lists.flatten().unique() for lists in _pieces(texts)))
+        pieces = pieces.filter(pc.not_equal(pieces, ""))
+        by_piece = self._encode_pieces(pieces)
+        for lists in _pieces(texts):
+            yield _concatenated(by_piece, pc.index_in(lists.flatten(), pieces), lists.offsets)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        chunks = [pa.array([], pa.string())]
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            joined = " ".join([*pieces[first : first + _PIECES_AT_ONCE].to_pylist(), ""])
+            chunks.append(pa.array(self._words(joined), pa.string()))
+        words = pa.concat_arrays(chunks).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+
+        spellings, ids, ends = [], array("i"), array("i", [0])
+        ordinary = (word for word in words.dictionary.to_pylist() if word not in self._fixed)
+        for word, tokens in chain(self._fixed.items(), self._trie.encode(ordinary)):
+            spellings.append(word)
+            ids.extend(tokens)
+            ends.append(len(ids))
+        by_word = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        numbers = pc.index_in(words.dictionary, pa.array(spellings)).take(words.indices)
+        spaces = np.flatnonzero(numbers.to_numpy() == spellings.index(" "))
+        return _concatenated(by_word, numbers, np.append(0, spaces))
+
+
+def _pieces(texts: Sequence[bytes]) -> Iterator[pa.ListArray]:
+    for some in batched(texts, _ROWS_AT_ONCE):
+        yield pc.ascii_split_whitespace(pa.array([text.decode(errors="replace") for text in some]))
+        # Arrow's allocator would otherwise keep every freed hash table while the worker lives.
+        pa.default_memory_pool().release_unused()
+
+
+def _concatenated(lists: pa.ListArray, chosen: pa.Array, bounds: pa.Array) -> pa.ListArray:
+    """The chosen lists one after the other, regrouped at ``bounds``. Null chooses none."""
+    taken = lists.take(chosen)
+    return pa.ListArray.from_arrays(taken.offsets.take(bounds), taken.values)

@@ -8,12 +8,12 @@ last token of the prefix before it (Berglund and van der Merwe, "Formalizing BPE
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cache, lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 _WORD_ENDS = ""
-_REMEMBERED_PAIRS = 1 << 17
+_BRANCH_SYMBOLS = 3
+_REMEMBERED_PAIRS = 1 << 18
 
 
 class TrieEncoder:
@@ -22,7 +22,7 @@ class TrieEncoder:
     def __init__(
         self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str
     ) -> None:
-        self._word_end = word_end
+        self._word_end, self._n_ids = word_end, max(vocabulary.values()) + 1
         self._ranks = {
             (vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)
         }
@@ -37,8 +37,8 @@ class TrieEncoder:
                 self._origins[vocabulary[left + right]] = (rank, *pair)
         bodies = {text.removesuffix(word_end) for text in self._tokens}
         self._beginnings = {body[:size] for body in bodies for size in range(len(body) + 1)}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._endings = cache(self._tokens_ending)
+        self._compatible: dict[int, bool] = {}
+        self._endings: dict[str, tuple[tuple[int, int], ...]] = {}
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge ranked before ``until`` reaches across the border of two tokens.
@@ -58,30 +58,41 @@ class TrieEncoder:
                 return True
         return False
 
-    def _tokens_ending(self, state: str) -> list[tuple[int, int]]:
+    def _tokens_ending(self, state: str) -> tuple[tuple[int, int], ...]:
         """The tokens with which ``state`` ends and their numbers of symbols, longest first."""
-        size = len(state.removesuffix(self._word_end))
-        starts = [start for start in range(size) if state[start:] in self._tokens]
-        return [(self._tokens[state[start:]], size - start) for start in starts]
+        if state not in self._endings:
+            size = len(state.removesuffix(self._word_end))
+            endings = self._tokens_ending(state[1:]) if size > 1 else ()
+            if state in self._tokens:
+                endings = ((self._tokens[state], size), *endings)
+            self._endings[state] = endings
+        return self._endings[state]
 
     def _last_token(self, state: str, path: list[tuple[int, int]]) -> tuple[int, int]:
         """The last token of the prefix that is one symbol longer than ``path``."""
-        for ending in self._endings(state):
+        for ending in self._endings.get(state) or self._tokens_ending(state):
             token, size = ending
-            if size > len(path) or self._compatible(path[-size][0], token):
+            if size > len(path):
+                return ending
+            fits = self._compatible.get(pair := path[-size][0] * self._n_ids + token)
+            if fits is None:
+                fits = self._compatible[pair] = self._stay_apart(path[-size][0], token)
+            if fits:
                 return ending
         raise ValueError("The vocabulary lacks a symbol of the text.")
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each distinct word with its token ids. One branch of the trie is held at a time."""
-        for _, branch in groupby(sorted(words), itemgetter(0)):
+        for _, branch in groupby(sorted(words), itemgetter(slice(_BRANCH_SYMBOLS))):
             root: dict = {}
             for word in branch:
                 node = root
                 for symbol in word:
-                    node = node.setdefault(symbol, {})
+                    node = node.get(symbol) or node.setdefault(symbol, {})
                 node[_WORD_ENDS] = word
             yield from self._walk(root)
+            if len(self._compatible) > _REMEMBERED_PAIRS:
+                self._compatible.clear()
 
     def _walk(self, root: dict) -> Iterator[tuple[str, list[int]]]:
         """A node's state is the longest end of its prefix with which some token begins."""

@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 import struct
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,14 @@ def test_ids_and_decoded_texts_match_the_library(spark):
     assert tuples(result) == expected
 
 
+def test_every_printable_character_is_split_as_the_library_splits_it(spark):
+    printable = [chr(code) for code in range(0x32400) if chr(code).isprintable()]
+    texts = [" ".join(f"a{c} {c}!" for c in some) for some in batched(printable, 1000)]
+    library = Tokenizer.from_file(default_tokenizer())
+    expected = [(n, library.encode(text).ids) for n, text in enumerate(texts)]
+    assert tuples(bpe.encode(documents(spark, enumerate(texts)), default_tokenizer())) == expected
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_trie_agrees_on_random_merge_tables(seed):
     rng, tokens, merges = random.Random(seed), ["a", "b", "a$", "b$"], []
