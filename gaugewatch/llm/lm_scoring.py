@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.llm.corpus import Batches, sum_over_tasks, texts_of
 from gaugewatch.llm.window_network import NetworkShape, WindowNetwork
-from gaugewatch.llm.words import BY_PUNCTUATION, Words, split_words, text_batches
+from gaugewatch.llm.words import BY_WHITE_SPACE, Words, split_words, text_batches
 
 _RARE = 0
 _STEP_TOKENS = 4096
@@ -72,7 +72,7 @@ def train_language_model(
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     """Returns ``doc_id``, ``n_tokens``, the summed ``log_likelihood`` and ``pseudo_perplexity``.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters; A-Z match a-z. A text without
+    Words lie between ASCII white space, so symbols are scored too; A-Z match a-z. A text without
     words, or a null one, has likelihood 0 and no perplexity. A long text is scored in steps of
     bounded size. A repeated row gets its result again.
     """
@@ -101,7 +101,7 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
 
 def _slots(batches: Batches, n_slots: int) -> Iterator[tuple[np.ndarray, Words, np.ndarray]]:
     for doc_ids, texts in text_batches(batches, _SHUFFLED_BYTES):
-        words = split_words(texts, BY_PUNCTUATION)
+        words = split_words(texts, BY_WHITE_SPACE)
         yield doc_ids, words, (words.hashes() % np.uint64(n_slots)).view(np.int64)
 
 

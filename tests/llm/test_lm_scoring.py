@@ -59,6 +59,14 @@ def test_held_out_text_scores_far_better_than_its_shuffled_words(spark):
     assert ordered.pseudo_perplexity < 2 < 30 < shuffled.pseudo_perplexity
 
 
+def test_symbol_noise_makes_prose_less_likely(spark):
+    corpus = documents(spark, [(n, prose(n, 200)) for n in range(200)])
+    model = train_language_model(corpus, SHAPE, n_slots=1 << 18)
+    held_out = enumerate([prose(999, 200), prose(999, 200).replace(" ", "$$ ")])
+    clean, noisy = score_documents(documents(spark, held_out), model).sort("doc_id").collect()
+    assert noisy.pseudo_perplexity > 10 * clean.pseudo_perplexity
+
+
 def test_odd_rows_get_the_same_scores_in_any_batch(spark):
     rows = with_odd_rows([prose(0, 50), prose(1, 30_000)])
     model = train_language_model(documents(spark, rows), SHAPE, n_slots=1 << 12)
