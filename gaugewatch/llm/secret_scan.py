@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import computed_once
-from gaugewatch.llm.corpus import stored, texts_of
+from gaugewatch.llm.corpus import sample_by_hash, stored, texts_of
 from gaugewatch.llm.sql_forest import Forest, fit_forest
 
 _CONTEXT_CHARACTERS = 48
@@ -34,7 +34,7 @@ _SETTINGS_PATHS = "conf credential deploy env prod secret setting"
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Assigned values and long tokens with a digit: what a reviewer or the forest has to judge.
+    """Assigned values and long tokens with a digit: what a person or the forest has to judge.
 
     Returns ``doc_id``, ``start`` (in characters, from 0), the ``candidate``, the text ``before``
     and ``after`` it, and the ``path`` from the column of that name.
@@ -78,7 +78,7 @@ def train_secret_filter(
     """
     judged = findings.where(F.col("is_secret").isNotNull())
     sample = judged.select("candidate", "before", "after", "path", "is_secret")
-    sample = sample.orderBy(F.xxhash64(F.lit(seed), *sample.columns)).limit(sample_rows)
+    sample = sample_by_hash(sample, sample_rows, F.xxhash64(F.lit(seed), *sample.columns))
     label = F.col("is_secret").cast("double").alias("label")
     examples = stored(sample.select(_features().alias("features"), label))
     if examples.select("label").distinct().count() < 2:
