@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,16 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
         context.listenerBus().waitUntilEmpty()
         return set(tracker.getJobIdsForGroup())
 
+    def written(stage: int) -> int:
+        try:
+            return context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError:
+            if tracker.getStageInfo(stage):
+                raise
+            # A long session forgets skipped stages first, and those wrote nothing.
+            return 0
+
     earlier = jobs()
     action()
     stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    return sum(map(written, stages))
