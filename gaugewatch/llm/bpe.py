@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugewatch.llm.arrays import offsets_of
 from gaugewatch.llm.bpe_trie import TrieEncoder
 from gaugewatch.llm.corpus import Batches, texts_of
 from gaugewatch.llm.words import text_batches
