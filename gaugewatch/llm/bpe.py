@@ -1,7 +1,8 @@
 """Encode texts as BPE token ids and decode them again. Nothing is shuffled.
 
-Tokenizers are JSON files of the ``tokenizers`` library with byte-level symbols and marked word
-ends. That library normalises the distinct pieces of each batch; the merges are done by
+Tokenizers are JSON files of the ``tokenizers`` library with byte-level symbols, of two kinds: those
+that drop white space and mark word ends, and those that keep it, so that decoding restores the
+text. That library normalises the texts; the merges are done by
 :class:`~gaugewatch.llm.bpe_trie.TrieEncoder`.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gaugewatch.llm.arrays import offsets_of
 from gaugewatch.llm.bpe_trie import TrieEncoder
 from gaugewatch.llm.corpus import Batches, texts_of
 from gaugewatch.llm.words import text_batches
@@ -31,27 +33,29 @@ _PIECES_AT_ONCE = 256
 _LARGEST_TOKENIZER_BYTES = 64 << 20
 
 # Byte-level symbols: visible Latin-1 bytes stand for themselves, and the others follow from U+0100.
-# Space and line feed occur in no word, and are kept as separators.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = "".join(
-    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE and byte not in b" \n" else byte)
-    for byte in range(256)
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
 )
+_SYMBOLS_BUT_SPACE = _BYTE_SYMBOLS.replace(_BYTE_SYMBOLS[ord(" ")], " ")
+
+# The words of a tokenizer that keeps white space. Its file implies this pattern without stating it.
+_SPACED_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Returns ``doc_id`` and the token ``ids`` of every text.
 
-    Nothing is added, padded or cut, and a special token that the text spells out gets its id. Null,
-    empty and blank texts have no tokens. The work is linear in the length of a word, however long.
-    A repeated row gets its result again.
+    Nothing is added, padded or cut, and a special token that the text spells out gets its id. Null
+    and empty texts have no tokens, nor have blank ones if the tokenizer drops white space. The work
+    is linear in the length of a word, however long. A repeated row gets its result again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_path))
 
     def encode_batches(batches: Batches) -> Batches:
         encoder = None
         for doc_ids, texts in text_batches(batches, _TRIE_TEXT_BYTES):
-            encoder = encoder or _TextEncoder(json.loads(shared.value))
+            encoder = encoder or _encoder_for(json.loads(shared.value))
             done = 0
             for ids in encoder.encode(texts):
                 yield pa.record_batch({"doc_id": doc_ids[done : done + len(ids)], "ids": ids})
@@ -61,10 +65,16 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Column:
-    """The tokens of an id list, joined by spaces. Unknown ids are skipped, and null stays null."""
+    """The text of an id list. Unknown ids are skipped, and null stays null.
+
+    A tokenizer that keeps white space gives back the text, with U+FFFD where the ids cut through a
+    character. One that marks word ends gives its tokens, joined by spaces.
+    """
     definition = json.loads(_read_definition(tokenizer_path))
-    names = {token: text for text, token in definition["model"]["vocab"].items()}
-    names |= {added["id"]: added["content"] for added in definition["added_tokens"]}
+    restores = _keeps_white_space(definition)
+    spelling, separator = (_bytes_of, b"") if restores else (str.encode, b" ")
+    names = {token: spelling(text) for text, token in definition["model"]["vocab"].items()}
+    names |= {added["id"]: added["content"].encode() for added in definition["added_tokens"]}
     shared = spark.sparkContext.broadcast((pa.array(list(names), pa.int32()), [*names.values()]))
 
     @F.arrow_udf("string")
@@ -78,7 +88,8 @@ def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Colum
             offsets = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
             tokens = texts.take(places.drop_null())
             token_lists = pa.ListArray.from_arrays(offsets, tokens, mask=part.is_null())
-            spelled.append(pc.binary_join(token_lists, " "))
+            joined = pc.binary_join(token_lists, separator)
+            spelled.append(_repaired(joined) if restores else joined.view(pa.string()))
         return pa.concat_arrays(spelled)
 
     return spell(ids)
@@ -96,19 +107,46 @@ def ids_sha256(ids: Column | str) -> Column:
     return digest(ids)
 
 
+def _bytes_of(symbols: str) -> bytes:
+    return bytes(map(_BYTE_SYMBOLS.index, symbols))
+
+
+def _in_symbols(words: Sequence[str], symbols: str) -> list[str]:
+    """Spell many words at once. The byte FF keeps them apart, as it never occurs in UTF-8."""
+    joined = b"\xff".join(map(str.encode, words))
+    return charmap_decode(joined, None, symbols)[0].split("\xff") if words else []
+
+
+def _repaired(texts: pa.Array) -> pa.Array:
+    decoded = [text and text.decode(errors="replace") for text in texts.to_pylist()]
+    return pa.array(decoded, pa.string())
+
+
 def _read_definition(path: str) -> bytes:
-    """The tokenizer file, once it is known to be of the supported kind and of bounded size."""
+    """The tokenizer file, once it is known to be of a supported kind and of bounded size."""
     if Path(path).stat().st_size > _LARGEST_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer.")
     definition = json.loads(content := Path(path).read_bytes())
     model = definition["model"]
-    unsupported = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "unk_token")]
-    if not model.get("end_of_word_suffix") or definition["decoder"] or any(unsupported):
-        raise ValueError(f"{path} is not a plain BPE tokenizer with word ends.")
-    _word_pattern(definition)
+    options = "dropout", "continuing_subword_prefix", "unk_token", "ignore_merges"
+    marks_ends = model.get("end_of_word_suffix") and not definition["decoder"]
+    if any(map(model.get, options)) or not (marks_ends or _keeps_white_space(definition)):
+        raise ValueError(f"{path} is not a plain BPE tokenizer with word ends or white space.")
+    if marks_ends:
+        _word_pattern(definition)
     return content
 
 
+def _keeps_white_space(definition: dict) -> bool:
+    match definition:
+        case {
+            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+            "decoder": {"type": "ByteLevel"},
+        }:
+            return not definition["model"].get("end_of_word_suffix")
+    return False
+
+
 def _word_pattern(definition: dict) -> str:
     match definition["pre_tokenizer"]:
         case {
@@ -121,13 +159,17 @@ def _word_pattern(definition: dict) -> str:
     raise ValueError("The tokenizer must find its words by a pattern and spell them in bytes.")
 
 
-class _TextEncoder:
-    """Encodes texts by the pieces that lie between their ASCII white space."""
+def _encoder_for(definition: dict) -> "_SpacedEncoder | _WordEndEncoder":
+    return (_SpacedEncoder if _keeps_white_space(definition) else _WordEndEncoder)(definition)
+
+
+class _Encoder:
+    """What both kinds of tokenizer share: special tokens, the normaliser and the trie."""
 
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._trie = TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"])
+        self._trie = TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         special = {added["content"]: added["id"] for added in definition["added_tokens"]}
         self._fixed = {" ": [], **{content: [token] for content, token in special.items()}}
         longest_first = sorted(special, key=len, reverse=True)
@@ -137,6 +179,52 @@ class _TextEncoder:
         front = Tokenizer.from_str(json.dumps(bare))
         self._normalise = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
+
+    def _encode_words(self, chunks: Sequence[pa.Array]) -> tuple[pa.ListArray, pa.Array]:
+        """The ids of each distinct word, and for every word its place among those. A space has 0."""
+        words = pa.concat_arrays([pa.array([], pa.string()), *chunks]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        spellings, ids, ends = [], array("i"), array("i", [0])
+        ordinary = (word for word in words.dictionary.to_pylist() if word not in self._fixed)
+        for word, tokens in chain(self._fixed.items(), self._trie.encode(ordinary)):
+            spellings.append(word)
+            ids.extend(tokens)
+            ends.append(len(ids))
+        by_word = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        return by_word, pc.index_in(words.dictionary, pa.array(spellings)).take(words.indices)
+
+
+class _SpacedEncoder(_Encoder):
+    """Encodes texts whose white space is part of their words."""
+
+    def _words(self, text: str) -> list[str]:
+        """The library splits text with unprintable characters, on which regex engines disagree."""
+        words = []
+        for place, part in enumerate(self._special_pattern.split(text)):
+            if place % 2:
+                words.append(part)
+            elif regex.sub("[\t\n\r]", "", part := self._normalise(part)).isprintable():
+                words += _in_symbols(regex.findall(_SPACED_WORD, part), _BYTE_SYMBOLS)
+            else:
+                words += [word for word, _ in self._split(part)]
+        return words
+
+    def encode(self, texts: Sequence[bytes]) -> Iterator[pa.ListArray]:
+        """The texts' ids, a few at a time. Each distinct word is encoded only once."""
+        words = (self._words(text.decode(errors="replace")) for text in texts)
+        chunks = [pa.array(own, pa.string()) for own in words]
+        by_word, numbers = self._encode_words(chunks)
+        bounds = offsets_of([len(chunk) for chunk in chunks])
+        for first in range(0, len(texts), _ROWS_AT_ONCE):
+            ends = bounds[first : first + _ROWS_AT_ONCE + 1]
+            yield _concatenated(by_word, numbers[ends[0] : ends[-1]], ends - ends[0])
+
+
+class _WordEndEncoder(_Encoder):
+    """Encodes texts by the pieces that lie between their ASCII white space."""
+
+    def __init__(self, definition: dict) -> None:
+        super().__init__(definition)
         self._word_or_space = regex.compile(f" |{_word_pattern(definition)}")
 
     def _words(self, pieces: str) -> list[str]:
@@ -148,8 +236,7 @@ class _TextEncoder:
         normalised = self._normalise(pieces)
         if not self._special_pattern.search(pieces) and pieces.isprintable():
             if normalised.count(" ") == pieces.count(" "):
-                found = "\n".join(self._word_or_space.findall(normalised)).encode()
-                return charmap_decode(found, None, _BYTE_SYMBOLS)[0].split("\n")
+                return _in_symbols(self._word_or_space.findall(normalised), _SYMBOLS_BUT_SPACE)
         words = []
         for part in self._special_pattern.split(pieces):
             for piece in regex.split("( )", part):
@@ -168,22 +255,12 @@ class _TextEncoder:
             yield _concatenated(by_piece, pc.index_in(lists.flatten(), pieces), lists.offsets)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        chunks = [pa.array([], pa.string())]
+        chunks = []
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
             joined = " ".join([*pieces[first : first + _PIECES_AT_ONCE].to_pylist(), ""])
             chunks.append(pa.array(self._words(joined), pa.string()))
-        words = pa.concat_arrays(chunks).dictionary_encode()
-        pa.default_memory_pool().release_unused()
-
-        spellings, ids, ends = [], array("i"), array("i", [0])
-        ordinary = (word for word in words.dictionary.to_pylist() if word not in self._fixed)
-        for word, tokens in chain(self._fixed.items(), self._trie.encode(ordinary)):
-            spellings.append(word)
-            ids.extend(tokens)
-            ends.append(len(ids))
-        by_word = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        numbers = pc.index_in(words.dictionary, pa.array(spellings)).take(words.indices)
-        spaces = np.flatnonzero(numbers.to_numpy() == spellings.index(" "))
+        by_word, numbers = self._encode_words(chunks)
+        spaces = np.flatnonzero(numbers.to_numpy() == 0)
         return _concatenated(by_word, numbers, np.append(0, spaces))
 
 

@@ -17,6 +17,15 @@ from gaugewatch.llm.queries import default_tokenizer
 from tests.llm.corpora import documents, identified, prose, tuples, with_odd_rows
 
 
+def tokenizer_file(name):
+    return str(Path(default_tokenizer()).with_name(name))
+
+
+@pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def path(request):
+    return tokenizer_file(request.param)
+
+
 def hard_texts():
     rng = random.Random(0)
     anything = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
@@ -29,12 +38,13 @@ def hard_texts():
         *(letters * times for letters in ("a", "ha", "!", "🙂") for times in range(1, 20)),
         *("".join(rng.choices(anything, k=200)) for _ in range(100)),
         *("".join(rng.choices(awkward, k=60)) for _ in range(1500)),
+        *("".join(rng.choices("ab's1.  \t\r\nÿĠ", k=40)) for _ in range(500)),
         *("".join(rng.choices(vocabulary, k=20)).replace("</w>", "") for _ in range(300)),
     ]
 
 
-def test_ids_and_decoded_texts_match_the_library(spark):
-    rows, path = with_odd_rows(hard_texts()), default_tokenizer()
+def test_ids_and_decoded_texts_match_the_library(spark, path):
+    rows = with_odd_rows(hard_texts())
     library, expected = Tokenizer.from_file(path), []
     for doc_id, text in sorted(identified(rows)):
         ids = library.encode(text, add_special_tokens=False).ids
@@ -45,12 +55,28 @@ def test_ids_and_decoded_texts_match_the_library(spark):
     assert tuples(result) == expected
 
 
-def test_every_printable_character_is_split_as_the_library_splits_it(spark):
+def test_a_tokenizer_that_keeps_white_space_restores_every_text(spark):
+    rows, path = with_odd_rows(hard_texts()), tokenizer_file("byte_bpe_50k.json")
+    encoded = bpe.encode(documents(spark, rows), path)
+    restored = encoded.select("doc_id", bpe.decode(spark, "ids", path))
+    assert tuples(restored) == sorted(identified(rows))
+
+
+def test_ids_that_cut_through_characters_decode_as_in_the_library(spark):
+    rng, path = random.Random(0), tokenizer_file("byte_bpe_50k.json")
+    rows = [(n, rng.choices(range(300), k=n % 9)) for n in range(500)]
+    lists = spark.createDataFrame([*rows, (500, None)], "n long, ids array<int>")
+    expected = Tokenizer.from_file(path).decode_batch([ids for _, ids in rows])
+    decoded = lists.select("n", bpe.decode(spark, "ids", path))
+    assert tuples(decoded) == list(enumerate([*expected, None]))
+
+
+def test_every_printable_character_is_split_as_the_library_splits_it(spark, path):
     printable = [chr(code) for code in range(0x32400) if chr(code).isprintable()]
     texts = [" ".join(f"a{c} {c}!" for c in some) for some in batched(printable, 1000)]
-    library = Tokenizer.from_file(default_tokenizer())
+    library = Tokenizer.from_file(path)
     expected = [(n, library.encode(text).ids) for n, text in enumerate(texts)]
-    assert tuples(bpe.encode(documents(spark, enumerate(texts)), default_tokenizer())) == expected
+    assert tuples(bpe.encode(documents(spark, enumerate(texts)), path)) == expected
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -75,7 +101,8 @@ def test_decoding_skips_unknown_ids_and_keeps_nulls(spark):
     assert [row[0] for row in decoded] == ["a</w> b</w>", None, ""]
 
 
-def test_an_empty_table_gives_no_rows_and_other_tokenizers_are_refused(spark):
+def test_an_empty_table_gives_no_rows_and_other_tokenizers_are_refused(spark, tmp_path):
     assert bpe.encode(documents(spark, []), default_tokenizer()).count() == 0
+    Tokenizer(BPE()).save(str(tmp_path / "bare.json"))
     with pytest.raises(ValueError, match="word ends"):
-        bpe.encode(documents(spark, []), Path(default_tokenizer()).with_name("byte_bpe_50k.json"))
+        bpe.encode(documents(spark, []), tmp_path / "bare.json")
