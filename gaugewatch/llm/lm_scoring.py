@@ -1,8 +1,9 @@
 """Score documents by masked pseudo-likelihood (Salazar et al., 2020) under a model of the corpus.
 
 Every word is predicted from its neighbours on both sides, and the log-probabilities are summed.
-Words are hashed into slots and counted over the whole corpus. The most frequent slots are the
-network's tokens. All others are one token, within which a slot has the share of its count.
+The most frequent words are the network's tokens. All others are one token, within which a word has
+the share of its count. The counts are a table of every word of the corpus: its head is broadcast,
+and the few words of a text that lie in its tail are looked up by a join.
 """
 
 from collections.abc import Iterator
@@ -10,12 +11,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugewatch.llm.corpus import Batches, sum_over_tasks, texts_of
+from gaugewatch.llm.corpus import Batches, stored, sum_over_tasks, texts_of
 from gaugewatch.llm.window_network import NetworkShape, WindowNetwork
 from gaugewatch.llm.words import BY_WHITE_SPACE, Words, split_words, text_batches
 
@@ -23,50 +25,66 @@ _RARE = 0
 _STEP_TOKENS = 4096
 _SHUFFLED_BYTES = 2 << 20
 _LEARNING_RATE = 0.1
-_SMOOTHING = 0.05
+_UNSEEN_COUNT = 0.05
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The 64-bit hashes of all words of a corpus, with their counts, which sum to ``n_words``.
+
+    The ``head`` is in order of falling count. The ``tail`` has ``word`` and ``count`` for the rest.
+    """
+
+    head: np.ndarray
+    head_counts: np.ndarray
+    tail: DataFrame
+    n_words: int
+
+    def token_counts(self, shape: NetworkShape) -> np.ndarray:
+        """How often each of the network's tokens occurs. The rare one covers unseen words too."""
+        own = self.head_counts[: shape.n_tokens - 1]
+        counts = np.append(self.n_words - own.sum() + _UNSEEN_COUNT, own)
+        return np.pad(counts, (0, shape.n_tokens - len(counts)))
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """The network, and for each slot its token and its log-probability within that token."""
+    """The network and the words that it was trained on."""
 
     shape: NetworkShape
     weights: np.ndarray
-    tokens: np.ndarray
-    log_shares: np.ndarray
+    vocabulary: Vocabulary
 
 
 def train_language_model(
     docs: DataFrame,
     shape: NetworkShape = NetworkShape(),
-    n_slots: int = 1 << 21,
+    head_words: int = 500_000,
     epochs: int = 1,
     rounds: int = 2,
     seed: int = 0,
 ) -> MaskedLanguageModel:
-    """Train on every word of every document, ``epochs`` times.
+    """Count every word of every document, and train on all of them ``epochs`` times.
 
     An epoch takes ``rounds``, each with its own share of the documents. In a round, all tasks run
-    Adagrad from the same weights, and their results are averaged by their numbers of words. The
-    model's size follows from ``shape`` and ``n_slots`` alone. Without words, it is uniform.
+    Adagrad from the same weights, and their results are averaged by their numbers of words. At most
+    ``head_words`` words are broadcast; as long as they include the network's tokens, their number
+    does not change the scores. An empty corpus gives an untrained model.
     """
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
-    counts = sum_over_tasks(texts, partial(_count_slots, n_slots), n_slots)
-    frequent = np.argsort(-counts, kind="stable")[: shape.n_tokens - 1]
-    tokens = np.full(n_slots, _RARE, np.int32)
-    tokens[frequent] = np.arange(1, shape.n_tokens)
-    totals = np.bincount(tokens, counts + _SMOOTHING)
-    log_shares = np.log((counts + _SMOOTHING) / totals[tokens]).astype(np.float32)
-
-    weights = WindowNetwork.untrained(shape, np.bincount(tokens, counts), seed).weights
+    vocabulary = _count_words(texts, head_words)
+    weights = WindowNetwork.untrained(shape, vocabulary.token_counts(shape), seed).weights
+    head = context.broadcast(vocabulary.head[: shape.n_tokens - 1])
     for turn in range(epochs * rounds):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn % rounds)
-        start = context.broadcast((weights, tokens))
-        sums = sum_over_tasks(share, partial(_train, shape, start, seed + turn), len(weights) + 1)
+        start = context.broadcast(weights)
+        train = partial(_train, shape, head, start, seed + turn)
+        sums = sum_over_tasks(share, train, len(weights) + 1)
         start.destroy()
         if n_words := sums[-1]:
             weights = (sums[:-1] / n_words).astype(np.float32)
-    return MaskedLanguageModel(shape, weights, tokens, log_shares)
+    head.destroy()
+    return MaskedLanguageModel(shape, weights, vocabulary)
 
 
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
@@ -76,49 +94,69 @@ def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     words, or a null one, has likelihood 0 and no perplexity. A long text is scored in steps of
     bounded size. A repeated row gets its result again.
     """
-    shape = model.shape
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.weights, model.tokens, model.log_shares)
+    shape, vocabulary = model.shape, model.vocabulary
+    n_rare = float(vocabulary.token_counts(shape)[_RARE])
+    # A word of the tail has rank -1, and the join below adds its share.
+    log_shares = np.append(np.log(vocabulary.head_counts / n_rare), 0).astype(np.float32)
+    log_shares[: shape.n_tokens - 1] = 0
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, vocabulary.head, log_shares))
+    scored = texts_of(docs).mapInArrow(
+        partial(_score, shape, shared), "doc_id long, n_tokens long, known double, tail array<long>"
+    )
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    log_share = F.log(F.coalesce("count", F.lit(_UNSEEN_COUNT)) / n_rare)
+    of_tail = (
+        scored.select("row", F.explode("tail").alias("word"))
+        .join(vocabulary.tail, "word", "left")
+        .groupBy("row")
+        .agg(F.sum(log_share).alias("rest"))
+    )
+    return (
+        scored.join(of_tail, "row", "left")
+        .withColumn("log_likelihood", F.col("known") + F.zeroifnull("rest"))
+        .select("doc_id", "n_tokens", "log_likelihood")
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
     )
 
-    def score(batches: Batches) -> Batches:
-        weights, token_of, log_shares = shared.value
-        network = WindowNetwork(shape, weights)
-        for doc_ids, words, slots in _slots(batches, len(token_of)):
-            tokens, scores = token_of[slots], log_shares[slots]
-            windows = shape.windows(tokens, words.bounds)
-            for first in range(0, len(tokens), _STEP_TOKENS):
-                step = slice(first, first + _STEP_TOKENS)
-                scores[step] += network.log_probabilities(windows[step], tokens[step])
-            sums = np.bincount(words.owners(), scores, len(doc_ids)).astype(np.float64)
-            n_tokens = np.diff(words.bounds)
-            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": n_tokens, "log_likelihood": sums})
-
-    scored = texts_of(docs).mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return scored.withColumn("pseudo_perplexity", perplexity)
-
-
-def _slots(batches: Batches, n_slots: int) -> Iterator[tuple[np.ndarray, Words, np.ndarray]]:
+
+def _hashed_words(batches: Batches) -> Iterator[tuple[np.ndarray, Words, np.ndarray]]:
     for doc_ids, texts in text_batches(batches, _SHUFFLED_BYTES):
         words = split_words(texts, BY_WHITE_SPACE)
-        yield doc_ids, words, (words.hashes() % np.uint64(n_slots)).view(np.int64)
+        yield doc_ids, words, words.hashes().view(np.int64)
+
+
+def _count_words(texts: DataFrame, head_words: int) -> Vocabulary:
+    """The head ends at a count. A corpus of n words has at most sqrt(2n) different counts."""
+
+    def tally(batches: Batches) -> Batches:
+        for _, _, hashes in _hashed_words(batches):
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "uses"])
+
+    tallies = texts.mapInArrow(tally, "word long, uses long")
+    counts = stored(tallies.groupBy("word").agg(F.sum("uses").alias("count")))
+    spectrum = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by("count")
+    count, n_different = (column.to_numpy() for column in spectrum.columns)
+    too_many = np.cumsum(n_different[::-1])[::-1] > head_words
+    in_head = F.col("count") > int(count[too_many].max(initial=0))
+    head = counts.where(in_head).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    columns = head["word"].to_numpy(), head["count"].to_numpy()
+    return Vocabulary(*columns, counts.where(~in_head), int(count @ n_different))
 
 
-def _count_slots(n_slots: int, batches: Batches) -> np.ndarray:
-    counts = np.zeros(n_slots, np.int64)
-    for _, _, slots in _slots(batches, n_slots):
-        np.add.at(counts, slots, 1)
-    return counts
+def _tokens(shape: NetworkShape, ranks: np.ndarray) -> np.ndarray:
+    """The tokens of words with these places in the head, where -1 is none."""
+    return np.where(ranks + 1 < shape.n_tokens, ranks + 1, _RARE).astype(np.int32)
 
 
-def _train(shape: NetworkShape, start: Broadcast, seed: int, batches: Batches) -> np.ndarray:
+def _train(
+    shape: NetworkShape, head: Broadcast, start: Broadcast, seed: int, batches: Batches
+) -> np.ndarray:
     """The weights after one pass over a partition times its number of words, and that number."""
-    weights, token_of = start.value[0].copy(), start.value[1]
+    weights, ranking = start.value.copy(), pd.Index(head.value)
     network, gradient = WindowNetwork(shape, weights), WindowNetwork(shape, np.zeros_like(weights))
     squares, random, n_words = np.ones_like(weights), np.random.default_rng(seed), 0
-    for _, words, slots in _slots(batches, len(token_of)):
-        tokens, order = token_of[slots], random.permutation(len(slots))
+    for _, words, hashes in _hashed_words(batches):
+        tokens, order = _tokens(shape, ranking.get_indexer(hashes)), random.permutation(len(hashes))
         windows = shape.windows(tokens, words.bounds)
         for first in range(0, len(tokens), _STEP_TOKENS):
             step = order[first : first + _STEP_TOKENS]
@@ -127,3 +165,26 @@ def _train(shape: NetworkShape, start: Broadcast, seed: int, batches: Batches) -
             weights -= _LEARNING_RATE * gradient.weights / np.sqrt(squares)
         n_words += len(tokens)
     return np.append(weights, 1).astype(np.float64) * n_words
+
+
+def _score(shape: NetworkShape, shared: Broadcast, batches: Batches) -> Batches:
+    """Each text's log-likelihood as far as it is ``known`` here, and its words of the ``tail``."""
+    weights, head, log_shares = shared.value
+    network, ranking = WindowNetwork(shape, weights), pd.Index(head)
+    for doc_ids, words, hashes in _hashed_words(batches):
+        ranks = ranking.get_indexer(hashes)
+        tokens, scores = _tokens(shape, ranks), log_shares[ranks]
+        windows = shape.windows(tokens, words.bounds)
+        for first in range(0, len(tokens), _STEP_TOKENS):
+            step = slice(first, first + _STEP_TOKENS)
+            scores[step] += network.log_probabilities(windows[step], tokens[step])
+        in_tail = np.flatnonzero(ranks < 0)
+        tail_bounds = np.searchsorted(in_tail, words.bounds).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "n_tokens": np.diff(words.bounds),
+                "known": np.bincount(words.owners(), scores, len(doc_ids)).astype(np.float64),
+                "tail": pa.ListArray.from_arrays(tail_bounds, hashes[in_tail]),
+            }
+        )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -52,7 +53,7 @@ def test_windows_hide_the_token_and_stop_at_the_edges_of_its_text():
 
 def test_held_out_text_scores_far_better_than_its_shuffled_words(spark):
     corpus = documents(spark, [(n, " ".join(counting(n))) for n in range(3000)])
-    model = train_language_model(corpus, SHAPE, n_slots=1 << 14, epochs=2)
+    model = train_language_model(corpus, SHAPE, head_words=1 << 14, epochs=2)
     words = counting(-1, 10_000)
     held_out = enumerate(map(" ".join, (words, random.Random(0).sample(words, len(words)))))
     ordered, shuffled = score_documents(documents(spark, held_out), model).sort("doc_id").collect()
@@ -61,15 +62,29 @@ def test_held_out_text_scores_far_better_than_its_shuffled_words(spark):
 
 def test_symbol_noise_makes_prose_less_likely(spark):
     corpus = documents(spark, [(n, prose(n, 200)) for n in range(200)])
-    model = train_language_model(corpus, SHAPE, n_slots=1 << 18)
+    model = train_language_model(corpus, SHAPE, head_words=1 << 18)
     held_out = enumerate([prose(999, 200), prose(999, 200).replace(" ", "$$ ")])
     clean, noisy = score_documents(documents(spark, held_out), model).sort("doc_id").collect()
     assert noisy.pseudo_perplexity > 10 * clean.pseudo_perplexity
 
 
+def test_every_word_is_counted_and_the_size_of_the_head_changes_no_score(spark):
+    texts = [prose(n, 300) for n in range(40)]
+    corpus = documents(spark, enumerate(texts), partitions=1)
+    with_unseen_words = documents(spark, enumerate([*texts, prose(999, 300)]))
+    expected, scores = sorted(Counter(" ".join(texts).encode().lower().split()).values()), []
+    for head_words in (100, 100_000):
+        model = train_language_model(corpus.sortWithinPartitions("doc_id"), SHAPE, head_words)
+        head, tail = model.vocabulary.head_counts, model.vocabulary.tail.toArrow()["count"]
+        assert len(head) <= head_words and sorted([*head, *tail.to_pylist()]) == expected
+        scored = score_documents(with_unseen_words, model).sort("doc_id")
+        scores.append([row.log_likelihood for row in scored.collect()])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 def test_odd_rows_get_the_same_scores_in_any_batch(spark):
     rows = with_odd_rows([prose(0, 50), prose(1, 30_000)])
-    model = train_language_model(documents(spark, rows), SHAPE, n_slots=1 << 12)
+    model = train_language_model(documents(spark, rows), SHAPE, head_words=1 << 12)
     together, apart = (
         score_documents(documents(spark, rows, partitions), model).sort("doc_id").collect()
         for partitions in (1, 12)
