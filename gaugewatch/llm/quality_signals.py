@@ -10,6 +10,7 @@ from gaugewatch.llm.weak_labels import ABSTAIN, ACCEPT, REJECT, SLOT_BITS, Featu
 from gaugewatch.llm.words import BY_PUNCTUATION, WHITE_SPACE, split_words
 
 _STEM_BYTES = (4, 5, 6)
+_MOST_STEM_USES, _PAGE_WORDS = 3, 500
 _DAMPING_WORDS = 10
 _SHARE_SCALE = 7
 _CASED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
@@ -143,12 +144,23 @@ class AbuseSignals:
         return np.column_stack((_vote(different > 0), _vote(different > 1), _vote(dense)))
 
     def features(self) -> Features:
-        """The words and the word stems that occur."""
-        words, owners, hashes = self._words, [self._owners], [self._hashes]
+        """The words that occur, in a text of any length, and the stems that it dwells on."""
+        present = _tally(self._owners, self._hashes)
+        present = present._replace(values=np.ones(len(present.rows), np.float32))
+        return Features(*map(np.concatenate, zip(present, self._stems())))
+
+    def _stems(self) -> Features:
+        """Harmless words share stems with insults by chance, the more often the longer the text.
+
+        So a stem weighs more when it recurs, and less in a text of many pages.
+        """
+        words, owners, hashes = self._words, [], []
         beginnings = eight_bytes(words.data)[words.starts]
         for size in _STEM_BYTES:
             long = words.sizes >= size
             owners.append(self._owners[long])
             hashes.append(mix(beginnings[long] << 64 - 8 * size | size))
-        rows, slots, _ = _tally(np.concatenate(owners), np.concatenate(hashes))
-        return Features(rows, slots, np.broadcast_to(np.float32(1), len(rows)))
+        rows, slots, uses = _tally(np.concatenate(owners), np.concatenate(hashes))
+        per_use = 0.5 / np.sqrt(1 + np.diff(words.bounds) / _PAGE_WORDS)
+        weights = np.minimum(uses, _MOST_STEM_USES) * per_use[rows]
+        return Features(rows, slots, weights.astype(np.float32))

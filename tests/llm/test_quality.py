@@ -46,6 +46,22 @@ def test_held_out_junk_and_abuse_go_and_prose_stays(spark):
     assert tuples(classify_quality(docs, models).select("doc_id", "keep")) == expected
 
 
+def test_a_recurring_stem_is_abuse_and_a_chance_one_is_not(spark):
+    def text(seed):
+        """Made up for the test: every third text has one word of the stem, and some have three."""
+        uses = 3 if seed % 10 == 0 else seed % 3 == 0
+        return " ".join([prose(seed, 80), *(f"zorgbl{seed}x{use}" for use in range(uses))])
+
+    reviews = [(seed, int(seed % 10 == 0)) for seed in range(600)]
+    models = train_quality_classifier(
+        documents(spark, [(seed, text(seed)) for seed in range(600)]),
+        spark.createDataFrame(reviews, "doc_id long, toxic int"),
+    )
+    held_out = documents(spark, [(seed, text(seed)) for seed in range(5000, 5200)])
+    rejected = classify_quality(held_out, models).where("not keep").select("doc_id")
+    assert tuples(rejected) == [(seed,) for seed in range(5000, 5200, 10)]
+
+
 def test_weak_labels_alone_agree_with_the_reviewed_sample(spark, data_dir):
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     judged = classify_quality(docs, train_quality_classifier(docs)).join(labels, "doc_id").collect()
