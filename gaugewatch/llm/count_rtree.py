@@ -2,7 +2,8 @@
 
 A set's tokens are hashed into groups, and the group counts are a point. Two sets share at most the
 sum of their coordinate minima. The upper corners of two boxes give that bound for all their points,
-so a self-join of the tree discards whole pairs of subtrees.
+so a self-join of the tree discards whole pairs of subtrees. It also discards those that lie within
+one clique, a group of sets whose links are known already.
 """
 
 from collections.abc import Iterator
@@ -15,32 +16,44 @@ _PAIRS_AT_ONCE = 4096
 
 
 class Boxes(NamedTuple):
-    """Bounding boxes of sets: their range of blocks, their range of sizes, their upper corner."""
+    """Bounding boxes of sets: their ranges of blocks, cliques and sizes, and their upper corner."""
 
     first_block: np.ndarray
+    first_clique: np.ndarray
     smallest: np.ndarray
     last_block: np.ndarray
+    last_clique: np.ndarray
     largest: np.ndarray
     counts: np.ndarray
 
     def parents(self) -> "Boxes":
         """The boxes around every ``_FAN_OUT`` of these."""
         starts = np.arange(0, len(self.counts), _FAN_OUT)
-        lower = [np.minimum.reduceat(side, starts) for side in self[:2]]
-        return Boxes(*lower, *(np.maximum.reduceat(side, starts) for side in self[2:]))
+        lower = [np.minimum.reduceat(side, starts) for side in self[:3]]
+        return Boxes(*lower, *(np.maximum.reduceat(side, starts) for side in self[3:]))
 
 
-def similar_enough(overlap: np.ndarray, size_sum: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the Jaccard similarity reaches ``percent``, in whole numbers."""
+def similar_enough(overlap: np.ndarray, size_sum: np.ndarray, percent: float) -> np.ndarray:
+    """Whether the Jaccard similarity reaches ``percent``. Nothing is divided, so ties are exact."""
     return 100 * overlap >= percent * (size_sum - overlap)
 
 
 def close_pairs(
-    block: np.ndarray, smallest: np.ndarray, largest: np.ndarray, counts: np.ndarray, percent: int
+    block: np.ndarray,
+    smallest: np.ndarray,
+    largest: np.ndarray,
+    counts: np.ndarray,
+    percent: int,
+    clique: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs of entries that share a block and pass the bound, each pair once."""
-    order = np.lexsort((counts[:, 0], largest, block))
-    levels = [Boxes(*(side[order] for side in (block, smallest, block, largest, counts)))]
+    """Batches of the pairs of entries that share a block and pass the bound, each pair once.
+
+    Entries of the same ``clique`` are not paired; 0 stands for none.
+    """
+    clique = np.zeros_like(block) if clique is None else clique
+    order = np.lexsort((counts[:, 0], largest, clique, block))
+    sides = block, clique, smallest, block, clique, largest, counts
+    levels = [Boxes(*(side[order] for side in sides))]
     while len(levels[-1].counts) > 1:
         levels.append(levels[-1].parents())
     left_child, right_child = np.divmod(np.arange(_FAN_OUT**2), _FAN_OUT)
@@ -52,6 +65,10 @@ def close_pairs(
         left, right = left[kept], right[kept]
         kept = boxes.last_block[left] >= boxes.first_block[right]
         left, right = left[kept], right[kept]
+        lowest = np.minimum(boxes.first_clique[left], boxes.first_clique[right])
+        highest = np.maximum(boxes.last_clique[left], boxes.last_clique[right])
+        kept = (lowest < highest) | (lowest == 0)
+        left, right = left[kept], right[kept]
         bound = np.minimum(boxes.counts[left], boxes.counts[right]).sum(axis=1)
         bound = np.minimum(bound, np.minimum(boxes.largest[left], boxes.largest[right]))
         kept = similar_enough(bound, boxes.smallest[left] + boxes.smallest[right], percent)

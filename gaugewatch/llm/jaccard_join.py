@@ -3,7 +3,9 @@
 1. Equal sets collapse into one. Each set gets its count vector and its rarest shingles, of which
    similar sets must share some. Each such shingle names a block; that divides the index exactly.
 2. Sets that share many blocks are packed into leaves of bounded size; the others are their own.
-3. The R-tree of each block pairs the leaves whose boxes pass the overlap bound.
+   Where they fill several leaves, those close to a common centre are a clique, linked in bulk.
+3. The R-tree of each block pairs the leaves whose boxes pass the overlap bound, but for those of
+   one clique.
 4. Each pair of leaves is visited once. An R-tree over its points gives the pairs to verify, and
    only link counts and a spanning forest leave the task.
 
@@ -13,7 +15,6 @@ So a large group of near copies is spread over many tasks and never becomes rows
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewatch.frames import keep_first
-from gaugewatch.llm.arrays import distinct, list_column, whole_groups
+from gaugewatch.llm.arrays import list_column, whole_groups
+from gaugewatch.llm.cliques import clique_links, find_cliques
 from gaugewatch.llm.components import connected_components
 from gaugewatch.llm.corpus import Batches, lookup, stored, sum_over_tasks, texts_of
 from gaugewatch.llm.count_rtree import close_pairs, similar_enough
-from gaugewatch.llm.words import BY_WHITE_SPACE, split_words, text_batches
+from gaugewatch.llm.words import shingle_sets, text_batches
 
 _GROUP_BITS = 5
 _N_GROUPS = 1 << _GROUP_BITS
@@ -75,9 +77,12 @@ def join_similar_texts(
     sets = filled.join(later_copies, "doc_id", "left_anti")
 
     chance_pull = max(_WEAKEST_PULL, 4 * math.sqrt(counters.mean()))
-    placed = stored(_place_in_leaves(sets, chance_pull))
+    placed = stored(_place_in_leaves(texts, stored(_homes(sets, chance_pull)), width, percent))
     tiles = stored(_close_leaves(placed, percent))
-    found = stored(_verify(texts, members, placed, tiles, width, percent))
+    seats = placed.select("doc_id", "leaf", "clique")
+    seats = stored(seats.join(members.select("doc_id", "copies").distinct(), "doc_id"))
+    in_bulk = clique_links(seats.where("clique != 0"))
+    found = stored(_verify(texts, seats, tiles, width, percent).union(in_bulk))
 
     components = connected_components(found.select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -89,11 +94,6 @@ def join_similar_texts(
     )
 
 
-def _shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
-    shingles, bounds = split_words(texts, BY_WHITE_SPACE).shingles(width)
-    return [distinct(shingles[start:end].view(np.int64)) for start, end in pairwise(bounds)]
-
-
 def _count_vector(shingles: np.ndarray) -> np.ndarray:
     groups = shingles >> 64 - _GROUP_BITS & _N_GROUPS - 1
     return np.bincount(groups, minlength=_N_GROUPS).astype(np.int32)
@@ -102,7 +102,7 @@ def _count_vector(shingles: np.ndarray) -> np.ndarray:
 def _count_shingles(width: int, n_counters: int, batches: Batches) -> np.ndarray:
     counters = np.zeros(n_counters, np.int32)
     for _, texts in text_batches(batches):
-        np.add.at(counters, np.concatenate(_shingle_sets(texts, width)) % n_counters, np.int32(1))
+        np.add.at(counters, np.concatenate(shingle_sets(texts, width)) % n_counters, np.int32(1))
     return counters
 
 
@@ -119,7 +119,7 @@ def _profiles(batches: Batches, width: int, percent: int, ranks: np.ndarray) ->
         return shingles[order[: lacking + witnesses]]
 
     for doc_ids, texts in text_batches(batches):
-        sets = _shingle_sets(texts, width)
+        sets = shingle_sets(texts, width)
         yield pa.record_batch(
             {
                 "doc_id": doc_ids,
@@ -131,8 +131,8 @@ def _profiles(batches: Batches, width: int, percent: int, ranks: np.ndarray) ->
         )
 
 
-def _place_in_leaves(sets: DataFrame, chance_pull: float) -> DataFrame:
-    """The sets that share a block with another, each with those ``blocks`` and its ``leaf``.
+def _homes(sets: DataFrame, chance_pull: float) -> DataFrame:
+    """The sets that share a block with another, each with those ``blocks`` and its ``home``.
 
     A set follows the leader in whose blocks it meets the most other sets, if that is more than
     chance brings about. Where a set is placed changes the cost only.
@@ -156,16 +156,31 @@ def _place_in_leaves(sets: DataFrame, chance_pull: float) -> DataFrame:
     size_class = F.floor(F.log2("n_shingles"))
     home = F.when(F.col("best.pull") >= chance_pull, F.xxhash64("best.leader", size_class))
     homed = pulled.join(points, "doc_id").withColumn("home", home.otherwise(F.xxhash64("doc_id")))
-    homed = stored(homed.drop("best"))
+    return homed.drop("best")
+
+
+def _place_in_leaves(texts: DataFrame, homed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Add each set's ``clique``, or 0, and a ``leaf`` of sets with the same home and clique."""
+    sliced = _with_slices(homed).withColumn("clique", F.lit(0).cast("long"))
+    crowds = sliced.where("slice is not null").selectExpr("doc_id", "home", "slice = 0 as votes")
+    if not crowds.isEmpty():
+        cliques = lookup(find_cliques(texts, crowds, width, percent))
+        homed = homed.join(cliques, "doc_id", "left").fillna({"clique": 0})
+        sliced = _with_slices(homed.withColumn("home", F.xxhash64("home", "clique")))
+    return sliced.withColumn("leaf", F.xxhash64("home", "slice"))
+
+
+def _with_slices(homed: DataFrame) -> DataFrame:
+    """Add a ``slice`` number to the sets of each home that is too much for one leaf."""
     load = F.sum(F.greatest(F.col("n_shingles") / _LEAF_SHINGLES, F.lit(1 / _LEAF_SETS)))
     crowded = homed.groupBy("home").agg(F.ceil(load).alias("n_leaves")).where("n_leaves > 1")
-    leaf = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "n_leaves"))
-    return homed.join(lookup(crowded), "home", "left").withColumn("leaf", leaf)
+    number = F.pmod(F.xxhash64("doc_id"), "n_leaves")
+    return homed.join(lookup(crowded), "home", "left").withColumn("slice", number)
 
 
 def _close_leaves(placed: DataFrame, percent: int) -> DataFrame:
-    """The pairs of leaves to visit. A leaf with several sets is also paired with null."""
-    leaves = placed.groupBy("leaf").agg(
+    """The pairs of leaves to visit. A leaf whose own sets need comparing is paired with null."""
+    leaves = placed.groupBy("leaf", "clique").agg(
         F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
         F.array(*[F.max(F.col("counts")[group]) for group in range(_N_GROUPS)]).alias("counts"),
@@ -177,7 +192,7 @@ def _close_leaves(placed: DataFrame, percent: int) -> DataFrame:
             leaf, *sides = (entries[n].to_numpy() for n in ("leaf", "block", "smallest", "largest"))
             counts = entries["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _N_GROUPS)
             witnesses = 1 + sides[1] // _SHINGLES_PER_WITNESS
-            for left, right in close_pairs(*sides, counts, percent):
+            for left, right in close_pairs(*sides, counts, percent, entries["clique"].to_numpy()):
                 yield pa.record_batch(
                     {
                         "leaf": np.minimum(leaf[left], leaf[right]),
@@ -196,24 +211,18 @@ def _close_leaves(placed: DataFrame, percent: int) -> DataFrame:
         .count()
         .where("count >= witnesses")
     )
-    within = placed.groupBy("leaf").count().where("count > 1")
+    within = placed.where("clique = 0").groupBy("leaf").count().where("count > 1")
     return across.select("leaf", "other").union(within.select("leaf", F.lit(None)))
 
 
 def _verify(
-    texts: DataFrame,
-    members: DataFrame,
-    placed: DataFrame,
-    tiles: DataFrame,
-    width: int,
-    percent: int,
+    texts: DataFrame, seats: DataFrame, tiles: DataFrame, width: int, percent: int
 ) -> DataFrame:
     """For each linked set of each tile: its ``links`` there, and the smallest set they reach."""
     visited = tiles.select(F.explode(F.array("leaf", "other")).alias("leaf")).distinct()
-    needed = placed.select("doc_id", "leaf").join(visited, "leaf")
-    needed = needed.join(members.select("doc_id", "copies").distinct(), "doc_id")
+    needed = lookup(seats.join(visited, "leaf"))
     contents = F.collect_set(F.struct("doc_id", "copies", "text")).alias("sets")
-    leaves = stored(texts.join(lookup(needed), "doc_id").groupBy("leaf").agg(contents))
+    leaves = stored(texts.join(needed, "doc_id").groupBy("leaf", "clique").agg(contents))
 
     def visit(batches: Batches) -> Batches:
         for batch in batches:
@@ -223,9 +232,9 @@ def _verify(
                 found.append(_tile_links(sets, len(own), width, percent))
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "root", "links"])
 
-    across = tiles.where("other is not null").join(leaves, "leaf")
-    across = across.join(leaves.toDF("other", "other_sets"), "other").select("sets", "other_sets")
-    within = leaves.where(F.size("sets") > 1).select("sets", F.lit(None))
+    others = leaves.selectExpr("leaf as other", "sets as other_sets")
+    across = tiles.join(leaves, "leaf").join(others, "other").select("sets", "other_sets")
+    within = leaves.where("clique = 0 and size(sets) > 1").select("sets", F.lit(None))
     return across.union(within).mapInArrow(visit, "node long, root long, links long")
 
 
@@ -235,7 +244,7 @@ def _tile_links(
     """Link the first ``n_own`` sets with the others, or with each other if there are no others."""
     ids, copies, texts = rows.flatten()
     ids, copies = ids.to_numpy(), copies.to_numpy()
-    sets = _shingle_sets(texts.cast(pa.large_binary()).to_pylist(), width)
+    sets = shingle_sets(texts.cast(pa.large_binary()).to_pylist(), width)
     linked = np.zeros((len(sets), len(sets)), bool)
     for left, right in _similar_pairs(sets, n_own, percent):
         linked[left, right] = linked[right, left] = True

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gaugewatch.llm.arrays import changes, eight_bytes, mix, offsets_of, ranges
+from gaugewatch.llm.arrays import changes, distinct, eight_bytes, mix, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 _ASCII_MARKS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -83,3 +83,9 @@ def split_words(texts: Sequence[bytes], table: bytes) -> Words:
     starts = np.ascontiguousarray(edges[::2])
     bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
     return Words(data, starts, edges[1::2] - starts, bounds)
+
+
+def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """For each text, the sorted distinct shingles of the words between its white space."""
+    shingles, bounds = split_words(texts, BY_WHITE_SPACE).shingles(width)
+    return [distinct(shingles[start:end].view(np.int64)) for start, end in pairwise(bounds)]

@@ -53,6 +53,26 @@ def test_links_and_groups_match_brute_force(spark, monkeypatch, width, percent,
     assert result == brute_force(rows, width, percent)
 
 
+def test_a_crowd_of_close_copies_is_linked_without_visiting_any_leaves(spark, monkeypatch):
+    base, verify, n_tiles = prose(0, 200), jaccard_join._verify, []
+
+    def counting_tiles(texts, seats, tiles, *settings):
+        n_tiles.append(tiles.count())
+        return verify(texts, seats, tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting_tiles)
+    rows = [(n, edited(base, n % 3900, 1)) for n in range(4000)]
+    groups = join_similar_texts(documents(spark, rows)).groupBy("component_id", "n_links").count()
+    assert (tuples(groups), n_tiles) == ([(0, 3999, 4000)], [0])
+
+
+def test_the_tree_pairs_a_large_clique_only_with_what_lies_outside_it():
+    clique = np.append([0, -3], np.full(100_000, 7))
+    counts, sizes = np.ones((len(clique), 8), np.int32), np.full(len(clique), 8)
+    batches = close_pairs(np.zeros_like(clique), sizes, sizes, counts, 80, clique)
+    assert sum(len(left) for left, _ in batches) == 2 * 100_000 + 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "alone")]])
 def test_tables_without_links(spark, rows):
     assert tuples(join_similar_texts(documents(spark, rows))) == brute_force(rows, 5, 80)
