@@ -181,7 +181,7 @@ class _Encoder:
         self._split = front.pre_tokenizer.pre_tokenize_str
 
     def _encode_words(self, chunks: Sequence[pa.Array]) -> tuple[pa.ListArray, pa.Array]:
-        """The ids of each distinct word, and for every word its place among those. A space has 0."""
+        """The ids of each distinct word, and every word's place among those. A space has 0."""
         words = pa.concat_arrays([pa.array([], pa.string()), *chunks]).dictionary_encode()
         pa.default_memory_pool().release_unused()
         spellings, ids, ends = [], array("i"), array("i", [0])

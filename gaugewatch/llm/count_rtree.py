@@ -16,7 +16,7 @@ _PAIRS_AT_ONCE = 4096
 
 
 class Boxes(NamedTuple):
-    """Bounding boxes of sets: their ranges of blocks, cliques and sizes, and their upper corner."""
+    """Bounding boxes of sets: their ranges of blocks, cliques and sizes, their upper corner."""
 
     first_block: np.ndarray
     first_clique: np.ndarray
@@ -34,7 +34,7 @@ class Boxes(NamedTuple):
 
 
 def similar_enough(overlap: np.ndarray, size_sum: np.ndarray, percent: float) -> np.ndarray:
-    """Whether the Jaccard similarity reaches ``percent``. Nothing is divided, so ties are exact."""
+    """Whether the Jaccard similarity reaches ``percent``. Without division, ties are exact."""
     return 100 * overlap >= percent * (size_sum - overlap)
 
 
