@@ -10,7 +10,7 @@ from gaugewatch.llm.weak_labels import ABSTAIN, ACCEPT, REJECT, SLOT_BITS, Featu
 from gaugewatch.llm.words import BY_PUNCTUATION, WHITE_SPACE, split_words
 
 _STEM_BYTES = (4, 5, 6)
-_MOST_STEM_USES, _PAGE_WORDS = 3, 500
+_PAGE_WORDS = 500
 _DAMPING_WORDS = 10
 _SHARE_SCALE = 7
 _CASED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
@@ -152,7 +152,7 @@ class AbuseSignals:
     def _stems(self) -> Features:
         """Harmless words share stems with insults by chance, the more often the longer the text.
 
-        So a stem weighs more when it recurs, and less in a text of many pages.
+        So a stem weighs by its share of the words, damped so that a single use proves nothing.
         """
         words, owners, hashes = self._words, [], []
         beginnings = eight_bytes(words.data)[words.starts]
@@ -161,6 +161,5 @@ class AbuseSignals:
             owners.append(self._owners[long])
             hashes.append(mix(beginnings[long] << 64 - 8 * size | size))
         rows, slots, uses = _tally(np.concatenate(owners), np.concatenate(hashes))
-        per_use = 0.5 / np.sqrt(1 + np.diff(words.bounds) / _PAGE_WORDS)
-        weights = np.minimum(uses, _MOST_STEM_USES) * per_use[rows]
-        return Features(rows, slots, weights.astype(np.float32))
+        per_use = 0.5 / (1 + np.diff(words.bounds) / _PAGE_WORDS)
+        return Features(rows, slots, (uses * per_use[rows]).astype(np.float32))

@@ -62,6 +62,23 @@ def test_a_recurring_stem_is_abuse_and_a_chance_one_is_not(spark):
     assert tuples(rejected) == [(seed,) for seed in range(5000, 5200, 10)]
 
 
+def test_every_use_of_a_stem_counts_in_a_long_text(spark):
+    def text(seed, n_words, uses):
+        """Made up for the test: the words of the stem stand for insults."""
+        insults = (f"zorgbl{seed}x{use}" for use in range(uses))
+        return " ".join([prose(seed, n_words - uses), *insults])
+
+    training = [(n, text(n, 80, 3 if n % 10 == 0 else n % 3 == 0)) for n in range(600)]
+    reviews = [(n, int(n % 10 == 0)) for n in range(600)]
+    models = train_quality_classifier(
+        documents(spark, training), spark.createDataFrame(reviews, "doc_id long, toxic int")
+    )
+    cases = [(5000, 70, False), (20_000, 280, False), (5000, 5, True), (20_000, 20, True)]
+    docs = documents(spark, [(n, text(5000 + n, *case[:2])) for n, case in enumerate(cases)])
+    judged = classify_quality(docs, models).select("doc_id", "keep")
+    assert tuples(judged) == [(n, keep) for n, (_, _, keep) in enumerate(cases)]
+
+
 def test_weak_labels_alone_agree_with_the_reviewed_sample(spark, data_dir):
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     judged = classify_quality(docs, train_quality_classifier(docs)).join(labels, "doc_id").collect()
