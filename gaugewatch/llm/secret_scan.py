@@ -4,6 +4,8 @@ A generous pattern proposes candidates. A random forest, trained on findings tha
 labelled, tells the secrets from the checksums, identifiers, numbers and placeholders among them.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from gaugewatch.llm.corpus import sample_by_hash, stored, texts_of
 from gaugewatch.llm.sql_forest import Forest, fit_forest
 
 _CONTEXT_CHARACTERS = 48
+# A candidate has six characters or more, so this many fill the context on one side.
+_NEIGHBOURS = math.ceil(_CONTEXT_CHARACTERS / 6)
 _ASSIGNED_VALUE = r"""(?<=[=: "'])(?<=[=:] ?["']?)[^\s"',;=]{6,}+=*+(?![^\s"',;])"""
 _LONG_TOKEN_WITH_DIGIT = r"(?<![\w+/~.-])(?=[\w+/~.-]{12})[A-Za-z_+/~.-]*+\d[\w+/~.-]*+"
 _CANDIDATE = rf"(?<!\w)(?:{_ASSIGNED_VALUE}|{_LONG_TOKEN_WITH_DIGIT})"
@@ -36,13 +40,15 @@ _SETTINGS_PATHS = "conf credential deploy env prod secret setting"
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Assigned values and long tokens with a digit: what a person or the forest has to judge.
 
-    Returns ``doc_id``, ``start`` (in characters, from 0), the ``candidate``, the text ``before``
-    and ``after`` it, and the ``path`` from the column of that name.
+    Returns ``doc_id``, ``start`` (in characters, from 0), the ``candidate``, the 48 characters
+    ``before`` and ``after`` it, other candidates included, and the ``path`` from the column of that
+    name.
     """
     texts = texts_of(docs, (F.col(path) if path else F.lit(None)).cast("string").alias("path"))
     texts = texts.withColumn("found", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     texts = computed_once(texts, "found").where(F.size("found") > 0)
     texts = computed_once(texts.withColumn("gaps", F.split("text", _CANDIDATE)), "gaps")
+    reach = F.lit(_CONTEXT_CHARACTERS)
     around = [F.slice("gaps", first, F.size("found")) for first in (1, 2)]
     pieces = F.arrays_zip(around[0].alias("before"), "found", around[1].alias("after"))
     pieces = texts.select("doc_id", "path", F.posexplode(pieces).alias("place", "piece")).select(
@@ -51,15 +57,26 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         "place",
         F.col("piece.found").alias("found"),
         (F.length("piece.before") + F.length("piece.found")).alias("advance"),
-        F.right("piece.before", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-        F.left("piece.after", F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+        F.right("piece.before", reach).alias("before"),
+        F.left("piece.after", reach).alias("after"),
     )
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "path").orderBy("place"))
+    in_order = Window.partitionBy("doc_id", "path").orderBy("place")
+    end = F.sum("advance").over(in_order)
+
+    # Contexts are joined from the pieces, as a substring would walk the text from its beginning.
+    def joined(piece: Column, first: int, last: int) -> Column:
+        return F.array_join(F.collect_list(piece).over(in_order.rowsBetween(first, last)), "")
+
+    earlier = joined(F.right(F.concat("before", "found"), reach), -_NEIGHBOURS, -1)
+    later = joined(F.left(F.concat("found", "after"), reach), 1, _NEIGHBOURS)
+    full_stops = F.substr("found", F.length("candidate") + 1)
     return (
         pieces.repartition("doc_id")
         .distinct()
-        .withColumn("start", end - F.length("found"))
+        .withColumns({"start": end - F.length("found"), "earlier": earlier, "later": later})
         .withColumn("candidate", F.rtrim("found", F.lit(".")))
+        .withColumn("before", F.right(F.concat("earlier", "before"), reach))
+        .withColumn("after", F.left(F.concat(full_stops, "after", "later"), reach))
         .select("doc_id", "start", "candidate", "before", "after", "path")
     )
 
