@@ -3,7 +3,7 @@
 The hash of every run of a few words is joined to the places where templates have it. Each hit
 votes for a diagonal: its place in the document less its place in the template. A verbatim copy puts
 all votes on one diagonal, and added or missing words move them to neighbouring ones, which are
-merged. The span of each well-supported band is then compared with the template.
+merged. The whole template is then aligned with the text along each well-supported band.
 """
 
 import re
@@ -42,7 +42,7 @@ def scan_licenses(
     if not all(wordings) or not 0 < sum(map(len, wordings)) <= _MOST_TEMPLATE_WORDS:
         raise ValueError(f"Templates need a word each, and at most {_MOST_TEMPLATE_WORDS} in all.")
     bands = _bands(_hits(texts, templates, wordings))
-    span = F.struct("first_word", "last_word", "template")
+    span = F.struct("first_word", "last_word", "template", "lowest", "highest")
     spans = bands.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = texts.join(lookup(spans, F.size("spans")), "doc_id", "left")
     rows = computed_once(rows.select("doc_id", "spans", _words().alias("words")), "words")
@@ -52,24 +52,42 @@ def scan_licenses(
         "array<struct<label:string,exact:boolean,words:array<string>>>",
     )
 
-    def verified(span: Column) -> Column:
-        template, first, last = known[span["template"]], span["first_word"], span["last_word"]
-        found = F.slice("words", first + 1, last - first + 1)
+    def widened(span: Column) -> Column:
+        """An edit strays one diagonal at most, and the best match has no more than the span."""
+        first, last = span["first_word"], span["last_word"]
+        wording = known[span["template"]]["words"]
+        allowed = F.ceil(max(1 - min_score, 0) * F.size(wording)).cast("int")
+        edits = F.least(_distance(F.slice("words", first + 1, last - first + 1), wording), allowed)
         return F.struct(
-            first.cast("long").alias("first_word"),
-            last.cast("long").alias("last_word"),
-            template["label"].alias("label"),
-            template["exact"].alias("exact"),
-            _similarity(found, template["words"]).alias("score"),
+            span["template"].alias("template"),
+            (span["lowest"] - edits).alias("lowest"),
+            (span["highest"] + edits).alias("highest"),
         )
 
+    def verified(band: Column) -> Column:
+        template = known[band["template"]]
+
+        def as_match(best: Column) -> Column:
+            return F.struct(
+                best["first_word"].cast("long").alias("first_word"),
+                best["last_word"].cast("long").alias("last_word"),
+                template["label"].alias("label"),
+                template["exact"].alias("exact"),
+                (1 - best["edits"] / F.size(template["words"])).alias("score"),
+            )
+
+        ranked = _alignments(F.col("words"), template["words"], band["lowest"], band["highest"])
+        return F.transform(ranked, as_match)[0]
+
     matches = F.filter(
-        F.transform(F.coalesce("spans", F.array()), verified),
+        F.transform(F.transform(F.coalesce("spans", F.array()), widened), verified),
         lambda match: match["score"] >= F.when(match["exact"], 1.0).otherwise(min_score),
     )
     n_words = F.size("words").cast("long")
-    rows = rows.select("doc_id", n_words.alias("n_words"), matches.alias("matches"))
-    return computed_once(rows, "matches")
+    rows = rows.select("doc_id", n_words.alias("n_words"), F.sort_array(matches).alias("matches"))
+    # Two bands of one notice can lead to the same alignment.
+    once = F.filter("matches", lambda match, at: ~match.eqNullSafe(F.get("matches", at - 1)))
+    return computed_once(rows, "matches").withColumn("matches", once)
 
 
 def _template_words(text: str) -> list[str]:
@@ -141,13 +159,47 @@ def _bands(hits: DataFrame) -> DataFrame:
             F.sum("votes").alias("votes"),
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
+            F.min("diagonal").alias("lowest"),
+            F.max("diagonal").alias("highest"),
         )
         .where(F.col("votes") >= _FEWEST_VOTES * F.col("n_grams"))
     )
 
 
-def _similarity(found: Column, wording: Column) -> Column:
-    """Word-level edit similarity. Each word is spelled as one character for ``levenshtein``."""
+def _alignments(words: Column, wording: Column, lowest: Column, highest: Column) -> Column:
+    """The cheapest alignment of the whole wording that ends on each diagonal, the best first.
+
+    Each has ``edits``, ``last_word`` and ``first_word``; of equal ones, the shortest is taken. The
+    table of edit distances is filled by anti-diagonals, whose cells do not depend on each other.
+    """
+    width, length = (highest - lowest + 1).cast("long"), F.size(wording)
+
+    # A cell is its edits times the width, plus how far before ``highest`` its alignment starts.
+    def advance(cells: Column, step: Column) -> Column:
+        def filled(cell: Column, at: Column) -> Column:
+            place = F.shiftright(step - at, 1)
+            due = ((step - at) % 2 == 0) & (place >= 0) & (place < length)
+            same = F.get(words, lowest + at + place) == F.get(wording, place)
+            skipped = F.least(F.get(cells, at - 1), F.get(cells, at + 1)) + width
+            paired = F.when(same, cell).otherwise(cell + width)
+            return F.when(due, F.least(paired, skipped)).otherwise(cell)
+
+        return F.transform(cells, filled)
+
+    def alignment(cell: Column, at: Column) -> Column:
+        return F.struct(
+            F.floor(cell / width).alias("edits"),
+            (F.least(lowest + at + length, F.size(words)) - 1).alias("last_word"),
+            F.greatest(highest - cell % width, F.lit(0)).alias("first_word"),
+        )
+
+    steps = F.sequence(F.lit(0), 2 * (length - 1) + highest - lowest)
+    cells = F.aggregate(steps, F.sequence(width - 1, F.lit(0)), advance)
+    return F.sort_array(F.transform(cells, alignment))
+
+
+def _distance(found: Column, wording: Column) -> Column:
+    """Word-level edit distance. Each word is spelled as one character for ``levenshtein``."""
 
     def symbol(word: Column) -> Column:
         return F.lpad(F.hex(F.array_position(wording, word) + _FIRST_SYMBOL), 8, "0")
@@ -155,4 +207,4 @@ def _similarity(found: Column, wording: Column) -> Column:
     def spelled(words: Column) -> Column:
         return F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32")
 
-    return 1 - F.levenshtein(spelled(found), spelled(wording)) / F.size(wording)
+    return F.levenshtein(spelled(found), spelled(wording))

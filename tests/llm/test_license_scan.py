@@ -1,5 +1,6 @@
 """License scans against a plain search for the phrases, and on reworded notices."""
 
+import random
 import re
 
 import pytest
@@ -60,6 +61,52 @@ def test_neighbouring_diagonals_make_one_span(spark):
     ]
 
 
+def test_an_edit_near_an_end_is_charged_once(spark):
+    texts = [
+        "Licensed under Apache License, Version 2.0",
+        "one two Licensed under just the Apache License, Version 2.0 three",
+        "one two Licensed under the Apache License, 2.0",
+        "Apache License, Version 2.0",
+    ]
+    assert matches(spark, texts) == [
+        [("apache-2.0", 0, 6, 0.875)],
+        [("apache-2.0", 2, 10, 0.875)],
+        [("apache-2.0", 2, 8, 0.875)],
+        [],
+    ]
+
+
+def fewest_edits(words, wording):
+    row = [0] * (len(words) + 1)
+    for wanted in wording:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_scores_are_those_of_the_best_alignment_anywhere_in_the_text(spark):
+    rng, wording, texts = random.Random(0), re.findall(r"\w+", MIT.lower()), []
+    # Made up for the test: notices with words added, dropped and replaced at random.
+    for _ in range(400):
+        words = list(wording)
+        for _ in range(rng.randrange(8)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choices(["other", "the"], k=rng.randrange(2))
+        texts.append(["one"] * rng.randrange(4) + words + ["two"] * rng.randrange(4))
+    found = matches(spark, map(" ".join, texts), templates=[Template("mit", MIT)])
+    scores = [1 - fewest_edits(words, wording) / len(wording) for words in texts]
+    expected = [[pytest.approx(score)] if score >= 0.85 else [] for score in scores]
+    assert [[match[3] for match in row] for row in found] == expected
+
+
+def test_a_notice_in_two_bands_is_found_once(spark):
+    words = [f"word{n}" for n in range(60)]
+    text = " ".join([*words[:30], *["aside"] * 6, *words[30:]])
+    found = matches(spark, [text], templates=[Template("long", " ".join(words))])
+    assert found == [[("long", 0, 65, pytest.approx(0.9))]]
+
+
 def test_own_templates_may_have_a_single_word(spark):
     templates = [Template("left", "Copyleft", exact=True)]
     assert matches(spark, ["a copyleft"], templates=templates) == [[("left", 1, 1, 1.0)]]
