@@ -5,6 +5,7 @@ partitioned by size (Zhu et al., "LSH Ensemble", 2016), and each partition is co
 of the document that are at most four times as large as its items. A shingle that is the item's
 minimum under a hash function is then the minimum of a window with a chance of one in five or more.
 One such agreement makes a candidate, whose containment is counted over the whole document.
+An item that is shorter than a shingle is looked up among all word runs of its own length.
 """
 
 import math
@@ -38,8 +39,9 @@ def find_benchmark_items(
 
     Containment is the share of an item's distinct shingles of ``width`` words that the document
     has, whatever their case and punctuation. The defaults miss a pair at the threshold about once
-    in 70,000, however long the document. Items without an id or with fewer than ``width`` words
-    match nothing, and neither do null or empty texts. Repeated rows give one pair.
+    in 70,000, however long the document. An item of fewer words is one shingle of its own length,
+    and is never missed. Items without an id or a word match nothing, and neither do null or empty
+    texts. Repeated rows give one pair.
 
     ``benchmark`` has ``item_id`` and ``text``. It is indexed in blocks of about ``index_bytes``,
     and each block is broadcast for one pass over the documents, which are not shuffled.
@@ -118,22 +120,52 @@ def _candidates(words: Words, index: dict, width: int, n_hashes: int) -> list[tu
     return sorted(pair for pair in pairs if bounds[pair[0]] < bounds[pair[0] + 1])
 
 
+def _short_index(words: Words, width: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By number of words, below ``width``: the sorted hashes of whole items, and these items."""
+    n_words, index = np.diff(words.bounds), {}
+    for length in distinct(n_words[(n_words > 0) & (n_words < width)]).tolist():
+        shingles, bounds = words.shingles(length)
+        items = np.flatnonzero(n_words == length)
+        entries = shingles[bounds[items]]
+        order = np.argsort(entries)
+        index[length] = entries[order], items[order]
+    return index
+
+
+def _short_candidates(words: Words, index: dict) -> set[tuple[int, int]]:
+    """The pairs of text and item number in which a run of words has the hash of the whole item."""
+    pairs = set()
+    for length, (entries, items) in index.items():
+        runs, bounds = words.shingles(length)
+        first = np.searchsorted(entries, runs)
+        n_hits = np.searchsorted(entries, runs, "right") - first
+        texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        pairs.update(zip(np.repeat(texts, n_hits).tolist(), items[ranges(first, n_hits)].tolist()))
+    return pairs
+
+
 def _search(
     texts: DataFrame, items: pa.Table, width: int, threshold: float, n_hashes: int
 ) -> DataFrame:
     words = _words(items["text"].cast(pa.large_binary()).to_pylist())
-    block = (items["doc_id"].to_pylist(), tuple(words), _index(words, width, n_hashes))
+    indexes = _index(words, width, n_hashes), _short_index(words, width)
+    block = (items["doc_id"].to_pylist(), tuple(words), *indexes)
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Batches) -> Batches:
-        item_ids, item_words, index = shared.value
+        item_ids, item_words, index, short_index = shared.value
+        item_words = Words(*item_words)
+        widths = np.minimum(np.diff(item_words.bounds), width).tolist()
         for doc_ids, batch in text_batches(batches):
-            text_words, matches, current, held = _words(batch), [], None, set()
-            for text, item in _candidates(text_words, index, width, n_hashes) if index else ():
+            text_words, matches, current, held = _words(batch), [], None, {}
+            pairs = _candidates(text_words, index, width, n_hashes) if index else []
+            for text, item in sorted([*pairs, *_short_candidates(text_words, short_index)]):
                 if text != current:
-                    current, held = text, _exact_shingles(text_words, text, width)
-                wanted = _exact_shingles(Words(*item_words), item, width)
-                if (containment := len(wanted & held) / len(wanted)) >= threshold:
+                    current, held = text, {}
+                if (length := widths[item]) not in held:
+                    held[length] = _exact_shingles(text_words, text, length)
+                wanted = _exact_shingles(item_words, item, length)
+                if (containment := len(wanted & held[length]) / len(wanted)) >= threshold:
                     matches.append((doc_ids[text], item_ids[item], containment))
             if matches:
                 yield pa.record_batch(list(zip(*matches)), schema=_MATCH)

@@ -1,6 +1,7 @@
 """The containment search against comparing every item with every document."""
 
 import re
+from functools import cache
 
 import pytest
 
@@ -12,15 +13,24 @@ ITEMS = [(n, prose(1000 + n, size)) for n, size in enumerate(SIZES)]
 ODD_ITEMS = [(50, None), (51, ""), (52, "the of"), (None, ITEMS[3][1]), ITEMS[4]]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", text.lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+@cache
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(rows, items):
-    held = {doc_id: shingles(text) for doc_id, text in identified(rows)}
-    wanted = {item_id: shingles(text) for item_id, text in identified(items) if shingles(text)}
-    shares = [(d, i, len(held[d] & own) / len(own)) for d in held for i, own in wanted.items()]
+    shares = {
+        (doc_id, item_id, len(shingles(text, width) & own) / len(own))
+        for item_id, item in identified(items)
+        if (width := min(len(words_of(item)), 5))
+        for own in [shingles(item, width)]
+        for doc_id, text in identified(rows)
+    }
     return sorted(pair for pair in shares if pair[2] >= 0.8)
 
 
@@ -47,6 +57,22 @@ def test_every_contained_item_is_found(spark, index_bytes):
     assert len(found) > 2 * len(ITEMS) and any(share < 1 for _, _, share in found)
 
 
+@pytest.mark.parametrize("longer", [[], ITEMS])
+def test_an_item_shorter_than_a_shingle_is_found_whole(spark, longer):
+    short = ["Quokka", "red fox", "Red fox!", "one two three", "north south east west", "..."]
+    texts = [
+        "quokka",
+        f"{prose(1, 20_000)} RED, fox",
+        "one two three north south east west one two three",
+        "quokkas, fox red, one two four three, north south east",
+        "west",
+    ]
+    items = benchmark(spark, [*enumerate(short, start=100), *longer])
+    found = find_benchmark_items(documents(spark, with_odd_rows(texts)), items)
+    pairs = [(-2, 100), (-1, 101), (-1, 102), (0, 103), (0, 104)]
+    assert tuples(found) == [(*pair, 1.0) for pair in pairs]
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert find_benchmark_items(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     assert find_benchmark_items(documents(spark, ITEMS), benchmark(spark, [])).count() == 0
