@@ -29,6 +29,7 @@ from gaugewatch.llm.words import text_batches
 
 _FAULTS = {"junk": JunkSignals, "abuse": AbuseSignals}
 _UNEXAMINED_IMPORTANCE = 0.05
+_UNREVIEWED_SHARE = 0.25
 
 
 class FaultModel(NamedTuple):
@@ -47,7 +48,8 @@ def train_quality_classifier(
     """A model for ``junk`` and one for ``abuse``. The label models cover all documents.
 
     The scorers are fitted on a random sample of the weakly labelled rows, of at most
-    ``sample_rows`` texts and ``sample_bytes``; reviewed documents come first. The optional
+    ``sample_rows`` texts and ``sample_bytes``. A quarter of both is reserved for unreviewed
+    documents, so that posteriors train both scorers; reviewed ones come next. The optional
     ``reviews`` (``doc_id``, ``toxic`` 0 or 1) anchor the abuse labels, so that the scorer also
     learns insults that no labeller knows. A null review is none, and of several the worst counts.
     """
@@ -105,11 +107,15 @@ def _cast_votes(batches: Batches) -> Batches:
 
 def _sample(texts: DataFrame, voted: DataFrame, n_rows: int, n_bytes: int) -> pa.Table:
     """The first documents in an order that does not depend on partitioning, with their texts."""
-    order = unreviewed, draw = F.col("abuse_review") == ABSTAIN, F.xxhash64("doc_id")
+    unreviewed, draw = F.col("abuse_review") == ABSTAIN, F.xxhash64("doc_id")
     fitting = voted.where(F.col("n_bytes") <= n_bytes)
     groups = fitting.where(~unreviewed), fitting.where(unreviewed)
     chosen = stack(sample_by_hash(group, n_rows, draw) for group in groups)
-    chosen = chosen.orderBy(*order).limit(n_rows)
+    so_far = Window.partitionBy(unreviewed).orderBy(draw)
+    few = F.count("*").over(so_far) <= _UNREVIEWED_SHARE * n_rows
+    small = F.sum("n_bytes").over(so_far) <= _UNREVIEWED_SHARE * n_bytes
+    order = ~F.col("reserved"), unreviewed, draw
+    chosen = chosen.withColumn("reserved", unreviewed & few & small).orderBy(*order).limit(n_rows)
     chosen = chosen.withColumn("total", F.sum("n_bytes").over(Window.orderBy(*order)))
     chosen = lookup(chosen.where(F.col("total") <= n_bytes).dropDuplicates(["doc_id"]))
     return texts.join(chosen, "doc_id").distinct().toArrow().sort_by("doc_id")

@@ -79,6 +79,24 @@ def test_every_use_of_a_stem_counts_in_a_long_text(spark):
     assert tuples(judged) == [(n, keep) for n, (_, _, keep) in enumerate(cases)]
 
 
+@pytest.mark.parametrize("limit", [{"sample_rows": 400}, {"sample_bytes": 150_000}])
+def test_posteriors_train_the_abuse_scorer_when_reviews_could_fill_the_sample(spark, limit):
+    def text(seed):
+        """Made up for the test: only reviews know the first insult, only labellers the others."""
+        insult = "zorgblat" if seed < 600 else "idiot moron"
+        return f"{prose(seed, 60)} {insult if seed % 5 == 0 else ''}"
+
+    reviews = [(seed, int(seed % 5 == 0)) for seed in range(600)]
+    models = train_quality_classifier(
+        documents(spark, [(seed, text(seed)) for seed in range(1200)]),
+        spark.createDataFrame(reviews, "doc_id long, toxic int"),
+        **limit,
+    )
+    seeds = [*range(-6020, -6000), *range(5000, 5020)]
+    judged = classify_quality(documents(spark, [(seed, text(seed)) for seed in seeds]), models)
+    assert tuples(judged.select("doc_id", "keep")) == [(seed, seed % 5 != 0) for seed in seeds]
+
+
 def test_weak_labels_alone_agree_with_the_reviewed_sample(spark, data_dir):
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     judged = classify_quality(docs, train_quality_classifier(docs)).join(labels, "doc_id").collect()
