@@ -1,15 +1,18 @@
 """Find the stored readings that new ones need as context, without moving the whole history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugewatch.frames import broadcast_if_few, stack, time_span, top_rows
 from gaugewatch.functions.times import utc_day
 from gaugewatch.operators.cleaning import READING_KEY, STATION
+from gaugewatch.operators.stretches import ADDED_COLUMNS, open_windows, windows_in_stretch
 from gaugewatch.runtime import checkpoint, counted_checkpoint
-from gaugewatch.series import Series, running_max
+from gaugewatch.series import Series, running_max, running_min
 
 # Gives the stored readings of the stations that a frame lists, or of its stations on their ``day``.
 StoredOf = Callable[[DataFrame], DataFrame]
@@ -55,6 +58,40 @@ def windows_on_arrival(stored: DataFrame, new: DataFrame, arrival: str, size: in
 
     The window lists the last ``size`` temperatures up to the reading, newest first.
 
+    One sort brings nearly every reading together with its window, in stretches of bounded length.
+    Only the windows that reach across a stretch's start are finished from the stretches' edges.
+    """
+    columns = [*READING_KEY, arrival, "temperature"]
+    rows = stack([stored.select(*READING_KEY, "temperature"), new]).select(*columns)
+
+    def look_back(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in filter(len, stretches):
+            yield from windows_in_stretch(stretch, arrival, size).to_batches()
+
+    schema = StructType([*rows.schema, *StructType.fromDDL(ADDED_COLUMNS)])
+    found = checkpoint(rows.orderBy(*READING_KEY).mapInArrow(look_back, schema))
+    finished = found.where(F.isnull("is_open")).select(*columns, "recent")
+    edges = Series.of(found.where(F.isnotnull("is_open")).drop("recent"), STATION, "ts")
+    if edges.long:
+        asking = running_min(F.when(F.col("is_open"), F.col(arrival)))
+        is_seen = F.isnull("hidden_from") | (F.col("asking") < F.col("hidden_from"))
+        seen = edges.long.with_running(reverse=True, asking=asking).where(is_seen).drop("asking")
+        edges = edges.short.union(Series.of(checkpoint(seen.rows), STATION, "ts"))
+
+    def finish(own: pa.Table) -> pa.Table:
+        return open_windows(own, arrival, size).select([*columns, "recent"])
+
+    windows = [finished, edges.short.rows.groupBy(*STATION).applyInArrow(finish, finished.schema)]
+    if edges.long:
+        many, is_new = edges.long.rows.select(*columns), F.isnotnull(arrival)
+        merged = _merged_windows(many.where(~is_new), many.where(is_new), arrival, size)
+        windows.append(merged.join(found.where("is_open"), list(READING_KEY), "left_semi"))
+    return stack(windows)
+
+
+def _merged_windows(stored: DataFrame, new: DataFrame, arrival: str, size: int) -> DataFrame:
+    """Windows on arrival where no task can hold a station. Each reading takes several rows.
+
     A station's arrivals are ranked, with the stored readings as rank 0. As in a Fenwick tree, the
     ranks up to any one split into a few aligned groups of 1, 2, 4, ... ranks. Each group is a plain
     series with a trailing window, and a reading merges the latest window of each of its groups.
