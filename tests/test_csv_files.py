@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.operators.cleaning import usable
 from gaugewatch.plans.csv_collector import collect_as_csv
+from gaugewatch.runtime import session_setting
 from gaugewatch.schemas import MEASURES
 from gaugewatch.sources import csv_input, csv_output, station_files
 from gaugewatch.sources.csv_input import read_csv_folder, read_csv_texts
@@ -67,6 +68,17 @@ def test_a_second_export_replaces_the_first_and_nothing_else(spark, tmp_path, fo
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_export_makes_no_file_besides_those_with_readings(spark, tmp_path, folder):
+    names = ["", "a*b", "A ", "a", "A+", "../é: 100%@1", *(f"S{n}" for n in range(30))]
+    readings = [(name, minute, minute / 7) for name in names for minute in range(3)]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
+        csv_output.write_station_csv(feed(spark, *readings), folder)
+    assert {file.suffix for file in tmp_path.glob("stations/*/*")} == {".csv"}
+    assert (tmp_path / "stations/_SUCCESS").exists()
+    for rows in (csv_output.read_station_csv(spark, folder), read_csv_folder(spark, folder)):
+        assert tuples(rows, "station_id", "ts", "temperature") == sorted(readings)
+
+
 def test_mirroring_replaces_only_the_stations_that_it_copies(spark, tmp_path, folder):
     buckets = {"A": "one", "B": "one", "C": ""}
     rows = [{"station_id": name, "s3_bucket": bucket} for name, bucket in buckets.items()]
