@@ -20,6 +20,7 @@ from gaugewatch.frames import broadcast_if_few
 from gaugewatch.functions.numbers import flag, seeded_hash
 from gaugewatch.operators import isolation_trees
 from gaugewatch.operators.isolation_trees import Forest
+from gaugewatch.operators.node_values import pack_values, unpack_values
 from gaugewatch.operators.rules import RULE_FLAGS, fences, vote, with_rule_votes
 from gaugewatch.runtime import checkpoint, counted_checkpoint
 from gaugewatch.series import ManyValuedQuantiles, NewColumns, Series
@@ -27,7 +28,7 @@ from gaugewatch.settings import ForestSettings, RuleSettings
 
 ALL_FLAGS = (*RULE_FLAGS, "iso_anom")
 
-# The nodes of a ``Forest`` are stored packed: features as bytes, values as little-endian doubles.
+# The nodes of a ``Forest`` are stored packed: features as bytes, values by ``pack_values``.
 MODEL_COLUMNS = "n_rows bigint, iso_cutoff double, n_trees int, features binary, values binary"
 
 _DRAW = "_draw"
@@ -127,8 +128,8 @@ def score_beside_models(
 
 def unpack_forest(model: Mapping[str, object]) -> Forest:
     """The trees in one row of a table of models."""
-    features = np.frombuffer(model["features"], np.int8)
-    return Forest(model["n_trees"], features, np.frombuffer(model["values"], "<f8"))
+    trees, features = model["n_trees"], np.frombuffer(model["features"], np.int8)
+    return Forest(trees, features, unpack_values(model["values"], trees, features))
 
 
 def _with_verdict(scored: Series) -> Series:
@@ -206,7 +207,7 @@ def _model_row(
             "iso_cutoff": pa.array([cutoff], pa.float64()),
             "n_trees": pa.array([forest.trees], pa.int32()),
             "features": [forest.feature.tobytes()],
-            "values": [forest.value.astype("<f8").tobytes()],
+            "values": [pack_values(forest)],
         }
     )
 

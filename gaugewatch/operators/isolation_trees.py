@@ -14,6 +14,18 @@ LEAF = -1
 _POINTS_PER_WALK = 128
 
 
+class Origin(NamedTuple):
+    """Where a forest's values came from.
+
+    ``bounds`` has each node's lowest and highest possible cut; a leaf's lowest is its value.
+    ``generator`` is the state of numpy's default generator before the first cut was drawn.
+    """
+
+    bounds: np.ndarray
+    n_features: int
+    generator: dict[str, int]
+
+
 class Forest(NamedTuple):
     """Nodes of all trees, level by level. The first ``trees`` nodes are the roots.
 
@@ -25,6 +37,7 @@ class Forest(NamedTuple):
     trees: int
     feature: np.ndarray
     value: np.ndarray
+    origin: Origin | None = None
 
 
 class _Walker:
@@ -76,9 +89,10 @@ def grow_on_samples(sample: np.ndarray, trees: int, rng: np.random.Generator) ->
 
     node = np.repeat(np.arange(trees), size)
     feature, cut, depth = np.full(trees, LEAF, np.int8), np.zeros(trees), np.zeros(trees)
-    level = slice(0, trees)
+    level, bounds, generator = slice(0, trees), [], rng.bit_generator.state["state"]
     for next_depth in range(1, (size - 1).bit_length() + 1):
-        feature[level], cut[level] = _choose_splits(sample, node, level, rng)
+        feature[level], cut[level], between = _choose_splits(sample, node, level, rng)
+        bounds.append(between)
         node = _Walker(Forest(trees, feature, cut), len(sample)).descend(node, sample)
         children = 2 * np.count_nonzero(feature[level] != LEAF)
         feature = np.append(feature, np.full(children, LEAF, np.int8))
@@ -88,15 +102,18 @@ def grow_on_samples(sample: np.ndarray, trees: int, rng: np.random.Generator) ->
 
     still_needed = expected_path_lengths(size)
     path = depth + still_needed[np.bincount(node, minlength=len(depth))]
-    return Forest(trees, feature, np.where(feature == LEAF, path / still_needed[size], cut))
+    value = np.where(feature == LEAF, path / still_needed[size], cut)
+    bounds = np.hstack([*bounds, np.zeros((2, level.stop - level.start))])
+    bounds[0] = np.where(feature == LEAF, value, bounds[0])
+    return Forest(trees, feature, value, Origin(bounds, len(sample), generator))
 
 
 def _choose_splits(
     sample: np.ndarray, node: np.ndarray, level: slice, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node of a level: a random feature that varies there, or ``LEAF``, and a cut in it."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node of a level: a random feature that varies there, or ``LEAF``, a cut, its bounds."""
     width = level.stop - level.start
-    feature, cut, best_lot = np.full(width, LEAF), np.zeros(width), np.zeros(width)
+    feature, bounds, best_lot = np.full(width, LEAF), np.zeros((2, width)), np.zeros(width)
     share = rng.random(width)
     for number, coordinates in enumerate(sample):
         low, high = np.full(level.stop, np.inf), np.full(level.stop, -np.inf)
@@ -105,11 +122,31 @@ def _choose_splits(
         low, high = low[level], high[level]
         lot = (1 - rng.random(width)) * (low < high)
         won = np.flatnonzero(lot > best_lot)
-        uniform = low + share * (high - low)
-        # Rounding can carry a cut up to the maximum, which would leave one child empty.
-        cut[won] = np.where(uniform < high, uniform, low)[won]
+        bounds[0][won], bounds[1][won] = low[won], high[won]
         feature[won], best_lot[won] = number, lot[won]
-    return feature, cut
+    return feature, cut_between(*bounds, share), bounds
+
+
+def cut_between(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The cuts that lie these shares of the way from ``low`` to ``high``."""
+    uniform = low + share * (high - low)
+    # Rounding can carry a cut up to the maximum, which would leave one child empty.
+    return np.where(uniform < high, uniform, low)
+
+
+def drawn_shares(
+    trees: int, feature: np.ndarray, n_features: int, generator: dict[str, int]
+) -> np.ndarray:
+    """The share that each node drew for its cut. A level draws shares, then lots per feature."""
+    # numpy promises the same raw bits in every version, but not the same ``Generator`` methods.
+    bits = np.random.PCG64(0)
+    bits.state = {**bits.state, "state": generator}
+    level, drawn = slice(0, trees), []
+    while width := level.stop - level.start:
+        drawn.append(bits.random_raw(width))
+        bits.advance(int(width) * n_features)
+        level = slice(level.stop, level.stop + 2 * np.count_nonzero(feature[level] != LEAF))
+    return (np.concatenate(drawn) >> 11) * 2.0**-53
 
 
 def score(forest: Forest, points: np.ndarray) -> np.ndarray:
