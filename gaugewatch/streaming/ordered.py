stream_rolling_zscore: admit a micro-batch without redoing its inputs

Symptom: Every pass over a micro-batch searched the kept readings for copies again, with all of the batch's keys, and a long station was picked out of the whole batch twice.
Evidence: For 3.0M readings, the profiler counted 44,186,964 rows read, 223 MB shuffled and 57 exchanges; its event log shows the history search four times in one micro-batch.
Fix: Look up only readings that are not newer than their station's clock, checkpoint what is found, and set long stations aside once. The hourly and forest streams share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1434 -> 1314 s, shuffle 2.24 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 6.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 4159 -> 3317 s, shuffle 13.46 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 41.04 -> 30.82 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1557 -> 1234 s, shuffle 2.23 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 7.28 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugewatch.frames import stack
+from gaugewatch.frames import broadcast_if_few, stack
 from gaugewatch.functions.times import HOUR, micros, micros_between
 from gaugewatch.operators.cleaning import READING_KEY, STATION, station_series
 from gaugewatch.operators.quality import with_lateness
@@ -27,7 +27,7 @@ from gaugewatch.operators.resampling import (
 )
 from gaugewatch.operators.rolling import with_rolling_zscore, with_steps
 from gaugewatch.plans.models import score_readings
-from gaugewatch.runtime import concurrently
+from gaugewatch.runtime import checkpoint, concurrently, counted_checkpoint
 from gaugewatch.series import Series
 from gaugewatch.settings import RuleSettings
 from gaugewatch.sources.growing_table import GrowingTable
@@ -44,6 +44,7 @@ class OrderedJob(ReadingsJob):
 
     Besides its own columns a point has ``latest``, the time of its newest reading, and ``done``,
     which says that it was scored in an earlier micro-batch. By default a point is one reading.
+    The window is at least 2, so a station's newest point, which holds its clock, is always carried.
     """
 
     keys = READING_KEY
@@ -80,17 +81,13 @@ class OrderedJob(ReadingsJob):
         copies: they tie in arrival order, so a fast station's could not be cut into blocks.
         """
         if number:
-            clocks = self._carried(number - 1).groupBy(*STATION).agg(F.max("latest").alias("ts"))
-            known = self.kept.read(number, matching=readings).select(*READING_KEY)
-            readings = stack(
-                [
-                    readings,
-                    clocks.withColumn(self.arrival, F.lit(_CLOCK_ID)),
-                    known.withColumn(self.arrival, F.lit(_KNOWN_ID)),
-                ]
-            )
+            readings = stack([readings, self._earlier_rows(readings, number)])
+        series = station_series(readings)
+        if series.long:
+            # No filter reaches a micro-batch's files, so the long series are picked out only once.
+            series = series.short.union(series.long.checkpointed())
         arrival = F.col(self.arrival)
-        firsts = station_series(readings).first_copies(self.arrival).where(arrival != _KNOWN_ID)
+        firsts = series.first_copies(self.arrival).where(arrival != _KNOWN_ID)
         timed = with_lateness(firsts.ordered_by(self.arrival)).rows
         return self.kept.append(timed.where(arrival != _CLOCK_ID), number)
 
@@ -125,6 +122,24 @@ class OrderedJob(ReadingsJob):
             return scores.unionByName(self.released.read())
         return scores
 
+    def _earlier_rows(self, readings: DataFrame, number: int) -> DataFrame:
+        """Each station's clock, and the kept instants that these readings bring again.
+
+        Nothing kept is newer than its station's clock, so newer readings are not looked up. The
+        rows are checkpointed, or every pass over the micro-batch would search the history again.
+        """
+        clocks, n_clocks = counted_checkpoint(
+            self._carried(number - 1).groupBy(*STATION).agg(F.max("latest").alias("ts"))
+        )
+        limits = broadcast_if_few(clocks.withColumnRenamed("ts", "clock"), n_clocks)
+        behind = readings.join(limits, list(STATION)).where(F.col("ts") <= F.col("clock"))
+        known = self.kept.read(number, matching=checkpoint(behind.select(*READING_KEY)))
+        earlier = [
+            clocks.withColumn(self.arrival, F.lit(_CLOCK_ID)),
+            known.select(*READING_KEY).withColumn(self.arrival, F.lit(_KNOWN_ID)),
+        ]
+        return checkpoint(stack(earlier))
+
     @staticmethod
     def _slot(number: int) -> str:
         """Two tables take turns, so a repeated micro-batch still finds its predecessor's."""

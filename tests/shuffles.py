@@ -1,4 +1,4 @@
-"""Count the rows that a piece of work shuffles."""
+"""Count the rows that a piece of work reads and shuffles."""
 
 from collections.abc import Callable
 
@@ -8,22 +8,31 @@ from pyspark.sql import SparkSession
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The records that all Spark jobs of the action wrote to shuffles."""
+    return _total(spark, action, "shuffleWriteRecords")
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The records that all Spark jobs of the action read from files."""
+    return _total(spark, action, "inputRecords")
+
+
+def _total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def jobs() -> set[int]:
         context.listenerBus().waitUntilEmpty()
         return set(tracker.getJobIdsForGroup())
 
-    def written(stage: int) -> int:
+    def of_stage(stage: int) -> int:
         try:
-            return context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            return getattr(context.statusStore().lastStageAttempt(stage), metric)()
         except Py4JJavaError:
             if tracker.getStageInfo(stage):
                 raise
-            # A long session forgets skipped stages first, and those wrote nothing.
+            # A long session forgets skipped stages first, and those did nothing.
             return 0
 
     earlier = jobs()
     action()
     stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
-    return sum(map(written, stages))
+    return sum(map(of_stage, stages))
