compact_history: find the new readings of all days in one pass

Symptom: A backfill read the parsed responses three times and the history once for every day, so its cost grew with the days times the data.
Evidence: For 29 days and 1.58M readings, the profiler counted 25,789,162 rows read, 92 exchanges and 1075 CPU seconds a GB; its event log has 124 scans in 194 stages.
Fix: Pick first copies and search the history once for all days, stage the new readings by day, and commit each day from its own files. Every day still gets a separate commit.
Effect: at 1 GB of input CPU 1035 -> 616 s, shuffle 1.27 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3072 -> 1943 s, shuffle 13.31 -> 8.72 GB, spill 0.39 -> 1.01 GB, read 21.96 -> 8.67 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 969 -> 608 s, shuffle 1.41 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -114,10 +114,10 @@ def collect_live(
 
 def backfill_by_day(responses: DataFrame, history: History) -> None:
     """Store recorded responses as one collector run for each UTC day, noted in ``run_day``."""
-    parsed = digest(responses.select(*CALL_COLUMNS, utc_day("fetched_at").alias("run_day")))
-    for day in sorted(parsed.agg(F.collect_set("run_day")).first()[0]):
-        readings = fetched_readings(parsed.where(F.col("run_day") == day))
-        history.insert_new(readings.withColumn("run_day", F.lit(day)), FETCH_ARRIVAL)
+    calls = responses.select(*CALL_COLUMNS, utc_day("fetched_at").alias("run_day"))
+    days = calls.agg(F.collect_set("run_day")).first()[0]
+    readings = fetched_readings(digest(calls), "run_day").where(F.col("run_day").isNotNull())
+    history.insert_new(readings, ("run_day", *FETCH_ARRIVAL), runs=days)
 
 
 def _summary(offered: DataFrame, stored: DataFrame) -> DataFrame:

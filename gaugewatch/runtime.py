@@ -69,15 +69,16 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{output}/{name}" if output else new_run_folder(spark, name)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     They are written as Parquet, so each later pass reads only the columns that it needs. The new
     table is removed when the application or the enclosing :func:`checkpoint_scope` ends.
+    A filter on the column ``partition_by`` opens only the files of the values that it asks for.
     """
     spark = rows.sparkSession
     uri = new_run_folder(spark, "checkpoint")
-    rows.write.parquet(uri)
+    rows.write.parquet(uri, partitionBy=partition_by)
     path = spark._jvm.org.apache.hadoop.fs.Path(uri)
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if scope := _checkpoint_scope.get(None):

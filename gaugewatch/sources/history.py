@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugewatch.frames import keep_first
-from gaugewatch.operators.cleaning import READING_KEY, usable
+from gaugewatch.functions.times import utc_day
+from gaugewatch.operators.cleaning import READING_KEY, STATION, usable
+from gaugewatch.runtime import checkpoint
 from gaugewatch.sources.growing_table import GrowingTable
 
 _BEFORE_ANY_BATCH = -1
@@ -24,19 +27,41 @@ class History(GrowingTable):
         return self
 
     def insert_new(
-        self, readings: DataFrame, arrival: Sequence[str], number: int | None = None
+        self,
+        readings: DataFrame,
+        arrival: Sequence[str],
+        number: int | None = None,
+        runs: Sequence[object] | None = None,
     ) -> DataFrame:
         """Store the first copy of each reading that is not stored yet, and return those.
 
         No reading is too late. Only the days that the readings touch are searched.
+
+        In place of a ``number``, ``runs`` may list all values of the first ``arrival`` column.
+        Each gets its own commit, as if inserted in turn, but the history is searched only once.
         """
         new = keep_first(readings, self.keys, *arrival)
         if self.commits(number):
-            new = new.join(self.read(number, matching=readings), self.keys, "left_anti")
-        return self.append(new, number)
+            wanted = readings if runs is None else _station_days(readings)
+            new = new.join(self.read(number, matching=wanted), self.keys, "left_anti")
+        if runs is None:
+            return self.append(new, number)
+        return self._append_by_run(new, arrival[0], runs)
 
     def replace_stations(
         self, stations: DataFrame, readings: DataFrame, arrival: Sequence[str]
     ) -> DataFrame:
         """Make ``readings`` the whole history of ``stations``, without touching the others."""
         return self.replace_series(stations, keep_first(readings, self.keys, *arrival))
+
+    def _append_by_run(self, rows: DataFrame, column: str, runs: Sequence[object]) -> DataFrame:
+        # Without the shuffle, every task would write a small file for every run.
+        staged = checkpoint(rows.hint("rebalance", column), partition_by=column)
+        for run in sorted(runs):
+            self.append(staged.where(F.col(column) == run))
+        return staged
+
+
+def _station_days(readings: DataFrame) -> DataFrame:
+    """The days on which each station has readings; many runs have too many instants to list."""
+    return checkpoint(readings.select(*STATION, utc_day("ts").alias("day")).distinct())

@@ -99,10 +99,10 @@ def raw_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no").isNotNull()).drop("outcome", "n_records")
 
 
-def fetched_readings(digested: DataFrame) -> DataFrame:
-    """The usable records with their place of arrival. Copies are still among them."""
+def fetched_readings(digested: DataFrame, *also: str) -> DataFrame:
+    """The usable records with their place of arrival and ``also``. Copies are still among them."""
     measures = [name for name in ALL_MEASURES if name in digested.columns]
-    return usable(digested.select("station_id", "ts", *FETCH_ARRIVAL, *measures))
+    return usable(digested.select("station_id", "ts", *FETCH_ARRIVAL, *measures, *also))
 
 
 def latest_per_station(responses: DataFrame) -> DataFrame:
