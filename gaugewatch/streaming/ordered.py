stream_hourly_zscore: average each micro-batch once

Symptom: The scores and the carried hours each scanned the whole micro-batch and grouped it into hours for themselves.
Evidence: For 3.0M readings, the profiler counted 28,205,138 rows read, 127 MB shuffled, 38 exchanges and 38 hash aggregates; its event log shows the same aggregation under both writes.
Fix: Checkpoint the hourly means once per micro-batch, and let both writes read that smaller table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 777 s, shuffle 1.77 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 4.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 2960 -> 2491 s, shuffle 10.68 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 35.49 -> 24.79 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1037 -> 877 s, shuffle 1.86 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 4.63 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -206,7 +206,9 @@ class HourlyScoreStream(OrderedJob):
         return per_hour(readings, latest=F.max("ts"))
 
     def as_series(self, points: DataFrame) -> Series:
-        return hourly_series(combine_hours(points, latest=F.max("latest"), done=F.bool_or("done")))
+        hours = combine_hours(points, latest=F.max("latest"), done=F.bool_or("done"))
+        # Both the scores and the carried points read the hours, which are fewer than the readings.
+        return hourly_series(hours).checkpointed()
 
     def point_end(self) -> Column:
         return F.timestamp_micros(F.unix_micros("hour_start") + micros(HOUR))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugewatch.runtime import checkpoint
 from gaugewatch.schemas import MEASURES
-from gaugewatch.streaming.ordered import RollingScoreStream
+from gaugewatch.streaming.ordered import HourlyScoreStream, RollingScoreStream
 from tests.building import START, at, feed, table, tuples
 from tests.shuffles import rows_read
 
@@ -78,3 +78,17 @@ def test_odd_rows_and_empty_batches_in_rolling_scores(spark, folder, split_above
     scores = run_on_odd_rows(spark, RollingScoreStream(spark, folder))
     expected = [("", 0, 3.0), ("A", 0, 1.0), ("A", 120, 5.0), ("A", 130, 2.0)]
     assert tuples(scores, "station_id", "ts", "temperature") == expected
+
+
+def test_a_batch_is_averaged_once_for_scores_and_carried_hours(spark, folder):
+    job = HourlyScoreStream(spark, folder)
+    new = job.admit(every_second(spark), 0)
+    assert N_READINGS <= rows_read(spark, lambda: job.absorb(new, 0)) < 1.5 * N_READINGS
+    job.release_waiting()
+    assert tuples(job.result(), "hour_start") == [(0,), (60,)]
+
+
+def test_odd_rows_and_empty_batches_in_hourly_scores(spark, folder):
+    scores = run_on_odd_rows(spark, HourlyScoreStream(spark, folder))
+    expected = [("", 0, 3.0), ("A", 0, 1.0), ("A", 120, 3.5)]
+    assert tuples(scores, "station_id", "hour_start", "mean_temperature") == expected
